@@ -1,0 +1,144 @@
+"""Forecasts made with stored forests: as of the past, further ahead, ranked and explained."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from quotemill.forests.scoring import Scorer
+from quotemill.functions.sql import extend, small_table, summarize, text
+from quotemill.operators.evaluation import ERROR
+from quotemill.operators.examples import IS_COMPLETE, latest_rows
+from quotemill.operators.indicators import LOOKBACK, with_indicators
+from quotemill.operators.joins import next_times_reaching
+from quotemill.operators.ordering import with_offset
+from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series
+from quotemill.schema import OHLCV, PREDICTION, PRICES
+from quotemill.workspace import materialize
+
+# How many forecast steps are planned as one query before the lineage is cut.
+_STEPS_PER_PLAN = 5
+
+
+def as_of_forecasts(bars: DataFrame, scorer: Scorer, series: Series = BY_SNAPSHOT) -> DataFrame:
+    """Per snapshot, the forecast for its last complete bar by the model in force when it was taken."""
+    in_force = scorer.id_in_force("snapshot_at")
+    scored = scorer.predict_by_model(extend(latest_rows(bars, series), model_id=in_force), "forecast")
+    last = scored.selectExpr(*series.keys, "bar_date AS last_date", "close_price AS last_close", "forecast")
+    return extend(bars.select(*series.keys).distinct(), model_id=in_force).join(last, list(series.keys), "left")
+
+
+def realised_errors(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Judge ``as_of_forecasts`` by the first finished later bar that a later snapshot showed.
+
+    Each snapshot is reduced to its last finished date, which is enough to find the one snapshot
+    that settles a forecast. Only then are bars looked up, in that snapshot alone.
+    """
+    snapshot, lookup = ["ticker", "snapshot_at"], ["ticker", "seen_at", "last_date"]
+    forecasts = materialize(forecasts.where("model_id IS NOT NULL AND last_date IS NOT NULL"), "forecasts")
+    finished = bars.where("close_price IS NOT NULL AND bar_date < date(snapshot_at)")
+    reach = summarize(finished, snapshot, last_date="max(bar_date)")
+    settled = next_times_reaching(forecasts, reach, ["ticker"], "snapshot_at", "last_date")
+    pending = materialize(forecasts.join(settled.withColumnRenamed("next_time", "seen_at"), snapshot), "settled")
+
+    shown = pending.select(*lookup).distinct().join(finished.withColumnRenamed("snapshot_at", "seen_at"), lookup[:2])
+    outcomes = summarize(
+        shown.where("bar_date > last_date"), lookup, actual_date="min(bar_date)", actual="min_by(close_price, bar_date)"
+    )
+    return pending.join(outcomes, lookup, "left").selectExpr(
+        *snapshot,
+        "model_id",
+        "last_date",
+        "forecast",
+        "seen_at",
+        "actual_date",
+        "actual",
+        "actual - forecast AS residual",
+        "actual - last_close AS naive_residual",
+    )
+
+
+def multi_step_forecasts(bars: DataFrame, scorer: Scorer, steps: int = 5, series: Series = BY_TICKER) -> DataFrame:
+    """Forecast ``steps`` bars past each series' last bar, if that is complete.
+
+    Each forecast is appended as a bar of its own, with the last real volume, before the next one is
+    made. Only the bars that the indicators look back at take part.
+    """
+    rows = series.latest(bars, LOOKBACK + 1).selectExpr(*series.keys, "1 - recency AS step", "bar_date", *OHLCV)
+    by_step = Series(series.keys, ("step",))
+    same = f"struct(step, {', '.join(PRICES)})"
+    appended = f"struct(step + 1 AS step, {', '.join(f'_forecast AS {name}' for name in PRICES)})"
+    for step in range(steps):
+        if step and step % _STEPS_PER_PLAN == 0:
+            rows = materialize(rows, "steps")
+        model_id = f"if(step = {step} AND {IS_COMPLETE}, {scorer.newest_id}, NULL)"
+        scored = scorer.predict_by_model(extend(with_indicators(rows, by_step), model_id=model_id), "_forecast")
+        grown = f"inline(nvl2(_forecast, array({same}, {appended}), array({same})))"
+        rows = scored.selectExpr(*series.keys, "bar_date", "volume", grown)
+    return rows.where("step > 0").selectExpr(*series.keys, "step", "bar_date AS last_date", "close_price AS forecast")
+
+
+def top_moves(scored: DataFrame, count: int = 10) -> DataFrame:
+    """For each day, the tickers with the highest ('top') and lowest ('bottom') predicted return."""
+    moves = extend(scored.where("close_price > 0"), expected_return=f"{PREDICTION} / close_price - 1")
+    sides = extend(moves, _level="round(expected_return, 9)").selectExpr(
+        "*", "stack(2, 'top', -_level, 'bottom', _level) AS (side, _order)"
+    )
+    ranked = extend(sides, move_rank="row_number() OVER (PARTITION BY bar_date, side ORDER BY _order, ticker)")
+    best = ranked.where(f"move_rank <= {count:d}")
+    return best.select("bar_date", "side", "move_rank", "ticker", "close_price", "expected_return")
+
+
+def with_spread(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add the prediction and the count, range, median and deviation of the trees' own predictions."""
+    ordered = extend(scorer.with_tree_values(rows), _values="sort_array(tree_values)", trees="size(tree_values)")
+    described = extend(
+        ordered,
+        _mean="aggregate(_values, 0D, (sum, value) -> sum + value) / trees",
+        tree_min="_values[0]",
+        tree_median="(_values[int((trees - 1) / 2)] + _values[int(trees / 2)]) / 2",
+        tree_max="_values[trees - 1]",
+    )
+    return extend(
+        described,
+        **{PREDICTION: "least(greatest(_mean, tree_min), tree_max)"},
+        tree_stddev="sqrt(aggregate(_values, 0D, (sum, value) -> sum + (value - _mean) * (value - _mean)) / trees)",
+    ).drop("tree_values", "_values", "_mean")
+
+
+def attributions(rows: DataFrame, scorer: Scorer, keep: Sequence[str]) -> DataFrame:
+    """One row per input row and model feature, with that feature's share of the prediction."""
+    names = f"cast(array({', '.join(map(text, scorer.features))}) AS array<string>)"
+    return scorer.with_contributions(rows).selectExpr(
+        *keep, "base_value", f"inline(arrays_zip({names}, contributions)) AS (feature, contribution)"
+    )
+
+
+def permutation_importance(
+    examples: DataFrame, scorer: Scorer, identity: Sequence[str] = BY_TICKER.identity, seed: int = 42
+) -> DataFrame:
+    """How much the mean absolute error grows when each feature in turn is shuffled among all examples.
+
+    Two independent random numberings of the rows, joined on the number, are a uniform permutation
+    of the whole table. They come from hashes of ``identity``, so retries and reruns agree.
+    """
+    features = scorer.features
+    base = scorer.predict(examples).selectExpr(*identity, *features, "target", f"abs({ERROR}) AS _base_error")
+    base = materialize(base, "examples")
+
+    def numbered(draw: int) -> DataFrame:
+        drawn = extend(base, _draw=f"shiftrightunsigned(xxhash64({seed:d}L, {draw}, {', '.join(identity)}), 1)")
+        return with_offset(drawn, ("_draw", *identity), "_number", "1", "int(shiftright(_draw, 53))")[0]
+
+    donors = numbered(1).selectExpr("_number", *(f"{name} AS _other_{name}" for name in features))
+    names = f"cast(array({', '.join(map(text, features))}) AS array<string>)"
+    variants = extend(numbered(2).join(donors, "_number"), feature=f"explode({names})")
+    shuffled = extend(variants, **{name: f"if(feature = '{name}', _other_{name}, {name})" for name in features})
+    errors = summarize(
+        scorer.predict(shuffled),
+        ["feature"],
+        examples="count(*)",
+        base_mae="avg(_base_error)",
+        mae_increase=f"avg(abs({ERROR}) - _base_error)",
+    )
+    listed = small_table(examples.sparkSession, [(name,) for name in features], "feature string")
+    return extend(listed.join(errors, "feature", "left"), examples="coalesce(examples, 0)")

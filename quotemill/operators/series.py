@@ -1,0 +1,148 @@
+"""Ordered series: the windows that operators share, and the splitting of very long series."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from quotemill.functions.sql import extend, finite, quoted, struct_of, summarize
+from quotemill.schema import CORPORATE_ACTIONS, PRICES
+
+
+@dataclass(frozen=True)
+class Series:
+    """How rows form series: ``keys`` tell series apart and ``order`` is unique within each.
+
+    A series is normally one window partition. Where one may exceed ``block_rows`` rows, set
+    ``segment`` to a SQL expression that never decreases along the order and has few rows per
+    value, such as the day of an intraday timestamp. ``rolling`` and ``running_total`` then give
+    the same results while spreading each series over many tasks.
+    """
+
+    keys: tuple[str, ...] = ("ticker",)
+    order: tuple[str, ...] = ("bar_date",)
+    segment: str | None = None
+    block_rows: int = 50_000
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that identify one row."""
+        return (*self.keys, *self.order)
+
+    def over(self, frame: str = "", reverse: bool = False) -> str:
+        """The ``OVER`` clause along one series, oldest row first unless reversed."""
+        keys = ", ".join(map(quoted, self.keys))
+        order = ", ".join(quoted(name) + (" DESC" if reverse else "") for name in self.order)
+        return f"OVER ({f'PARTITION BY {keys}' if keys else ''} ORDER BY {order} {frame})"
+
+    def trailing(self, rows: int) -> str:
+        """The frame of this row and up to ``rows - 1`` earlier ones."""
+        if rows < 1:
+            raise ValueError(f"A period must be at least 1, not {rows}.")
+        return self.over(f"ROWS {rows - 1:d} PRECEDING")
+
+    def so_far(self, reverse: bool = False) -> str:
+        """The frame of this row and all earlier ones, or all later ones if reversed."""
+        return self.over("ROWS UNBOUNDED PRECEDING", reverse)
+
+    def whole(self) -> str:
+        """The frame of the entire series."""
+        return self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+
+    def segmented_if_long(self, rows: DataFrame, segment: str) -> Series:
+        """This series, with ``segment`` set if ``rows`` holds one that is too long for a task."""
+        lengths = summarize(rows, self.keys, length=f"approx_count_distinct({struct_of(self.order)})")
+        return self if lengths.where(f"length > {self.block_rows}").isEmpty() else replace(self, segment=segment)
+
+    def sized_for(self, bars: DataFrame) -> Series:
+        """``segmented_if_long`` for daily bars, where the table's date range usually settles it."""
+        day = quoted(self.order[0])
+        span = bars.selectExpr(f"datediff(max({day}), min({day}))").first()[0]
+        if span is None or span < self.block_rows:
+            return self
+        return self.segmented_if_long(bars, f"floor(unix_date({day}) / {self.block_rows})")
+
+    def running_total(self, rows: DataFrame, so_far: str, total: str, weight: str = "1") -> DataFrame:
+        """Add the sum of ``weight`` up to and including each row, and over its whole series.
+
+        With the default weight these are the row's position, from 1, and the series' length.
+        """
+        if self.segment is None:
+            frames = {so_far: self.so_far(), total: self.whole()}
+            return extend(rows, **{name: f"sum({weight}) {frame}" for name, frame in frames.items()})
+
+        segment_keys = (*self.keys, "_segment")
+        segmented = extend(rows, _segment=self.segment)
+        sizes = summarize(segmented, segment_keys, _size=f"sum({weight})")
+        offsets = Series(self.keys, ("_segment",)).running_total(sizes, "_end", total, "_size")
+        within = f"sum({weight}) {Series(segment_keys, self.order).so_far()}"
+        placed = extend(segmented.join(offsets, list(segment_keys)), **{so_far: f"_end - _size + {within}"})
+        return placed.selectExpr(*map(quoted, (*rows.columns, so_far, total)))
+
+    def rolling(
+        self,
+        rows: DataFrame,
+        compute: Callable[[DataFrame, Series], DataFrame],
+        before: int = 0,
+        after: int = 0,
+    ) -> DataFrame:
+        """Apply window logic that looks at most ``before`` rows back and ``after`` rows ahead.
+
+        Segmented series are cut into blocks, each with copies of the neighbouring rows it needs.
+        ``compute`` must keep the columns it is given and use the series it is given.
+        """
+        if self.segment is None:
+            return compute(rows, self)
+
+        size = self.block_rows
+        first = f"greatest(_position - {after}, 1) DIV {size}"
+        last = f"least(_position + {before}, _length) DIV {size}"
+        numbered = self.running_total(rows, "_position", "_length")
+        blocks = extend(numbered, _block=f"explode(sequence({first}, {last}))")
+        computed = compute(blocks, Series((*self.keys, "_block"), self.order))
+        return computed.where(f"_block = _position DIV {size}").drop("_position", "_length", "_block")
+
+    def with_previous(self, rows: DataFrame, **expressions: str) -> DataFrame:
+        """Add each expression's value on the preceding row of the series."""
+
+        def compute(block: DataFrame, series: Series) -> DataFrame:
+            return extend(block, **{name: f"lag({text}) {series.over()}" for name, text in expressions.items()})
+
+        return self.rolling(rows, compute, before=1)
+
+    def with_next(self, rows: DataFrame, **expressions: str) -> DataFrame:
+        """Add each expression's value on the following row of the series."""
+
+        def compute(block: DataFrame, series: Series) -> DataFrame:
+            return extend(block, **{name: f"lead({text}) {series.over()}" for name, text in expressions.items()})
+
+        return self.rolling(rows, compute, after=1)
+
+    def latest(self, rows: DataFrame, count: int = 1) -> DataFrame:
+        """The last ``count`` rows of each series, numbered by ``recency`` from 1 for the last.
+
+        Spark applies the limit in each input partition first, so series of any length are safe.
+        """
+        ranked = extend(rows, recency=f"row_number() {self.over(reverse=True)}")
+        return ranked.where(f"recency <= {count:d}")
+
+
+BY_TICKER = Series()
+BY_SNAPSHOT = Series(keys=("ticker", "snapshot_at"))
+BY_FILE = Series(keys=("file_name",), order=("bar_date", "line_no"))
+
+
+def with_finite_values(bars: DataFrame) -> DataFrame:
+    """Turn NaN and infinite prices, dividends, splits and capital gains into nulls."""
+    present = set(bars.columns)
+    return extend(bars, **{name: finite(name) for name in (*PRICES, *CORPORATE_ACTIONS) if name in present})
+
+
+def clean_bars(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """One row per bar, with finite values only.
+
+    Copies collapse before the shuffle, so a much-repeated bar never piles up in its series' task.
+    """
+    return with_finite_values(bars).dropDuplicates(list(series.identity))

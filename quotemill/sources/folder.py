@@ -1,0 +1,43 @@
+"""Folder metadata on any file system that Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location, resolved the way Spark's own readers and writers resolve it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        if not location:
+            raise ValueError("A path must not be empty.")
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._make_path(str(location))
+        self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.uri: str = self._path.toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def size_of(self, name: str) -> int:
+        """The bytes stored under one of the folder's names."""
+        return self._files.getContentSummary(self._make_path(self._path, name)).getLength()
+
+    def add_marker(self, name: str) -> None:
+        """Create an empty file; fails if it is already there."""
+        self._files.create(self._make_path(self._path, name), False).close()
+
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
