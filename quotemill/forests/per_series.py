@@ -73,7 +73,7 @@ def _tree_predictions(
             break
         node = (np.cumsum(children) - children)[node] + (features[feature[node], everyone] > threshold[node])
         compact = node.astype(np.min_scalar_type(children.sum()))
-        order = np.take_along_axis(order, np.argsort(compact[order], axis=1, kind="stable"), axis=1)
+        order = _by_line(order, np.argsort(compact.take(order), axis=1, kind="stable"))
     return node_means()
 
 
@@ -91,15 +91,20 @@ def _best_splits(
     ends = np.cumsum(sizes)
     rows_right = ends[owner] - 1 - np.arange(len(owner))
     smaller_side = np.minimum(rows_right, sizes[owner] - rows_right)
-    values = np.take_along_axis(features, order, axis=1)
+    values = _by_line(features, order)
     following = np.roll(values, -1, axis=1)
     allowed = (values < following) & ((smaller_side >= settings.min_leaf_rows) & (sizes[owner] >= settings.min_split_rows))
 
     # Residuals add up to zero within a node, so one running sum serves all nodes.
-    right = np.cumsum(node_weight)[owner] - np.cumsum(weight[order], axis=1)
-    gain = allowed * np.cumsum(residual[order], axis=1) ** 2 / np.maximum(right * (node_weight[owner] - right), 1)
+    right = np.cumsum(node_weight)[owner] - np.cumsum(weight.take(order), axis=1)
+    gain = allowed * np.cumsum(residual.take(order), axis=1) ** 2 / np.maximum(right * (node_weight[owner] - right), 1)
     place = np.lexsort((gain.max(axis=0), owner))[ends - 1]
     feature = gain[:, place].argmax(axis=0)
     low, high = values[feature, place], following[feature, place]
     middle = np.where(low / 2 + high / 2 < high, low / 2 + high / 2, low)
     return feature, np.where(gain[feature, place] > 0, middle, np.inf)
+
+
+def _by_line(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``take_along_axis`` along the lines, several times faster."""
+    return matrix.take(places + np.arange(len(matrix))[:, None] * matrix.shape[1])

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.forests.importing import ImportedForest
 from quotemill.forests.scoring import NODE_BUDGET, Scorer, StoredModel
 from quotemill.forests.training import FittedForest
 from quotemill.functions.clock import timestamp, utc_now
@@ -28,10 +29,11 @@ class ModelRegistry:
 
     def stored(self) -> list[StoredModel]:
         """The stored models, oldest first. Only their feature lists and tree sizes are collected."""
-        sizes = summarize(
-            self._table("forest_trees"), ["model_id"], sizes="map_from_entries(collect_list((tree_id, size(nodes))))"
-        )
-        models = map(StoredModel._make, self._table("model_versions").join(sizes, "model_id").collect())
+        sizes: dict[int, dict[int, int]] = {}
+        for model_id, tree_id, size in self._table("forest_trees").selectExpr("model_id", "tree_id", "size(nodes.left_node)").collect():
+            sizes.setdefault(model_id, {})[tree_id] = size
+        versions = self._table("model_versions").collect()
+        models = [StoredModel(*version, sizes[version.model_id]) for version in versions if version.model_id in sizes]
         return sorted(models, key=lambda model: (model.uploaded_at, model.model_id))
 
     def newest(self) -> Scorer:
@@ -45,7 +47,7 @@ class ModelRegistry:
         """A scorer for every stored model."""
         return Scorer(self.stored(), self._table("forest_trees"), self._node_budget)
 
-    def publish(self, forest: FittedForest) -> int:
+    def publish(self, forest: FittedForest | ImportedForest) -> int:
         """Put ``forest`` in service and return its id.
 
         The version row is written last, as a single file, so a stop midway changes no model.

@@ -75,6 +75,7 @@ class FittedForest:
         self.model.save(saved)
         names = ", ".join(f"'{name}'" for name in self.features)
         nodes = spark.read.parquet(f"{saved}/data").selectExpr("treeID AS tree_no", "nodeData.*")
+        # The statistics are count, sum and sum of squares. MLlib's own impurity is -1 at some leaves.
         node = f"""struct(
             if(leftChild < 0, NULL, array({names})[split.featureIndex]) AS feature,
             get(split.leftCategoriesOrThreshold, 0) AS threshold,
@@ -82,7 +83,7 @@ class FittedForest:
             nullif(rightChild, -1) AS right_node,
             prediction AS node_value,
             bigint(impurityStats[0]) AS sample_count,
-            impurity)"""
+            greatest(impurityStats[2] / impurityStats[0] - prediction * prediction, 0D) AS impurity)"""
         return summarize(extend(nodes, node=node), ["tree_no"], nodes="sort_array(collect_list(struct(id, node))).node")
 
 

@@ -29,8 +29,7 @@ def parse(text: str, sql_type: str) -> str:
     """A field's text as ``sql_type``; null if it is empty or isn't a value of that type."""
     match sql_type:
         case "double":
-            number = f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
-            return f"nullif(nullif({number}, double('inf')), double('-inf'))"
+            return f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
         case "bigint":
             return _whole_number(text)
         case "date":

@@ -5,10 +5,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import all_present, extend
+from quotemill.functions.sql import all_present, extend, summarize
 from quotemill.operators.indicators import LOOKBACK, with_atr, with_indicators, with_indicators_where
-from quotemill.operators.series import BY_TICKER, Series
+from quotemill.operators.series import BY_TICKER, Series, clean_bars
 from quotemill.schema import FEATURES, OHLCV
+from quotemill.workspace import materialize
 
 TEST_FRACTION = 0.2
 
@@ -18,6 +19,9 @@ TEST_FRACTION = 0.2
 IS_COMPLETE = all_present((*OHLCV, "atr"))
 IS_EXAMPLE = f"({IS_COMPLETE} AND target IS NOT NULL)"
 
+# Room in a series' tail for a few repeated or incomplete bars.
+_SPARE_BARS = 10
+
 
 def complete_rows(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """The bars that have all 23 features, with their indicators. These are the rows to score."""
@@ -27,22 +31,44 @@ def complete_rows(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
 def latest_rows(
     bars: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Each series' last ``count`` bars that meet ``where``, with indicators and ``recency``.
+    """Each series' last ``count`` bars that meet ``where``, with indicators, label and ``recency``.
 
-    ``where`` may read the input's columns and ``atr``. The other indicators are computed only for
-    the short stretch of each series that the chosen bars look back at. With ``per``, bars are
-    chosen for each value of those columns within a series.
+    ``where`` may read the input's columns, ``atr`` and ``target``. The other indicators are computed
+    only for the short stretch of each series that the chosen bars look back at. With ``per``, bars
+    are chosen for each value of those columns within a series.
     """
 
     def groups(s: Series) -> Series:
         return Series((*s.keys, *per), s.order)
 
     def compute(block: DataFrame, s: Series) -> DataFrame:
-        marked = extend(_with_atr_only(block, s), _meets=where)
+        marked = extend(_with_atr_and_target(block, s), _meets=where)
         counted = extend(marked, _later=f"count_if(_meets) {groups(s).so_far(reverse=True)}")
         return with_indicators_where(counted, f"_meets AND _later <= {count:d}", s).drop("_meets", "_later")
 
-    return groups(series).latest(series.rolling(bars, compute, before=LOOKBACK), count)
+    return groups(series).latest(series.rolling(bars, compute, before=LOOKBACK, after=1), count)
+
+
+def recent_bars(stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE) -> DataFrame:
+    """Enough of each series' latest bars, cleaned, for ``latest_rows`` with the same arguments.
+
+    A short tail, which is cut off before any shuffle, settles nearly every series. Only those whose
+    tail is mostly copies or incomplete bars are then read again in full.
+    """
+    keys, stored = list(series.keys), stored.select(*series.identity, *OHLCV)
+    depth, short = LOOKBACK + count + _SPARE_BARS, Series(series.keys, series.order)
+    tails = materialize(series.latest(stored, depth), "tails")
+    marked = short.running_total(_with_atr_and_target(clean_bars(short.distribute(tails), short), short), "_no", "_bars")
+    found = summarize(marked, keys, found=f"count_if(_no > {LOOKBACK} AND ({where}))")
+    cut_off = tails.where(f"recency = {depth}").select(*keys)
+    unsettled = materialize(cut_off.join(found.where(f"found < {count:d}"), keys, "left_semi"), "unsettled")
+    enough = tails.drop("recency").unionByName(stored.join(unsettled, keys, "left_semi"))
+    return series.distribute(clean_bars(enough, series))
+
+
+def latest_stored_rows(stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE) -> DataFrame:
+    """``latest_rows`` of a table of bars that isn't cleaned yet, without shuffling that table."""
+    return latest_rows(recent_bars(stored, series, count, where), series, count, where)
 
 
 def with_target(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
@@ -87,7 +113,7 @@ def training_set(bars: DataFrame, series: Series = BY_TICKER, test_fraction: flo
 
 def held_out_set(bars: DataFrame, series: Series = BY_TICKER, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """The test rows of ``training_set`` with their ``test_index``, at a fraction of its cost."""
-    marked = with_split(_with_atr_only(with_target(bars, series), series), series, test_fraction, IS_EXAMPLE)
+    marked = with_split(_with_atr_and_target(bars, series), series, test_fraction, IS_EXAMPLE)
     return with_indicators_where(marked, "split = 'test'", series)
 
 
@@ -103,6 +129,11 @@ def feature_matrix(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     return extend(rows.where(all_present(names)), features=f"array({values})"), names
 
 
-def _with_atr_only(bars: DataFrame, series: Series) -> DataFrame:
-    with_range = with_atr(bars, series)
-    return with_range if "true_range" in bars.columns else with_range.drop("true_range")
+def _with_atr_and_target(bars: DataFrame, series: Series) -> DataFrame:
+    """Add the two cheap columns that decide whether a bar is complete and whether it is an example."""
+
+    def compute(block: DataFrame, s: Series) -> DataFrame:
+        marked = with_atr(with_target(block, s), s)
+        return marked if "true_range" in block.columns else marked.drop("true_range")
+
+    return series.rolling(bars, compute, before=LOOKBACK, after=1)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from quotemill.forests.scoring import Scorer
 from quotemill.functions.sql import extend, small_table, summarize, text
 from quotemill.operators.evaluation import ERROR
-from quotemill.operators.examples import IS_COMPLETE, latest_rows
+from quotemill.operators.examples import IS_COMPLETE, latest_stored_rows, recent_bars
 from quotemill.operators.indicators import LOOKBACK, with_indicators
 from quotemill.operators.joins import next_times_reaching
 from quotemill.operators.ordering import with_offset
-from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series
+from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series, with_finite_values
 from quotemill.schema import OHLCV, PREDICTION, PRICES
 from quotemill.workspace import materialize
 
@@ -19,15 +19,15 @@ from quotemill.workspace import materialize
 _STEPS_PER_PLAN = 5
 
 
-def as_of_forecasts(bars: DataFrame, scorer: Scorer, series: Series = BY_SNAPSHOT) -> DataFrame:
+def as_of_forecasts(archive: DataFrame, scorer: Scorer, series: Series = BY_SNAPSHOT) -> DataFrame:
     """Per snapshot, the forecast for its last complete bar by the model in force when it was taken."""
     in_force = scorer.id_in_force("snapshot_at")
-    scored = scorer.predict_by_model(extend(latest_rows(bars, series), model_id=in_force), "forecast")
+    scored = scorer.predict_by_model(extend(latest_stored_rows(archive, series), model_id=in_force), "forecast")
     last = scored.selectExpr(*series.keys, "bar_date AS last_date", "close_price AS last_close", "forecast")
-    return extend(bars.select(*series.keys).distinct(), model_id=in_force).join(last, list(series.keys), "left")
+    return extend(archive.select(*series.keys).distinct(), model_id=in_force).join(last, list(series.keys), "left")
 
 
-def realised_errors(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+def realised_errors(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
     """Judge ``as_of_forecasts`` by the first finished later bar that a later snapshot showed.
 
     Each snapshot is reduced to its last finished date, which is enough to find the one snapshot
@@ -35,12 +35,15 @@ def realised_errors(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """
     snapshot, lookup = ["ticker", "snapshot_at"], ["ticker", "seen_at", "last_date"]
     forecasts = materialize(forecasts.where("model_id IS NOT NULL AND last_date IS NOT NULL"), "forecasts")
-    finished = bars.where("close_price IS NOT NULL AND bar_date < date(snapshot_at)")
+    finished = with_finite_values(archive).where("close_price IS NOT NULL AND bar_date < date(snapshot_at)")
     reach = summarize(finished, snapshot, last_date="max(bar_date)")
     settled = next_times_reaching(forecasts, reach, ["ticker"], "snapshot_at", "last_date")
     pending = materialize(forecasts.join(settled.withColumnRenamed("next_time", "seen_at"), snapshot), "settled")
 
-    shown = pending.select(*lookup).distinct().join(finished.withColumnRenamed("snapshot_at", "seen_at"), lookup[:2])
+    wanted = summarize(pending, lookup[:2], after="min(last_date)")
+    closes = finished.selectExpr("ticker", "snapshot_at AS seen_at", "bar_date", "close_price")
+    candidates = closes.join(wanted, lookup[:2]).where("bar_date > after").distinct()
+    shown = pending.select(*lookup).distinct().join(candidates, lookup[:2])
     outcomes = summarize(
         shown.where("bar_date > last_date"), lookup, actual_date="min(bar_date)", actual="min_by(close_price, bar_date)"
     )
@@ -57,13 +60,14 @@ def realised_errors(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def multi_step_forecasts(bars: DataFrame, scorer: Scorer, steps: int = 5, series: Series = BY_TICKER) -> DataFrame:
+def multi_step_forecasts(stored: DataFrame, scorer: Scorer, steps: int = 5, series: Series = BY_TICKER) -> DataFrame:
     """Forecast ``steps`` bars past each series' last bar, if that is complete.
 
     Each forecast is appended as a bar of its own, with the last real volume, before the next one is
     made. Only the bars that the indicators look back at take part.
     """
-    rows = series.latest(bars, LOOKBACK + 1).selectExpr(*series.keys, "1 - recency AS step", "bar_date", *OHLCV)
+    tails = series.latest(recent_bars(stored, series, where="true"), LOOKBACK + 1)
+    rows = tails.selectExpr(*series.keys, "1 - recency AS step", "bar_date", *OHLCV)
     by_step = Series(series.keys, ("step",))
     same = f"struct(step, {', '.join(PRICES)})"
     appended = f"struct(step + 1 AS step, {', '.join(f'_forecast AS {name}' for name in PRICES)})"
@@ -71,7 +75,8 @@ def multi_step_forecasts(bars: DataFrame, scorer: Scorer, steps: int = 5, series
         if step and step % _STEPS_PER_PLAN == 0:
             rows = materialize(rows, "steps")
         model_id = f"if(step = {step} AND {IS_COMPLETE}, {scorer.newest_id}, NULL)"
-        scored = scorer.predict_by_model(extend(with_indicators(rows, by_step), model_id=model_id), "_forecast")
+        table = with_indicators(by_step.distribute(rows), by_step)
+        scored = scorer.predict_by_model(extend(table, model_id=model_id), "_forecast")
         grown = f"inline(nvl2(_forecast, array({same}, {appended}), array({same})))"
         rows = scored.selectExpr(*series.keys, "bar_date", "volume", grown)
     return rows.where("step > 0").selectExpr(*series.keys, "step", "bar_date AS last_date", "close_price AS forecast")

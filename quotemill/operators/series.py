@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import extend, finite, quoted, struct_of, summarize
 from quotemill.schema import CORPORATE_ACTIONS, PRICES
+from quotemill.workspace import task_count
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,12 @@ class Series:
             return self
         return self.segmented_if_long(bars, f"floor(unix_date({day}) / {self.block_rows})")
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Make the shuffle that windows over this series need anyway, but at full width."""
+        if self.segment is None and self.keys:
+            return rows.repartition(task_count(rows.sparkSession), *self.keys)
+        return rows
+
     def running_total(self, rows: DataFrame, so_far: str, total: str, weight: str = "1") -> DataFrame:
         """Add the sum of ``weight`` up to and including each row, and over its whole series.
 

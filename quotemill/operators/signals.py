@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import double, extend, summarize
-from quotemill.operators.examples import latest_rows
+from quotemill.operators.examples import latest_stored_rows
 from quotemill.operators.ordering import with_descending_rank
 from quotemill.operators.series import BY_TICKER, Series
 from quotemill.workspace import materialize
@@ -61,9 +61,9 @@ def squeezes(table: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     ).drop("_run")
 
 
-def market_screen(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """Each series' latest usable indicators, ranked across the market by momentum and by volatility."""
-    latest = latest_rows(bars, series, where="close_price > 0 AND atr IS NOT NULL").selectExpr(
+def market_screen(stored: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """From ``stored`` bars, each series' latest usable indicators, ranked by momentum and by volatility."""
+    latest = latest_stored_rows(stored, series, where="close_price > 0 AND atr IS NOT NULL").selectExpr(
         *series.identity,
         "close_price",
         "ma_50",

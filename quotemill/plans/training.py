@@ -22,7 +22,7 @@ from quotemill.operators.ordering import quantile_bucket, with_offset
 from quotemill.operators.series import Series
 from quotemill.plans.files import build_features, score_files
 from quotemill.schema import INDICATORS, OHLCV
-from quotemill.sources.bar_csv import BarFiles, fetch_outputs, has_column, parse_outputs
+from quotemill.sources.bar_csv import BarFiles, has_column, read_outputs
 from quotemill.sources.raw_files import fetch_files
 from quotemill.workspace import materialize, store
 
@@ -99,7 +99,7 @@ def train_from_list(
     report = build_features(listed.files, feature_folder, run_time)
     present = report.selectExpr(*(f"any({has_column(name)})" for name in OHLCV)).first()
     features = [*(name for name, found in zip(OHLCV, present) if found), *INDICATORS]
-    rows = parse_outputs(fetch_outputs(report, feature_folder), INDICATORS, by_file=True)
+    rows = read_outputs(report, feature_folder, INDICATORS)
     labelled = with_target(rows, listed.files.series).where(all_present((*features, "target")))
     split = listed.split_pooled if pooled_split else listed.split_each
     examples = materialize(split(labelled.select("file_name", "line_no", "bar_date", *features, "target")), "examples")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import examples, profiling
-from quotemill.plans.training import TrainingList
 from quotemill.queries.tables import Tables
 from quotemill.schema import BAR_VALUES, FEATURES
 from quotemill.workspace import scratch_folder
@@ -36,8 +35,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the training list, stacked by column name in list order."""
-    tables = Tables(spark, data_dir)
-    listed = TrainingList(tables.read("training_list"), tables.path("raw_files"))
+    listed = Tables(spark, data_dir).training_list()
     listed.report_unread(f"{scratch_folder(spark, 'training-list')}/unread_entries")
     columns = ("entry_id", "line_no", "row_index", "file_name", "ticker", "bar_date", *BAR_VALUES)
     return listed.stacked_bars().select(*columns)
@@ -45,8 +43,7 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training list's examples, split 80/20 by position in the whole list."""
-    tables = Tables(spark, data_dir)
-    listed = TrainingList(tables.read("training_list"), tables.path("raw_files"))
+    listed = Tables(spark, data_dir).training_list()
     columns = ("line_no", "file_name", "bar_date", "close_price", "target")
     return listed.split_pooled(listed.examples().select(*columns)).select("entry_id", *columns, "example_index", "split")
 

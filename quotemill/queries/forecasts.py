@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.sql import extend
 from quotemill.operators import evaluation, forecasts
-from quotemill.operators.examples import IS_EXAMPLE, latest_rows, with_target
+from quotemill.operators.examples import IS_EXAMPLE, latest_stored_rows
 from quotemill.queries.tables import Tables
 from quotemill.schema import PREDICTION
 
@@ -19,25 +19,26 @@ def score_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five dates, closes and predictions of every download."""
     tables = Tables(spark, data_dir)
-    scored = tables.models.newest().predict(latest_rows(tables.snapshot_bars(), tables.by_snapshot, count=5))
+    latest = latest_stored_rows(tables.read("snapshot_bars"), tables.by_snapshot, count=5)
+    scored = tables.models.newest().predict(latest)
     return scored.select("ticker", "snapshot_at", "recency", "bar_date", "close_price", PREDICTION)
 
 
 def as_of_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast that each download gave at the time, from its own bars and the model then in force."""
     tables = Tables(spark, data_dir)
-    return forecasts.as_of_forecasts(tables.snapshot_bars(), tables.models.all(), tables.by_snapshot)
+    return forecasts.as_of_forecasts(tables.read("snapshot_bars"), tables.models.all(), tables.by_snapshot)
 
 
 def realised_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past forecast against the close that a later download first showed."""
-    return forecasts.realised_errors(as_of_forecasts(spark, data_dir), Tables(spark, data_dir).snapshot_bars())
+    return forecasts.realised_errors(as_of_forecasts(spark, data_dir), Tables(spark, data_dir).read("snapshot_bars"))
 
 
 def multi_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five bars ahead for every ticker, feeding each predicted close back into the indicators."""
     tables = Tables(spark, data_dir)
-    return forecasts.multi_step_forecasts(tables.daily_bars(), tables.models.newest())
+    return forecasts.multi_step_forecasts(tables.read("daily_bars"), tables.models.newest())
 
 
 def top_expected_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def forecast_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest forecast as a base value plus one contribution per feature."""
     tables = Tables(spark, data_dir)
-    latest = latest_rows(tables.daily_bars(), tables.by_ticker)
+    latest = latest_stored_rows(tables.read("daily_bars"), tables.by_ticker)
     parts = forecasts.attributions(latest, tables.models.newest(), keep=["ticker", "bar_date"])
     return parts.select("ticker", "feature", "bar_date", "base_value", "contribution")
 
@@ -88,7 +89,7 @@ def residual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last test example, with its actual close, prediction and their distance."""
     tables = Tables(spark, data_dir)
-    last = latest_rows(with_target(tables.daily_bars(), tables.by_ticker), tables.by_ticker, where=IS_EXAMPLE)
+    last = latest_stored_rows(tables.read("daily_bars"), tables.by_ticker, where=IS_EXAMPLE)
     residuals = evaluation.with_residuals(tables.models.newest().predict(last))
     return residuals.select("ticker", "bar_date", "actual", "predicted", "abs_error")
 

@@ -8,8 +8,8 @@ WITH input AS (
            avg(gain) OVER w / coalesce(nullif(avg(loss) OVER w, 0), 1e-4) AS strength,
            avg(close_price) OVER w AS bb_middle, stddev_samp(close_price) OVER w AS sd,
            avg(true_range) OVER w AS atr, avg((high_price + low_price + close_price) / 3) OVER w AS kc_middle,
-           100 * (close_price - min(low_price) OVER w)
-               / coalesce(nullif(max(high_price) OVER w - min(low_price) OVER w, 0), 1e-4) AS raw_k
+           max(high_price) OVER w - min(low_price) OVER w AS span,
+           100 * (close_price - min(low_price) OVER w) / if(span = 0, 1e-4, span) AS raw_k
     FROM periods WINDOW w AS (PARTITION BY ticker, period_bars ORDER BY bar_date ROWS period_bars - 1 PRECEDING)
 ), smoothed AS (
     SELECT *, avg(raw_k) OVER (PARTITION BY ticker, period_bars ORDER BY bar_date ROWS 2 PRECEDING) AS stoch_k

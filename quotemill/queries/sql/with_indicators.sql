@@ -22,7 +22,7 @@ WITH moves AS (
     FROM moves WINDOW w AS (PARTITION BY series ORDER BY place)
 ), smoothed AS (
     SELECT *, avg(macd) OVER (w ROWS 8 PRECEDING) AS macd_signal,
-           avg(100 * (close_price - lowest_low) / coalesce(nullif(highest_high - lowest_low, 0), 1e-4))
+           avg(100 * (close_price - lowest_low) / if(highest_high = lowest_low, 1e-4, highest_high - lowest_low))
                OVER (w ROWS 2 PRECEDING) AS stoch_k
     FROM means WINDOW w AS (PARTITION BY series ORDER BY place)
 )

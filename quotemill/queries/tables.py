@@ -9,6 +9,7 @@ from quotemill.forests.registry import ModelRegistry
 from quotemill.operators import examples
 from quotemill.operators.indicators import with_indicators
 from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series, clean_bars
+from quotemill.plans.training import TrainingList
 from quotemill.schema import OHLCV
 from quotemill.sources.parquet import read_table, stream_table
 from quotemill.sources.raw_files import read_raw_files
@@ -40,13 +41,16 @@ class Tables:
     def raw_csv_files(self) -> DataFrame:
         return read_raw_files(self._spark, self.path("raw_files"))
 
+    def training_list(self) -> TrainingList:
+        return TrainingList(self.read("training_list"), self.path("raw_files"))
+
     def daily_bars(self) -> DataFrame:
         """The provider's prices and volumes, cleaned; a series of them is ``by_ticker``."""
-        return clean_bars(self.read("daily_bars").select(*BY_TICKER.identity, *OHLCV), BY_TICKER)
+        return self._series_of("daily_bars", self.by_ticker)
 
     def snapshot_bars(self) -> DataFrame:
         """The archive's prices and volumes, cleaned; a series of them is ``by_snapshot``."""
-        return clean_bars(self.read("snapshot_bars").select(*BY_SNAPSHOT.identity, *OHLCV), BY_SNAPSHOT)
+        return self._series_of("snapshot_bars", self.by_snapshot)
 
     @cached_property
     def by_ticker(self) -> Series:
@@ -67,3 +71,6 @@ class Tables:
 
     def held_out_set(self) -> DataFrame:
         return examples.held_out_set(self.daily_bars(), self.by_ticker)
+
+    def _series_of(self, name: str, series: Series) -> DataFrame:
+        return series.distribute(clean_bars(self.read(name).select(*series.identity, *OHLCV), series))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import names
 from quotemill.functions.csv_fields import parse, render, split_fields, unquote
-from quotemill.functions.sql import extend
+from quotemill.functions.sql import extend, finite
 from quotemill.operators.series import BY_FILE, Series
-from quotemill.schema import COLUMN_TYPES, CSV_HEADERS, DERIVED_HEADERS, OHLCV, RAW_HEADERS
+from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, DERIVED_HEADERS, OHLCV, RAW_HEADERS
 from quotemill.sources.objects import fetch_texts, write_lines, write_texts
-from quotemill.workspace import materialize, store
+from quotemill.workspace import materialize, store, task_count
 
 # Long files are parsed in chunks of this many lines, each in whichever task it falls to.
 CHUNK_LINES = 10_000
@@ -26,50 +26,47 @@ CHUNK_LINES = 10_000
 _LAYOUT_BITS = {name: 1 << place for place, name in enumerate(RAW_HEADERS)}
 
 
-def parse_lines(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), by_file: bool = False) -> DataFrame:
+def parse_lines(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), spread: bool = True) -> DataFrame:
     """One row per non-empty line after the header, with ``columns`` typed and null where absent.
 
     ``fault`` is 'bad_shape' for an open quote or a wrong number of fields, 'bad_date' for a line
     without a valid date, else null. ``other_names`` and ``other_fields`` hold the unknown columns
     as CSV text. The file's own columns, other than its text, are kept on every line.
 
-    ``by_file`` partitions the lines by file, so that per-file windows need no further shuffle.
+    ``spread`` deals the text out to the tasks in chunks; without it, lines stay where their file is.
     """
     carried = [name for name in files.columns if name != "csv_text"]
-    if by_file:
-        files = files.repartition("file_name")
-    places = {f"_{name}_at": f"int(array_position(_names, '{CSV_HEADERS[name]}')) - 1" for name in columns}
-    described = extend(_with_header(files), **places, _lines=r"split(replace(csv_text, '\r\n', '\n'), '\n')")
-    per_file = [*carried, "layout", "other_names", "_others_at", "_width", *places]
-    if by_file:
-        chunks = described.selectExpr(*per_file, "1 AS _first_line", "_lines")
-    else:
-        chunk = f"n -> named_struct('_first_line', n, '_lines', slice(_lines, n, {CHUNK_LINES}))"
-        chunks = described.selectExpr(*per_file, f"inline(transform(sequence(1, size(_lines), {CHUNK_LINES}), {chunk}))")
-        chunks = chunks.repartition("file_name", "_first_line")
-
-    lines = chunks.selectExpr(*per_file, "_first_line", "posexplode(_lines) AS (_offset, line)")
-    lines = extend(lines, line_no="bigint(_first_line + _offset)").where("line_no > 1 AND line != ''")
+    numbers = [name for name in columns if COLUMN_TYPES[name] == "double"]
+    others = [name for name in columns if name not in numbers]
+    places = {f"_{name}_at": _place_of(name) for name in others}
+    places["_numbers_at"] = f"cast(array({', '.join(map(_place_of, numbers))}) AS array<int>)"
+    per_file = [*carried, "layout", "other_names", "_unknown_at", "_width", *places]
+
+    lines = _numbered_lines(extend(_with_header(files), **places), per_file, spread).where("line_no > 1 AND line != ''")
     # As a generated column, the split is done once however many filters come to read it.
     lines = extend(lines, _fields=f"explode(array({split_fields('line')}))")
-    fields = extend(lines, **{name: unquote(f"get(_fields, _{name}_at)") for name in columns})
-    typed = extend(fields, **{name: parse(name, COLUMN_TYPES[name]) for name in columns})
-    return typed.selectExpr(
+    texts = {name: unquote(f"get(_fields, _{name}_at)") for name in others}
+    # One loop over the numbers: spelt out column by column, the code grows too large to be compiled.
+    lines = extend(lines, **texts, _numbers=f"transform(_numbers_at, n -> {unquote('get(_fields, n)')})")
+    values = {name: parse(name, COLUMN_TYPES[name]) for name in others}
+    lines = extend(lines, **values, _numbers=f"transform(_numbers, field -> {parse('field', 'double')})")
+    return lines.selectExpr(
         *carried,
         "line_no",
-        *columns,
+        *others,
+        *(f"{finite(f'_numbers[{place}]')} AS {name}" for place, name in enumerate(numbers)),
         "layout",
         "other_names",
-        "nvl2(other_names, array_join(transform(_others_at, n -> get(_fields, n)), ','), NULL) AS other_fields",
+        "nvl2(other_names, array_join(transform(_unknown_at, n -> get(_fields, n)), ','), NULL) AS other_fields",
         """CASE WHEN _fields IS NULL OR size(_fields) != _width THEN 'bad_shape'
                 WHEN bar_date IS NULL THEN 'bad_date' END AS fault""",
         "line",
     )
 
 
-def parse_bars(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), by_file: bool = False) -> DataFrame:
+def parse_bars(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), spread: bool = True) -> DataFrame:
     """The lines of ``parse_lines`` that have no fault."""
-    return parse_lines(files, columns, by_file).where("fault IS NULL").drop("fault", "line")
+    return parse_lines(files, columns, spread).where("fault IS NULL").drop("fault", "line")
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -125,9 +122,9 @@ class BarFiles:
 
     @cached_property
     def bars(self) -> DataFrame:
-        """The files' accepted lines."""
+        """The files' accepted lines. Short files are shuffled whole, and their windows need no more."""
         if self.series.segment is None:
-            return parse_bars(self._files, by_file=True)
+            return parse_bars(self._files.repartition(task_count(self._files.sparkSession), "file_name"), spread=False)
         return materialize(parse_bars(self._files), "lines")
 
     def write_outputs(self, rows: DataFrame, root: str, added: Sequence[str], receipt: Sequence[str] = ()) -> DataFrame:
@@ -153,15 +150,26 @@ class BarFiles:
         return report.drop("size", "other_names")
 
 
-def fetch_outputs(report: DataFrame, root: str) -> DataFrame:
-    """The files that ``write_outputs`` reported, under the names of their inputs."""
-    return fetch_texts(report, root, names.output_file("file_name"))
+def read_outputs(report: DataFrame, root: str, added: Sequence[str]) -> DataFrame:
+    """The rows that ``write_outputs`` reported, stacked by column name, under their input's name and line."""
+    parts = extend(report.where("rows > 0"), parts=f"int(ceil(rows / {CHUNK_LINES}))")
+    outputs = fetch_texts(parts, root, names.output_file("file_name"), parts="parts")
+    rows = parse_bars(outputs, (*RAW_HEADERS, *added, "source_line"), spread=False)
+    return rows.selectExpr("file_name", "source_line AS line_no", "ticker", "bar_date", *BAR_VALUES, *added)
+
+
+def _place_of(name: str) -> str:
+    return f"int(array_position(_names, '{CSV_HEADERS[name]}')) - 1"
 
 
-def parse_outputs(outputs: DataFrame, added: Sequence[str], by_file: bool = False) -> DataFrame:
-    """The rows of output files, stacked by column name, with the ``line_no`` they had in their input."""
-    rows = parse_bars(outputs, (*RAW_HEADERS, *added, "source_line"), by_file)
-    return extend(rows, line_no="source_line").drop("source_line")
+def _numbered_lines(files: DataFrame, kept: Sequence[str], spread: bool) -> DataFrame:
+    chunks = files.selectExpr(*kept, "1 AS _first", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS _lines")
+    if spread:
+        chunk = f"named_struct('_first', n, '_lines', slice(_lines, n, {CHUNK_LINES}))"
+        chunks = chunks.selectExpr(*kept, f"inline(transform(sequence(1, size(_lines), {CHUNK_LINES}), n -> {chunk}))")
+        chunks = chunks.repartition(task_count(files.sparkSession), "file_name", "_first")
+    lines = chunks.selectExpr(*kept, "_first", "posexplode(_lines) AS (_offset, line)")
+    return extend(lines, line_no="bigint(_first + _offset)")
 
 
 def _joined(fields: Sequence[str]) -> str:
@@ -175,9 +183,9 @@ def _with_header(files: DataFrame) -> DataFrame:
     raw, derived = (", ".join(f"'{name}'" for name in headers.values()) for headers in (RAW_HEADERS, DERIVED_HEADERS))
     # Only the first column of a raw name binds. Derived columns are computed afresh, never carried.
     is_known = f"name IN ({derived}) OR (name IN ({raw}) AND array_position(_names, name) = n + 1)"
-    files = extend(files, _others_at=f"array_compact(transform(_names, (name, n) -> if({is_known}, NULL, n)))")
+    files = extend(files, _unknown_at=f"array_compact(transform(_names, (name, n) -> if({is_known}, NULL, n)))")
     return extend(
         files,
         layout=" + ".join(f"if(array_contains(_names, '{RAW_HEADERS[name]}'), {bit}, 0)" for name, bit in _LAYOUT_BITS.items()),
-        other_names="if(size(_others_at) > 0, array_join(transform(_others_at, n -> _header[n]), ','), NULL)",
+        other_names="if(size(_unknown_at) > 0, array_join(transform(_unknown_at, n -> _header[n]), ','), NULL)",
     )

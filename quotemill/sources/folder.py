@@ -1,5 +1,7 @@
 """Folder metadata on any file system that Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,9 +37,16 @@ class Folder:
         """Create an empty file; fails if it is already there."""
         self._files.create(self._make_path(self._path, name), False).close()
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
+
+class ScratchFolder(Folder):
+    """A folder with a fresh random name inside ``parent``. These are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/quotemill-{purpose}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        """Remove the folder now, rather than when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -7,6 +7,7 @@ by a move, and writing it again gives the same result, which makes task retries
 """
 
 import hashlib
+import io
 import posixpath
 import re
 import uuid
@@ -72,11 +73,15 @@ def write_texts(
     return _write(objects.selectExpr(f"{name} AS _opens", f"{text} AS _text", "true AS _closes", *receipt), root, marker)
 
 
-def fetch_texts(files: DataFrame, root: str, name: str = "file_name") -> DataFrame:
-    """``file_name`` and ``csv_text`` of each row whose object ``name`` exists. Nothing is listed."""
+def fetch_texts(files: DataFrame, root: str, name: str = "file_name", parts: str = "1") -> DataFrame:
+    """``file_name`` and ``csv_text`` of each row whose object ``name`` exists. Nothing is listed.
+
+    An object can come in several ``parts``, each of which repeats its header line.
+    """
     spark = files.sparkSession
-    wanted = files.selectExpr("file_name", f"{name} AS name").repartition(task_count(spark), "file_name")
-    return wanted.mapInArrow(partial(_fetch_task, Folder(spark, root).uri), "file_name string, csv_text string")
+    wanted = files.selectExpr("file_name", f"{name} AS name", f"explode(sequence(1, {parts})) AS part", f"{parts} AS parts")
+    task = partial(_fetch_task, Folder(spark, root).uri)
+    return wanted.repartition(task_count(spark), "name", "part").mapInArrow(task, "file_name string, csv_text string")
 
 
 def _write(pieces: DataFrame, root: str, marker: str | None) -> DataFrame:
@@ -108,11 +113,10 @@ def _fetch_task(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     files, base = _open_root(root)
     found, size = [], 0
     for batch in batches:
-        for file_name, name in zip(*(column.to_pylist() for column in batch.columns)):
+        for file_name, name, part, parts in zip(*(column.to_pylist() for column in batch.columns)):
             path = posixpath.join(base, stored_name(name))
             if files.get_file_info(path).is_file:
-                with files.open_input_stream(path, compression=None) as stream:
-                    content = stream.read()
+                content = _read_part(files, path, part, parts)
                 found.append({"file_name": file_name, "csv_text": content.decode(errors="replace")})
                 size += len(content)
             if size > _FETCH_BATCH_BYTES:
@@ -122,6 +126,17 @@ def _fetch_task(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(found)
 
 
+def _read_part(files: fs.FileSystem, path: str, part: int, parts: int) -> bytes:
+    """The header line and the lines that start within the given share of the object's bytes."""
+    with files.open_input_file(path) as file, io.BufferedReader(file) as reader:
+
+        def line_end(share: int) -> int:
+            return reader.seek(file.size() * share // parts) + len(reader.readline())
+
+        header, start, end = reader.readline(), line_end(part - 1), line_end(part)
+        return header + file.read_at(end - start, start)
+
+
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for one of Hadoop's unescaped URIs, and the path within it."""
     location = urlsplit(quote(root, safe="/:@"))

@@ -1,6 +1,7 @@
 """The lake's Parquet tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quotemill.functions.clock import timestamp
 from quotemill.functions.sql import double
@@ -20,8 +21,12 @@ def stream_table(
     parent, separator, name = path.rstrip("/").rpartition("/")
     # File streams refuse a path to a single file, but take a pattern that matches it.
     pattern = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, TABLE_SCHEMAS[table], files_per_batch).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files that, unlike Spark's default, doesn't ignore those with an old timestamp."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def replay_table(rows: DataFrame, table: str, time: str, batches: int, rows_per_file: int = 1000) -> DataFrame:

@@ -12,7 +12,7 @@ from quotemill.functions import names
 from quotemill.functions.sql import extend, small_table
 from quotemill.sources.folder import Folder
 from quotemill.sources.objects import fetch_texts
-from quotemill.sources.parquet import read_table, stream_table
+from quotemill.sources.parquet import file_stream, read_table, stream_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -20,7 +20,7 @@ _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """The raw CSV files at ``location``: one file, or the folder that stands for ``raw/``."""
-    if _is_packed(location):
+    if is_packed(location):
         return read_table(spark, location, "raw_files").where(names.is_raw_csv("file_name"))
     source = Folder(spark, location)
     root = source.uri.rpartition("/")[0] if source.is_file() else source.uri
@@ -35,11 +35,10 @@ def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_raw_files(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
     """The ``watched`` files of the ``raw/`` folder at ``location``, as they land."""
-    if _is_packed(location):
+    if is_packed(location):
         files = stream_table(spark, location, "raw_files", files_per_batch)
     else:
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        scan = reader.options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch).load(location)
+        scan = file_stream(spark, _BINARY_FILES, files_per_batch).load(location, "binaryFile", **_FOLDER_OPTIONS)
         files = _as_raw_files(scan, Folder(spark, location).uri)
     return watched(files)
 
@@ -52,13 +51,14 @@ def watched(files: DataFrame) -> DataFrame:
 def fetch_files(wanted: DataFrame, lake: str) -> DataFrame:
     """``file_name`` and ``csv_text`` of those names in ``wanted`` that exist below the root ``lake``."""
     wanted = wanted.select("file_name").distinct()
-    if _is_packed(lake):
+    if is_packed(lake):
         files = read_table(wanted.sparkSession, lake, "raw_files")
         return files.join(wanted, "file_name", "left_semi").drop("created_at")
     return fetch_texts(wanted, lake)
 
 
-def _is_packed(location: str) -> bool:
+def is_packed(location: str) -> bool:
+    """True if the location is a table of files rather than the files themselves."""
     return location.rstrip("/").endswith(".parquet")
 
 

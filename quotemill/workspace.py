@@ -1,20 +1,38 @@
 """What a job may use of its cluster: scratch space in the shared checkpoint folder, and tasks."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.folder import Folder
+from quotemill.sources.folder import ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach. It is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_for_this_run()
+    """A new, empty folder that every executor can reach. It lasts as long as its scope or the application."""
+    folder = ScratchFolder(spark, _shared_folder(spark), purpose)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends. No result may still read them."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.release()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
     return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
@@ -22,13 +40,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read that."""
-    rows.write.parquet(path)
+    # These tables are mostly computed doubles, which a dictionary only slows down.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is much heavier than the size of its input suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The session's full shuffle width, for work that is far heavier than its bytes suggest.
+
+    Adaptive execution merges shuffle partitions by size, and would leave such work to a few tasks.
+    """
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
 
 
 def _shared_folder(spark: SparkSession) -> str:
