@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
-import inspect
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import date, timedelta
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,16 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import small_table
-from quotemill.queries import archive, datasets, events, files, forecasts, indicators, signals, sql, training
+from quotemill.queries import sql
 from quotemill.schema import OHLCV, TABLE_SCHEMAS, ddl
 
-QUERIES = {
-    name: function
-    for module in (archive, datasets, events, files, forecasts, indicators, signals, training)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(days=number)
@@ -35,6 +31,18 @@ def column(rows: DataFrame, name: str, order: str = "bar_date") -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def texts_below(folder: Path, pattern: str = "*") -> dict[str, str]:
+    """The text of every file below ``folder``, by relative name."""
+    paths = [path for path in folder.rglob(pattern) if path.is_file()]
+    return {path.relative_to(folder).as_posix(): path.read_text(encoding="utf-8") for path in paths}
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
@@ -47,6 +55,15 @@ def stated(data_dir: str, query: str) -> pa.Table:
     return duck(data_dir, sql.statement(query))
 
 
+def series_of(data_dir: str, needs: Sequence[str] = ()) -> dict[str, list[dict]]:
+    """Each ticker's cleaned daily bars that have the ``needs`` columns, in date order."""
+    series = {}
+    for bar in stated(data_dir, "clean_daily").sort_by("bar_date").to_pylist():
+        if all(bar[name] is not None for name in needs):
+            series.setdefault(bar["ticker"], []).append(bar)
+    return series
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order; doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -151,7 +151,7 @@ def _raw_files(rng, histories):
         "raw/AAA_20250601-120000.csv": csv_text(histories["AAA"][-200:], "AAA"),
         "raw/AAA_20250309-023005.csv": plain,
         "raw/AAA_20250602-120000.csv": HEADER,
-        "raw/A_B_20250601-120000.csv": "﻿" + plain.replace("\n", "\r\n"),
+        "raw/A_B_20250601-120000.csv": "\N{BYTE ORDER MARK}" + plain.replace("\n", "\r\n"),
         "raw/FUND_20250230-120000.csv": "\n".join([HEADER, *shuffled]),
         "raw/mixed (cópia).csv": "\n".join([HEADER, *shuffled[::-1]]),
         "raw/old/DIRTY_20240101-000000.csv": csv_text(histories["DIRTY"], "DIRTY"),
