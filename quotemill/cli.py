@@ -11,22 +11,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folder import Folder
 from quotemill.forests.registry import ModelRegistry
 from quotemill.forests.selection import retrain_and_promote
-from quotemill.forests.training import FULL_FOREST, ForestSettings, NoExamplesError
+from quotemill.forests.settings import FULL_FOREST, ForestSettings
+from quotemill.forests.training import NoExamplesError
 from quotemill.functions.clock import timestamp, utc_now
 from quotemill.functions.sql import small_table
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.examples import training_set
 from quotemill.operators.history import consolidate
-from quotemill.operators.series import BY_TICKER, clean_bars
 from quotemill.plans import archive as archive_jobs
 from quotemill.plans import files as file_jobs
 from quotemill.plans import ingest as ingest_jobs
 from quotemill.plans import training as training_jobs
 from quotemill.queries.catalog import QUERIES
 from quotemill.schema import TABLE_SCHEMAS
+from quotemill.series import BY_TICKER
 from quotemill.sources.bar_csv import BarFiles
-from quotemill.sources.folder import Folder
 from quotemill.sources.parquet import read_table, stream_table
 from quotemill.sources.raw_files import is_packed, read_raw_files, stream_raw_files
 from quotemill.streaming.bars import RequestIngest
@@ -34,6 +36,7 @@ from quotemill.streaming.messages import ArrivalDispatch
 from quotemill.streaming.scoring import FileArrival, NotifiedScoring
 from quotemill.workspace import materialize
 
+_TREES, _MAX_DEPTH = FULL_FOREST.trees, FULL_FOREST.max_depth
 _ARGUMENTS = {
     "raw": {"help": "a raw CSV file, a folder of them, or a raw_files table ending in .parquet"},
     "lake": {"help": "the folder that holds raw/; where it is only read, also a raw_files table"},
@@ -98,18 +101,19 @@ def features(spark, raw, output, *, run_time=None):
 @_command
 def predict(spark, raw, models, output, *, run_time=None):
     """Write a file of next-close predictions for every raw file."""
-    return file_jobs.score_files(BarFiles(_raw_files(spark, raw, output)), _stocked(spark, models).newest(), output, run_time)
+    files = BarFiles(_raw_files(spark, raw, output))
+    return file_jobs.score_files(files, _registry_with_model(spark, models).newest(), output, run_time)
 
 
 @_command
 def forecast(spark, requests, bars, models, lake, *, run_time=None):
     """Land, score and forecast every request in a table."""
     requests, bars = _table(spark, requests, "download_requests"), _table(spark, bars, "daily_bars")
-    return file_jobs.forecast_requests(requests, bars, _stocked(spark, models).newest(), lake, run_time)
+    return file_jobs.forecast_requests(requests, bars, _registry_with_model(spark, models).newest(), lake, run_time)
 
 
 @_command
-def train(spark, training_list, lake, models, *, trees=FULL_FOREST.trees, max_depth=FULL_FOREST.max_depth, pooled_split=False):
+def train(spark, training_list, lake, models, *, trees=_TREES, max_depth=_MAX_DEPTH, pooled_split=False):
     """Train a forest on the listed files and publish it, with its reports."""
     listed = training_jobs.TrainingList(_table(spark, training_list, "training_list"), _existing(spark, lake))
     registry, settings = ModelRegistry(spark, models), ForestSettings(trees, max_depth)
@@ -117,15 +121,17 @@ def train(spark, training_list, lake, models, *, trees=FULL_FOREST.trees, max_de
 
 
 @_command
-def bootstrap(spark, training_list, lake, models, output, *, trees=FULL_FOREST.trees, max_depth=FULL_FOREST.max_depth):
+def bootstrap(spark, training_list, lake, models, output, *, trees=_TREES, max_depth=_MAX_DEPTH):
     """Score all raw files, first training a forest if none is published."""
     listed = training_jobs.TrainingList(_table(spark, training_list, "training_list"), lake)
     files = BarFiles(_raw_files(spark, lake if is_packed(lake) else f"{lake}/raw", output))
-    return training_jobs.bootstrap(listed, files, ModelRegistry(spark, models), output, ForestSettings(trees, max_depth))[0]
+    registry, settings = ModelRegistry(spark, models), ForestSettings(trees, max_depth)
+    report, _ = training_jobs.bootstrap(listed, files, registry, output, settings)
+    return report
 
 
 @_command
-def retrain(spark, bars, models, *, trees=FULL_FOREST.trees, max_depth=FULL_FOREST.max_depth):
+def retrain(spark, bars, models, *, trees=_TREES, max_depth=_MAX_DEPTH):
     """Fit a new forest, and publish it if it beats the one in service."""
     stored = _table(spark, bars, "daily_bars")
     examples = materialize(training_set(clean_bars(stored), BY_TICKER.sized_for(stored)), "examples")
@@ -136,14 +142,15 @@ def retrain(spark, bars, models, *, trees=FULL_FOREST.trees, max_depth=FULL_FORE
 def rescore(spark, archive, models, output, *, run_time=None):
     """Score the snapshots that the model in service hasn't scored yet."""
     predictions = archive_jobs.PredictionArchive(spark, output)
-    predictions.rescore(_table(spark, archive, "snapshot_bars"), _stocked(spark, models).newest(), run_time)
+    predictions.rescore(_table(spark, archive, "snapshot_bars"), _registry_with_model(spark, models).newest(), run_time)
     return predictions.summary()
 
 
 @_command
 def upsert_history(spark, raw, output):
     """Merge raw files into a history table, and count the bars by outcome."""
-    return archive_jobs.HistoryTable(spark, output).merge_files(_raw_files(spark, raw, output)).groupBy("outcome").count()
+    merged = archive_jobs.HistoryTable(spark, output).merge_files(_raw_files(spark, raw, output))
+    return merged.groupBy("outcome").count()
 
 
 @_command
@@ -159,13 +166,13 @@ def refresh_features(spark, archive, output, *, since=None):
 def serve_requests(spark, requests, bars, lake, state, *, every=None):
     """Land raw files as requests arrive."""
     job = RequestIngest(spark, state, _table(spark, bars, "daily_bars"), lake)
-    return job.run(stream_table(spark, _existing(spark, requests), "download_requests"), every)
+    return job.run(_stream(spark, requests, "download_requests"), every)
 
 
 @_command
 def watch(spark, raw, models, output, state, *, every=None):
     """Score raw files as they land."""
-    job = FileArrival(spark, state, _stocked(spark, models), output)
+    job = FileArrival(spark, state, _registry_with_model(spark, models), output)
     job.start(stream_raw_files(spark, _existing(spark, raw)), every).awaitTermination()
     return job.forecasts()
 
@@ -173,14 +180,14 @@ def watch(spark, raw, models, output, state, *, every=None):
 @_command
 def dispatch(spark, notifications, state, *, every=None):
     """Turn storage notifications into a work list."""
-    return ArrivalDispatch(spark, state).run(stream_table(spark, _existing(spark, notifications), "notifications"), every)
+    return ArrivalDispatch(spark, state).run(_stream(spark, notifications, "notifications"), every)
 
 
 @_command
 def score_notified(spark, notifications, bucket, lake, models, output, state, *, every=None):
     """Score each object that a notification announces."""
-    job = NotifiedScoring(spark, state, _stocked(spark, models), bucket, _existing(spark, lake), output)
-    return job.run(stream_table(spark, _existing(spark, notifications), "notifications"), every)
+    job = NotifiedScoring(spark, state, _registry_with_model(spark, models), bucket, _existing(spark, lake), output)
+    return job.run(_stream(spark, notifications, "notifications"), every)
 
 
 @_command
@@ -197,7 +204,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{', '.join(empty)} must not be empty.")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"quotemill {command.__name__}").config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(f"quotemill {command.__name__}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         report = command(spark, **arguments)
     except (UsageError, NoExamplesError) as error:
@@ -212,14 +220,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotemill", description="Price-series analytics and forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for function in _COMMANDS:
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        summary = function.__doc__
+        command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(command=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_ARGUMENTS[name])
             else:
                 command.add_argument(name, **_ARGUMENTS[name])
-        command.add_argument("--report", help="save the whole report as this new Parquet table, instead of showing its start")
+        command.add_argument("--report", help="save the report as this new Parquet table instead of showing its start")
     return parser
 
 
@@ -233,13 +242,17 @@ def _table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_table(spark, _existing(spark, path), table)
 
 
+def _stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return stream_table(spark, _existing(spark, path), table)
+
+
 def _raw_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
     if f"{Folder(spark, output).uri}/".startswith(f"{Folder(spark, _existing(spark, raw)).uri}/"):
         raise UsageError("The output must not lie inside the input, or the next run would read it.")
     return read_raw_files(spark, raw)
 
 
-def _stocked(spark: SparkSession, models: str) -> ModelRegistry:
+def _registry_with_model(spark: SparkSession, models: str) -> ModelRegistry:
     registry = ModelRegistry(spark, models)
     if not registry.stored():
         raise UsageError(f"{models} holds no model.")

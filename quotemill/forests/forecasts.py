@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.forests.scoring import Scorer
-from quotemill.functions.sql import extend, small_table, summarize, text
+from quotemill.functions.sql import extend, small_table, summarize, text_array
+from quotemill.operators.cleaning import with_finite_values
 from quotemill.operators.evaluation import ERROR
 from quotemill.operators.examples import IS_COMPLETE, latest_stored_rows, recent_bars
 from quotemill.operators.indicators import LOOKBACK, with_indicators
 from quotemill.operators.joins import next_times_reaching
 from quotemill.operators.ordering import with_offset
-from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series, with_finite_values
 from quotemill.schema import OHLCV, PREDICTION, PRICES
+from quotemill.series import BY_SNAPSHOT, BY_TICKER, Series
 from quotemill.workspace import materialize
 
 # How many forecast steps are planned as one query before the lineage is cut.
@@ -112,7 +113,7 @@ def with_spread(rows: DataFrame, scorer: Scorer) -> DataFrame:
 
 def attributions(rows: DataFrame, scorer: Scorer, keep: Sequence[str]) -> DataFrame:
     """One row per input row and model feature, with that feature's share of the prediction."""
-    names = f"cast(array({', '.join(map(text, scorer.features))}) AS array<string>)"
+    names = text_array(scorer.features)
     return scorer.with_contributions(rows).selectExpr(
         *keep, "base_value", f"inline(arrays_zip({names}, contributions)) AS (feature, contribution)"
     )
@@ -135,8 +136,7 @@ def permutation_importance(
         return with_offset(drawn, ("_draw", *identity), "_number", "1", "int(shiftright(_draw, 53))")[0]
 
     donors = numbered(1).selectExpr("_number", *(f"{name} AS _other_{name}" for name in features))
-    names = f"cast(array({', '.join(map(text, features))}) AS array<string>)"
-    variants = extend(numbered(2).join(donors, "_number"), feature=f"explode({names})")
+    variants = extend(numbered(2).join(donors, "_number"), feature=f"explode({text_array(features)})")
     shuffled = extend(variants, **{name: f"if(feature = '{name}', _other_{name}, {name})" for name in features})
     errors = summarize(
         scorer.predict(shuffled),

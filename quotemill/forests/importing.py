@@ -25,7 +25,8 @@ class ImportedForest:
 
     def trees(self) -> DataFrame:
         """``tree_no`` and ``nodes`` of each tree."""
-        return small_table(self._spark, enumerate(map(self._nodes, self._trees)), f"tree_no int, nodes array<{NODE_TYPE}>")
+        numbered = enumerate(map(self._nodes, self._trees))
+        return small_table(self._spark, numbered, f"tree_no int, nodes array<{NODE_TYPE}>")
 
     def _nodes(self, tree: Any) -> list[tuple]:
         splits = zip(tree.feature, _double_thresholds(tree.threshold), tree.children_left, tree.children_right)

@@ -4,16 +4,18 @@ MLlib fits one model per Spark job, which can't serve millions of small series.
 fitted by the task that holds it instead, and only series too long for a task are left to MLlib.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.forests.training import FULL_FOREST, ForestSettings, fit_forest
-from quotemill.operators.series import BY_TICKER, Series
+from quotemill.forests.grow import grow_trees
+from quotemill.forests.settings import FULL_FOREST, ForestSettings
+from quotemill.forests.training import fit_forest
 from quotemill.schema import FEATURES, PREDICTION
+from quotemill.series import BY_TICKER, Series
 from quotemill.workspace import materialize
 
 
@@ -25,9 +27,10 @@ def predict_per_series(
     reported = [*series.identity, "split", "train_rows", "target"]
     eligible = counted.where(f"train_rows >= {max(min_train_rows, 1)}").select(*reported, *FEATURES)
     schema = f"{eligible.select(*reported).schema.toNullable().toDDL()}, {PREDICTION} double"
+    order = [(name, "ascending") for name in series.order]
 
     def fit_series(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in series.order])
+        rows = rows.sort_by(order)
         features = np.vstack([rows[name].to_numpy() for name in FEATURES], dtype=float)
         train = np.flatnonzero(rows["split"].to_numpy() == "train")
         predictions = forest_predictions(features, rows["target"].to_numpy(), train, settings)
@@ -45,66 +48,9 @@ def predict_per_series(
     return reduce(lambda left, right: left.unionByName(right), results)
 
 
-def forest_predictions(features: np.ndarray, target: np.ndarray, train: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    """Predict every column of the features-by-rows matrix from bootstrap samples of the ``train`` ones."""
-    random = np.random.default_rng(settings.seed)
-    by_feature = train[np.argsort(features[:, train], axis=1)]
-    grow = partial(_tree_predictions, features, target, settings)
-    total = np.zeros(len(target))
-    for _ in range(settings.trees):
-        weight = np.bincount(random.choice(train, len(train)), minlength=len(target)).astype(float)
-        total += grow(weight, by_feature[weight[by_feature] > 0].reshape(len(features), -1))
-    return np.clip(total / settings.trees, target[train].min(), target[train].max())
-
-
-def _tree_predictions(
-    features: np.ndarray, target: np.ndarray, settings: ForestSettings, weight: np.ndarray, order: np.ndarray
+def forest_predictions(
+    features: np.ndarray, target: np.ndarray, train: np.ndarray, settings: ForestSettings
 ) -> np.ndarray:
-    """Grow one tree level by level. Line f of ``order`` lists the sampled rows by node, then by feature f."""
-    node, everyone = np.zeros(len(target), np.intp), np.arange(len(target))
-
-    def node_means() -> np.ndarray:
-        return (np.bincount(node, weight * target) / np.bincount(node, weight))[node]
-
-    for _ in range(settings.max_depth):
-        feature, threshold = _best_splits(features, weight * (target - node_means()), weight, node, order, settings)
-        children = 1 + (threshold < np.inf)
-        if children.max() == 1:
-            break
-        node = (np.cumsum(children) - children)[node] + (features[feature[node], everyone] > threshold[node])
-        compact = node.astype(np.min_scalar_type(children.sum()))
-        order = _by_line(order, np.argsort(compact.take(order), axis=1, kind="stable"))
-    return node_means()
-
-
-def _best_splits(
-    features: np.ndarray,
-    residual: np.ndarray,
-    weight: np.ndarray,
-    node: np.ndarray,
-    order: np.ndarray,
-    settings: ForestSettings,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's split of greatest reduction in squared error; an infinite threshold if it has none."""
-    owner, node_weight = node[order[0]], np.bincount(node, weight)
-    sizes = np.bincount(owner)
-    ends = np.cumsum(sizes)
-    rows_right = ends[owner] - 1 - np.arange(len(owner))
-    smaller_side = np.minimum(rows_right, sizes[owner] - rows_right)
-    values = _by_line(features, order)
-    following = np.roll(values, -1, axis=1)
-    allowed = (values < following) & ((smaller_side >= settings.min_leaf_rows) & (sizes[owner] >= settings.min_split_rows))
-
-    # Residuals add up to zero within a node, so one running sum serves all nodes.
-    right = np.cumsum(node_weight)[owner] - np.cumsum(weight.take(order), axis=1)
-    gain = allowed * np.cumsum(residual.take(order), axis=1) ** 2 / np.maximum(right * (node_weight[owner] - right), 1)
-    place = np.lexsort((gain.max(axis=0), owner))[ends - 1]
-    feature = gain[:, place].argmax(axis=0)
-    low, high = values[feature, place], following[feature, place]
-    middle = np.where(low / 2 + high / 2 < high, low / 2 + high / 2, low)
-    return feature, np.where(gain[feature, place] > 0, middle, np.inf)
-
-
-def _by_line(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``take_along_axis`` along the lines, several times faster."""
-    return matrix.take(places + np.arange(len(matrix))[:, None] * matrix.shape[1])
+    """Predict every row of a features-by-rows matrix with a forest grown on the ``train`` ones."""
+    total = sum(predictions for _, predictions in grow_trees(features, target, train, settings, range(settings.trees)))
+    return np.clip(total / settings.trees, target[train].min(), target[train].max())

@@ -4,13 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folder import Folder
+from quotemill.forests.importance import split_importances
 from quotemill.forests.importing import ImportedForest
 from quotemill.forests.scoring import NODE_BUDGET, Scorer, StoredModel
 from quotemill.forests.training import FittedForest
 from quotemill.functions.clock import timestamp, utc_now
-from quotemill.functions.sql import extend, small_table, summarize, text
+from quotemill.functions.sql import small_table, text_array
 from quotemill.schema import TABLE_SCHEMAS
-from quotemill.sources.folder import Folder
 from quotemill.sources.parquet import read_table
 
 
@@ -30,7 +31,8 @@ class ModelRegistry:
     def stored(self) -> list[StoredModel]:
         """The stored models, oldest first. Only their feature lists and tree sizes are collected."""
         sizes: dict[int, dict[int, int]] = {}
-        for model_id, tree_id, size in self._table("forest_trees").selectExpr("model_id", "tree_id", "size(nodes.left_node)").collect():
+        trees = self._table("forest_trees").selectExpr("model_id", "tree_id", "size(nodes.left_node)")
+        for model_id, tree_id, size in trees.collect():
             sizes.setdefault(model_id, {})[tree_id] = size
         versions = self._table("model_versions").collect()
         models = [StoredModel(*version, sizes[version.model_id]) for version in versions if version.model_id in sizes]
@@ -62,7 +64,7 @@ class ModelRegistry:
         version = self._spark.range(1, numPartitions=1).selectExpr(
             f"{model_id}L AS model_id",
             f"{timestamp(uploaded_at)} AS uploaded_at",
-            f"array({', '.join(map(text, forest.features))}) AS feature_names",
+            f"{text_array(forest.features)} AS feature_names",
         )
         self._append("model_versions", version)
         return model_id
@@ -74,22 +76,8 @@ class ModelRegistry:
         return ModelRegistry(self._spark, path, self._node_budget)
 
     def importances(self) -> DataFrame:
-        """Per model and feature, the mean share of a tree's error reduction that its splits bring."""
-        squared_error = "{0}.sample_count * {0}.impurity".format
-        gain = " - ".join(map(squared_error, ("node", "nodes[node.left_node]", "nodes[node.right_node]")))
-        splits = f"""transform(filter(nodes, node -> node.feature IS NOT NULL),
-                               node -> struct(node.feature AS feature, {gain} AS gain))"""
-        trees = extend(self._table("forest_trees"), splits=splits)
-        trees = extend(trees, total="aggregate(splits.gain, 0D, (sum, gain) -> sum + gain)").where("total > 0")
-        shares = trees.selectExpr("model_id", "total", "inline(splits)")
-        features = (
-            self._table("model_versions")
-            .selectExpr("model_id", "explode(feature_names) AS feature")
-            .join(summarize(shares, ["model_id", "feature"], shares="sum(gain / total)"), ["model_id", "feature"], "left")
-            .join(summarize(trees, ["model_id"], trees="count(*)"), "model_id", "left")
-            .selectExpr("model_id", "feature", "coalesce(shares / trees, 0D) AS importance")
-        )
-        return extend(features, importance_rank="row_number() OVER (PARTITION BY model_id ORDER BY importance DESC, feature)")
+        """Every model's features, ranked by how much their splits reduce the training error."""
+        return split_importances(self._table("model_versions"), self._table("forest_trees"))
 
     def _table(self, table: str) -> DataFrame:
         path = f"{self.path}/{table}.parquet"

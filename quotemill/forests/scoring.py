@@ -142,7 +142,8 @@ class Scorer:
                 part = walk.evaluate(forests, kernel, batch["model_id"], [batch[name] for name in features])
                 yield batch.select(columns).append_column("_part", part)
 
-        copies = self._trees_of(shard).selectExpr("model_id", "nodes AS _nodes", f"explode(sequence(0, {tasks - 1})) AS _task")
+        nodes = self._trees_of(shard).selectExpr("model_id", "nodes AS _nodes")
+        copies = extend(nodes, _task=f"explode(sequence(0, {tasks - 1}))")
         shares = extend(rows, _task=f"pmod(hash(*), {tasks})")
         mixed = shares.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "_task")
         schema = f"{rows.schema.toNullable().toDDL()}, _part array<double>"

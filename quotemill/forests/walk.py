@@ -49,17 +49,19 @@ def tree_values(trees: Sequence[Tree], matrix: np.ndarray, max_depth: int | None
     """The value that each tree gives each row, cutting the trees off at ``max_depth`` if given."""
     values = np.empty((len(trees), len(matrix)))
     for place, tree in enumerate(trees):
+        _, _, _, value, _ = tree
         reached = 0
-        for _, reached in islice(_steps(tree, matrix), max_depth):
-            pass
-        values[place] = tree[3][reached]
+        for _, child in islice(_steps(tree, matrix), max_depth):
+            reached = child
+        values[place] = value[reached]
     return values.T
 
 
 def value_summary(trees: Sequence[Tree], matrix: np.ndarray, max_depth: int | None = None) -> np.ndarray:
     """The sum, count, least and greatest of each row's tree values."""
     values = tree_values(trees, matrix, max_depth)
-    return np.column_stack([values.sum(axis=1), np.full(len(matrix), len(trees)), values.min(axis=1), values.max(axis=1)])
+    counts = np.full(len(matrix), len(trees))
+    return np.column_stack([values.sum(axis=1), counts, values.min(axis=1), values.max(axis=1)])
 
 
 def path_credits(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:

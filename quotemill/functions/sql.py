@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace one column per SQL expression, all in a single projection."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute one column per SQL aggregate."""
-    columns = [F.expr(f"{text} AS {quoted(name)}") for name, text in aggregates.items()]
+    columns = [F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()]
     return rows.groupBy(*keys).agg(*columns)
 
 
@@ -37,6 +37,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(values: Iterable[str]) -> str:
+    """Any number of strings as an array literal."""
+    return f"cast(array({', '.join(map(text, values))}) AS array<string>)"
+
+
 def double(value: float) -> str:
     """A number as a double literal; a bare ``0.5`` would be a decimal."""
     return f"{float(value)!r}D"

@@ -9,10 +9,10 @@ from quotemill.schema import PREDICTION
 
 ERROR = f"(target - {PREDICTION})"
 MAE = f"avg(abs({ERROR}))"
+MSE = f"avg({ERROR} * {ERROR})"
+RMSE = f"sqrt({MSE})"
 NAIVE_MAE = "avg(abs(target - close_price))"
 
-_MEAN_SQUARE = f"avg({ERROR} * {ERROR})"
-
 
 def metrics(scored: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
     """Regression metrics per group, beside the error of forecasting no change (``naive_mae``).
@@ -27,9 +27,9 @@ def metrics(scored: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
         mean_error=f"avg({ERROR})",
         r2=f"""if(min(target) = max(target),
                   double(max(abs({ERROR})) = 0),
-                  1 - try_divide({_MEAN_SQUARE}, var_pop(target)))""",
+                  1 - try_divide({MSE}, var_pop(target)))""",
         mae=MAE,
-        rmse=f"sqrt({_MEAN_SQUARE})",
+        rmse=RMSE,
         naive_mae=NAIVE_MAE,
     )
 

@@ -6,9 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import all_present, extend, summarize
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.indicators import LOOKBACK, with_atr, with_indicators, with_indicators_where
-from quotemill.operators.series import BY_TICKER, Series, clean_bars
 from quotemill.schema import FEATURES, OHLCV
+from quotemill.series import BY_TICKER, Series
 from quotemill.workspace import materialize
 
 TEST_FRACTION = 0.2
@@ -58,15 +59,18 @@ def recent_bars(stored: DataFrame, series: Series = BY_TICKER, count: int = 1, w
     keys, stored = list(series.keys), stored.select(*series.identity, *OHLCV)
     depth, short = LOOKBACK + count + _SPARE_BARS, Series(series.keys, series.order)
     tails = materialize(series.latest(stored, depth), "tails")
-    marked = short.running_total(_with_atr_and_target(clean_bars(short.distribute(tails), short), short), "_no", "_bars")
-    found = summarize(marked, keys, found=f"count_if(_no > {LOOKBACK} AND ({where}))")
+    marked = _with_atr_and_target(clean_bars(short.distribute(tails), short), short)
+    numbered = short.running_total(marked, "_no", "_bars")
+    found = summarize(numbered, keys, found=f"count_if(_no > {LOOKBACK} AND ({where}))")
     cut_off = tails.where(f"recency = {depth}").select(*keys)
     unsettled = materialize(cut_off.join(found.where(f"found < {count:d}"), keys, "left_semi"), "unsettled")
     enough = tails.drop("recency").unionByName(stored.join(unsettled, keys, "left_semi"))
     return series.distribute(clean_bars(enough, series))
 
 
-def latest_stored_rows(stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE) -> DataFrame:
+def latest_stored_rows(
+    stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE
+) -> DataFrame:
     """``latest_rows`` of a table of bars that isn't cleaned yet, without shuffling that table."""
     return latest_rows(recent_bars(stored, series, count, where), series, count, where)
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.clock import hour_start, week_start
 from quotemill.functions.sql import extend, struct_of, summarize
-from quotemill.operators.series import BY_SNAPSHOT, Series, clean_bars, with_finite_values
+from quotemill.operators.cleaning import clean_bars, with_finite_values
 from quotemill.schema import OHLCV
+from quotemill.series import BY_SNAPSHOT, Series
 
 BAR = ("ticker", "bar_date")
 SNAPSHOT = BY_SNAPSHOT.keys

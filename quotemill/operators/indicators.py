@@ -1,7 +1,7 @@
 """Technical indicators over trailing frames of bars.
 
 Frames count bars, have no minimum size and skip nulls. All means are simple means; see
-``smoothing`` for the recursive variants. Input needs one row per bar (``series.clean_bars``).
+``smoothing`` for the recursive variants. Input needs one row per bar (``cleaning.clean_bars``).
 
 Families that are computed together share their window passes, so all 18 columns take one shuffle,
 one sort and three passes, and Catalyst prunes the frames of columns that nobody reads.
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.clock import week_start
 from quotemill.functions.sql import double, extend, quoted, summarize
-from quotemill.operators.series import BY_TICKER, Series
 from quotemill.schema import BOLLINGER, INDICATORS, KELTNER, MACD, STOCHASTIC
+from quotemill.series import BY_TICKER, Series
 
 # The number of earlier bars that can affect any of the 18 standard columns.
 LOOKBACK = 49
@@ -35,6 +35,9 @@ TYPICAL_PRICE = "(high_price + low_price + close_price) / 3"
 
 SWEPT = ("rsi", "bb_middle", "bb_upper", "bb_lower", "atr", *KELTNER, *STOCHASTIC)
 
+# The sweep adds up long frames from chunks of this many bars.
+_CHUNK = 10
+
 
 class Formula(NamedTuple):
     """One indicator family, as column names and their SQL. Names starting with ``_`` are private.
@@ -138,8 +141,7 @@ def period_sweep(bars: DataFrame, periods: Sequence[int], series: Series = BY_TI
     suffixes = {period: f"_{period}" for period in periods}
 
     def formulas(s: Series) -> list[Formula]:
-        families = (_rsi, _bollinger, _atr, _keltner, _stochastic)
-        return [family(s, period, suffix=suffix) for period, suffix in suffixes.items() for family in families]
+        return [formula for period, suffix in suffixes.items() for formula in _at_period(s, period, suffix)]
 
     def stacked(period: int) -> str:
         fields = ", ".join(f"{name}{suffixes[period]} AS {name}" for name in SWEPT)
@@ -250,3 +252,44 @@ def _stochastic(s: Series, period: int = 14, smooth_k: int = 3, smooth_d: int =
         ],
         {},
     )
+
+
+def _at_period(s: Series, period: int, suffix: str) -> list[Formula]:
+    """All families that take a period."""
+    families = [family(s, period, suffix=suffix) for family in (_rsi, _bollinger, _atr, _keltner)]
+    stochastic = _stochastic(s, period, suffix=suffix)
+    if period % _CHUNK:
+        return [*families, stochastic]
+    passes = [*_chunked_frames(s, period, suffix), *stochastic.passes[1:]]
+    return [Formula(passes, family.results) for family in families]
+
+
+def _chunked_frames(s: Series, period: int, suffix: str) -> list[dict[str, str]]:
+    """The families' frame statistics, for a period of whole chunks.
+
+    Spark aggregates a sliding frame from scratch on every row. Here each row summarises only the
+    chunk that ends with it, and a frame then visits one row per chunk.
+    """
+    chunk, frame = s.trailing(_CHUNK), Series((*s.keys, "_phase"), s.order).trailing(period // _CHUNK)
+    averaged = {"_mean": "close_price", "_up": GAIN, "_down": LOSS, "atr": TRUE_RANGE, "kc_middle": TYPICAL_PRICE}
+    summaries = {f"_sum{name}": f"sum({value})" for name, value in averaged.items()}
+    summaries |= {f"_count{name}": f"count({value})" for name, value in averaged.items()}
+    summaries |= {"_least": "min(low_price)", "_most": "max(high_price)", "_variance": "var_pop(close_price)"}
+
+    # The squared deviations within the chunks, and those between them in a form that loses no precision.
+    closes, centre = f"sum(_count_mean) {frame}", "try_divide(_sum_mean, _count_mean)"
+    means = {name + suffix: f"try_divide(sum(_sum{name}) {frame}, sum(_count{name}) {frame})" for name in averaged}
+    within = f"sum(_count_mean * _variance) {frame}"
+    between = f"""count(_variance) {frame} * (covar_pop(_sum_mean, {centre}) {frame}
+        - {means["_mean" + suffix]} * covar_pop(_count_mean, {centre}) {frame})"""
+    statistics = {
+        f"_deviation{suffix}": f"if({closes} > 1, sqrt(greatest({within} + {between}, 0D) / ({closes} - 1)), NULL)",
+        f"_low{suffix}": f"min(_least) {frame}",
+        f"_high{suffix}": f"max(_most) {frame}",
+    }
+    return [
+        _previous_close(s) | {"_phase": f"row_number() {s.over()} % {_CHUNK}"},
+        {},
+        {name: f"{aggregate} {chunk}" for name, aggregate in summaries.items()},
+        means | statistics,
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.clock import minute_start
 from quotemill.functions.sql import extend, summarize
-from quotemill.operators.series import Series
+from quotemill.series import Series
 from quotemill.workspace import task_count
 
 
@@ -49,9 +49,9 @@ def next_event_times(
 
     minute = Series(by_minute, (time,))
     rest_of_minute = minute.so_far(reverse=True) if inclusive else minute.over(strictly_later, reverse=True)
-    joined = moments.join(minutes, list(by_minute))
-    answered = extend(joined, next_time=f"coalesce(min(_event) {rest_of_minute}, _afterwards)")
-    return answered.where("_asked").select(*keys, time, "next_time")
+    nearby = extend(moments, _nearby=f"min(_event) {rest_of_minute}").where("_asked")
+    answered = nearby.join(minutes, list(by_minute), "left")
+    return answered.selectExpr(*keys, time, "coalesce(_nearby, _afterwards) AS next_time")
 
 
 def next_times_reaching(

@@ -7,7 +7,7 @@ from math import isfinite
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import double, extend, quoted, summarize
-from quotemill.operators.series import Series
+from quotemill.series import Series
 
 RANGES = 256
 

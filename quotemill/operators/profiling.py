@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import double, extend, small_table, summarize
+from quotemill.operators.cleaning import with_finite_values
 from quotemill.operators.examples import IS_COMPLETE, IS_EXAMPLE, held_out_count, with_target
 from quotemill.operators.indicators import with_atr
-from quotemill.operators.series import BY_TICKER, Series, with_finite_values
 from quotemill.operators.signals import NOISE
 from quotemill.schema import FEATURES, OHLCV
+from quotemill.series import BY_TICKER, Series
 from quotemill.workspace import materialize
 
 VARIABLES = (*FEATURES, "target")
@@ -23,7 +24,8 @@ _MOMENTS = """first_name string, second_name string, n bigint, mean_x double, me
 
 def stage_counts(stored: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """The rows and series left at each stage from ``stored`` bars to the two splits, in one pass."""
-    bars = summarize(with_finite_values(stored), series.identity, copies="count(*)", **{name: f"max({name})" for name in OHLCV})
+    values = {name: f"first({name})" for name in OHLCV}
+    bars = summarize(with_finite_values(stored), series.identity, copies="count(*)", **values)
     per_series = summarize(
         with_atr(with_target(bars, series), series),
         series.keys,

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import all_present, extend, quoted, summarize
-from quotemill.operators.series import BY_TICKER, Series, clean_bars, with_finite_values
+from quotemill.operators.cleaning import clean_bars, with_finite_values
 from quotemill.schema import OHLCV, PRICES
+from quotemill.series import BY_TICKER, Series
 
 FAULTS = {
     "missing_value": f"NOT {all_present(OHLCV)}",

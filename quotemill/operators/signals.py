@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import double, extend, summarize
 from quotemill.operators.examples import latest_stored_rows
 from quotemill.operators.ordering import with_descending_rank
-from quotemill.operators.series import BY_TICKER, Series
+from quotemill.series import BY_TICKER, Series
 from quotemill.workspace import materialize
 
 # Differences this small are the noise of floating-point means, not signals.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import all_present, double, extend
 from quotemill.operators.indicators import GAIN, LOSS, TRUE_RANGE, TYPICAL_PRICE
-from quotemill.operators.series import BY_TICKER, Series
+from quotemill.series import BY_TICKER, Series
 
 
 def exponential_macd(

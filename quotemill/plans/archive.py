@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.forests.scoring import Scorer
 from quotemill.functions.sql import extend, struct_of, summarize
 from quotemill.operators import history
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.examples import complete_rows
 from quotemill.operators.history import BAR, SNAPSHOT
 from quotemill.operators.indicators import LOOKBACK, with_indicators, with_indicators_where
 from quotemill.operators.quality import with_faults
-from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series, clean_bars
 from quotemill.plans.files import with_prediction_lineage
 from quotemill.schema import INDICATORS, OHLCV, PREDICTION, ddl
+from quotemill.series import BY_SNAPSHOT, BY_TICKER, Series
 from quotemill.sources import bar_csv
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.workspace import materialize, store

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from quotemill.functions import names
 from quotemill.functions.csv_fields import render
 from quotemill.functions.sql import extend, summarize
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.joins import fan_out
-from quotemill.operators.series import clean_bars
 from quotemill.schema import BAR_VALUES, COLUMN_TYPES, RAW_HEADERS
 from quotemill.sources.objects import write_texts
 

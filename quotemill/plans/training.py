@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame
 
 from quotemill.forests.registry import ModelRegistry
 from quotemill.forests.selection import top_importances
-from quotemill.forests.training import FULL_FOREST, ForestSettings, fit_forest
+from quotemill.forests.settings import FULL_FOREST, ForestSettings
+from quotemill.forests.training import fit_forest
 from quotemill.functions import names
 from quotemill.functions.sql import all_present, extend
 from quotemill.operators import evaluation
 from quotemill.operators.examples import TEST_FRACTION, held_out_count, labelled_rows, with_split, with_target
 from quotemill.operators.joins import fan_out
 from quotemill.operators.ordering import quantile_bucket, with_offset
-from quotemill.operators.series import Series
 from quotemill.plans.files import build_features, score_files
 from quotemill.schema import INDICATORS, OHLCV
+from quotemill.series import Series
 from quotemill.sources.bar_csv import BarFiles, has_column, read_outputs
 from quotemill.sources.raw_files import fetch_files
 from quotemill.workspace import materialize, store
@@ -110,7 +111,8 @@ def train_from_list(
     listed.report_unread(f"{reports}/unread_entries")
     top_importances(examples.sparkSession, forest).write.parquet(f"{reports}/importances")
     residuals = evaluation.with_residuals(scored.where("split = 'test'"))
-    store(residuals.select(*EXAMPLE, "file_name", "bar_date", "actual", "predicted", "residual"), f"{reports}/residuals")
+    residuals = residuals.select(*EXAMPLE, "file_name", "bar_date", "actual", "predicted", "residual")
+    residuals.write.parquet(f"{reports}/residuals")
     metrics = extend(evaluation.metrics(scored), trees=str(settings.trees), max_depth=str(settings.max_depth))
     return TrainingRun(model_id, store(metrics, f"{reports}/metrics"), examples)
 

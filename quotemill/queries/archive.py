@@ -8,10 +8,10 @@ from quotemill.functions.clock import timestamp
 from quotemill.functions.sql import extend
 from quotemill.operators import history, quality
 from quotemill.operators.history import BAR
-from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER
 from quotemill.plans.archive import FeatureTable, HistoryTable, PredictionArchive, quarantine_faulty_bars
 from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import INDICATORS, OHLCV
+from quotemill.series import BY_SNAPSHOT, BY_TICKER
 from quotemill.workspace import scratch_folder
 
 UPDATE_CUTOFF = datetime(2025, 5, 1)

@@ -45,7 +45,8 @@ def pooled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training list's examples, split 80/20 by position in the whole list."""
     listed = Tables(spark, data_dir).training_list()
     columns = ("line_no", "file_name", "bar_date", "close_price", "target")
-    return listed.split_pooled(listed.examples().select(*columns)).select("entry_id", *columns, "example_index", "split")
+    stacked = listed.split_pooled(listed.examples().select(*columns))
+    return stacked.select("entry_id", *columns, "example_index", "split")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the symbol and download time of its file, flagged if it names another ticker."""
     lines = bar_csv.parse_bars(bar_csv.with_download_tags(Tables(spark, data_dir).raw_csv_files()))
-    return bar_csv.with_tagged_ticker(lines).select("file_name", "line_no", "bar_date", "ticker", "snapshot_at", "mismatch")
+    tagged = bar_csv.with_tagged_ticker(lines)
+    return tagged.select("file_name", "line_no", "bar_date", "ticker", "snapshot_at", "mismatch")
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.forests import forecasts
 from quotemill.functions.sql import extend
-from quotemill.operators import evaluation, forecasts
+from quotemill.operators import evaluation
 from quotemill.operators.examples import IS_EXAMPLE, latest_stored_rows
 from quotemill.queries.tables import Tables
 from quotemill.schema import PREDICTION
@@ -50,7 +51,8 @@ def forecast_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the forest's trees disagree on each prediction."""
     tables = Tables(spark, data_dir)
     spread = forecasts.with_spread(tables.complete_rows(), tables.models.newest())
-    return spread.select("ticker", "bar_date", "trees", PREDICTION, "tree_min", "tree_median", "tree_max", "tree_stddev")
+    statistics = ("tree_min", "tree_median", "tree_max", "tree_stddev")
+    return spread.select("ticker", "bar_date", "trees", PREDICTION, *statistics)
 
 
 def forecast_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,8 @@ def ticker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploaded forests, month by month, on the same held-out rows."""
     tables = Tables(spark, data_dir)
-    scored = tables.models.all().predict_with_each(extend(tables.held_out_set(), month_start="trunc(bar_date, 'month')"))
+    test = extend(tables.held_out_set(), month_start="trunc(bar_date, 'month')")
+    scored = tables.models.all().predict_with_each(test)
     return evaluation.metrics(scored, by=["model_id", "month_start"]).drop("mean_target", "r2")
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.forests.registry import ModelRegistry
 from quotemill.operators import examples
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.indicators import with_indicators
-from quotemill.operators.series import BY_SNAPSHOT, BY_TICKER, Series, clean_bars
 from quotemill.plans.training import TrainingList
 from quotemill.schema import OHLCV
+from quotemill.series import BY_SNAPSHOT, BY_TICKER, Series
 from quotemill.sources.parquet import read_table, stream_table
 from quotemill.sources.raw_files import read_raw_files
 

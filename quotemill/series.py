@@ -7,9 +7,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import extend, finite, quoted, struct_of, summarize
-from quotemill.schema import CORPORATE_ACTIONS, PRICES
-from quotemill.workspace import task_count
+from quotemill.functions.sql import extend, quoted, struct_of, summarize
+from quotemill.workspace import materialize, task_count
 
 
 @dataclass(frozen=True)
@@ -84,9 +83,10 @@ class Series:
         segmented = extend(rows, _segment=self.segment)
         sizes = summarize(segmented, segment_keys, _size=f"sum({weight})")
         offsets = Series(self.keys, ("_segment",)).running_total(sizes, "_end", total, "_size")
-        within = f"sum({weight}) {Series(segment_keys, self.order).so_far()}"
-        placed = extend(segmented.join(offsets, list(segment_keys)), **{so_far: f"_end - _size + {within}"})
-        return placed.selectExpr(*map(quoted, (*rows.columns, so_far, total)))
+        within = extend(segmented, _within=f"sum({weight}) {Series(segment_keys, self.order).so_far()}")
+        # Stored, or a chain of these calls would double its plan with every link.
+        placed = within.join(materialize(offsets, "offsets"), list(segment_keys), "left")
+        return placed.selectExpr(*map(quoted, rows.columns), f"_end - _size + _within AS {so_far}", total)
 
     def rolling(
         self,
@@ -108,7 +108,8 @@ class Series:
         last = f"least(_position + {before}, _length) DIV {size}"
         numbered = self.running_total(rows, "_position", "_length")
         blocks = extend(numbered, _block=f"explode(sequence({first}, {last}))")
-        computed = compute(blocks, Series((*self.keys, "_block"), self.order))
+        by_block = Series((*self.keys, "_block"), self.order)
+        computed = compute(by_block.distribute(blocks), by_block)
         return computed.where(f"_block = _position DIV {size}").drop("_position", "_length", "_block")
 
     def with_previous(self, rows: DataFrame, **expressions: str) -> DataFrame:
@@ -139,17 +140,3 @@ class Series:
 BY_TICKER = Series()
 BY_SNAPSHOT = Series(keys=("ticker", "snapshot_at"))
 BY_FILE = Series(keys=("file_name",), order=("bar_date", "line_no"))
-
-
-def with_finite_values(bars: DataFrame) -> DataFrame:
-    """Turn NaN and infinite prices, dividends, splits and capital gains into nulls."""
-    present = set(bars.columns)
-    return extend(bars, **{name: finite(name) for name in (*PRICES, *CORPORATE_ACTIONS) if name in present})
-
-
-def clean_bars(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """One row per bar, with finite values only.
-
-    Copies collapse before the shuffle, so a much-repeated bar never piles up in its series' task.
-    """
-    return with_finite_values(bars).dropDuplicates(list(series.identity))

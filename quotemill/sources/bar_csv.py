@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from quotemill.functions import names
 from quotemill.functions.csv_fields import parse, render, split_fields, unquote
 from quotemill.functions.sql import extend, finite
-from quotemill.operators.series import BY_FILE, Series
 from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, DERIVED_HEADERS, OHLCV, RAW_HEADERS
+from quotemill.series import BY_FILE, Series
 from quotemill.sources.objects import fetch_texts, write_lines, write_texts
 from quotemill.workspace import materialize, store, task_count
 
@@ -26,8 +26,8 @@ CHUNK_LINES = 10_000
 _LAYOUT_BITS = {name: 1 << place for place, name in enumerate(RAW_HEADERS)}
 
 
-def parse_lines(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), spread: bool = True) -> DataFrame:
-    """One row per non-empty line after the header, with ``columns`` typed and null where absent.
+def parse_lines(files: DataFrame, spread: bool = True) -> DataFrame:
+    """One row per non-empty line after the header, with the raw columns typed and null where absent.
 
     ``fault`` is 'bad_shape' for an open quote or a wrong number of fields, 'bad_date' for a line
     without a valid date, else null. ``other_names`` and ``other_fields`` hold the unknown columns
@@ -36,21 +36,14 @@ def parse_lines(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), s
     ``spread`` deals the text out to the tasks in chunks; without it, lines stay where their file is.
     """
     carried = [name for name in files.columns if name != "csv_text"]
-    numbers = [name for name in columns if COLUMN_TYPES[name] == "double"]
-    others = [name for name in columns if name not in numbers]
-    places = {f"_{name}_at": _place_of(name) for name in others}
-    places["_numbers_at"] = f"cast(array({', '.join(map(_place_of, numbers))}) AS array<int>)"
-    per_file = [*carried, "layout", "other_names", "_unknown_at", "_width", *places]
-
-    lines = _numbered_lines(extend(_with_header(files), **places), per_file, spread).where("line_no > 1 AND line != ''")
-    # As a generated column, the split is done once however many filters come to read it.
-    lines = extend(lines, _fields=f"explode(array({split_fields('line')}))")
-    texts = {name: unquote(f"get(_fields, _{name}_at)") for name in others}
+    numbers = [name for name in RAW_HEADERS if COLUMN_TYPES[name] == "double"]
+    others = [name for name in RAW_HEADERS if name not in numbers]
+    lines, fields = _split_lines(files, RAW_HEADERS, spread)
     # One loop over the numbers: spelt out column by column, the code grows too large to be compiled.
-    lines = extend(lines, **texts, _numbers=f"transform(_numbers_at, n -> {unquote('get(_fields, n)')})")
-    values = {name: parse(name, COLUMN_TYPES[name]) for name in others}
-    lines = extend(lines, **values, _numbers=f"transform(_numbers, field -> {parse('field', 'double')})")
-    return lines.selectExpr(
+    texts = f"transform(array({', '.join(fields[name] for name in numbers)}), field -> {unquote('field')})"
+    lines = extend(lines, **{name: unquote(fields[name]) for name in others})
+    lines = extend(lines, **{name: parse(name, COLUMN_TYPES[name]) for name in others})
+    return extend(lines, _numbers=f"transform({texts}, field -> {parse('field', 'double')})").selectExpr(
         *carried,
         "line_no",
         *others,
@@ -64,9 +57,9 @@ def parse_lines(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), s
     )
 
 
-def parse_bars(files: DataFrame, columns: Sequence[str] = tuple(RAW_HEADERS), spread: bool = True) -> DataFrame:
+def parse_bars(files: DataFrame, spread: bool = True) -> DataFrame:
     """The lines of ``parse_lines`` that have no fault."""
-    return parse_lines(files, columns, spread).where("fault IS NULL").drop("fault", "line")
+    return parse_lines(files, spread).where("fault IS NULL").drop("fault", "line")
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -152,24 +145,34 @@ class BarFiles:
 
 def read_outputs(report: DataFrame, root: str, added: Sequence[str]) -> DataFrame:
     """The rows that ``write_outputs`` reported, stacked by column name, under their input's name and line."""
-    parts = extend(report.where("rows > 0"), parts=f"int(ceil(rows / {CHUNK_LINES}))")
-    outputs = fetch_texts(parts, root, names.output_file("file_name"), parts="parts")
-    rows = parse_bars(outputs, (*RAW_HEADERS, *added, "source_line"), spread=False)
-    return rows.selectExpr("file_name", "source_line AS line_no", "ticker", "bar_date", *BAR_VALUES, *added)
-
-
-def _place_of(name: str) -> str:
-    return f"int(array_position(_names, '{CSV_HEADERS[name]}')) - 1"
+    parts = f"int(ceil(rows / {CHUNK_LINES}))"
+    outputs = fetch_texts(report.where("rows > 0"), root, names.output_file("file_name"), parts)
+    lines, fields = _split_lines(outputs, (*RAW_HEADERS, *added, "source_line"), spread=False)
+    # These fields are the library's own writing, so plain casts will do.
+    return lines.selectExpr(
+        "file_name",
+        f"bigint({fields['source_line']}) AS line_no",
+        f"nullif({unquote(fields['ticker'])}, '') AS ticker",
+        *(f"try_cast({fields[name]} AS {COLUMN_TYPES[name]}) AS {name}" for name in ("bar_date", *BAR_VALUES, *added)),
+    )
 
 
-def _numbered_lines(files: DataFrame, kept: Sequence[str], spread: bool) -> DataFrame:
-    chunks = files.selectExpr(*kept, "1 AS _first", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS _lines")
+def _split_lines(files: DataFrame, columns: Iterable[str], spread: bool) -> tuple[DataFrame, dict[str, str]]:
+    """The files' data lines, and for each column the expression of its field, null if the file lacks it."""
+    places = ", ".join(f"int(array_position(_names, '{CSV_HEADERS[name]}')) - 1" for name in columns)
+    kept = [*files.drop("csv_text").columns, "layout", "other_names", "_unknown_at", "_width", "_places"]
+    text_lines = r"split(replace(csv_text, '\r\n', '\n'), '\n')"
+    chunks = extend(_with_header(files), _places=f"array({places})", _first="1", _lines=text_lines)
     if spread:
         chunk = f"named_struct('_first', n, '_lines', slice(_lines, n, {CHUNK_LINES}))"
         chunks = chunks.selectExpr(*kept, f"inline(transform(sequence(1, size(_lines), {CHUNK_LINES}), n -> {chunk}))")
         chunks = chunks.repartition(task_count(files.sparkSession), "file_name", "_first")
-    lines = chunks.selectExpr(*kept, "_first", "posexplode(_lines) AS (_offset, line)")
-    return extend(lines, line_no="bigint(_first + _offset)")
+    # A plain posexplode would add a filter for empty arrays that splits the whole text a second time.
+    lines = chunks.selectExpr(*kept, "_first", "posexplode_outer(_lines) AS (_offset, line)")
+    lines = extend(lines, line_no="bigint(_first + _offset)").where("line_no > 1 AND line != ''")
+    # As a generated column, the fields are split once however many filters come to read them.
+    lines = extend(lines, _fields=f"explode(array({split_fields('line')}))")
+    return lines, {name: f"get(_fields, _places[{place}])" for place, name in enumerate(columns)}
 
 
 def _joined(fields: Sequence[str]) -> str:
@@ -184,8 +187,9 @@ def _with_header(files: DataFrame) -> DataFrame:
     # Only the first column of a raw name binds. Derived columns are computed afresh, never carried.
     is_known = f"name IN ({derived}) OR (name IN ({raw}) AND array_position(_names, name) = n + 1)"
     files = extend(files, _unknown_at=f"array_compact(transform(_names, (name, n) -> if({is_known}, NULL, n)))")
+    bits = [f"if(array_contains(_names, '{RAW_HEADERS[name]}'), {bit}, 0)" for name, bit in _LAYOUT_BITS.items()]
     return extend(
         files,
-        layout=" + ".join(f"if(array_contains(_names, '{RAW_HEADERS[name]}'), {bit}, 0)" for name, bit in _LAYOUT_BITS.items()),
+        layout=" + ".join(bits),
         other_names="if(size(_unknown_at) > 0, array_join(transform(_unknown_at, n -> _header[n]), ','), NULL)",
     )

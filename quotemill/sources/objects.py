@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from quotemill.folder import Folder
 from quotemill.functions.sql import extend
-from quotemill.operators.series import Series
-from quotemill.sources.folder import Folder
+from quotemill.series import Series
 from quotemill.workspace import materialize, task_count
 
 # Name parts that would leave the root, be hidden from Spark or be refused by some file system.
@@ -70,7 +70,8 @@ def write_texts(
     objects: DataFrame, root: str, name: str, text: str, receipt: Sequence[str], marker: str | None = None
 ) -> DataFrame:
     """Write each row as one object, and return the ``receipt`` expressions of the rows written."""
-    return _write(objects.selectExpr(f"{name} AS _opens", f"{text} AS _text", "true AS _closes", *receipt), root, marker)
+    pieces = objects.selectExpr(f"{name} AS _opens", f"{text} AS _text", "true AS _closes", *receipt)
+    return _write(pieces, root, marker)
 
 
 def fetch_texts(files: DataFrame, root: str, name: str = "file_name", parts: str = "1") -> DataFrame:
@@ -79,12 +80,14 @@ def fetch_texts(files: DataFrame, root: str, name: str = "file_name", parts: str
     An object can come in several ``parts``, each of which repeats its header line.
     """
     spark = files.sparkSession
-    wanted = files.selectExpr("file_name", f"{name} AS name", f"explode(sequence(1, {parts})) AS part", f"{parts} AS parts")
+    wanted = files.selectExpr("file_name", f"{name} AS name", f"{parts} AS parts")
+    wanted = extend(wanted, part="explode(sequence(1, parts))")
     task = partial(_fetch_task, Folder(spark, root).uri)
     return wanted.repartition(task_count(spark), "name", "part").mapInArrow(task, "file_name string, csv_text string")
 
 
 def _write(pieces: DataFrame, root: str, marker: str | None) -> DataFrame:
+    """Each piece has some ``_text``; an object's first names it in ``_opens``, and its last ``_closes`` it."""
     task = partial(_write_task, Folder(pieces.sparkSession, root).uri, marker)
     return materialize(pieces.mapInArrow(task, pieces.drop("_opens", "_text", "_closes").schema), "receipts")
 
@@ -113,7 +116,7 @@ def _fetch_task(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     files, base = _open_root(root)
     found, size = [], 0
     for batch in batches:
-        for file_name, name, part, parts in zip(*(column.to_pylist() for column in batch.columns)):
+        for file_name, name, parts, part in zip(*(column.to_pylist() for column in batch.columns)):
             path = posixpath.join(base, stored_name(name))
             if files.get_file_info(path).is_file:
                 content = _read_part(files, path, part, parts)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from quotemill.folder import Folder
 from quotemill.functions.clock import timestamp
 from quotemill.functions.sql import double
 from quotemill.schema import TABLE_SCHEMAS
@@ -18,10 +19,10 @@ def stream_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The same rows as a stream that takes up new Parquet files, oldest first."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # File streams refuse a path to a single file, but take a pattern that matches it.
-    pattern = f"{parent}{separator}{{{name}}}"
-    return file_stream(spark, TABLE_SCHEMAS[table], files_per_batch).parquet(pattern)
+    if Folder(spark, path).is_file():
+        # File streams refuse a path to a single file, but take a pattern that matches it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return file_stream(spark, TABLE_SCHEMAS[table], files_per_batch).parquet(path)
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:

@@ -8,9 +8,9 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folder import Folder
 from quotemill.functions import names
 from quotemill.functions.sql import extend, small_table
-from quotemill.sources.folder import Folder
 from quotemill.sources.objects import fetch_texts
 from quotemill.sources.parquet import file_stream, read_table, stream_table
 

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folder import Folder
 from quotemill.functions.csv_fields import render
-from quotemill.functions.sql import extend, quoted, small_table, text
-from quotemill.operators.series import BY_TICKER, with_finite_values
-from quotemill.sources.folder import Folder
+from quotemill.functions.sql import extend, finite, quoted, small_table, text
+from quotemill.series import BY_TICKER
 from quotemill.sources.objects import write_lines
 
 
@@ -20,10 +20,13 @@ class SeriesFolder:
         self._columns = dict(columns)
 
     def write(self, bars: DataFrame) -> None:
-        """Replace the file of every ticker in ``bars``, wholly, and touch no other."""
-        fields = ", ".join(render(quoted(name), sql_type) for name, sql_type in self._columns.items())
+        """Replace the file of every ticker in ``bars``, wholly. Non-finite numbers are written as null."""
+        fields = ", ".join(
+            render(finite(quoted(name)) if sql_type == "double" else quoted(name), sql_type)
+            for name, sql_type in self._columns.items()
+        )
         write_lines(
-            with_finite_values(bars),
+            bars,
             self._path,
             BY_TICKER,
             name="concat(url_encode(ticker), '.csv')",
@@ -36,7 +39,6 @@ class SeriesFolder:
         schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self._columns.items())
         if not Folder(self._spark, self._path).exists():
             return small_table(self._spark, [], schema)
-        rows = self._spark.read.csv(
-            self._path, schema, header=True, enforceSchema=False, multiLine=True, lineSep="\n", escape='"', mode="FAILFAST"
-        )
+        reader = self._spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+        rows = reader.csv(self._path, schema, multiLine=True, lineSep="\n", escape='"')
         return extend(rows, ticker="coalesce(ticker, '')")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotemill.functions.sql import extend, summarize
+from quotemill.operators.cleaning import with_finite_values
 from quotemill.operators.indicators import LOOKBACK, with_indicators
-from quotemill.operators.series import BY_TICKER, with_finite_values
 from quotemill.plans import ingest
 from quotemill.plans.archive import HistoryTable
 from quotemill.schema import INDICATORS, ddl
+from quotemill.series import BY_TICKER
 from quotemill.streaming.job import StreamJob
 
 _TAIL = ["day", "high_price", "low_price", "close_price"]
@@ -78,7 +79,9 @@ class LatestIndicators(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         bars = extend(with_finite_values(stream), day="double(unix_date(bar_date))").select("ticker", *_TAIL)
         by_ticker = bars.mapInPandas(_local_tails, _TAIL_SCHEMA).groupBy("ticker")
-        return by_ticker.applyInPandasWithState(_merge_tail, _TAIL_SCHEMA, "tail binary", "update", GroupStateTimeout.NoTimeout)
+        return by_ticker.applyInPandasWithState(
+            _merge_tail, _TAIL_SCHEMA, "tail binary", self.output_mode, GroupStateTimeout.NoTimeout
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tails = extend(batch, bar_date="date_from_unix_date(int(day))")

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from quotemill.queries.catalog import QUERIES
 from tests import odd_lake
 
 
@@ -13,7 +15,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("quotemill-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
         # The tests are many tiny jobs, which gain nothing from the optimizing compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.default.parallelism", "4")
         .config("spark.sql.shuffle.partitions", "4")
         # Not UTC, and with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -42,3 +45,22 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd lake")
     odd_lake.write(folder, odd_lake.tables())
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Run the queries that the module's selected tests ask for, a few at a time; none fills the machine."""
+
+    def run(query, folder):
+        return QUERIES[query](spark, folder).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    wanted = [test.callspec.params["result"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {(query, tables): pool.submit(run, query, request.getfixturevalue(tables)) for query, tables in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries):
+    return running_queries[request.param].result()

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import small_table
@@ -17,6 +18,11 @@ from quotemill.queries import sql
 from quotemill.schema import OHLCV, TABLE_SCHEMAS, ddl
 
 
+def result_of(query: str, tables: str = "sample_dir") -> pytest.MarkDecorator:
+    """Have the ``result`` fixture give a test the rows of ``query`` on the named folder fixture."""
+    return pytest.mark.parametrize("result", [(query, tables)], indirect=True, ids=[query])
+
+
 def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(days=number)
 
@@ -70,7 +76,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema([(field.name, field.type) for field in actual.schema]))
-    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type) or pa.types.is_list(field.type)]
+    inexact = [field.name for field in actual.schema if field.type == pa.float64() or pa.types.is_list(field.type)]
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, _ in order:

@@ -15,10 +15,12 @@ NAN, INF = float("nan"), float("inf")
 TIME = pa.timestamp("us")
 # This time doesn't exist in the test session's zone, whose clocks skip that hour.
 SKIPPED_TIME = datetime(2025, 3, 9, 2, 30, 5)
-ODD_TICKERS = ["aaa", "0700", "^AB", "AB=X", "A_B", "A/B", "../UP", "NY:IB", "", " PAD", 'Q"X,Y', "ÇÃO", "_H", "L" * 3000]
+ODD_TICKERS = ["aaa", "0700", "^AB", "AB=X", "A_B", "A/B", "../UP", "NY:IB", "", " PAD", 'Q"X,Y', "ÇÃO", "_H"]
+LONG_TICKER = "L" * 3000
 HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits,Ticker"
 
 _VALUES = [(name, pa.int64() if name == "volume" else pa.float64()) for name in BAR_VALUES]
+_MESSAGE = pa.struct({"data": pa.string()})
 _NODE = pa.struct(
     {
         "feature": pa.string(),
@@ -36,7 +38,7 @@ SCHEMAS = {
     "raw_files": [("file_name", pa.string()), ("created_at", TIME), ("csv_text", pa.string())],
     "training_list": [("entry_id", pa.int64()), ("file_name", pa.string())],
     "download_requests": [("request_id", pa.int64()), ("ticker", pa.string()), ("requested_at", TIME)],
-    "notifications": [("message_id", pa.int64()), ("publish_time", TIME), ("message", pa.struct({"data": pa.string()}))],
+    "notifications": [("message_id", pa.int64()), ("publish_time", TIME), ("message", _MESSAGE)],
     "model_versions": [("model_id", pa.int64()), ("uploaded_at", TIME), ("feature_names", pa.list_(pa.string()))],
     "forest_trees": [("tree_id", pa.int64()), ("model_id", pa.int64()), ("nodes", pa.list_(_NODE))],
 }
@@ -79,7 +81,8 @@ def walk(rng: random.Random, count: int, last: date = date(2025, 3, 20), dirt: f
     bars, close, today = [], rng.uniform(5, 200), last
     for _ in range(count):
         opening, close = close, close * rng.uniform(0.96, 1.04)
-        prices = [opening, max(opening, close) * rng.uniform(1, 1.03), min(opening, close) * rng.uniform(0.97, 1), close]
+        high, low = max(opening, close) * rng.uniform(1, 1.03), min(opening, close) * rng.uniform(0.97, 1)
+        prices = [opening, high, low, close]
         prices = [rng.choice([None, NAN, INF, -INF, 0.0, -1.0]) if rng.random() < dirt else round(p, 2) for p in prices]
         volume = rng.choice([None, -1, 0]) if rng.random() < dirt else rng.randrange(2**33)
         gains = rng.choice([0.0] * 8 + [0.5, None]) if fund else None
@@ -90,7 +93,10 @@ def walk(rng: random.Random, count: int, last: date = date(2025, 3, 20), dirt: f
 
 def csv_text(bars: list[tuple], ticker: str) -> str:
     quoted = '"' + ticker.replace('"', '""') + '"'
-    lines = [",".join([f"{bar[0]} 00:00:00+09:00", *("" if v is None else str(v) for v in bar[1:8]), quoted]) for bar in bars]
+    lines = [
+        ",".join([f"{bar[0]} 00:00:00+09:00", *("" if value is None else str(value) for value in bar[1:8]), quoted])
+        for bar in bars
+    ]
     return "\n".join([HEADER, *lines, ""])
 
 
@@ -111,7 +117,7 @@ def _histories(rng):
         "RISING": priced(walk(rng, 70), lambda number, bar: 10 + number * 0.37),
         "BLANK": priced(walk(rng, 10), lambda number, bar: None),
         "HOLED": priced(walk(rng, 230, dirt=0), lambda number, bar: None if number % 120 > 50 else bar[4]),
-        **{ticker: walk(rng, 12) for ticker in ODD_TICKERS},
+        **{ticker: walk(rng, 12) for ticker in (*ODD_TICKERS, LONG_TICKER)},
     }
 
 
@@ -219,7 +225,8 @@ def _models(rng):
         (3, datetime(2025, 3, 12), list(reversed(FEATURES))),
         (4, datetime(2025, 3, 15), ["atr"]),
     ]
-    trees = [(9, tree(versions[0][2], 3)), (2, tree([], 0)), *((3, tree(FEATURES[1:], depth)) for depth in (0, 4, 6, 7))]
+    trees = [(9, tree(versions[0][2], 3)), (2, tree([], 0))]
+    trees += [(3, tree(FEATURES[1:], depth)) for depth in (0, 4, 6, 7)]
     return {"model_versions": versions, "forest_trees": [(-number, *row) for number, row in enumerate(trees)]}
 
 

@@ -18,10 +18,11 @@ def parsed(spark, header, lines):
     ("header", "name", "cases"),
     [
         ("Close", "close_price", {" -1.5 ": -1.5, "+.5": 0.5, "2.": 2, "5E-05": 5e-05, '"7"': 7}),
-        ("Close", "close_price", dict.fromkeys(["", ".", "1e", "1d", "0x1p3", "NaN", "-inf", "1e999", "1 2", "\t1", "٣"])),
+        ("Close", "close_price", dict.fromkeys(["", ".", "1e", "1d", "0x1p3", "1 2", "\t1", "٣"])),
+        ("Close", "close_price", dict.fromkeys(["NaN", "-inf", "1e999"])),
         ("Volume", "volume", {"12.0": 12, " +1.2e3": 1200, "-1": -1, "0e999999999999": 0, "1200e-2": 12, "-0.": 0}),
         ("Volume", "volume", {"9223372036854775807.0": 2**63 - 1, "-9223372036854775808": -(2**63), "0" * 50 + "7": 7}),
-        ("Volume", "volume", dict.fromkeys(["1250.5", "9223372036854775808", "1e-30", "1e400", "1." + "0" * 30 + "1", "x"])),
+        ("Volume", "volume", dict.fromkeys(["1250.5", str(2**63), "1e-30", "1e400", "1." + "0" * 30 + "1", "x"])),
         ("Ticker", "ticker", {"0700": "0700", "NA": "NA", " a ": " a ", '"a,""b"""': 'a,"b"', "": None, '""': None}),
     ],
 )
@@ -31,8 +32,8 @@ def test_fields(spark, header, name, cases):
 
 
 def test_faults_and_line_numbers(spark):
-    lines = ["2024-01-02 00:00:00+09:00,1", "", '2024-01-03,"1', "2024-01-03", "2024-01-03,1,", "2023-02-29,1", "0000-01-01,1"]
-    rows = parsed(spark, "Date,Close", lines)
+    lines = ["2024-01-02 00:00:00+09:00,1", "", '2024-01-03,"1', "2024-01-03", "2024-01-03,1,"]
+    rows = parsed(spark, "Date,Close", [*lines, "2023-02-29,1", "0000-01-01,1"])
     assert rows[0].bar_date == date(2024, 1, 2)
     faults = {2: None, 4: "bad_shape", 5: "bad_shape", 6: "bad_shape", 7: "bad_date", 8: "bad_date"}
     assert {row.line_no: row.fault for row in rows} == faults
@@ -59,5 +60,6 @@ def test_a_folder_reads_like_a_table_of_files(spark, tmp_path):
 
     assert {row.file_name: row.csv_text for row in read_raw_files(spark, f"{lake}/raw/").collect()} == texts
     assert [row.file_name for row in read_raw_files(spark, f"{lake}/raw/latin.csv").collect()] == ["raw/latin.csv"]
-    wanted = small_table(spark, zip([*texts, "raw/absent.csv", "raw/old", "../my lake/raw/latin.csv"]), "file_name string")
+    unreachable = ["raw/absent.csv", "raw/old", "../my lake/raw/latin.csv"]
+    wanted = small_table(spark, zip([*texts, *unreachable]), "file_name string")
     assert dict(fetch_files(wanted, str(lake)).collect()) == texts

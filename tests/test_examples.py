@@ -4,9 +4,9 @@ import pytest
 
 from quotemill.functions.sql import all_present
 from quotemill.operators import examples
-from quotemill.operators.series import BY_TICKER
 from quotemill.queries.tables import Tables
 from quotemill.schema import FEATURES
+from quotemill.series import BY_TICKER
 from tests.helpers import assert_same_rows, make_bars
 
 
@@ -21,7 +21,8 @@ def test_six_columns_decide_whether_all_features_are_present(spark, odd_dir):
 
 def test_a_fifth_rounded_up_is_held_out_and_no_label_crosses_series(spark):
     rows = examples.training_set(make_bars(spark, A=ramp(7), B=ramp(12), C=ramp(13), D=ramp(3), E=ramp(17))).collect()
-    tests = {ticker: [row.close_price for row in rows if (row.ticker, row.split) == (ticker, "test")] for ticker in "ABCDE"}
+    held_out = sorted(row for row in rows if row.split == "test")
+    tests = {ticker: [row.close_price for row in held_out if row.ticker == ticker] for ticker in "ABCDE"}
     assert tests == {"A": [6], "B": [10, 11], "C": [10, 11, 12], "D": [2], "E": [14, 15, 16]}
     assert all(row.target == row.close_price + 1 for row in rows)
 

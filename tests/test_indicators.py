@@ -6,9 +6,9 @@ import pytest
 
 from quotemill.functions.sql import extend
 from quotemill.operators import indicators
-from quotemill.operators.series import Series
 from quotemill.queries.tables import Tables
 from quotemill.schema import INDICATORS, MACD, MOVING_AVERAGES
+from quotemill.series import Series
 from tests.helpers import assert_same_rows, column, make_bars, physical_plan
 
 FIVE = [(10, 11, 9, 10, 100), (10, 13, 10, 12, 200), (12, 13, 10, 11, 150), (14, 15, 14, 14, 300), (10, 10, 8, 9, 250)]

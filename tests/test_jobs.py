@@ -18,6 +18,7 @@ from tests import odd_lake
 from tests.helpers import assert_same_rows, make_bars, stated, texts_below
 
 RUN_TIME = "--run-time=2025-03-20T03:04:05"
+TINY_FOREST = ("--trees=2", "--max-depth=3")
 INDICATOR_HEADERS = [CSV_HEADERS[name] for name in INDICATORS]
 
 
@@ -55,14 +56,16 @@ def write_list(folder, *names):
 
 
 def test_download_lands_files_under_their_exact_names(run, odd_dir, tmp_path):
-    arguments = ("download", f"{odd_dir}/daily_bars.parquet", tmp_path / "lake", "dirty", "FUND", "NOPE", "../UP", RUN_TIME)
+    tickers = ("dirty", "FUND", "NOPE", "../UP")
+    arguments = ("download", f"{odd_dir}/daily_bars.parquet", tmp_path / "lake", *tickers, RUN_TIME)
     assert {row.ticker for row in run(*arguments) if row.status == "not_found"} == {"NOPE"}
     landed = texts_below(tmp_path)
     assert len(landed) == 3 and all(name.startswith("lake/raw/") for name in landed)
 
     header, *lines = landed["lake/raw/dirty_20250320-030405.csv"].splitlines()
     assert header == odd_lake.HEADER and len(lines) == 200 and lines == sorted(lines)
-    assert all(line.count(",") == 8 and line.endswith(",dirty") and "NaN" not in line and "Inf" not in line for line in lines)
+    assert all(line.count(",") == 8 and line.endswith(",dirty") for line in lines)
+    assert not any("NaN" in line or "Inf" in line for line in lines)
     fund = landed["lake/raw/FUND_20250320-030405.csv"].splitlines()
     assert fund[0].endswith("Stock Splits,Capital Gains,Ticker") and {line.count(",") for line in fund} == {9}
 
@@ -73,7 +76,8 @@ def test_download_lands_files_under_their_exact_names(run, odd_dir, tmp_path):
 def test_feature_files_are_sorted_and_keep_unknown_columns(run, lake):
     assert [row.rows for row in run("features", lake / "raw", lake, RUN_TIME)] == [80] * 3
     header, *rows = output_of(lake, "noted")
-    assert header == [*odd_lake.HEADER.split(","), "Note", *INDICATOR_HEADERS, "DataTransformacao", "Fonte", "Source_Line"]
+    lineage = ["DataTransformacao", "Fonte", "Source_Line"]
+    assert header == [*odd_lake.HEADER.split(","), "Note", *INDICATOR_HEADERS, *lineage]
     assert rows == sorted(rows) and {row[9] for row in rows} == {'a, "b"'}
     assert rows[0][-3:] == ["2025-03-20 03:04:05", "TechnicalIndicators", "81"]
     assert [row[10:-1] for row in rows] == [row[9:-1] for row in output_of(lake, "plain")[1:]]
@@ -107,7 +111,8 @@ def test_wrong_arguments_are_refused_before_anything_is_written(run, odd_dir, la
 
 
 def test_a_rerun_of_the_whole_path_ends_with_the_same_files(run, odd_dir, tmp_path):
-    arguments = ("forecast", f"{odd_dir}/download_requests.parquet", f"{odd_dir}/daily_bars.parquet", odd_dir, tmp_path, RUN_TIME)
+    inputs = (f"{odd_dir}/download_requests.parquet", f"{odd_dir}/daily_bars.parquet")
+    arguments = ("forecast", *inputs, odd_dir, tmp_path, RUN_TIME)
     report, files = run(*arguments), texts_below(tmp_path, "*.csv")
     landed = {row.file_name for row in report if row.file_name}
     assert len(files) == len(landed) + sum("temp" not in name for name in landed)
@@ -117,7 +122,7 @@ def test_a_rerun_of_the_whole_path_ends_with_the_same_files(run, odd_dir, tmp_pa
 
 def test_training_reports_and_uses_the_features_that_the_files_have(spark, run, lake):
     listed = write_list(lake, "raw/thin.csv", "raw/absent.csv", "raw/thin.csv")
-    metrics = run("train", listed, lake, lake / "models", "--trees=2", "--max-depth=3")
+    metrics = run("train", listed, lake, lake / "models", *TINY_FOREST)
     assert {row.split: row.examples for row in metrics} == {"train": 124, "test": 32}
     (model,) = ModelRegistry(spark, f"{lake}/models").stored()
     assert len(model.features) == 22 and "volume" not in model.features
@@ -131,7 +136,7 @@ def test_training_reports_and_uses_the_features_that_the_files_have(spark, run,
 
 
 def test_bootstrap_trains_only_once(spark, run, lake):
-    arguments = ("bootstrap", write_list(lake, "raw/plain.csv"), lake, lake / "models", lake, "--trees=2", "--max-depth=3")
+    arguments = ("bootstrap", write_list(lake, "raw/plain.csv"), lake, lake / "models", lake, *TINY_FOREST)
     assert sorted(run(*arguments)) == sorted(run(*arguments))
     assert len(ModelRegistry(spark, f"{lake}/models").stored()) == 1
     assert len(output_of(lake / "features", "plain")) == 81 and len(output_of(lake, "noted")) == 80
@@ -168,12 +173,14 @@ def test_rescoring_resumes_and_replaces_an_older_models_predictions(spark, odd_d
     before_the_stop = predictions.rescore(archive.where("ticker = 'AAA'"), tables.models.newest(), datetime(2025, 1, 1))
 
     predictions.snapshots_per_wave = 60
-    assert predictions.rescore(archive, tables.models.newest(), datetime(2025, 1, 2)) == expected.num_rows - before_the_stop
+    after_the_stop = predictions.rescore(archive, tables.models.newest(), datetime(2025, 1, 2))
+    assert before_the_stop + after_the_stop == expected.num_rows
     assert predictions.rescore(archive, tables.models.newest()) == 0
     assert_same_rows(predictions.summary(), expected)
     rows = predictions.predictions().collect()
     assert len(rows) == sum(expected["scored_rows"].to_pylist())
-    assert {(row.ticker == "AAA", row.model_id, row.prediction_date.day) for row in rows} == {(True, 3, 1), (False, 3, 2)}
+    origins = {(row.ticker == "AAA", row.model_id, row.prediction_date.day) for row in rows}
+    assert origins == {(True, 3, 1), (False, 3, 2)}
 
 
 def test_clean_and_quarantined_bars_together_are_every_bar_once(spark, odd_dir, tmp_path):

@@ -3,26 +3,32 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
 from quotemill.functions.sql import small_table
 from quotemill.operators import joins, ordering
 
-TIMED = "key string, at timestamp_ntz, day date"
+START = datetime(2025, 3, 9, 1, 55)
+
+
+def table(spark, rows):
+    return small_table(spark, rows, "key string, at timestamp_ntz, day date")
 
 
 def timed_rows(seed, count):
     rng = random.Random(seed)
-    days = [date(1, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 31), *(date(2025, 1, n) for n in range(1, 20))]
-    moments = {(rng.choice("aaab"), datetime(2025, 3, 9, 1, 55) + timedelta(seconds=5 * rng.randrange(150))) for _ in range(count)}
+    days = [date(1, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 31)]
+    days += [date(2025, 1, n) for n in range(1, 20)]
+    moments = {(rng.choice("aaab"), START + timedelta(seconds=5 * rng.randrange(150))) for _ in range(count)}
     return [(*moment, rng.choice(days)) for moment in sorted(moments)]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_next_event_times(spark, inclusive):
     probes, events = timed_rows(1, 200), timed_rows(2, 30)
-    found = joins.next_event_times(small_table(spark, probes, TIMED), small_table(spark, events * 2, TIMED), ["key"], "at", inclusive)
+    found = joins.next_event_times(table(spark, probes), table(spark, events * 2), ["key"], "at", inclusive)
     assert sorted(map(tuple, found.collect())) == [
         (key, at, min((t for k, t, _ in events if k == key and (t > at or inclusive and t == at)), default=None))
         for key, at, _ in probes
@@ -31,18 +37,17 @@ def test_next_event_times(spark, inclusive):
 
 def test_next_times_reaching(spark):
     probes, events = timed_rows(3, 200), timed_rows(4, 100)
-    found = joins.next_times_reaching(small_table(spark, probes, TIMED), small_table(spark, events, TIMED), ["key"], "at", "day")
+    found = joins.next_times_reaching(table(spark, probes), table(spark, events), ["key"], "at", "day")
     assert sorted(map(tuple, found.collect())) == [
-        (key, at, min((t for k, t, d in events if k == key and t > at and d > day), default=None)) for key, at, day in probes
+        (key, at, min((t for k, t, d in events if k == key and t > at and d > day), default=None))
+        for key, at, day in probes
     ]
 
 
 def test_fan_out_is_an_inner_join_that_spreads_a_hot_key(spark):
-    payload = [(key, value) for key in ("hot", "cold", "unwanted") for value in range(3)]
-    recipients = list(enumerate(["hot"] * 900 + ["cold", "unknown"]))
-    joined = joins.fan_out(
-        small_table(spark, payload, "key string, value int"), small_table(spark, recipients, "id int, key string"), ["key"], "id"
-    )
+    payload = small_table(spark, product(["hot", "cold", "unwanted"], range(3)), "key string, value int")
+    recipients = small_table(spark, enumerate(["hot"] * 900 + ["cold", "unknown"]), "id int, key string")
+    joined = joins.fan_out(payload, recipients, ["key"], "id")
     rows = joined.selectExpr("id", "value", "spark_partition_id() AS task").collect()
     assert sorted(row[:2] for row in rows) == [(number, value) for number in range(901) for value in range(3)]
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2

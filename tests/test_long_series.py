@@ -6,9 +6,10 @@ import pytest
 
 from quotemill.functions.sql import extend
 from quotemill.operators import examples, history, indicators, quality, signals, smoothing
-from quotemill.operators.series import BY_TICKER, clean_bars
+from quotemill.operators.cleaning import clean_bars
 from quotemill.queries.catalog import QUERIES
 from quotemill.queries.tables import Tables
+from quotemill.series import BY_TICKER
 from quotemill.sources import bar_csv
 from quotemill.workspace import materialize
 from tests.helpers import assert_same_rows, stated
@@ -71,7 +72,7 @@ def test_signals(table, segmented, operator):
 
 @pytest.mark.parametrize("operator", [smoothing.exponential_macd, smoothing.wilder_indicators])
 def test_recursive_smoothing_of_a_series_longer_than_its_memory(spark, operator):
-    prices = {name: f"100 + {shift} + 30 * sin(id / 7)" for shift, name in enumerate(["low_price", "close_price", "high_price"])}
+    prices = {"low_price": "9 + sin(id / 7)", "close_price": "10 + sin(id / 5)", "high_price": "11 + sin(id / 3)"}
     bars = extend(spark.range(25_000), ticker="'A'", bar_date="date_from_unix_date(int(id))", **prices)
     assert_same_rows(operator(bars, replace(BY_TICKER, block_rows=6000).sized_for(bars)), operator(bars))
 

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from quotemill.forests.forecasts import multi_step_forecasts, with_spread
 from quotemill.forests.importing import ImportedForest
 from quotemill.forests.registry import ModelRegistry
 from quotemill.forests.scoring import MissingFeatureError, predict_with
 from quotemill.functions.sql import small_table
-from quotemill.operators.forecasts import multi_step_forecasts, with_spread
 from quotemill.queries import forecasts
 from quotemill.queries.tables import Tables
 from quotemill.schema import FEATURES, PREDICTION
@@ -70,7 +71,7 @@ def test_without_a_model_there_are_no_predictions(spark, tmp_path, rows):
 def test_any_object_with_predict_can_score(rows):
     blend = SimpleNamespace(predict=lambda frame: frame.to_numpy() @ [0.25, 0.75])
     scored = predict_with(rows, blend, ["ma_7", "close_price"]).collect()
-    assert [row[PREDICTION] for row in scored] == pytest.approx([0.25 * row.ma_7 + 0.75 * row.close_price for row in scored])
+    assert all(row[PREDICTION] == pytest.approx(0.25 * row.ma_7 + 0.75 * row.close_price) for row in scored)
 
 
 @pytest.mark.parametrize("threshold", [10.1, 10.5, float(np.nextafter(np.float32(10.5), np.float32(11)))])
@@ -81,10 +82,12 @@ def test_an_imported_forest_keeps_its_single_precision_comparisons(spark, tmp_pa
     arrays |= {"weighted_n_node_samples": [4.0, 2.0, 2.0], "impurity": [1.0, 0.0, 0.0]}
     tree = SimpleNamespace(tree_=SimpleNamespace(**{name: np.array(values) for name, values in arrays.items()}))
     registry = ModelRegistry(spark, str(tmp_path))
-    registry.publish(ImportedForest(spark, SimpleNamespace(estimators_=[tree], feature_names_in_=np.array(["RSI", "Close"]))))
+    regressor = SimpleNamespace(estimators_=[tree], feature_names_in_=np.array(["RSI", "Close"]))
+    registry.publish(ImportedForest(spark, regressor))
 
     closes = [threshold + step * 2**-22 for step in range(-8, 9)]
-    scored = registry.newest().predict(small_table(spark, [(close, 0.0) for close in closes], "close_price double, rsi double"))
+    inputs = small_table(spark, [(close, 0.0) for close in closes], "close_price double, rsi double")
+    scored = registry.newest().predict(inputs)
     expected = [1 if float(np.float32(close)) <= threshold else 3 for close in closes]
     assert [row[PREDICTION] for row in sorted(scored.collect())] == expected
 
@@ -100,9 +103,9 @@ def test_multi_step_forecasts_equal_rebuilding_the_whole_table_at_each_step(spar
                 expected.append({"ticker": ticker, "step": step, "last_date": last_date, "forecast": forecast})
                 later = last["bar_date"].replace(year=2030 + step)
                 lake["daily_bars"].append((ticker, later, *[forecast] * 4, last["volume"], 0.0, 0.0, None))
-    tables = Tables(spark, odd_dir)
-    assert_same_rows(multi_step_forecasts(tables.read("daily_bars"), tables.models.newest(), 7), pa.Table.from_pylist(expected))
-    assert_same_rows(forecasts.multi_day_forecast(spark, odd_dir), pa.Table.from_pylist([row for row in expected if row["step"] <= 5]))
+    tables, seven_steps = Tables(spark, odd_dir), pa.Table.from_pylist(expected)
+    assert_same_rows(multi_step_forecasts(tables.read("daily_bars"), tables.models.newest(), steps=7), seven_steps)
+    assert_same_rows(forecasts.multi_day_forecast(spark, odd_dir), seven_steps.filter(pc.field("step") <= 5))
 
 
 def test_permutation_importance_is_near_its_mean_over_all_shuffles(spark, odd_dir):
@@ -111,7 +114,8 @@ def test_permutation_importance_is_near_its_mean_over_all_shuffles(spark, odd_di
     assert sorted(found["feature"].to_pylist()) == sorted(FEATURES)
     for result in found.to_pylist():
         name = result["feature"]
-        errors = np.array([[abs(row["target"] - predicted(row | {name: other[name]})) for other in test] for row in test])
+        swaps = [{name: other[name]} for other in test]
+        errors = np.array([[abs(row["target"] - predicted(row | swap)) for swap in swaps] for row in test])
         # Hoeffding's variance of a sum along a random permutation.
         interaction = errors - errors.mean(axis=0) - errors.mean(axis=1, keepdims=True) + errors.mean()
         deviation = sqrt((interaction**2).sum() / (len(test) - 1)) / len(test)

@@ -53,8 +53,8 @@ def test_overlap_estimates(spark, sample_dir):
 
 def test_repeating_and_reordering_rows_changes_no_estimate(spark, sample_dir):
     stored = Tables(spark, sample_dir).read("snapshot_bars")
-    once, twice = (history.overlap_by_week(rows).drop("stored_rows") for rows in (stored, stored.union(stored).repartition(9)))
-    assert_same_rows(twice, once)
+    once, twice = history.overlap_by_week(stored), history.overlap_by_week(stored.union(stored).repartition(9))
+    assert_same_rows(twice.drop("stored_rows"), once.drop("stored_rows"))
 
 
 def test_metrics(spark):
@@ -73,4 +73,5 @@ def test_metrics(spark):
 def test_correlations_survive_large_means_and_spot_constants(spark):
     rows = spark.range(30_001, numPartitions=7).selectExpr("1e12 + id % 5 AS a", "-(id % 5) AS b", "0.1D AS c")
     found = sorted(map(tuple, profiling.correlations(rows, ["c", "b", "a"]).collect()))
-    assert found == [("a", "b", 30_001, pytest.approx(-1, abs=1e-7)), ("a", "c", 30_001, None), ("b", "c", 30_001, None)]
+    opposite = pytest.approx(-1, abs=1e-7)
+    assert found == [("a", "b", 30_001, opposite), ("a", "c", 30_001, None), ("b", "c", 30_001, None)]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from quotemill import workspace
 from quotemill.functions.sql import extend, small_table
-from quotemill.operators.series import Series
+from quotemill.series import Series
 from quotemill.sources import objects
 from quotemill.sources.keyed_table import KeyedTable
 from tests.helpers import texts_below
@@ -46,7 +46,8 @@ def test_the_newest_version_wins_then_the_latest_write(spark, tmp_path):
     table.upsert(small_table(spark, [(1, 4, "b"), (2, 5, "b"), (4, 1, "b")], SCHEMA))
     assert sorted(map(tuple, table.read().collect())) == [(1, 5, "a"), (2, 5, "b"), (3, 5, "a"), (4, 1, "b")]
     assert {row.value for row in before.collect()} == {"a"}
-    assert [row.key for row in table.read("key > 1", small_table(spark, [(1,), (2,), (2,)], "key int")).collect()] == [2]
+    wanted = small_table(spark, [(1,), (2,), (2,)], "key int")
+    assert [row.key for row in table.read("key > 1", matching=wanted).collect()] == [2]
 
 
 def test_unfinished_upserts_leave_no_trace(spark, tmp_path):

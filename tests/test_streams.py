@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotemill.forests.training import ForestSettings
+from quotemill.forests.settings import ForestSettings
 from quotemill.functions.sql import small_table
 from quotemill.queries import events
 from quotemill.queries.tables import Tables
@@ -25,7 +25,11 @@ JOBS = {
     "completion_latency_stream": ("notifications", messages.CompletionLatency, lambda tables, out: ()),
     "latest_indicators_stream": ("daily_bars", bars.LatestIndicators, lambda tables, out: ()),
     "history_upsert_stream": ("snapshot_bars", bars.HistoryUpsert, lambda tables, out: ()),
-    "request_ingest_stream": ("download_requests", bars.RequestIngest, lambda tables, out: (tables.read("daily_bars"), out)),
+    "request_ingest_stream": (
+        "download_requests",
+        bars.RequestIngest,
+        lambda tables, out: (tables.read("daily_bars"), out),
+    ),
     "file_arrival_stream": ("raw_files", scoring.FileArrival, lambda tables, out: (tables.models, out)),
     "latest_forecast_stream": ("raw_files", scoring.LatestForecast, lambda tables, out: (tables.models,)),
     "notified_scoring_stream": (
@@ -109,7 +113,8 @@ def test_a_later_upload_leaves_an_earlier_ones_completion_alone(spark, tmp_path)
     job = messages.CompletionLatency(spark, str(tmp_path))
     sent = [(0, "raw/a.csv"), (20, "processed/a_output/_SUCCESS"), (50, "raw/a.csv"), (500, "raw/a.csv")]
     for number, (minutes, name) in enumerate(sent):
-        row = (number, odd_lake.SKIPPED_TIME + timedelta(minutes=minutes), odd_lake.encoded({"bucket": "b", "name": name}))
+        moment = odd_lake.SKIPPED_TIME + timedelta(minutes=minutes)
+        row = (number, moment, odd_lake.encoded({"bucket": "b", "name": name}))
         job.process(small_table(spark, [row], TABLE_SCHEMAS["notifications"]), number)
     assert {row.message_id: row.latency_seconds for row in job.result().collect()} == {0: 1200, 2: None, 3: None}
 
