@@ -18,7 +18,7 @@ from quotemill.forests.settings import FULL_FOREST, ForestSettings
 from quotemill.forests.training import NoExamplesError
 from quotemill.functions.clock import timestamp, utc_now
 from quotemill.functions.sql import small_table
-from quotemill.operators.cleaning import clean_bars
+from quotemill.operators.cleaning import prepare_series
 from quotemill.operators.examples import training_set
 from quotemill.operators.history import consolidate
 from quotemill.plans import archive as archive_jobs
@@ -133,8 +133,7 @@ def bootstrap(spark, training_list, lake, models, output, *, trees=_TREES, max_d
 @_command
 def retrain(spark, bars, models, *, trees=_TREES, max_depth=_MAX_DEPTH):
     """Fit a new forest, and publish it if it beats the one in service."""
-    stored = _table(spark, bars, "daily_bars")
-    examples = materialize(training_set(clean_bars(stored), BY_TICKER.sized_for(stored)), "examples")
+    examples = materialize(training_set(*prepare_series(_table(spark, bars, "daily_bars"))), "examples")
     return retrain_and_promote(examples, ModelRegistry(spark, models), ForestSettings(trees, max_depth))
 
 

@@ -61,6 +61,11 @@ class Scorer:
         self._trees = trees
         self._shards = _shard({tree: size for model in models for tree, size in model.tree_sizes.items()}, node_budget)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """True if scoring leaves all rows where they are, and in their order."""
+        return len(self._shards) == 1
+
     @property
     def newest_id(self) -> str:
         """The newest model's id as a SQL expression."""
@@ -108,7 +113,7 @@ class Scorer:
     def _walk(self, rows: DataFrame, kernel: walk.Kernel, merge: str) -> DataFrame:
         """Add the kernel's results as ``_walk``. ``merge`` combines those of two sets of trees."""
         require_features(rows, self.features)
-        if len(self._shards) == 1:
+        if self.is_broadcast:
             forests = self._broadcast
 
             @F.arrow_udf("array<double>")

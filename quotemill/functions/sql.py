@@ -44,7 +44,7 @@ def text_array(values: Iterable[str]) -> str:
 
 def double(value: float) -> str:
     """A number as a double literal; a bare ``0.5`` would be a decimal."""
-    return f"{float(value)!r}D"
+    return f"double('{float(value)!r}')"
 
 
 def finite(value: str) -> str:

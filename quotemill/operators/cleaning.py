@@ -1,12 +1,21 @@
 """The first step for stored bars, which may be repeated or hold non-finite values."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import extend, finite
+from quotemill.functions.sql import extend, finite, struct_of
 from quotemill.schema import CORPORATE_ACTIONS, PRICES
 from quotemill.series import BY_TICKER, Series
 
 
+class PreparedBars(NamedTuple):
+    """Clean, partitioned bars and the series to give to the operators along with them."""
+
+    bars: DataFrame
+    series: Series
+
+
 def with_finite_values(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices, dividends, splits and capital gains into nulls."""
     present = set(bars.columns)
@@ -19,3 +28,17 @@ def clean_bars(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     Copies collapse before the shuffle, so a much-repeated bar never piles up in its series' task.
     """
     return with_finite_values(bars).dropDuplicates(list(series.identity))
+
+
+def prepare_series(stored: DataFrame, series: Series = BY_TICKER) -> PreparedBars:
+    """``clean_bars`` for daily bars that windows are to run over.
+
+    If even with its copies every series fits a task, one shuffle and one sort serve both the cleaning
+    and the windows. Otherwise copies are collapsed first, and series that are still long are segmented.
+    """
+    if not series.fits_a_task(stored):
+        series = series.sized_for(stored)
+        return PreparedBars(series.distribute(clean_bars(stored, series)), series)
+    place = struct_of(series.order)
+    linked = series.with_previous(series.distribute(with_finite_values(stored)), _before=place)
+    return PreparedBars(linked.where(f"_before IS DISTINCT FROM {place}").drop("_before"), series)

@@ -10,6 +10,7 @@ from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.indicators import LOOKBACK, with_atr, with_indicators, with_indicators_where
 from quotemill.schema import FEATURES, OHLCV
 from quotemill.series import BY_TICKER, Series
+from quotemill.sources.parquet import rows_matching
 from quotemill.workspace import materialize
 
 TEST_FRACTION = 0.2
@@ -64,7 +65,7 @@ def recent_bars(stored: DataFrame, series: Series = BY_TICKER, count: int = 1, w
     found = summarize(numbered, keys, found=f"count_if(_no > {LOOKBACK} AND ({where}))")
     cut_off = tails.where(f"recency = {depth}").select(*keys)
     unsettled = materialize(cut_off.join(found.where(f"found < {count:d}"), keys, "left_semi"), "unsettled")
-    enough = tails.drop("recency").unionByName(stored.join(unsettled, keys, "left_semi"))
+    enough = tails.drop("recency").unionByName(rows_matching(stored, unsettled))
     return series.distribute(clean_bars(enough, series))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.forests.scoring import Scorer
 from quotemill.functions.sql import extend, struct_of, summarize
 from quotemill.operators import history
-from quotemill.operators.cleaning import clean_bars
+from quotemill.operators.cleaning import clean_bars, prepare_series
 from quotemill.operators.examples import complete_rows
 from quotemill.operators.history import BAR, SNAPSHOT
 from quotemill.operators.indicators import LOOKBACK, with_indicators, with_indicators_where
@@ -117,12 +117,12 @@ class PredictionArchive:
         """Score the snapshots that the newest model hasn't scored yet, and return their number."""
         done = self._ledger.read().where(f"model_id = {scorer.newest_id}")
         sizes = summarize(archive.join(done, list(SNAPSHOT), "left_anti"), SNAPSHOT, bars="count(DISTINCT bar_date)")
-        pending, series = materialize(sizes, "pending"), BY_SNAPSHOT.sized_for(archive)
+        pending = materialize(sizes, "pending")
         count = pending.count()
         waves = min(ceil(count / self.snapshots_per_wave), self.max_waves)
         for wave in range(waves):
             snapshots = pending.where(f"pmod(xxhash64(ticker, snapshot_at), {waves}) = {wave}")
-            bars = clean_bars(archive.join(snapshots, list(SNAPSHOT), "left_semi"), series)
+            bars, series = prepare_series(archive.join(snapshots, list(SNAPSHOT), "left_semi"), BY_SNAPSHOT)
             scored = scorer.predict(complete_rows(bars, series))
             rows = scored.select(*series.identity, "close_price", "model_id", PREDICTION)
             self._publish(extend(snapshots, model_id=scorer.newest_id), with_prediction_lineage(rows, run_time))

@@ -11,6 +11,7 @@ from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.joins import fan_out
 from quotemill.schema import BAR_VALUES, COLUMN_TYPES, RAW_HEADERS
 from quotemill.sources.objects import write_texts
+from quotemill.sources.parquet import rows_matching
 
 HISTORY_MONTHS = 60
 LANDED_FILES = "file_name string, ticker string, bars bigint, first_date date, last_date date"
@@ -88,5 +89,5 @@ def _within(as_of: str, months: int) -> str:
 
 
 def _requested_bars(bars: DataFrame, requests: DataFrame) -> DataFrame:
-    symbols = requests.selectExpr(f"{names.provider_symbol('ticker')} AS ticker").distinct()
-    return clean_bars(bars.join(symbols, "ticker", "left_semi"))
+    symbols = requests.selectExpr(f"{names.provider_symbol('ticker')} AS ticker")
+    return clean_bars(rows_matching(bars, symbols))

@@ -1,13 +1,12 @@
 """The lake's tables, as the queries see them."""
 
 from datetime import date, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.forests.registry import ModelRegistry
 from quotemill.operators import examples
-from quotemill.operators.cleaning import clean_bars
+from quotemill.operators.cleaning import PreparedBars, prepare_series
 from quotemill.operators.indicators import with_indicators
 from quotemill.plans.training import TrainingList
 from quotemill.schema import OHLCV
@@ -26,6 +25,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._series: dict[str, PreparedBars] = {}
         self.models = ModelRegistry(spark, folder)
 
     def path(self, name: str) -> str:
@@ -47,19 +47,19 @@ class Tables:
 
     def daily_bars(self) -> DataFrame:
         """The provider's prices and volumes, cleaned; a series of them is ``by_ticker``."""
-        return self._series_of("daily_bars", self.by_ticker)
+        return self._prepared("daily_bars", BY_TICKER).bars
 
     def snapshot_bars(self) -> DataFrame:
         """The archive's prices and volumes, cleaned; a series of them is ``by_snapshot``."""
-        return self._series_of("snapshot_bars", self.by_snapshot)
+        return self._prepared("snapshot_bars", BY_SNAPSHOT).bars
 
-    @cached_property
+    @property
     def by_ticker(self) -> Series:
-        return BY_TICKER.sized_for(self.read("daily_bars"))
+        return self._prepared("daily_bars", BY_TICKER).series
 
-    @cached_property
+    @property
     def by_snapshot(self) -> Series:
-        return BY_SNAPSHOT.sized_for(self.read("snapshot_bars"))
+        return self._prepared("snapshot_bars", BY_SNAPSHOT).series
 
     def indicators(self) -> DataFrame:
         return with_indicators(self.daily_bars(), self.by_ticker)
@@ -73,5 +73,7 @@ class Tables:
     def held_out_set(self) -> DataFrame:
         return examples.held_out_set(self.daily_bars(), self.by_ticker)
 
-    def _series_of(self, name: str, series: Series) -> DataFrame:
-        return series.distribute(clean_bars(self.read(name).select(*series.identity, *OHLCV), series))
+    def _prepared(self, name: str, series: Series) -> PreparedBars:
+        if name not in self._series:
+            self._series[name] = prepare_series(self.read(name).select(*series.identity, *OHLCV), series)
+        return self._series[name]

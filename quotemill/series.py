@@ -51,10 +51,15 @@ class Series:
         """The frame of the entire series."""
         return self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
+    def fits_a_task(self, rows: DataFrame, size: str = "count(*)") -> bool:
+        """True if no series in ``rows`` is larger than a block. Only one count per series is shuffled."""
+        largest = summarize(rows, self.keys, _size=size).selectExpr("max(_size)").first()[0]
+        return (largest or 0) <= self.block_rows
+
     def segmented_if_long(self, rows: DataFrame, segment: str) -> Series:
         """This series, with ``segment`` set if ``rows`` holds one that is too long for a task."""
-        lengths = summarize(rows, self.keys, length=f"approx_count_distinct({struct_of(self.order)})")
-        return self if lengths.where(f"length > {self.block_rows}").isEmpty() else replace(self, segment=segment)
+        fits = self.fits_a_task(rows, size=f"approx_count_distinct({struct_of(self.order)})")
+        return self if fits else replace(self, segment=segment)
 
     def sized_for(self, bars: DataFrame) -> Series:
         """``segmented_if_long`` for daily bars, where the table's date range usually settles it."""

@@ -16,7 +16,7 @@ from quotemill.functions.csv_fields import parse, render, split_fields, unquote
 from quotemill.functions.sql import extend, finite
 from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, DERIVED_HEADERS, OHLCV, RAW_HEADERS
 from quotemill.series import BY_FILE, Series
-from quotemill.sources.objects import fetch_texts, write_lines, write_texts
+from quotemill.sources.objects import Enrichment, fetch_texts, write_lines, write_texts
 from quotemill.workspace import materialize, store, task_count
 
 # Long files are parsed in chunks of this many lines, each in whichever task it falls to.
@@ -120,7 +120,14 @@ class BarFiles:
             return parse_bars(self._files.repartition(task_count(self._files.sparkSession), "file_name"), spread=False)
         return materialize(parse_bars(self._files), "lines")
 
-    def write_outputs(self, rows: DataFrame, root: str, added: Sequence[str], receipt: Sequence[str] = ()) -> DataFrame:
+    def write_outputs(
+        self,
+        rows: DataFrame,
+        root: str,
+        added: Sequence[str],
+        receipt: Sequence[str] = (),
+        enrich: Enrichment | None = None,
+    ) -> DataFrame:
         """Replace each file's output below ``root``: its own columns, then ``added`` and the source line.
 
         A file without rows gets just a header, so that no earlier output outlives its input.
@@ -135,7 +142,8 @@ class BarFiles:
         line = _joined([*own_fields, "other_fields", *(render(name, COLUMN_TYPES[name]) for name in added)])
         target, marker = names.output_file("file_name"), names.SUCCESS_MARKER
 
-        written = write_lines(extend(rows, source_line="line_no"), root, BY_FILE, target, header, line, receipt, marker)
+        rows = extend(rows, source_line="line_no")
+        written = write_lines(rows, root, BY_FILE, target, header, line, receipt, marker, enrich)
         report = self.catalog.join(written, "file_name", "left")
         report = extend(report, rows="coalesce(lines, 0)", missing_features=missing_columns(OHLCV)).drop("lines")
         report = store(report, f"{root}/{names.REPORTS_FOLDER}/{uuid.uuid4().hex}")

@@ -11,7 +11,7 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from urllib.parse import quote, urlsplit
 
@@ -25,6 +25,9 @@ from quotemill.functions.sql import extend
 from quotemill.series import Series
 from quotemill.workspace import materialize, task_count
 
+# A step that adds columns and leaves every row where it is.
+Enrichment = Callable[[DataFrame], DataFrame]
+
 # Name parts that would leave the root, be hidden from Spark or be refused by some file system.
 _UNSAFE_PART = re.compile(r"\A\Z|\A[._]|[\x00-\x1f:\\]")
 _MAX_PART_BYTES = 240
@@ -47,15 +50,20 @@ def write_lines(
     line: str,
     receipt: Sequence[str] = (),
     marker: str | None = None,
+    enrich: Enrichment | None = None,
 ) -> DataFrame:
     """Write each series as one text object; ``name``, ``header`` and ``line`` are SQL expressions.
 
     Lines stream through the task in order, so an object needn't fit in memory. Returns one receipt
     per object: its keys, its number of ``lines`` and the ``receipt`` expressions of its last row.
     An empty object called ``marker`` is put beside each finished one.
+
+    ``enrich`` adds columns once the rows are in place. Spark forgets how rows are partitioned after
+    a Python function, so applying one beforehand would cost a second shuffle.
     """
     numbered = extend(rows, lines=f"bigint(row_number() {series.over()})", _lines=f"count(*) {series.whole()}")
-    pieces = numbered.sortWithinPartitions(*series.identity).selectExpr(
+    placed = numbered.sortWithinPartitions(*series.identity)
+    pieces = (enrich(placed) if enrich else placed).selectExpr(
         f"if(lines = 1, {name}, NULL) AS _opens",
         rf"concat(if(lines = 1, concat({header}, '\n'), ''), {line}, '\n') AS _text",
         "lines = _lines AS _closes",

@@ -9,15 +9,31 @@ from quotemill.functions.sql import double
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.workspace import scratch_folder
 
+_MAX_FILTER_VALUES = 200
+
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The file or folder at ``path``, which holds rows of the named table."""
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = 10_000
-) -> DataFrame:
+def rows_matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi join on the columns of ``wanted``.
+
+    Where its first column holds only a few names, they become a filter, with which the scan skips
+    most of the table. That is what keeps a single request or a small batch cheap.
+    """
+    (first, first_type), *others = wanted.dtypes
+    if first_type == "string":
+        listed = wanted.select(first).distinct().take(_MAX_FILTER_VALUES + 1)
+        if len(listed) <= _MAX_FILTER_VALUES:
+            table = table.where(table[first].isin([name for (name,) in listed]))
+            if not others:
+                return table
+    return table.join(wanted.distinct(), wanted.columns, "left_semi").select(*table.columns)
+
+
+def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """The same rows as a stream that takes up new Parquet files, oldest first."""
     if Folder(spark, path).is_file():
         # File streams refuse a path to a single file, but take a pattern that matches it.

@@ -12,7 +12,7 @@ from quotemill.folder import Folder
 from quotemill.functions import names
 from quotemill.functions.sql import extend, small_table
 from quotemill.sources.objects import fetch_texts
-from quotemill.sources.parquet import file_stream, read_table, stream_table
+from quotemill.sources.parquet import file_stream, read_table, rows_matching, stream_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -52,8 +52,7 @@ def fetch_files(wanted: DataFrame, lake: str) -> DataFrame:
     """``file_name`` and ``csv_text`` of those names in ``wanted`` that exist below the root ``lake``."""
     wanted = wanted.select("file_name").distinct()
     if is_packed(lake):
-        files = read_table(wanted.sparkSession, lake, "raw_files")
-        return files.join(wanted, "file_name", "left_semi").drop("created_at")
+        return rows_matching(read_table(wanted.sparkSession, lake, "raw_files"), wanted).drop("created_at")
     return fetch_texts(wanted, lake)
 
 

@@ -93,13 +93,13 @@ def test_skipping_unneeded_bars_changes_no_wanted_one(spark, odd_dir):
     assert_same_rows(indicators.with_indicators_where(tables.daily_bars(), wanted), tables.indicators().where(wanted))
 
 
-def test_all_indicators_take_one_shuffle_one_sort_and_three_passes(spark, odd_dir):
-    plan = physical_plan(indicators.with_indicators(Tables(spark, odd_dir).read("daily_bars")))
-    assert [plan.count(node) for node in ("Exchange hashpartitioning", "Sort [", "Window [")] == [1, 1, 3]
+def test_cleaning_and_all_indicators_take_one_shuffle_and_one_sort(spark, odd_dir):
+    plan = physical_plan(Tables(spark, odd_dir).indicators())
+    assert [plan.count(node) for node in ("Exchange hashpartitioning", "Sort [", "Window [")] == [1, 1, 1 + 3]
     assert "SinglePartition" not in plan and "Python" not in plan
 
 
 def test_ticker_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     plan = physical_plan(Tables(spark, odd_dir).indicators().where("ticker = 'AAA'").select("ma_7"))
     assert "EqualTo(ticker,AAA)" in plan
-    assert plan.count("Window [") == 1 and "high_price" not in plan
+    assert plan.count("avg(") == 1 and "high_price" not in plan

@@ -6,13 +6,13 @@ import pytest
 
 from quotemill.functions.sql import extend
 from quotemill.operators import examples, history, indicators, quality, signals, smoothing
-from quotemill.operators.cleaning import clean_bars
+from quotemill.operators.cleaning import clean_bars, prepare_series
 from quotemill.queries.catalog import QUERIES
 from quotemill.queries.tables import Tables
 from quotemill.series import BY_TICKER
 from quotemill.sources import bar_csv
 from quotemill.workspace import materialize
-from tests.helpers import assert_same_rows, stated
+from tests.helpers import assert_same_rows, physical_plan, stated
 
 TINY_BLOCKS = replace(BY_TICKER, block_rows=16)
 
@@ -38,6 +38,14 @@ def test_only_long_series_are_segmented(bars, segmented):
     assert replace(BY_TICKER, block_rows=1000).sized_for(bars).segment is None
 
 
+@pytest.mark.parametrize(("block_rows", "shuffles"), [(50_000, 1), (1000, 2)])
+def test_copies_get_a_shuffle_of_their_own_only_if_they_would_flood_a_task(spark, odd_dir, bars, block_rows, shuffles):
+    stored = Tables(spark, odd_dir).read("daily_bars")
+    prepared = prepare_series(stored.union(stored), replace(BY_TICKER, block_rows=block_rows))
+    assert physical_plan(prepared.bars).count("Exchange") == shuffles
+    assert_same_rows(prepared.bars, bars)
+
+
 def test_no_block_exceeds_its_size_plus_the_overlap(bars, segmented):
     sized = segmented.rolling(bars, lambda block, s: extend(block, size=f"count(*) {s.whole()}"), before=5, after=2)
     assert tuple(sized.selectExpr("count(*)", "max(size)").first()) == (bars.count(), 16 + 5 + 2)

@@ -14,9 +14,11 @@ from quotemill.forests.importing import ImportedForest
 from quotemill.forests.registry import ModelRegistry
 from quotemill.forests.scoring import MissingFeatureError, predict_with
 from quotemill.functions.sql import small_table
+from quotemill.plans.files import read_predictions, score_files
 from quotemill.queries import forecasts
-from quotemill.queries.tables import Tables
+from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import FEATURES, PREDICTION
+from quotemill.sources.bar_csv import BarFiles
 from quotemill.workspace import materialize
 from tests import odd_lake
 from tests.helpers import assert_same_rows, physical_plan, stated
@@ -59,6 +61,12 @@ def test_a_forest_over_the_budget_is_shuffled_instead_with_the_same_results(spar
     assert_same_rows(sharded, use(ModelRegistry(spark, odd_dir), rows))
 
 
+def test_files_are_written_whole_with_a_forest_over_the_budget(spark, odd_dir, tmp_path):
+    scorer = ModelRegistry(spark, odd_dir, node_budget=100).newest()
+    report = score_files(BarFiles(Tables(spark, odd_dir).raw_csv_files()), scorer, str(tmp_path), RUN_TIME)
+    assert_same_rows(read_predictions(report, str(tmp_path)), stated(odd_dir, "prediction_job"))
+
+
 def test_a_missing_feature_is_named(spark, odd_dir, rows):
     with pytest.raises(MissingFeatureError, match="volume"):
         ModelRegistry(spark, odd_dir).newest().predict(rows.drop("volume"))

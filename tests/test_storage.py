@@ -11,7 +11,8 @@ from quotemill.functions.sql import extend, small_table
 from quotemill.series import Series
 from quotemill.sources import objects
 from quotemill.sources.keyed_table import KeyedTable
-from tests.helpers import texts_below
+from quotemill.sources.parquet import read_table, rows_matching
+from tests.helpers import assert_same_rows, physical_plan, texts_below
 
 SCHEMA = "key int, version int, value string"
 
@@ -38,6 +39,15 @@ def test_objects_that_span_batches_round_trip_in_parts(spark, tmp_path):
     assert sorted(int(line) for part in parts for line in part[1:]) == list(range(45_000))
 
 
+@pytest.mark.parametrize("strangers", [0, 500])
+def test_a_few_wanted_names_reach_the_scan_and_many_are_joined(spark, odd_dir, strangers):
+    bars = read_table(spark, f"{odd_dir}/daily_bars.parquet", "daily_bars")
+    wanted = small_table(spark, zip(["ONE", "ONE", "", None, *map(str, range(strangers))]), "ticker string")
+    found = rows_matching(bars, wanted)
+    assert ("Join" if strangers else "In(ticker") in physical_plan(found)
+    assert_same_rows(found, bars.where("ticker IN ('ONE', '')"))
+
+
 def test_the_newest_version_wins_then_the_latest_write(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by=["version"])
     assert table.is_empty() and table.read().collect() == []
