@@ -19,7 +19,7 @@ from quotemill.schema import INDICATORS, OHLCV, PREDICTION, ddl
 from quotemill.series import BY_SNAPSHOT, BY_TICKER, Series
 from quotemill.sources import bar_csv
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.workspace import materialize, store
+from quotemill.workspace import materialize, scratch_scope, store
 
 HISTORY = ddl((*BAR, "snapshot_at", *OHLCV))
 
@@ -48,8 +48,11 @@ class HistoryTable:
     def merge_files(self, files: DataFrame) -> DataFrame:
         """Take in raw CSV files. Only new and newer bars are written; these are returned, with their ``outcome``."""
         lines = bar_csv.with_tagged_ticker(bar_csv.parse_bars(bar_csv.with_download_tags(files)))
-        incoming = Series(BAR, ("snapshot_at", "file_name", "line_no")).latest(lines.where("ticker IS NOT NULL"))
-        return self._table.upsert(history.changes(self.read(), incoming))
+        newest = Series(BAR, ("snapshot_at", "file_name", "line_no")).latest(lines.where("ticker IS NOT NULL"))
+        with scratch_scope():
+            incoming = materialize(newest.select(*BAR, "snapshot_at", *OHLCV), "incoming")
+            stored = self._table.read(matching=incoming.select("ticker"))
+            return self._table.upsert(history.changes(stored, incoming))
 
 
 class FeatureTable:

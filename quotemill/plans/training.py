@@ -6,6 +6,7 @@ Each file is parsed and labelled once, however often it is listed; only finished
 import logging
 from dataclasses import replace
 from datetime import datetime
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,9 @@ from quotemill.operators.examples import TEST_FRACTION, held_out_count, labelled
 from quotemill.operators.joins import fan_out
 from quotemill.operators.ordering import quantile_bucket, with_offset
 from quotemill.plans.files import build_features, score_files
-from quotemill.schema import INDICATORS, OHLCV
+from quotemill.schema import INDICATORS, OHLCV, RAW_HEADERS
 from quotemill.series import Series
-from quotemill.sources.bar_csv import BarFiles, has_column, read_outputs
+from quotemill.sources.bar_csv import BarFiles, read_outputs
 from quotemill.sources.raw_files import fetch_files
 from quotemill.workspace import materialize, store
 
@@ -98,8 +99,7 @@ def train_from_list(
     ``reports/{model_id}`` in the registry's folder.
     """
     report = build_features(listed.files, feature_folder, run_time)
-    present = report.selectExpr(*(f"any({has_column(name)})" for name in OHLCV)).first()
-    features = [*(name for name, found in zip(OHLCV, present) if found), *INDICATORS]
+    features = _features_in(report)
     rows = read_outputs(report, feature_folder, INDICATORS)
     labelled = with_target(rows, listed.files.series).where(all_present((*features, "target")))
     split = listed.split_pooled if pooled_split else listed.split_each
@@ -134,3 +134,9 @@ def bootstrap(
     if not registry.stored():
         run = train_from_list(listed, f"{output}/features", registry, settings, run_time=run_time)
     return score_files(files, registry.newest(), output, run_time), run
+
+
+def _features_in(report: DataFrame) -> list[str]:
+    """The features for which at least one of the reported files has a column."""
+    somewhere = [f"any(find_in_set('{RAW_HEADERS[name]}', missing_features) = 0)" for name in OHLCV]
+    return [*compress(OHLCV, report.selectExpr(*somewhere).first()), *INDICATORS]

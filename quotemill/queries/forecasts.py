@@ -39,7 +39,7 @@ def realised_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five bars ahead for every ticker, feeding each predicted close back into the indicators."""
     tables = Tables(spark, data_dir)
-    return forecasts.multi_step_forecasts(tables.read("daily_bars"), tables.models.newest())
+    return forecasts.multi_step_forecasts(tables.read("daily_bars"), tables.models.newest(), series=tables.by_ticker)
 
 
 def top_expected_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,14 +67,9 @@ def describe_files(files: DataFrame) -> DataFrame:
     return _with_header(files).selectExpr("file_name", "octet_length(csv_text) AS size", "layout", "other_names")
 
 
-def has_column(name: str) -> str:
-    """True for a file, or a line of one, whose header has the raw column ``name``."""
-    return f"(layout & {_LAYOUT_BITS[name]} != 0)"
-
-
 def missing_columns(required: Iterable[str]) -> str:
     """The header names of the ``required`` raw columns that a file lacks, joined by commas."""
-    absent = "".join(f", if({has_column(name)}, NULL, '{RAW_HEADERS[name]}')" for name in required)
+    absent = "".join(f", if({_has_column(name)}, NULL, '{RAW_HEADERS[name]}')" for name in required)
     return f"concat_ws(','{absent})"
 
 
@@ -132,12 +127,12 @@ class BarFiles:
 
         A file without rows gets just a header, so that no earlier output outlives its input.
 
-        Returns the run's report, which is also kept below ``root``: per file its ``layout``, its
-        ``missing_features``, the ``rows`` written and the ``receipt`` expressions of the last one.
+        Returns the run's report, which is also kept below ``root``: per file its ``missing_features``,
+        the ``rows`` written and the ``receipt`` expressions of the last one.
         """
         added = [*added, "source_line"]
-        own_names = [f"if({has_column(name)}, '{header}', NULL)" for name, header in RAW_HEADERS.items()]
-        own_fields = [f"if({has_column(name)}, {render(name, COLUMN_TYPES[name])}, NULL)" for name in RAW_HEADERS]
+        own_names = [f"if({_has_column(name)}, '{header}', NULL)" for name, header in RAW_HEADERS.items()]
+        own_fields = [f"if({_has_column(name)}, {render(name, COLUMN_TYPES[name])}, NULL)" for name in RAW_HEADERS]
         header = _joined([*own_names, "other_names", *(f"'{CSV_HEADERS[name]}'" for name in added)])
         line = _joined([*own_fields, "other_fields", *(render(name, COLUMN_TYPES[name]) for name in added)])
         target, marker = names.output_file("file_name"), names.SUCCESS_MARKER
@@ -148,7 +143,7 @@ class BarFiles:
         report = extend(report, rows="coalesce(lines, 0)", missing_features=missing_columns(OHLCV)).drop("lines")
         report = store(report, f"{root}/{names.REPORTS_FOLDER}/{uuid.uuid4().hex}")
         write_texts(report.where("rows = 0"), root, target, rf"concat({header}, '\n')", ["file_name"], marker)
-        return report.drop("size", "other_names")
+        return report.drop("size", "layout", "other_names")
 
 
 def read_outputs(report: DataFrame, root: str, added: Sequence[str]) -> DataFrame:
@@ -183,6 +178,10 @@ def _split_lines(files: DataFrame, columns: Iterable[str], spread: bool) -> tupl
     return lines, {name: f"get(_fields, _places[{place}])" for place, name in enumerate(columns)}
 
 
+def _has_column(name: str) -> str:
+    return f"(layout & {_LAYOUT_BITS[name]} != 0)"
+
+
 def _joined(fields: Sequence[str]) -> str:
     return f"concat_ws(',', {', '.join(fields)})"
 

@@ -4,7 +4,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quotemill import workspace
 from quotemill.functions.sql import extend, small_table
@@ -39,6 +41,22 @@ def test_objects_that_span_batches_round_trip_in_parts(spark, tmp_path):
     assert sorted(int(line) for part in parts for line in part[1:]) == list(range(45_000))
 
 
+def test_a_task_that_dies_midway_leaves_no_partial_object(spark, tmp_path):
+    @F.udf("string")
+    def fails_once(number):
+        if number == 35_000 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failed on purpose")
+        return str(number)
+
+    def with_line(placed):
+        return placed.withColumn("line", fails_once("id"))
+
+    rows, series = spark.range(40_000).selectExpr("'a.csv' AS name", "id"), Series(("name",), ("id",))
+    receipts = objects.write_lines(rows, str(tmp_path), series, "name", "'head'", "line", enrich=with_line)
+    assert [row.lines for row in receipts.collect()] == [40_000]
+    assert [row.value for row in spark.read.text(str(tmp_path)).collect()] == ["head", *map(str, range(40_000))]
+
+
 @pytest.mark.parametrize("strangers", [0, 500])
 def test_a_few_wanted_names_reach_the_scan_and_many_are_joined(spark, odd_dir, strangers):
     bars = read_table(spark, f"{odd_dir}/daily_bars.parquet", "daily_bars")
