@@ -2,73 +2,38 @@
 
 Frames count bars, have no minimum size and skip nulls. All means are simple means; see
 ``smoothing`` for the recursive variants. Input needs one row per bar (``cleaning.clean_bars``).
-
-Families that are computed together share their window passes, so all 18 columns take one shuffle,
-one sort and three passes, and Catalyst prunes the frames of columns that nobody reads.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import zip_longest
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from quotemill.functions.clock import week_start
-from quotemill.functions.sql import double, extend, quoted, summarize
+from quotemill.functions.sql import extend, summarize
+from quotemill.operators.formulas import atr, averages, bollinger, compute, keltner, macd, rsi, stochastic
 from quotemill.schema import BOLLINGER, INDICATORS, KELTNER, MACD, STOCHASTIC
 from quotemill.series import BY_TICKER, Series
 
 # The number of earlier bars that can affect any of the 18 standard columns.
 LOOKBACK = 49
 
-# What stands in for a zero denominator in RSI and the stochastic.
-ZERO_DENOMINATOR = 0.0001
-
-# These read ``_previous``, the preceding bar's close. A missing change is neither gain nor loss.
-GAIN = "greatest(close_price - _previous, 0D)"
-LOSS = "greatest(_previous - close_price, 0D)"
-TRUE_RANGE = """nvl2(
-    low_price - _previous,
-    greatest(high_price - low_price, abs(high_price - _previous), abs(low_price - _previous)),
-    NULL)"""
-TYPICAL_PRICE = "(high_price + low_price + close_price) / 3"
-
-SWEPT = ("rsi", "bb_middle", "bb_upper", "bb_lower", "atr", *KELTNER, *STOCHASTIC)
-
-# The sweep adds up long frames from chunks of this many bars.
-_CHUNK = 10
-
-
-class Formula(NamedTuple):
-    """One indicator family, as column names and their SQL. Names starting with ``_`` are private.
-
-    Each pass holds window expressions that may read the columns of earlier passes. ``results`` is
-    plain arithmetic on top of them.
-    """
-
-    passes: list[dict[str, str]]
-    results: dict[str, str]
-
 
 def with_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """Add all 18 indicators at their standard periods. The Keltner Channel uses the 14-bar ATR."""
-
-    def formulas(s: Series) -> list[Formula]:
-        return [_averages(s), _rsi(s), _macd(s), _bollinger(s), _atr(s), _keltner(s), _stochastic(s)]
-
-    return _compute(bars, series, formulas, INDICATORS, LOOKBACK)
+    families = (averages, rsi, macd, bollinger, atr, keltner, stochastic)
+    return compute(bars, series, lambda s: [family(s) for family in families], INDICATORS, LOOKBACK)
 
 
 def with_indicators_where(bars: DataFrame, wanted: str, series: Series = BY_TICKER) -> DataFrame:
     """``with_indicators(bars).where(wanted)``, skipping the bars that no wanted bar looks back at."""
 
-    def compute(block: DataFrame, s: Series) -> DataFrame:
+    def in_block(block: DataFrame, s: Series) -> DataFrame:
         block = extend(block, _age=f"row_number() {s.over(reverse=True)}")
         block = extend(block, _next_wanted=f"max(if({wanted}, _age, NULL)) {s.so_far(reverse=True)}")
         needed = block.where(f"_age - _next_wanted <= {LOOKBACK}").drop("_age", "_next_wanted")
         return with_indicators(needed, s).where(wanted)
 
-    return series.rolling(bars, compute, before=LOOKBACK)
+    return series.rolling(bars, in_block, before=LOOKBACK)
 
 
 def with_moving_averages(
@@ -76,33 +41,31 @@ def with_moving_averages(
 ) -> DataFrame:
     """Add ``ma_{n}``, the mean close of the last n bars, for each period."""
     names = [f"ma_{period}" for period in periods]
-    return _compute(bars, series, lambda s: [_averages(s, periods)], names, max(periods))
+    return compute(bars, series, lambda s: [averages(s, periods)], names, max(periods))
 
 
 def with_rsi(bars: DataFrame, series: Series = BY_TICKER, period: int = 14) -> DataFrame:
     """Add each bar's ``gain`` and ``loss`` and the Relative Strength Index, 0 on a flat series."""
-    moves = Formula([], {"gain": GAIN, "loss": LOSS})
-    return _compute(bars, series, lambda s: [_rsi(s, period), moves], ("gain", "loss", "rsi"), period)
+    return compute(bars, series, lambda s: [rsi(s, period)], ("gain", "loss", "rsi"), period)
 
 
 def with_macd(
     bars: DataFrame, series: Series = BY_TICKER, fast: int = 12, slow: int = 26, signal: int = 9
 ) -> DataFrame:
     """Add the fast less the slow mean close, its own mean (the signal) and their difference."""
-    return _compute(bars, series, lambda s: [_macd(s, fast, slow, signal)], MACD, max(fast, slow) + signal)
+    return compute(bars, series, lambda s: [macd(s, fast, slow, signal)], MACD, max(fast, slow) + signal)
 
 
 def with_bollinger_bands(
     bars: DataFrame, series: Series = BY_TICKER, period: int = 20, multiplier: float = 2
 ) -> DataFrame:
     """Add the mean close, bands ``multiplier`` sample deviations around it and their distance."""
-    return _compute(bars, series, lambda s: [_bollinger(s, period, multiplier)], BOLLINGER, period)
+    return compute(bars, series, lambda s: [bollinger(s, period, multiplier)], BOLLINGER, period)
 
 
 def with_atr(bars: DataFrame, series: Series = BY_TICKER, period: int = 14) -> DataFrame:
     """Add ``true_range``, null without a low or a previous close, and its mean ``atr``."""
-    ranges = Formula([], {"true_range": TRUE_RANGE})
-    return _compute(bars, series, lambda s: [_atr(s, period), ranges], ("true_range", "atr"), period)
+    return compute(bars, series, lambda s: [atr(s, period)], ("true_range", "atr"), period)
 
 
 def with_keltner_channels(
@@ -113,9 +76,9 @@ def with_keltner_channels(
     The input's own ``atr`` column is used if it has one; otherwise one of ``period`` bars is added.
     """
     if "atr" in bars.columns:
-        return _compute(bars, series, lambda s: [_keltner(s, period, multiplier)], KELTNER, period)
-    return _compute(
-        bars, series, lambda s: [_atr(s, period), _keltner(s, period, multiplier)], ("atr", *KELTNER), period
+        return compute(bars, series, lambda s: [keltner(s, period, multiplier)], KELTNER, period)
+    return compute(
+        bars, series, lambda s: [atr(s, period), keltner(s, period, multiplier)], ("atr", *KELTNER), period
     )
 
 
@@ -123,35 +86,15 @@ def with_stochastic(
     bars: DataFrame, series: Series = BY_TICKER, period: int = 14, smooth_k: int = 3, smooth_d: int = 3
 ) -> DataFrame:
     """Add the period's price range and the close's place in it, smoothed once and twice."""
-    extremes = Formula([], {"lowest_low": "_low", "highest_high": "_high"})
-    return _compute(
+    return compute(
         bars,
         series,
-        lambda s: [_stochastic(s, period, smooth_k, smooth_d), extremes],
+        lambda s: [stochastic(s, period, smooth_k, smooth_d)],
         ("lowest_low", "highest_high", *STOCHASTIC),
         period + smooth_k + smooth_d,
     )
 
 
-def period_sweep(bars: DataFrame, periods: Sequence[int], series: Series = BY_TICKER) -> DataFrame:
-    """One row per bar and ``period_bars``, with every indicator that takes a period.
-
-    The periods are computed side by side and only then stacked, so bars are shuffled once.
-    """
-    suffixes = {period: f"_{period}" for period in periods}
-
-    def formulas(s: Series) -> list[Formula]:
-        return [formula for period, suffix in suffixes.items() for formula in _at_period(s, period, suffix)]
-
-    def stacked(period: int) -> str:
-        fields = ", ".join(f"{name}{suffixes[period]} AS {name}" for name in SWEPT)
-        return f"struct({period:d} AS period_bars, {fields})"
-
-    names = [name + suffix for suffix in suffixes.values() for name in SWEPT]
-    wide = _compute(bars, series, formulas, names, max(periods) + 4)
-    return wide.selectExpr(*map(quoted, series.identity), f"inline(array({', '.join(map(stacked, suffixes))}))")
-
-
 def weekly_bars(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Roll daily bars up to weeks, dated by their Monday. ``bars`` counts the days."""
     return summarize(
@@ -164,132 +107,3 @@ def weekly_bars(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame
         close_price="max_by(close_price, nvl2(close_price, _day, NULL))",
         volume="try_sum(volume)",
     )
-
-
-def _compute(
-    bars: DataFrame,
-    series: Series,
-    formulas: Callable[[Series], list[Formula]],
-    outputs: Sequence[str],
-    lookback: int,
-) -> DataFrame:
-    def compute(block: DataFrame, s: Series) -> DataFrame:
-        kept = [name for name in block.columns if name not in outputs]
-        passes, results = zip(*formulas(s))
-        for parts in (*zip_longest(*passes, fillvalue={}), results):
-            block = extend(block, **{name: text for part in parts for name, text in part.items()})
-        return block.selectExpr(*map(quoted, (*kept, *outputs)))
-
-    return series.rolling(bars, compute, before=lookback)
-
-
-def _non_zero(denominator: str) -> str:
-    return f"if({denominator} = 0, {double(ZERO_DENOMINATOR)}, {denominator})"
-
-
-def _previous_close(s: Series) -> dict[str, str]:
-    return {"_previous": f"lag(close_price) {s.over()}"}
-
-
-def _mean_closes(s: Series, *periods: int) -> dict[str, str]:
-    return {f"_mean_{period}": f"avg(close_price) {s.trailing(period)}" for period in periods}
-
-
-def _averages(s: Series, periods: Sequence[int] = (7, 14, 20, 50)) -> Formula:
-    return Formula([_mean_closes(s, *periods)], {f"ma_{period}": f"_mean_{period}" for period in periods})
-
-
-def _rsi(s: Series, period: int = 14, suffix: str = "") -> Formula:
-    up, down, frame = f"_up{suffix}", f"_down{suffix}", s.trailing(period)
-    return Formula(
-        [_previous_close(s), {up: f"avg({GAIN}) {frame}", down: f"avg({LOSS}) {frame}"}],
-        {f"rsi{suffix}": f"100 - 100 / (1 + {up} / {_non_zero(down)})"},
-    )
-
-
-def _macd(s: Series, fast: int = 12, slow: int = 26, signal: int = 9) -> Formula:
-    line = f"_mean_{fast} - _mean_{slow}"
-    return Formula(
-        [_mean_closes(s, fast, slow), {"macd_signal": f"avg({line}) {s.trailing(signal)}"}],
-        {"macd": line, "macd_histogram": f"{line} - macd_signal"},
-    )
-
-
-def _bollinger(s: Series, period: int = 20, multiplier: float = 2, suffix: str = "") -> Formula:
-    middle, deviation = f"_mean_{period}", f"_deviation{suffix}"
-    upper, lower = (f"({middle} {sign} {double(multiplier)} * {deviation})" for sign in "+-")
-    return Formula(
-        [_mean_closes(s, period) | {deviation: f"stddev_samp(close_price) {s.trailing(period)}"}],
-        {
-            f"bb_middle{suffix}": middle,
-            f"bb_upper{suffix}": upper,
-            f"bb_lower{suffix}": lower,
-            f"bb_width{suffix}": f"{upper} - {lower}",
-        },
-    )
-
-
-def _atr(s: Series, period: int = 14, suffix: str = "") -> Formula:
-    return Formula([_previous_close(s), {f"atr{suffix}": f"avg({TRUE_RANGE}) {s.trailing(period)}"}], {})
-
-
-def _keltner(s: Series, period: int = 20, multiplier: float = 2, suffix: str = "") -> Formula:
-    middle, reach = f"kc_middle{suffix}", f"{double(multiplier)} * atr{suffix}"
-    return Formula(
-        [{middle: f"avg({TYPICAL_PRICE}) {s.trailing(period)}"}],
-        {f"kc_upper{suffix}": f"{middle} + {reach}", f"kc_lower{suffix}": f"{middle} - {reach}"},
-    )
-
-
-def _stochastic(s: Series, period: int = 14, smooth_k: int = 3, smooth_d: int = 3, suffix: str = "") -> Formula:
-    low, high, frame = f"_low{suffix}", f"_high{suffix}", s.trailing(period)
-    place = f"100 * ((close_price - {low}) / {_non_zero(f'{high} - {low}')})"
-    return Formula(
-        [
-            {low: f"min(low_price) {frame}", high: f"max(high_price) {frame}"},
-            {f"stoch_k{suffix}": f"avg({place}) {s.trailing(smooth_k)}"},
-            {f"stoch_d{suffix}": f"avg(stoch_k{suffix}) {s.trailing(smooth_d)}"},
-        ],
-        {},
-    )
-
-
-def _at_period(s: Series, period: int, suffix: str) -> list[Formula]:
-    """All families that take a period."""
-    families = [family(s, period, suffix=suffix) for family in (_rsi, _bollinger, _atr, _keltner)]
-    stochastic = _stochastic(s, period, suffix=suffix)
-    if period % _CHUNK:
-        return [*families, stochastic]
-    passes = [*_chunked_frames(s, period, suffix), *stochastic.passes[1:]]
-    return [Formula(passes, family.results) for family in families]
-
-
-def _chunked_frames(s: Series, period: int, suffix: str) -> list[dict[str, str]]:
-    """The families' frame statistics, for a period of whole chunks.
-
-    Spark aggregates a sliding frame from scratch on every row. Here each row summarises only the
-    chunk that ends with it, and a frame then visits one row per chunk.
-    """
-    chunk, frame = s.trailing(_CHUNK), Series((*s.keys, "_phase"), s.order).trailing(period // _CHUNK)
-    averaged = {"_mean": "close_price", "_up": GAIN, "_down": LOSS, "atr": TRUE_RANGE, "kc_middle": TYPICAL_PRICE}
-    summaries = {f"_sum{name}": f"sum({value})" for name, value in averaged.items()}
-    summaries |= {f"_count{name}": f"count({value})" for name, value in averaged.items()}
-    summaries |= {"_least": "min(low_price)", "_most": "max(high_price)", "_variance": "var_pop(close_price)"}
-
-    # The squared deviations within the chunks, and those between them in a form that loses no precision.
-    closes, centre = f"sum(_count_mean) {frame}", "try_divide(_sum_mean, _count_mean)"
-    means = {name + suffix: f"try_divide(sum(_sum{name}) {frame}, sum(_count{name}) {frame})" for name in averaged}
-    within = f"sum(_count_mean * _variance) {frame}"
-    between = f"""count(_variance) {frame} * (covar_pop(_sum_mean, {centre}) {frame}
-        - {means["_mean" + suffix]} * covar_pop(_count_mean, {centre}) {frame})"""
-    statistics = {
-        f"_deviation{suffix}": f"if({closes} > 1, sqrt(greatest({within} + {between}, 0D) / ({closes} - 1)), NULL)",
-        f"_low{suffix}": f"min(_least) {frame}",
-        f"_high{suffix}": f"max(_most) {frame}",
-    }
-    return [
-        _previous_close(s) | {"_phase": f"row_number() {s.over()} % {_CHUNK}"},
-        {},
-        {name: f"{aggregate} {chunk}" for name, aggregate in summaries.items()},
-        means | statistics,
-    ]

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import all_present, double, extend
-from quotemill.operators.indicators import GAIN, LOSS, TRUE_RANGE, TYPICAL_PRICE
+from quotemill.operators.formulas import GAIN, LOSS, TRUE_RANGE, TYPICAL_PRICE
 from quotemill.series import BY_TICKER, Series
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import indicators, smoothing
+from quotemill.operators import indicators, smoothing, sweep
 from quotemill.queries.tables import Tables
 from quotemill.schema import OHLCV
 
@@ -68,7 +68,7 @@ def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that take a period, at six periods, to compare settings."""
     tables = Tables(spark, data_dir)
-    return indicators.period_sweep(tables.daily_bars(), SWEEP_PERIODS, tables.by_ticker)
+    return sweep.period_sweep(tables.daily_bars(), SWEEP_PERIODS, tables.by_ticker)
 
 
 def weekly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ fields never span lines, and no line or file can make a read fail.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import names
 from quotemill.functions.csv_fields import parse, render, split_fields, unquote
-from quotemill.functions.sql import extend, finite
+from quotemill.functions.sql import extend, finite, text
 from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, DERIVED_HEADERS, OHLCV, RAW_HEADERS
 from quotemill.series import BY_FILE, Series
 from quotemill.sources.objects import Enrichment, fetch_texts, write_lines, write_texts
@@ -90,7 +90,7 @@ def with_tagged_ticker(lines: DataFrame) -> DataFrame:
 class BarFiles:
     """A set of files, each taken as a series of its own, that are to get one output each."""
 
-    # No line is shorter than a date and a line break, so smaller files are short series.
+    # About a block of ordinary lines.
     long_file_bytes = 4 << 20
 
     def __init__(self, files: DataFrame):
@@ -130,11 +130,8 @@ class BarFiles:
         Returns the run's report, which is also kept below ``root``: per file its ``missing_features``,
         the ``rows`` written and the ``receipt`` expressions of the last one.
         """
-        added = [*added, "source_line"]
-        own_names = [f"if({_has_column(name)}, '{header}', NULL)" for name, header in RAW_HEADERS.items()]
-        own_fields = [f"if({_has_column(name)}, {render(name, COLUMN_TYPES[name])}, NULL)" for name in RAW_HEADERS]
-        header = _joined([*own_names, "other_names", *(f"'{CSV_HEADERS[name]}'" for name in added)])
-        line = _joined([*own_fields, "other_fields", *(render(name, COLUMN_TYPES[name]) for name in added)])
+        header = _output_line(lambda name: text(CSV_HEADERS[name]), "other_names", added)
+        line = _output_line(lambda name: render(name, COLUMN_TYPES[name]), "other_fields", added)
         target, marker = names.output_file("file_name"), names.SUCCESS_MARKER
 
         rows = extend(rows, source_line="line_no")
@@ -182,11 +179,15 @@ def _has_column(name: str) -> str:
     return f"(layout & {_LAYOUT_BITS[name]} != 0)"
 
 
-def _joined(fields: Sequence[str]) -> str:
+def _output_line(field: Callable[[str], str], unknown: str, added: Sequence[str]) -> str:
+    """The ``field`` of each raw column that the file has, its ``unknown`` columns, then the added ones."""
+    own = [f"if({_has_column(name)}, {field(name)}, NULL)" for name in RAW_HEADERS]
+    fields = [*own, unknown, *map(field, added), field("source_line")]
     return f"concat_ws(',', {', '.join(fields)})"
 
 
 def _with_header(files: DataFrame) -> DataFrame:
+    """Add the header's ``_names`` and ``_width``, its ``layout``, and its unknown columns and their places."""
     first_line = r"regexp_extract(csv_text, r'\A\uFEFF?([^\n]*?)(?:\r?\n|\z)')"
     files = extend(extend(files, _header=first_line), _header=f"coalesce({split_fields('_header')}, array())")
     files = extend(files, _names=f"transform(_header, field -> {unquote('field')})", _width="size(_header)")

@@ -46,12 +46,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's full shuffle width, for work that is far heavier than its bytes suggest.
+    """The shuffle width that the session was given, and at least one task per core.
 
-    Adaptive execution merges shuffle partitions by size, and would leave such work to a few tasks.
+    This is for work that is far heavier than its bytes suggest, which adaptive execution, going by
+    size, would leave to a few tasks.
     """
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
 
 
 def _shared_folder(spark: SparkSession) -> str:

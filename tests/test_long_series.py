@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from quotemill.functions.sql import extend
-from quotemill.operators import examples, history, indicators, quality, signals, smoothing
+from quotemill.operators import examples, history, indicators, quality, signals, smoothing, sweep
 from quotemill.operators.cleaning import clean_bars, prepare_series
 from quotemill.queries.catalog import QUERIES
 from quotemill.queries.tables import Tables
@@ -70,7 +70,7 @@ def test_operators_on_bars(bars, segmented, operator):
 
 
 def test_period_sweep(bars, segmented):
-    assert_same_rows(indicators.period_sweep(bars, [3, 40], segmented), indicators.period_sweep(bars, [3, 40]))
+    assert_same_rows(sweep.period_sweep(bars, [3, 40], segmented), sweep.period_sweep(bars, [3, 40]))
 
 
 @pytest.mark.parametrize("operator", [signals.crossovers, signals.breakouts, signals.squeezes, signals.market_breadth])

@@ -134,13 +134,14 @@ def test_the_running_scorer_switches_to_each_refitted_forest(spark, odd_dir, tmp
     registry = Tables(spark, odd_dir).models.copy_to(f"{tmp_path}/models")
     settings = ForestSettings(trees=2, max_depth=3)
     job = scoring.ContinuousRetraining(spark, f"{tmp_path}/state", registry, str(tmp_path), settings, min_examples=50)
-    land(tmp_path, "0.csv", seed=0)
+    (tmp_path / "raw").mkdir()
     query = job.start(stream_raw_files(spark, f"{tmp_path}/raw"), every="100 milliseconds")
     try:
-        for number in (1, 2, 3):
-            query.processAllAvailable()
+        for number in range(4):
             land(tmp_path, f"{number}.csv", seed=number)
-        query.processAllAvailable()
+            # The first wait may end with a trigger that listed the folder just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
     finally:
         query.stop()
     used = [(row.model_id, row.train_rows) for row in sorted(job.result().collect())]
