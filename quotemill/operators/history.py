@@ -13,6 +13,7 @@ from quotemill.functions.sql import extend, struct_of, summarize
 from quotemill.operators.cleaning import clean_bars, with_finite_values
 from quotemill.schema import OHLCV
 from quotemill.series import BY_SNAPSHOT, Series
+from quotemill.workspace import materialize
 
 BAR = ("ticker", "bar_date")
 SNAPSHOT = BY_SNAPSHOT.keys
@@ -60,7 +61,9 @@ def bar_versions(archive: DataFrame, downloads: Series = BY_DOWNLOAD_TIME) -> Da
     sightings = replace(_sized(downloads, archive), keys=BAR)
     seen = sightings.with_previous(clean_bars(archive, BY_SNAPSHOT), _before=struct_of(OHLCV))
     seen = sightings.running_total(seen, "_sighting", "_sightings")
-    starts = seen.where(f"_before IS DISTINCT FROM {struct_of(OHLCV)}")
+    starts = seen.where(f"_before IS DISTINCT FROM {struct_of(OHLCV)}").drop("_before")
+    if sightings.segment:
+        starts = materialize(starts, "versions")
     versions = sightings.with_next(starts, valid_to="snapshot_at", _next_start="_sighting")
     return sightings.running_total(versions, "version_no", "_versions").selectExpr(
         *BAR,

@@ -28,17 +28,20 @@ from quotemill.workspace import materialize, task_count
 # A step that adds columns and leaves every row where it is.
 Enrichment = Callable[[DataFrame], DataFrame]
 
-# Name parts that would leave the root, be hidden from Spark or be refused by some file system.
-_UNSAFE_PART = re.compile(r"\A\Z|\A[._]|[\x00-\x1f:\\]")
+# Name parts that could lead out of the root, and besides those, the ones that Spark would hide or refuse.
+_UNREADABLE_PART = re.compile(r"\A\.{0,2}\Z|[\x00/\\]")
+_UNWRITABLE_PART = re.compile(rf"{_UNREADABLE_PART.pattern}|\A[._]|[\x01-\x1f:]")
 _MAX_PART_BYTES = 240
 _MAX_NAME_BYTES = 800
 _FETCH_BATCH_BYTES = 16 << 20
 
 
-def stored_name(name: str) -> str:
+def stored_name(name: str, refused: re.Pattern = _UNWRITABLE_PART) -> str:
     """The path of an object below its root: its own name, unless that would be unsafe to use."""
-    parts = name.split("/") if len(name.encode()) <= _MAX_NAME_BYTES else name.split("/", 1)
-    return "/".join(map(_stored_part, parts))
+    parts = name.split("/")
+    if len(name.encode()) > _MAX_NAME_BYTES and len(parts) > 3:
+        parts[1:-1] = ["/".join(parts[1:-1])]
+    return "/".join(_stored_part(part, refused) for part in parts)
 
 
 def write_lines(
@@ -61,6 +64,9 @@ def write_lines(
     ``enrich`` adds columns once the rows are in place. Spark forgets how rows are partitioned after
     a Python function, so applying one beforehand would cost a second shuffle.
     """
+    if enrich is None:
+        # Rendered ahead of any shuffle, so that the task of a very long object has only to copy text.
+        rows, line = extend(rows, _line=line), "_line"
     numbered = extend(rows, lines=f"bigint(row_number() {series.over()})", _lines=f"count(*) {series.whole()}")
     placed = numbered.sortWithinPartitions(*series.identity)
     pieces = (enrich(placed) if enrich else placed).selectExpr(
@@ -125,8 +131,9 @@ def _fetch_task(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     found, size = [], 0
     for batch in batches:
         for file_name, name, parts, part in zip(*(column.to_pylist() for column in batch.columns)):
-            path = posixpath.join(base, stored_name(name))
-            if files.get_file_info(path).is_file:
+            # Other writers may have used a name as it is that this one would have changed.
+            paths = (posixpath.join(base, stored_name(name, rule)) for rule in (_UNWRITABLE_PART, _UNREADABLE_PART))
+            if path := next((path for path in paths if files.get_file_info(path).is_file), None):
                 content = _read_part(files, path, part, parts)
                 found.append({"file_name": file_name, "csv_text": content.decode(errors="replace")})
                 size += len(content)
@@ -154,8 +161,10 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location._replace(scheme=location.scheme.replace("s3a", "s3")).geturl())
 
 
-def _stored_part(part: str) -> str:
-    if len(part.encode()) <= _MAX_PART_BYTES and "/" not in part and not _UNSAFE_PART.search(part):
+def _stored_part(part: str, refused: re.Pattern) -> str:
+    if len(part.encode()) <= _MAX_PART_BYTES and not refused.search(part):
         return part
-    readable = re.sub("[^A-Za-z0-9]", "-", part.removesuffix(".csv")[:40])
-    return f"{readable}~{hashlib.sha256(part.encode()).hexdigest()[:32]}{'.csv' if part.endswith('.csv') else ''}"
+    # The ending is kept, since it decides whether an object triggers scoring.
+    ending = next(filter(part.endswith, (".csv", "_output", "")))
+    readable = re.sub("[^A-Za-z0-9]", "-", part.removesuffix(ending)[:40])
+    return f"{readable}~{hashlib.sha256(part.encode()).hexdigest()[:32]}{ending}"

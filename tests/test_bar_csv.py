@@ -60,6 +60,8 @@ def test_a_folder_reads_like_a_table_of_files(spark, tmp_path):
 
     assert {row.file_name: row.csv_text for row in read_raw_files(spark, f"{lake}/raw/").collect()} == texts
     assert [row.file_name for row in read_raw_files(spark, f"{lake}/raw/latin.csv").collect()] == ["raw/latin.csv"]
+    texts["raw/_NY:IB.csv"] = "hidden from folder scans, but there when asked for by name"
+    (lake / "raw/_NY:IB.csv").write_text(texts["raw/_NY:IB.csv"])
     unreachable = ["raw/absent.csv", "raw/old", "../my lake/raw/latin.csv"]
     wanted = small_table(spark, zip([*texts, *unreachable]), "file_name string")
     assert dict(fetch_files(wanted, str(lake)).collect()) == texts

@@ -27,6 +27,11 @@ def test_unsafe_names_are_stored_safely_and_apart():
     assert all(len(path) < 200 and all(part[0] not in "._" for part in path.split("/")) for path in stored)
 
 
+@pytest.mark.parametrize("stem", ["_a", "a:b", "a" * 3000, "a/" * 3000], ids=["hidden", "colon", "long", "deep"])
+def test_an_output_stays_recognisable_under_a_changed_name(stem):
+    assert objects.stored_name(f"processed/{stem}_output/part-0.csv").endswith("_output/part-0.csv")
+
+
 def test_objects_that_span_batches_round_trip_in_parts(spark, tmp_path):
     rows = spark.range(45_000).selectExpr("if(id % 9 = 0, 'small', 'large') AS file_name", "id")
     series = Series(("file_name",), ("id",))
