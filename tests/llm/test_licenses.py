@@ -58,9 +58,15 @@ def test_only_exact_mandatory_wording_is_accepted(spark):
     assert all(result == ([], 0) for result in found.values())
 
 
+def first_wording(markup):
+    while (shorter := re.sub(r"{{([^{}|]*)[^{}]*}}", r"\1", markup)) != markup:
+        markup = shorter
+    return re.sub(r"\|[^]]*", " ", re.sub("<<.*?>>", "someone", markup))
+
+
 def test_every_template_accepts_its_own_wording_and_no_other_licence(spark):
     templates = [template for template in standard_templates() if template.score == 1]
-    texts = [re.sub(r"\|[^}\]]*", " ", re.sub("<<.*?>>", "someone", markup)) for _, markup, _ in templates]
+    texts = [first_wording(markup) for _, markup, _ in templates]
     found = by_id(find_licenses(documents(spark, texts), templates), "matches")
     assert [{match.label for match in found[n]} for n in range(len(texts))] == [{label} for label, _, _ in templates]
 
