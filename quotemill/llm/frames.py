@@ -49,8 +49,13 @@ def with_rank(rows: DataFrame, group: str, sizes: Sequence[int], draw: str) -> D
     slice_rows = max(sum(sizes) / (_SLICES_PER_TASK * task_count(rows.sparkSession)), 1)
     slices = long_array(ceil(size / slice_rows) for size in sizes)[F.col(group)]
     sliced = rows.withColumn("slice", F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * slices, 32))
-    offset = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy(group, "slice").count().select(group, "slice", offset.alias("offset"))
-    within = F.row_number().over(Window.partitionBy(group, "slice").orderBy(draw)) - 1
-    ranked = sliced.join(F.broadcast(offsets), [group, "slice"]).withColumn("rank", F.col("offset") + within)
-    return ranked.drop("slice", "offset")
+    return with_rank_by_slices(sliced, group, "slice", draw, few_slices=True).drop("slice")
+
+
+def with_rank_by_slices(rows: DataFrame, group: str, major: str, minor: str, few_slices: bool = False) -> DataFrame:
+    """The same in the order of two columns, where the rows that agree in ``group`` and ``major`` suit a task."""
+    offset = F.sum("count").over(Window.partitionBy(group).orderBy(major)) - F.col("count")
+    offsets = rows.groupBy(group, major).count().select(group, major, offset.alias("offset"))
+    within = F.row_number().over(Window.partitionBy(group, major).orderBy(minor)) - 1
+    joined = rows.join(F.broadcast(offsets) if few_slices else offsets, [group, major])
+    return joined.withColumn("rank", F.col("offset") + within).drop("offset")

@@ -11,10 +11,11 @@ import json
 from collections.abc import Iterator, Sequence
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import long_array, settle, unwrap, with_rank, wrap
+from quotemill.llm.frames import long_array, settle, unwrap, with_rank, with_rank_by_slices, wrap
 
 MAX_RING_NODES = 1 << 18
 
@@ -28,6 +29,7 @@ def assign_shards(
     virtual_nodes: int = 256,
     slack: float = 0.0,
     identity: str = "doc_id",
+    keep_order: bool = False,
 ) -> DataFrame:
     """Add ``shard``, ``slot`` (the row's place in the shard, gapless from 0) and ``hops`` (full nodes passed).
 
@@ -38,22 +40,38 @@ def assign_shards(
     Rows that share their ``key`` are placed before the others, so they stay together unless such rows
     alone overfill a shard; the bound on loads always wins. Null is a key like any other, repeated rows
     get separate slots, and an empty table stays empty. ``identity`` tells rows with one key apart.
+
+    Slots follow a hash, or with ``keep_order`` the order in which the rows are stored: by file name, then
+    by place in the file. Every shard of a mix is then itself interleaved.
     """
     if shards < 1 or virtual_nodes < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"The ring needs 1 to {MAX_RING_NODES} nodes, and the slack can't be negative.")
     points, holders = zip(*ring(shards, virtual_nodes))
-    keyed = wrap(rows, point=F.xxhash64(key), draw=F.xxhash64(identity, key))
+    rows, place = _stored(rows) if keep_order else (rows, {})
+    keyed = wrap(rows, point=F.xxhash64(key), draw=F.xxhash64(identity, key), **place)
     shared = settle(keyed.groupBy("point").count().where("count > 1"), "keys")
     queue = _next_node(F.col("point"), points) + F.when(F.col("count").isNull(), len(points)).otherwise(0)
-    queued = settle(keyed.join(shared, "point", "left").select("row", "draw", queue.alias("queue")), "queues")
+    queued = settle(keyed.join(shared, "point", "left").select("row", "draw", *place, queue.alias("queue")), "queues")
 
     counted = dict(queued.groupBy("queue").count().collect())
     sizes = [counted.get(queue, 0) for queue in range(2 * len(points))]
-    routes = json.dumps(list(_routes(sizes, holders, capacities(sum(sizes), shards, slack))))
-    table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(routes), _ROUTES)))
-    routed = with_rank(queued, "queue", sizes, "draw").join(F.broadcast(table), "queue")
-    placed = routed.where("rank >= first_rank AND rank < end_rank")
-    return unwrap(placed.withColumn("slot", F.expr("first_slot + rank - first_rank")), "shard", "slot", "hops")
+    routes = list(_routes(sizes, holders, capacities(sum(sizes), shards, slack)))
+    listed = F.inline(F.from_json(F.lit(json.dumps(routes)), _ROUTES))
+    table = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(listed))
+
+    def routed(ranked: DataFrame) -> DataFrame:
+        return ranked.join(table, "queue").where("rank >= first_rank AND rank < end_rank")
+
+    if keep_order:
+        # Only the few queues during which a shard fills up need ranks to find their shards.
+        divided = F.array_contains(long_array([-1, *(r["queue"] for r in routes if r["first_rank"])]), F.col("queue"))
+        whole = queued.where(~divided).withColumn("rank", F.lit(0))
+        placed = routed(with_rank(queued.where(divided), "queue", sizes, "draw").unionByName(whole))
+        placed = with_rank_by_slices(placed, "shard", "file", "line").withColumnRenamed("rank", "slot")
+    else:
+        placed = routed(with_rank(queued, "queue", sizes, "draw"))
+        placed = placed.withColumn("slot", F.expr("first_slot + rank - first_rank"))
+    return unwrap(placed, "shard", "slot", "hops")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -78,6 +96,16 @@ def capacities(rows: int, shards: int, slack: float) -> list[int]:
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
+def _stored(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows, written out first unless they come from Parquet files, and each one's ``file`` and ``line``."""
+    try:
+        rows.select(rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        rows = settle(rows, "ordered")
+    metadata = rows.metadataColumn("_metadata")
+    return rows, {"file": metadata["file_path"], "line": metadata["row_index"]}
+
+
 def _next_node(point: Column, points: Sequence[int]) -> Column:
     """The first node at or after ``point``, by binary search."""
     nodes = long_array(points)

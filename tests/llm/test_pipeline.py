@@ -60,6 +60,10 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
     assert Counter(row.source for row in results["mixing"]) == {"hot": 64, "small0": 20, "small1": 20}
     assert ids["sharding"] == ids["mixing"]
     assert Counter(row.shard for row in results["sharding"]) == dict.fromkeys(range(8), 13)
+    files = sorted(tmp_path.glob("mixing/*.parquet"))
+    mixed = [row["doc_id"] for file in files for row in corpus.stored(file.parent, file.stem)]
+    first_shard = sorted((row.slot, mixed.index(row.doc_id)) for row in results["sharding"] if row.shard == 0)
+    assert first_shard == sorted(first_shard, key=lambda pair: pair[1])
     assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(results["sharding"])
 
 

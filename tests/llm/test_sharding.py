@@ -8,6 +8,7 @@ import pytest
 
 from quotemill.llm import queries
 from quotemill.llm.sharding import assign_shards, capacities, ring, write_shards
+from quotemill.workspace import store
 from tests.helpers import physical_plan
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents
@@ -53,6 +54,16 @@ def test_odd_rows_keep_their_columns_and_are_written_in_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(6))
 
 
+@pytest.mark.parametrize("from_files", [True, False])
+def test_slots_can_follow_the_stored_order(spark, tmp_path, from_files):
+    docs = documents(spark, [f"text {n % 900}" for n in range(1001)]).selectExpr("*", "'mine' AS _metadata")
+    ordered = docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    sharded = assign_shards(store(ordered, f"{tmp_path}/mix") if from_files else ordered, keep_order=True)
+    rows = sorted(sharded.collect())
+    assert all([row.slot for row in rows if row.shard == n] == list(range(125 + (n == 0))) for n in range(8))
+    assert {row.doc_id: row.shard for row in rows} == by_id(assign_shards(docs), "shard")
+
+
 def test_the_manifest_describes_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in corpus.stored(sample_dir, "documents")}
     rows, shards_of = queries.shard_manifest(spark, sample_dir).collect(), defaultdict(set)
