@@ -38,8 +38,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into eight shards whose row counts are at most one apart."""
-    return assign_shards(docs)
+    """Deal the documents into eight shards whose row counts are at most one apart, each in the order of the mix."""
+    return assign_shards(docs, keep_order=True)
 
 
 STAGES = [
