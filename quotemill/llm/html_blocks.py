@@ -16,13 +16,16 @@ _UNSEEN = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LAYOUT = frozenset(("div", "section", "td"))
+_CLOSE_PARAGRAPH = _LAYOUT | _FURNITURE | _HEADINGS | {"article", "blockquote", "main", "ol", "pre", "table", "ul"}
 _CLOSED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
-# Words in a class, id or role that name page furniture.
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead
-    menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that name page furniture, alone or with an ending such as "bar" or "box".
+_FURNITURE_NAME = re.compile(
+    """(ad|adsbygoogle|advert|advertisement|advertising|alert|alertdialog|banner|breadcrumb|comment|complementary
+    |consent|contentinfo|cookie|copyright|dialog|disqus|foot|footer|gdpr|masthead|menu|modal|nav|navigation|newsletter
+    |notice|pager|pagination|popup|promo|recommended|related|replies|reply|search|share|sharing|side|signup|social
+    |sponsor|sponsored|subscribe|toolbar|topbar|widget)(s|area|bar|block|box|list|slot|wrap)?""",
+    re.VERBOSE,
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 # First words of class names that describe an element's state or topic, as in "has-sidebar" or "tag-social".
@@ -42,55 +45,73 @@ class Context(NamedTuple):
 
 
 class Block(NamedTuple):
+    number: int
     text: str
     link_chars: int
     context: Context
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space collapsed."""
+def page_blocks(html: str) -> tuple[list[Block], list[range]]:
+    """The visible blocks in page order, and which of them each layout element holds, inner ones first.
+
+    Character references are decoded and white space is collapsed.
+    """
     parser = _BlockParser()
     # The parser rejects marked sections that it doesn't know; browsers read them all as comments.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.blocks, parser.containers
+
+
+class _Element(NamedTuple):
+    """An open element. ``block_tag`` is its own tag or, if it is inline, that of the block around it."""
+
+    tag: str
+    block_tag: str
+    first_block: int
+    context: Context
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [("", Context())]
+        self.containers: list[range] = []
+        self._open = [_Element("", "", 0, Context())]
         self._open_counts = Counter()
         self._pieces: list[tuple[str, Context]] = []
-        self._after_break = False
+        self._opened, self._after_break = 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._open[-1][0] == tag and tag in _CLOSED_BY_SIBLING:
+        if tag in _CLOSED_BY_SIBLING and tag in self._open[-1][:2]:
             self.handle_endtag(tag)
+        elif self._open[-1].block_tag == "p" and tag in _CLOSE_PARAGRAPH:
+            self.handle_endtag("p")
         if tag == "br" and not self._after_break:
             self.handle_data(" ")
             self._after_break = True
             return
-        context = _enter(self._open[-1][1], tag, dict(attrs), len(self.blocks) + 1)
+        self._opened += 1
+        context = _enter(self._open[-1].context, tag, dict(attrs), self._opened)
         if tag not in _INLINE and not context.unseen:
             self.end_block()
         if tag not in _VOID:
-            self._open.append((tag, context))
+            block_tag = self._open[-1].block_tag if tag in _INLINE else tag
+            self._open.append(_Element(tag, block_tag, len(self.blocks), context))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        closed, unseen = "", self._open[-1][1].unseen
-        while self._open_counts[tag] and closed != tag:
-            closed, context = self._open.pop()
-            self._open_counts[closed] -= 1
-            unseen = context.unseen
-        if tag not in _INLINE and tag not in _VOID and not unseen:
+        closed = []
+        while self._open_counts[tag] and (not closed or closed[-1].tag != tag):
+            closed.append(self._open.pop())
+            self._open_counts[closed[-1].tag] -= 1
+        if tag not in _INLINE and tag not in _VOID and not (closed or self._open)[-1].context.unseen:
             self.end_block()
+        self.containers += [range(one.first_block, len(self.blocks)) for one in closed if one.tag in _LAYOUT]
 
     def handle_data(self, data: str) -> None:
-        if not (context := self._open[-1][1]).unseen:
+        if not (context := self._open[-1].context).unseen:
             self._pieces.append((data, context))
             self._after_break &= data.isspace()
 
@@ -98,7 +119,8 @@ class _BlockParser(HTMLParser):
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join(data for data, _ in pieces).split())):
             link_chars = sum(len(" ".join(data.split())) for data, context in pieces if context.link)
-            self.blocks.append(Block(text, link_chars, max(pieces, key=lambda piece: len(piece[0].strip()))[1]))
+            _, context = max(pieces, key=lambda piece: len(piece[0].strip()))
+            self.blocks.append(Block(len(self.blocks), text, link_chars, context))
 
 
 def _enter(context: Context, tag: str, attributes: dict, number: int) -> Context:
@@ -116,11 +138,12 @@ def _enter(context: Context, tag: str, attributes: dict, number: int) -> Context
     if tag == "main" or attributes.get("role") == "main":
         return context._replace(main=True, furniture=0)
     # A header inside the content holds its title, and an article inside another is a comment on it.
+    named_furniture = tag not in _HEADINGS and any(map(_FURNITURE_NAME.fullmatch, names))
     own_header = context.article or context.main or names & _CONTENT_NAMES - {"main"}
     if tag == "header" or "header" in names and tag not in _HEADINGS:
-        furniture = not own_header or names & _FURNITURE_NAMES
+        furniture = not own_header or named_furniture
     else:
-        furniture = tag in _FURNITURE or names & _FURNITURE_NAMES or tag == "article" and context.article
+        furniture = tag in _FURNITURE or named_furniture or tag == "article" and context.article
     if furniture:
         return context._replace(furniture=number)
     return context._replace(article=number) if tag == "article" else context

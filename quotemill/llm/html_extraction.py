@@ -6,9 +6,10 @@ what it names as furniture is bad, and where a page marks its article, the edges
 neighbours, and a lack of stop words leaves a block in it ambiguous, as lists and code have none.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,12 +52,12 @@ class BlockRules:
         return BAD if block.link_chars else SHORT
 
     def main_text(self, html: str) -> str:
-        blocks, marked = self._content(page_blocks(html))
+        blocks, marked = self._content(*page_blocks(html))
         labels = [self.classify(block, marked) for block in blocks]
         kept = inherit(_with_seeds(blocks, labels, marked), edge=GOOD if marked else BAD)
         return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
-    def _content(self, blocks: list[Block]) -> tuple[list[Block], bool]:
+    def _content(self, blocks: list[Block], containers: list[range]) -> tuple[list[Block], bool]:
         """The blocks that markup doesn't rule out, and whether it marks just these as the article."""
         # Some pages wrap everything in a form, or in an element that is named after its sidebar.
         sizes = Counter()
@@ -77,6 +78,21 @@ class BlockRules:
                 title = [block for block in blocks[: blocks.index(inside[0])] if block.context.heading == "h1"]
                 untitled = all(block.context.heading != "h1" for block in inside)
                 return [block for block in title[-1:] if untitled and not block.link_chars] + inside, True
+        return self._implied_article(blocks, containers)
+
+    def _implied_article(self, blocks: list[Block], containers: list[range]) -> tuple[list[Block], bool]:
+        """The innermost element with the title and a fair part of the prose, or without a title nearly all of it.
+
+        It counts as marked unless it has bad blocks too, as one that wraps the whole page does.
+        """
+        labels, numbers = [self.classify(block, False) for block in blocks], [block.number for block in blocks]
+        prose = [0, *accumulate(len(block.text) * (label in (GOOD, NEAR_GOOD)) for block, label in zip(blocks, labels))]
+        titles = [0, *accumulate(block.context.heading == "h1" for block in blocks)]
+        for container in containers:
+            first, end = bisect_left(numbers, container.start), bisect_left(numbers, container.stop)
+            share = (prose[end] - prose[first]) / max(prose[-1], 1)
+            if titles[end] > titles[first] and share >= 0.25 or not titles[-1] and share >= 0.9:
+                return blocks[first:end], BAD not in labels[first:end]
         return blocks, False
 
 

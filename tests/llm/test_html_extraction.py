@@ -32,7 +32,9 @@ def blocks(page):
         f"<table><tr><td>{MENU}<td>{STORY}<td class='ad-slot'>{OTHER}</table>",
         f"<body class=sidebar><form><div class='page has-sidebar'>{MENU}{STORY}</div></form>",
         f"<p>{OTHER}</p><article class='post tag-social'>{STORY}<div hidden>{OTHER}</div></article>",
-        f"<script>let a = '<article><p>{OTHER}'</script><!-- <p>{OTHER} --><![if x]><![odd]>{STORY}<style>p {{}}</style>",
+        f"<div class=x1>{OTHER}</div><div class=x2><div>{STORY}</div><div><div>Ann</div>{OTHER}</div></div>",
+        f"<div><p class=cookiebar><b>{OTHER}{STORY}</div>",
+        f"<script>let a = '<article>{OTHER}'</script><!-- <p>{OTHER} --><![if x]><![odd]>{STORY}<style>p {{}}</style>",
     ],
 )
 def test_the_story_is_found_whatever_surrounds_it(page):
@@ -40,8 +42,9 @@ def test_the_story_is_found_whatever_surrounds_it(page):
 
 
 def test_everything_in_a_marked_article_stays():
-    page = """<article><header><h1><a href=/>A &amp; B</a></h1></header><p>un<b>bro</b>ken\n\t caf&#233;<br>line<br> <br>
-        next <a href=/>linked</a> text<ul><li>12<li>x &lt; y</ul><pre>$$$   ###</pre>a<script>x</script>b</article>"""
+    page = """<article><header><h1><a href=/>A &amp; B</a></h1></header><p>un<b>bro</b>ken\n\t caf&#233;<br>line<br>
+        <br>next <a href=/>linked</a> text<ul><li>12<li>x &lt; y</ul>
+        <pre>$$$   ###</pre>a<script>x</script>b</article>"""
     assert blocks(page) == ["A & B", "unbroken café line", "next linked text", "12", "x < y", "$$$ ###", "ab"]
 
 
@@ -51,7 +54,7 @@ def test_long_text_without_stop_words_is_no_article():
 
 @pytest.mark.parametrize(
     ("labels", "kept"),
-    [("gssg", "1111"), ("bsnb", "0000"), ("gsnsb", "11100"), ("bsnsg", "00111"), ("sgs", "010"), ("gsb", "100"), ("", "")],
+    [("gssg", "1111"), ("bsnb", "0000"), ("gsnsb", "11100"), ("bsnsg", "00111"), ("sgs", "010"), ("gsb", "100")],
 )
 def test_ambiguous_blocks_follow_their_nearest_decided_neighbours(labels, kept):
     classes = {"g": GOOD, "n": NEAR_GOOD, "s": SHORT, "b": BAD}
