@@ -26,6 +26,7 @@ from quotemill.llm.blocks import BLOCK_BYTES, Blocks, Magnitudes, without_repeat
 from quotemill.llm.components import connected_components, smallest_reachable
 from quotemill.llm.frames import settle
 from quotemill.llm.incidence import overlaps, shingle_hashes
+from quotemill.workspace import scratch_folder, scratch_scope, store
 
 _ROWS = "doc_id long, n_shingles long, n_shared long, digest binary, shared binary, prefix array<long>"
 _EDGES = "left_id long, right_id long"
@@ -201,6 +202,9 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each class, once. Rows that link with nothing all stay."""
-    later = JaccardJoin(docs, similarity).classes().where("doc_id != component_id").select("doc_id")
-    docs, later = without_repeated_rows(docs), settle(later, "duplicates")
+    folder = scratch_folder(docs.sparkSession, "duplicates")
+    with scratch_scope():
+        classes = JaccardJoin(docs, similarity).classes()
+        later = store(classes.where("doc_id != component_id").select("doc_id"), f"{folder}/rows")
+    docs = without_repeated_rows(docs)
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")

@@ -38,7 +38,7 @@ class Rule(NamedTuple):
 RULES = {
     "word_length": Rule("word_chars / n_words", 0.5, too_low=True, too_high=True),
     "symbols": Rule("n_symbols / n_words", 0.03, too_high=True),
-    "letters": Rule("n_letters / word_chars", 0.05, too_low=True),
+    "letters": Rule("n_letters / word_chars", 0.08, too_low=True),
     "capitals": Rule("n_capitals / word_chars", 0.04, too_high=True),
     "stop_words": Rule("n_stop_words / n_words", 0.06, too_low=True),
     "duplicate_lines": Rule("n_dup_lines / n_lines", 0.15, too_high=True),
@@ -106,11 +106,6 @@ class QualityRules:
         judged = joined.select(*measured.columns, F.array_compact(F.array(*verdicts)).alias("failed_rules"))
         return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
 
-    def apply(self, measured: DataFrame) -> DataFrame:
-        """Judge measured documents by their own fences."""
-        measured = settle(measured, "signals")
-        return self.judge(measured, self.fences(self.sketches(measured)))
-
     def _ratios(self) -> Column:
         return F.create_map(*(part for name, rule in self.rules.items() for part in (F.lit(name), F.expr(rule.ratio))))
 
@@ -132,9 +127,11 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null or empty text fails the base. A null language or source is a group like any other. Repeated
     rows each count and get the same verdict, and no rows give no rows.
     """
-    return rules.apply(measure(docs).select("row.doc_id", "*").drop("row"))
+    measured = settle(measure(docs).select("row.doc_id", "*").drop("row"), "signals")
+    return rules.judge(measured, rules.fences(rules.sketches(measured)))
 
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``quality_report`` keeps."""
-    return unwrap(rules.apply(measure(docs)).where("kept"))
+    """The rows of ``docs`` that ``quality_report`` keeps. Texts are measured twice rather than stored."""
+    measured = measure(docs)
+    return unwrap(rules.judge(measured, rules.fences(rules.sketches(measured))).where("kept"))

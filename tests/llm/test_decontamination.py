@@ -38,7 +38,7 @@ def benchmark(spark, items=ITEMS):
 
 def longest_match(text):
     words, best = plain_words(text), (0, None)
-    passages = {quote for _, item in ITEMS for size in range(1, 41) for quote in corpus.windows(plain_words(item), size)}
+    passages = {quote for _, item in ITEMS for n in range(1, 41) for quote in corpus.windows(plain_words(item), n)}
     for start in range(len(words)):
         while start + best[0] < len(words) and tuple(words[start : start + best[0] + 1]) in passages:
             best = (best[0] + 1, start)

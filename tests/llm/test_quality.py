@@ -18,7 +18,7 @@ def marked(seed, every):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [0.0] * 500 + np.random.default_rng(0).lognormal(0, 2, 4500).tolist()
-    rows = small_table(spark, [("all", n % 7, value) for n, value in enumerate(values)], "key string, part int, x double")
+    rows = small_table(spark, [("all", n % 7, x) for n, x in enumerate(values)], "key string, part int, x double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["key", "part"], F.col("x")), ["key"])
     assert sorted(merged.collect()) == sorted(quantile_sketch.sketch(rows, ["key"], F.col("x")).collect())
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}
@@ -65,7 +65,8 @@ def test_the_filter_returns_its_rows_untouched(spark):
 
 def test_the_query_agrees_with_plain_counts_and_with_the_labels(spark, sample_dir):
     found = by_id(queries.quality_verdicts(spark, sample_dir), *BASE, "kept")
-    assert all(found[row["doc_id"]][:-1] == plain_signals(row["text"]) for row in corpus.stored(sample_dir, "documents"))
+    for row in corpus.stored(sample_dir, "documents"):
+        assert found[row["doc_id"]][:-1] == plain_signals(row["text"])
     assert not any(failed and kept for *_, failed, kept in found.values())
     judged = [row for row in corpus.stored(sample_dir, "labels") if not found[row["doc_id"]][-2]]
     junk, good = ([found[row["doc_id"]][-1] for row in judged if row["quality"] == label] for label in (0, 1))

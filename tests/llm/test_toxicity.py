@@ -17,7 +17,8 @@ from tests.llm.corpus import by_id, documents, prose
 def test_features_have_their_hand_worked_values():
     lexicon = Lexicon(pa.array([b"zorblat"]), np.array([[0.25, 0.75]]))
     texts = pa.array(["YOU are an id1ot!!! Sooo zorblat", "zorblat", "you", None])
-    first, second, third, _ = (dict(zip(FEATURES, row)) for row in feature_matrix(texts, lexicon, np.array([0, 1, 1, 1])))
+    matrix = feature_matrix(texts, lexicon, np.array([0, 1, 1, 1]))
+    first, second, third, _ = (dict(zip(FEATURES, row)) for row in matrix)
     assert {name: value for name, value in first.items() if value} == pytest.approx(
         {
             **{"insults_count": 1, "insults_density": 1 / 6, "second_person_density": 1 / 6},
@@ -32,7 +33,8 @@ def test_features_have_their_hand_worked_values():
 def test_unknown_abuse_is_learnt_from_a_bounded_sample_and_survives_saving(spark, tmp_path):
     words = ["zorblat", "quiffnak", "idiot", "", "", "", "", ""]
     docs = documents(spark, [f"{prose(n, 30)} {words[n % 8]} {prose(-n, n % 50)}" for n in range(800)])
-    labels = small_table(spark, [(n, int(n % 8 < 3)) for n in range(600)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    known = [(n, int(n % 8 < 3)) for n in range(600)]
+    labels = small_table(spark, [*known, (None, 1), (3, None)], "doc_id long, toxic int")
     model = fit_toxicity(corpus.with_clashes(docs), labels, ToxicitySettings(max_labels=400, trees=4))
     scores = by_id(model.score(docs), "score")
     assert all((scores[n] > 0.9) if n % 8 < 3 else (scores[n] < 0.1) for n in range(600, 800))
