@@ -1,19 +1,24 @@
 """Indicators with recursive smoothing, as charting tools draw them.
 
 Each value depends on the previous result, which no window frame can express, so the recursion runs
-in pandas on one series, or one block of a segmented series, at a time.
+in pandas on one series at a time. It is linear, so the blocks of a segmented series can first be
+smoothed apart, and then again from the state that the whole history before them leaves.
 """
 
 from collections.abc import Callable, Sequence
-from math import ceil, log, log1p
 from sys import float_info
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import all_present, double, extend
+from quotemill.functions.sql import all_present, double, extend, quoted
 from quotemill.operators.formulas import GAIN, LOSS, TRUE_RANGE, TYPICAL_PRICE
 from quotemill.series import BY_TICKER, Series
+from quotemill.workspace import materialize
+
+# Smooths the value columns of a frame, whose first row is taken as the state to start from.
+Smoother = Callable[[pd.DataFrame], pd.DataFrame]
+_SMALLEST_NORMAL = float_info.min
 
 
 def exponential_macd(
@@ -24,12 +29,14 @@ def exponential_macd(
 
     def smooth(frame: pd.DataFrame) -> pd.DataFrame:
         quick, steady = _smoothed(frame["quick"], fast_weight), _smoothed(frame["steady"], slow_weight)
-        return frame.assign(quick=quick, steady=steady, signal=_smoothed(quick - steady, signal_weight))
+        gaps = quick - steady
+        gaps.iloc[0] = frame["signal"].iloc[0]
+        return frame.assign(quick=quick, steady=steady, signal=_smoothed(gaps, signal_weight))
 
     closes = bars.where("close_price IS NOT NULL").selectExpr(
         *series.identity, "double(close_price) AS quick", "double(close_price) AS steady", "0D AS signal"
     )
-    return _per_series(closes, series, smooth, (fast_weight, slow_weight, signal_weight)).selectExpr(
+    return _per_series(closes, series, smooth).selectExpr(
         *series.identity,
         f"quick AS ema_{fast}",
         f"steady AS ema_{slow}",
@@ -56,7 +63,7 @@ def wilder_indicators(
         atr=f"double({TRUE_RANGE})",
         kc_middle=TYPICAL_PRICE,
     )
-    return _per_series(moves.select(*series.identity, *weights), series, smooth, list(weights.values())).selectExpr(
+    return _per_series(moves.select(*series.identity, *weights), series, smooth).selectExpr(
         *series.identity,
         "if(gain + loss = 0, 0D, 100 * (gain / (gain + loss))) AS rsi",
         "atr",
@@ -71,17 +78,43 @@ def _smoothed(values: pd.Series, weight: float) -> pd.Series:
     return values.ewm(alpha=weight, adjust=False).mean()
 
 
-def _per_series(
-    rows: DataFrame, series: Series, smooth: Callable[[pd.DataFrame], pd.DataFrame], weights: Sequence[float]
-) -> DataFrame:
-    def compute(block: DataFrame, s: Series) -> DataFrame:
-        order = list(s.order)
-
-        def in_order(frame: pd.DataFrame) -> pd.DataFrame:
-            return smooth(frame.sort_values(order))
-
-        return block.groupBy(*s.keys).applyInPandas(in_order, block.schema)
-
-    # The weight left to anything further back than this is smaller than a double can hold.
-    memory = max((ceil(log(float_info.min) / log1p(-weight)) for weight in weights if weight < 1), default=0)
-    return series.rolling(rows, compute, before=memory)
+def _per_series(rows: DataFrame, series: Series, smooth: Smoother) -> DataFrame:
+    """Smooth all columns of ``rows`` other than the series' identity."""
+    order, values = list(series.order), rows.drop(*series.identity).columns
+    if series.segment is None:
+        return rows.groupBy(*series.keys).applyInPandas(lambda frame: smooth(frame.sort_values(order)), rows.schema)
+
+    def from_state(state: Sequence[float] | None, inputs: pd.DataFrame) -> pd.DataFrame:
+        if state is None:
+            return smooth(inputs)
+        return smooth(pd.concat([pd.DataFrame([state], [-1], values), inputs])).iloc[1:]
+
+    def own_end(block: pd.DataFrame) -> pd.DataFrame:
+        """What the block's own rows add to the state at its end."""
+        start = [0.0] * len(values) if block["_block"].iloc[0] else None
+        end = from_state(start, block.sort_values(order)[values]).iloc[-1]
+        return block[by_block].head(1).assign(_rows=len(block), _state=[end.tolist()])
+
+    def carry(ends: pd.DataFrame) -> pd.DataFrame:
+        """The state that each block hands to the next."""
+        ends, states = ends.sort_values("_block"), []
+        for size, own in zip(ends["_rows"], ends["_state"]):
+            if states:
+                faded = from_state(states[-1], pd.DataFrame(0.0, range(size), values)).iloc[-1].to_numpy()
+                # Fading stalls just above zero, and that remainder must not be counted twice.
+                own = own + faded * ((abs(faded) >= _SMALLEST_NORMAL) | (own == 0))
+            states.append(own)
+        return ends.assign(_block=ends["_block"] + 1, _state=states)
+
+    def finish(block: pd.DataFrame, handed: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(order).drop(columns="_block")
+        return block.assign(**from_state(next(iter(handed["_state"]), None), block[values]))
+
+    by_block = [*series.keys, "_block"]
+    numbered = series.running_total(rows, "_position", "_length")
+    number = f"(_position - 1) DIV {max(series.block_rows, 2)} AS _block"
+    blocks = materialize(numbered.selectExpr(*map(quoted, rows.columns), number), "blocks")
+    summary = f"{blocks.select(*by_block).schema.toDDL()}, _rows bigint, _state array<double>"
+    ends = blocks.groupBy(*by_block).applyInPandas(own_end, summary)
+    handed = ends.groupBy(*series.keys).applyInPandas(carry, summary)
+    return blocks.groupBy(*by_block).cogroup(handed.groupBy(*by_block)).applyInPandas(finish, rows.schema)

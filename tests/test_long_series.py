@@ -79,7 +79,7 @@ def test_signals(table, segmented, operator):
 
 
 @pytest.mark.parametrize("operator", [smoothing.exponential_macd, smoothing.wilder_indicators])
-def test_recursive_smoothing_of_a_series_longer_than_its_memory(spark, operator):
+def test_recursive_smoothing_of_a_long_series(spark, operator):
     prices = {"low_price": "9 + sin(id / 7)", "close_price": "10 + sin(id / 5)", "high_price": "11 + sin(id / 3)"}
     bars = extend(spark.range(25_000), ticker="'A'", bar_date="date_from_unix_date(int(id))", **prices)
     assert_same_rows(operator(bars, replace(BY_TICKER, block_rows=6000).sized_for(bars)), operator(bars))

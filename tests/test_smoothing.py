@@ -1,11 +1,16 @@
 """The recursive indicators against plain loops."""
 
-from itertools import accumulate
+from dataclasses import replace
+from itertools import accumulate, pairwise
+from math import sin
 
 import pyarrow as pa
+import pytest
 
+from quotemill.operators import smoothing
 from quotemill.queries import indicators
-from tests.helpers import assert_same_rows, series_of
+from quotemill.series import BY_TICKER
+from tests.helpers import assert_same_rows, column, make_bars, series_of
 
 
 def smoothed(values, weight):
@@ -37,3 +42,17 @@ def test_wilder_indicators(spark, odd_dir):
             values = {"rsi": rsi, "atr": atr, "kc_middle": middle, "kc_upper": upper, "kc_lower": lower}
             expected.append({"ticker": ticker, "bar_date": bar["bar_date"], **values})
     assert_same_rows(indicators.wilder_indicators(spark, odd_dir), pa.Table.from_pylist(expected))
+
+
+def test_blocks_that_start_deep_inside_a_flat_run_continue_the_whole_history(spark):
+    closes = [10 + sin(n / 5) * (n < 500 or n > 29_000) for n in range(30_000)]
+    bars = make_bars(spark, A=[(*[close] * 4, 1) for close in closes], ONE=[(1, 1, 1, 1, 1)])
+    series = replace(BY_TICKER, block_rows=6000).sized_for(bars)
+    for operator in (smoothing.exponential_macd, smoothing.wilder_indicators):
+        assert_same_rows(operator(bars, series), operator(bars))
+
+    moves = [now - before for before, now in pairwise(closes)]
+    ups, downs = (smoothed([max(sign * move, 0) for move in moves], 1 / 14) for sign in (1, -1))
+    expected = [100 * (up / (up + down)) for up, down in zip(ups, downs)]
+    found = column(smoothing.wilder_indicators(bars, series).where("ticker = 'A'"), "rsi")
+    assert found[1:] == pytest.approx(expected, rel=1e-6)
