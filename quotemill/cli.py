@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.folder import Folder
+from quotemill.forests.outside import UnusableModelError, load_estimator
 from quotemill.forests.registry import ModelRegistry
 from quotemill.forests.selection import retrain_and_promote
 from quotemill.forests.settings import FULL_FOREST, ForestSettings
@@ -25,12 +26,13 @@ from quotemill.plans import archive as archive_jobs
 from quotemill.plans import files as file_jobs
 from quotemill.plans import ingest as ingest_jobs
 from quotemill.plans import training as training_jobs
+from quotemill.plans.training import TrainingList
 from quotemill.queries.catalog import QUERIES
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.series import BY_TICKER
 from quotemill.sources.bar_csv import BarFiles
 from quotemill.sources.parquet import read_table, stream_table
-from quotemill.sources.raw_files import is_packed, read_raw_files, stream_raw_files
+from quotemill.sources.raw_files import is_packed, read_paths, read_raw_files, stream_raw_files
 from quotemill.streaming.bars import RequestIngest
 from quotemill.streaming.messages import ArrivalDispatch
 from quotemill.streaming.scoring import FileArrival, NotifiedScoring
@@ -42,6 +44,9 @@ _ARGUMENTS = {
     "lake": {"help": "the folder that holds raw/; where it is only read, also a raw_files table"},
     "output": {"help": "the folder for the results"},
     "models": {"help": "the model registry's folder"},
+    "model_file": {"help": "a pickled object with a predict method; loading it runs its code"},
+    "feature_folder": {"help": "the folder that the listed feature files are named from"},
+    "files": {"nargs": "+", "help": "bar CSV files, whatever their folders and names"},
     "state": {"help": "the stream's own folder; use the same one again to resume"},
     "bars": {"help": "a daily_bars table"},
     "archive": {"help": "a snapshot_bars table"},
@@ -105,6 +110,13 @@ def predict(spark, raw, models, output, *, run_time=None):
     return file_jobs.score_files(files, _registry_with_model(spark, models).newest(), output, run_time)
 
 
+@_command
+def predict_with(spark, model_file, output, files, *, run_time=None):
+    """Write predictions for the named files with a model from any other library."""
+    estimator = load_estimator(spark, _existing(spark, model_file))
+    return file_jobs.score_files(BarFiles(read_paths(spark, files)), estimator, output, run_time)
+
+
 @_command
 def forecast(spark, requests, bars, models, lake, *, run_time=None):
     """Land, score and forecast every request in a table."""
@@ -115,15 +127,26 @@ def forecast(spark, requests, bars, models, lake, *, run_time=None):
 @_command
 def train(spark, training_list, lake, models, *, trees=_TREES, max_depth=_MAX_DEPTH, pooled_split=False):
     """Train a forest on the listed files and publish it, with its reports."""
-    listed = training_jobs.TrainingList(_table(spark, training_list, "training_list"), _existing(spark, lake))
+    listed = TrainingList.of_raw_files(_table(spark, training_list, "training_list"), _existing(spark, lake))
     registry, settings = ModelRegistry(spark, models), ForestSettings(trees, max_depth)
     return training_jobs.train_from_list(listed, f"{models}/features", registry, settings, pooled_split).metrics
 
 
+@_command
+def train_features(
+    spark, training_list, feature_folder, models, *, trees=_TREES, max_depth=_MAX_DEPTH, pooled_split=False
+):
+    """Train and publish a forest on feature files that exist already, taking their values as they stand."""
+    entries = _table(spark, training_list, "training_list")
+    listed = TrainingList.of_feature_files(entries, _existing(spark, feature_folder))
+    registry, settings = ModelRegistry(spark, models), ForestSettings(trees, max_depth)
+    return training_jobs.train_from_features(listed, registry, settings, pooled_split).metrics
+
+
 @_command
 def bootstrap(spark, training_list, lake, models, output, *, trees=_TREES, max_depth=_MAX_DEPTH):
     """Score all raw files, first training a forest if none is published."""
-    listed = training_jobs.TrainingList(_table(spark, training_list, "training_list"), lake)
+    listed = TrainingList.of_raw_files(_table(spark, training_list, "training_list"), lake)
     files = BarFiles(_raw_files(spark, lake if is_packed(lake) else f"{lake}/raw", output))
     registry, settings = ModelRegistry(spark, models), ForestSettings(trees, max_depth)
     report, _ = training_jobs.bootstrap(listed, files, registry, output, settings)
@@ -207,7 +230,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         report = command(spark, **arguments)
-    except (UsageError, NoExamplesError) as error:
+    except (UsageError, NoExamplesError, UnusableModelError) as error:
         parser.error(str(error))
     if report_path:
         report.write.parquet(report_path)
@@ -253,6 +276,6 @@ def _raw_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
 
 def _registry_with_model(spark: SparkSession, models: str) -> ModelRegistry:
     registry = ModelRegistry(spark, models)
-    if not registry.stored():
+    if not registry.newest().models:
         raise UsageError(f"{models} holds no model.")
     return registry

@@ -1,6 +1,7 @@
 """Folder metadata on any file system that Spark is configured for."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,19 +24,30 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def split_root(self) -> tuple[str, str]:
+        """The URI of the top of the file system, and the path from there."""
+        name = self._path.toUri().getPath().removeprefix("/")
+        return self.uri.removesuffix(name), name
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._make_path(self._path, name))
 
     def size_of(self, name: str) -> int:
         """The bytes stored under one of the folder's names."""
         return self._files.getContentSummary(self._make_path(self._path, name)).getLength()
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file; fails if it is already there."""
-        self._files.create(self._make_path(self._path, name), False).close()
+    def read_note(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        with closing(self._files.open(self._make_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def add_note(self, name: str, text: str) -> None:
+        """Make a small file appear whole; fails if it is already there."""
+        draft = self._make_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.has(name) or not self._files.rename(draft, self._make_path(self._path, name)):
+            raise FileExistsError(f"{self.uri}/{name}")
 
 
 class ScratchFolder(Folder):

@@ -11,7 +11,7 @@ from quotemill.operators.evaluation import ERROR
 from quotemill.operators.examples import IS_COMPLETE, latest_stored_rows, recent_bars
 from quotemill.operators.indicators import LOOKBACK, with_indicators
 from quotemill.operators.joins import next_times_reaching
-from quotemill.operators.ordering import with_offset
+from quotemill.operators.ordering import range_count, with_offset
 from quotemill.schema import OHLCV, PREDICTION, PRICES
 from quotemill.series import BY_SNAPSHOT, BY_TICKER, Series
 from quotemill.workspace import materialize
@@ -67,7 +67,7 @@ def multi_step_forecasts(stored: DataFrame, scorer: Scorer, steps: int = 5, seri
     Each forecast is appended as a bar of its own, with the last real volume, before the next one is
     made. Only the bars that the indicators look back at take part.
     """
-    tails = series.latest(recent_bars(stored, series, where="true"), LOOKBACK + 1)
+    tails = series.latest(recent_bars(stored, series, where="true").bars, LOOKBACK + 1)
     rows = tails.selectExpr(*series.keys, "1 - recency AS step", "bar_date", *OHLCV)
     by_step = Series(series.keys, ("step",))
     same = f"struct(step, {', '.join(PRICES)})"
@@ -130,10 +130,11 @@ def permutation_importance(
     features = scorer.features
     base = scorer.predict(examples).selectExpr(*identity, *features, "target", f"abs({ERROR}) AS _base_error")
     base = materialize(base, "examples")
+    bucket = f"int(shiftright(shiftright(_draw, 32) * {range_count(base)}, 31))"
 
     def numbered(draw: int) -> DataFrame:
         drawn = extend(base, _draw=f"shiftrightunsigned(xxhash64({seed:d}L, {draw}, {', '.join(identity)}), 1)")
-        return with_offset(drawn, ("_draw", *identity), "_number", "1", "int(shiftright(_draw, 53))")[0]
+        return with_offset(drawn, ("_draw", *identity), "_number", "1", bucket)[0]
 
     donors = numbered(1).selectExpr("_number", *(f"{name} AS _other_{name}" for name in features))
     variants = extend(numbered(2).join(donors, "_number"), feature=f"explode({text_array(features)})")

@@ -1,32 +1,18 @@
-"""Growing regression trees, with exact thresholds, on a sample that is small enough for one task."""
+"""Growing regression trees, with exact thresholds, on the examples of one series."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 
 from quotemill.forests.settings import ForestSettings
 
-# A tree's nodes in the registry's layout, but with features by position and 0 as a leaf's children.
-_NODE = np.dtype(
-    [
-        ("feature", "i4"),
-        ("threshold", "f8"),
-        ("left_node", "i4"),
-        ("right_node", "i4"),
-        ("node_value", "f8"),
-        ("sample_count", "i8"),
-        ("impurity", "f8"),
-    ]
-)
-
 
 def grow_trees(
     features: np.ndarray, target: np.ndarray, train: np.ndarray, settings: ForestSettings, numbers: Iterable[int]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[np.ndarray]:
     """Grow the numbered trees on bootstrap samples of the ``train`` rows of a features-by-rows matrix.
 
-    Yields each tree's nodes and its prediction for every row.
+    Yields each tree's prediction for every row.
     """
     by_feature = train[np.argsort(features[:, train], axis=1, kind="stable")]
     for number in numbers:
@@ -36,46 +22,24 @@ def grow_trees(
         yield _grow_tree(features, target, weight, order, settings)
 
 
-def stored_nodes(nodes: np.ndarray, feature_names: Sequence[str]) -> pa.StructArray:
-    """Grown nodes as the registry stores them."""
-    is_leaf = nodes["left_node"] == 0
-    splits = [pa.array(nodes[name], mask=is_leaf) for name in _NODE.names[:4]]
-    summaries = [pa.array(nodes[name]) for name in _NODE.names[4:]]
-    return pa.StructArray.from_arrays([pa.array(feature_names).take(splits[0]), *splits[1:], *summaries], _NODE.names)
-
-
 def _grow_tree(
     features: np.ndarray, target: np.ndarray, weight: np.ndarray, order: np.ndarray, settings: ForestSettings
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     """Split all leaves at once, level by level. Line f of ``order`` lists the sample by leaf, then by feature f."""
-    nodes, size = np.zeros(2 * order.shape[1], _NODE), 1
-    leaves = np.zeros(1, np.intp)
     leaf, rows = np.zeros(len(target), np.intp), np.arange(len(target))
     for depth in range(settings.max_depth + 1):
-        counts = np.bincount(leaf, weight)
-        means = np.bincount(leaf, weight * target) / counts
-        residual = target - means[leaf]
-        nodes["node_value"][leaves], nodes["sample_count"][leaves] = means, counts
-        nodes["impurity"][leaves] = np.bincount(leaf, weight * residual * residual) / counts
+        means = np.bincount(leaf, weight * target) / np.bincount(leaf, weight)
         if depth == settings.max_depth:
             break
-
-        small_ids = leaf.astype(np.min_scalar_type(len(leaves)))
+        small_ids = leaf.astype(np.min_scalar_type(len(means)))
         order = _by_line(order, np.argsort(small_ids.take(order), axis=1, kind="stable"))
-        feature, threshold = _best_splits(features, weight * residual, weight, leaf, order, settings)
+        feature, threshold = _best_splits(features, weight * (target - means[leaf]), weight, leaf, order, settings)
         splits = threshold < np.inf
         if not splits.any():
             break
-        parents, lefts = leaves[splits], size + 2 * np.arange(splits.sum())
-        nodes["feature"][parents], nodes["threshold"][parents] = feature[splits], threshold[splits]
-        nodes["left_node"][parents], nodes["right_node"][parents] = lefts, lefts + 1
-        size += 2 * len(parents)
-
         first_heir = np.cumsum(1 + splits) - 1 - splits
         leaf = first_heir[leaf] + (features[feature[leaf], rows] > threshold[leaf])
-        leaves = np.repeat(leaves, 1 + splits)
-        leaves[first_heir[splits]], leaves[first_heir[splits] + 1] = lefts, lefts + 1
-    return nodes[:size], means[leaf]
+    return means[leaf]
 
 
 def _best_splits(

@@ -1,22 +1,19 @@
 """A separate forest for every series.
 
-MLlib fits one model per Spark job, which can't serve millions of small series. Each of those is
-fitted by the task that holds it instead, and only series too long for a task are left to MLlib.
+MLlib fits one model per Spark job, which can't serve millions of series. Each is fitted by the task
+that holds it instead. The trees of a long series are shared out among several tasks by their number,
+and as a tree depends only on that number, the forest is the same.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.forests.grow import grow_trees
 from quotemill.forests.settings import FULL_FOREST, ForestSettings
-from quotemill.forests.training import fit_forest
+from quotemill.functions.sql import extend, summarize
 from quotemill.schema import FEATURES, PREDICTION
 from quotemill.series import BY_TICKER, Series
-from quotemill.workspace import materialize
 
 
 def predict_per_series(
@@ -26,31 +23,23 @@ def predict_per_series(
     counted = series.running_total(examples, "_train_no", "train_rows", weight="int(split = 'train')")
     reported = [*series.identity, "split", "train_rows", "target"]
     eligible = counted.where(f"train_rows >= {max(min_train_rows, 1)}").select(*reported, *FEATURES)
-    schema = f"{eligible.select(*reported).schema.toNullable().toDDL()}, {PREDICTION} double"
+    schema = f"{eligible.select(*reported).schema.toNullable().toDDL()}, _sum double, _low double, _high double"
     order = [(name, "ascending") for name in series.order]
 
-    def fit_series(rows: pa.Table) -> pa.Table:
+    def fit_share(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(order)
         features = np.vstack([rows[name].to_numpy() for name in FEATURES], dtype=float)
-        train = np.flatnonzero(rows["split"].to_numpy() == "train")
-        predictions = forest_predictions(features, rows["target"].to_numpy(), train, settings)
-        return rows.select(reported).append_column(PREDICTION, pa.array(predictions))
+        target, train = rows["target"].to_numpy(), np.flatnonzero(rows["split"].to_numpy() == "train")
+        numbers = range(rows["_share"][0].as_py(), settings.trees, rows["_shares"][0].as_py())
+        found = (sum(grow_trees(features, target, train, settings, numbers)), target[train].min(), target[train].max())
+        columns = [*rows.select(reported).columns, *(np.full(len(target), values) for values in found)]
+        return pa.table(columns, [*reported, "_sum", "_low", "_high"])
 
     if series.segment is None:
-        return eligible.groupBy(*series.keys).applyInArrow(fit_series, schema)
-
-    eligible, is_long = materialize(eligible, "examples"), F.col("train_rows") > series.block_rows
-    results = [eligible.where(~is_long).groupBy(*series.keys).applyInArrow(fit_series, schema)]
-    for key in eligible.where(is_long).select(*series.keys).distinct().toLocalIterator():
-        own = reduce(lambda rows, name: rows.where(F.col(name) == key[name]), series.keys, eligible)
-        forest = fit_forest(own.where("split = 'train'"), settings, identity=series.identity)
-        results.append(forest.predict(own).select(*reported, PREDICTION))
-    return reduce(lambda left, right: left.unionByName(right), results)
-
-
-def forest_predictions(
-    features: np.ndarray, target: np.ndarray, train: np.ndarray, settings: ForestSettings
-) -> np.ndarray:
-    """Predict every row of a features-by-rows matrix with a forest grown on the ``train`` ones."""
-    total = sum(predictions for _, predictions in grow_trees(features, target, train, settings, range(settings.trees)))
-    return np.clip(total / settings.trees, target[train].min(), target[train].max())
+        sums = extend(eligible, _shares="1", _share="0").groupBy(*series.keys).applyInArrow(fit_share, schema)
+    else:
+        shared = extend(eligible, _shares=f"least(ceil(train_rows / {series.block_rows}), {settings.trees})")
+        copies = extend(shared, _share="explode(sequence(0, _shares - 1))")
+        parts = copies.groupBy(*series.keys, "_share").applyInArrow(fit_share, schema)
+        sums = summarize(parts, reported, _sum="sum(_sum)", _low="min(_low)", _high="max(_high)")
+    return sums.selectExpr(*reported, f"least(greatest(_sum / {settings.trees}, _low), _high) AS {PREDICTION}")

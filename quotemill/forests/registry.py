@@ -1,8 +1,10 @@
 """The model registry: uploaded and locally trained forests in one open, tabular format."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.folder import Folder
 from quotemill.forests.importance import split_importances
@@ -30,19 +32,16 @@ class ModelRegistry:
 
     def stored(self) -> list[StoredModel]:
         """The stored models, oldest first. Only their feature lists and tree sizes are collected."""
-        sizes: dict[int, dict[int, int]] = {}
-        trees = self._table("forest_trees").selectExpr("model_id", "tree_id", "size(nodes.left_node)")
-        for model_id, tree_id, size in trees.collect():
-            sizes.setdefault(model_id, {})[tree_id] = size
-        versions = self._table("model_versions").collect()
-        models = [StoredModel(*version, sizes[version.model_id]) for version in versions if version.model_id in sizes]
-        return sorted(models, key=lambda model: (model.uploaded_at, model.model_id))
+        return self._with_trees(self._table("model_versions").orderBy("uploaded_at", "model_id").collect())
 
     def newest(self) -> Scorer:
-        """A scorer for the model now in service; its trees are loaded again only if it has changed."""
-        models = self.stored()[-1:]
-        if self._serving is None or self._serving.models != models:
-            self._serving = Scorer(models, self._table("forest_trees"), self._node_budget)
+        """A scorer for the model now in service. Only its own trees are read, and only if it has changed."""
+        versions, models = self._table("model_versions").orderBy(["uploaded_at", "model_id"], ascending=False), []
+        while not models and (version := versions.first()):
+            if self._serving and [model[:3] for model in self._serving.models] == [version]:
+                return self._serving
+            models, versions = self._with_trees([version]), versions.where(f"model_id != {version.model_id}L")
+        self._serving = Scorer(models, self._table("forest_trees"), self._node_budget)
         return self._serving
 
     def all(self) -> Scorer:
@@ -50,25 +49,32 @@ class ModelRegistry:
         return Scorer(self.stored(), self._table("forest_trees"), self._node_budget)
 
     def publish(self, forest: FittedForest | ImportedForest) -> int:
-        """Put ``forest`` in service and return its id.
+        """Put ``forest`` in service and return its id. A stop midway changes no model."""
+        model_id = self.stage(forest)
+        self.activate(model_id, forest.features)
+        return model_id
 
-        The version row is written last, as a single file, so a stop midway changes no model.
-        """
+    def stage(self, forest: FittedForest | ImportedForest) -> int:
+        """Write the trees under a new id, which is returned. They are no model until that is activated."""
         taken = self._table("model_versions").unionByName(self._table("forest_trees"), allowMissingColumns=True)
-        model_id, first_tree, last_upload = taken.selectExpr(
-            "coalesce(max(model_id), 0) + 1", "coalesce(max(tree_id), 0) + 1", "max(uploaded_at)"
-        ).first()
-        uploaded_at = max(utc_now(), last_upload + timedelta(microseconds=1)) if last_upload else utc_now()
-        trees = forest.trees().selectExpr(f"{first_tree}L + tree_no AS tree_id", f"{model_id}L AS model_id", "nodes")
+        model_id, tree_id = taken.selectExpr("coalesce(max(model_id), 0) + 1", "coalesce(max(tree_id), 0) + 1").first()
+        trees = forest.trees().selectExpr(f"{tree_id}L + tree_no AS tree_id", f"{model_id}L AS model_id", "nodes")
         self._append("forest_trees", trees)
-        version = self._spark.range(1, numPartitions=1).selectExpr(
-            f"{model_id}L AS model_id",
-            f"{timestamp(uploaded_at)} AS uploaded_at",
-            f"{text_array(forest.features)} AS feature_names",
-        )
-        self._append("model_versions", version)
         return model_id
 
+    def activate(self, model_id: int, features: Sequence[str]) -> None:
+        """Put staged trees in service by writing their version row, as a single file, unless it is there."""
+        versions = self._table("model_versions")
+        is_active, last = versions.selectExpr(f"any(model_id = {model_id}L)", "max(uploaded_at)").first()
+        if not is_active:
+            uploaded_at = max(utc_now(), last + timedelta(microseconds=1)) if last else utc_now()
+            version = self._spark.range(1, numPartitions=1).selectExpr(
+                f"{model_id}L AS model_id",
+                f"{timestamp(uploaded_at)} AS uploaded_at",
+                f"{text_array(features)} AS feature_names",
+            )
+            self._append("model_versions", version)
+
     def copy_to(self, path: str) -> "ModelRegistry":
         """Start a new registry at ``path`` with this one's models."""
         for table in ("forest_trees", "model_versions"):
@@ -79,6 +85,13 @@ class ModelRegistry:
         """Every model's features, ranked by how much their splits reduce the training error."""
         return split_importances(self._table("model_versions"), self._table("forest_trees"))
 
+    def _with_trees(self, versions: Sequence[Row]) -> list[StoredModel]:
+        sizes: dict[int, dict[int, int]] = {}
+        trees = self._table("forest_trees").where(F.col("model_id").isin([version.model_id for version in versions]))
+        for model_id, tree_id, size in trees.selectExpr("model_id", "tree_id", "size(nodes.left_node)").collect():
+            sizes.setdefault(model_id, {})[tree_id] = size
+        return [StoredModel(*version, sizes[version.model_id]) for version in versions if version.model_id in sizes]
+
     def _table(self, table: str) -> DataFrame:
         path = f"{self.path}/{table}.parquet"
         if Folder(self._spark, path).exists():

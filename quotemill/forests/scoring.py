@@ -1,26 +1,26 @@
-"""Scoring rows with stored forests, or with any object that has ``predict``."""
+"""Scoring rows with stored forests."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import cached_property, partial
-from typing import NamedTuple, Protocol
+from math import ceil
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.forests import walk
+from quotemill.forests.tree_files import write_tree_files
 from quotemill.functions.clock import timestamp
 from quotemill.functions.sql import extend, quoted
 from quotemill.schema import PREDICTION
-from quotemill.workspace import task_count
+from quotemill.workspace import lasting_scratch
 
-# The most nodes that are broadcast, or held by one task: about 160 MB.
+# The most nodes that are broadcast, or held by one task: about 100 MB.
 NODE_BUDGET = 4_000_000
-ESTIMATOR_BUDGET_BYTES = 512 << 20
+# The numbers in a block of rows, for which walking a large forest takes far longer than reading it.
+_BLOCK_VALUES = 4_000_000
 
 
 class MissingFeatureError(ValueError):
@@ -35,9 +35,9 @@ class StoredModel(NamedTuple):
     features: list[str]
     tree_sizes: dict[int, int]
 
-
-class Estimator(Protocol):
-    def predict(self, features: pd.DataFrame) -> Sequence[float]: ...
+    @property
+    def nodes(self) -> int:
+        return sum(self.tree_sizes.values())
 
 
 def require_features(rows: DataFrame, features: Iterable[str]) -> None:
@@ -50,8 +50,9 @@ def require_features(rows: DataFrame, features: Iterable[str]) -> None:
 class Scorer:
     """Applies ``models``, listed oldest first, whose trees are rows of ``trees``.
 
-    Forests within ``node_budget`` are broadcast and cost no shuffle. Larger ones are never gathered
-    in one place: they meet the rows through a shuffle, a budget's worth of trees at a time.
+    Rows stay where they are, and in their order. Forests within ``node_budget`` are broadcast. Larger
+    ones are never gathered in one place: each task reads them from the shared folder, a budget's worth
+    at a time, for one large block of rows after the other.
     Methods use the newest model unless they say otherwise, and give no rows if there is none.
     """
 
@@ -59,12 +60,8 @@ class Scorer:
         self.models = list(models)
         self.features = list(dict.fromkeys(name for model in reversed(models) for name in model.features))
         self._trees = trees
-        self._shards = _shard({tree: size for model in models for tree, size in model.tree_sizes.items()}, node_budget)
-
-    @property
-    def is_broadcast(self) -> bool:
-        """True if scoring leaves all rows where they are, and in their order."""
-        return len(self._shards) == 1
+        self._node_budget = node_budget
+        self._is_small = sum(model.nodes for model in models) <= node_budget
 
     @property
     def newest_id(self) -> str:
@@ -85,104 +82,76 @@ class Scorer:
         ids = ", ".join(f"{model.model_id}L" for model in self.models)
         return self.predict_by_model(extend(rows, model_id=f"explode(cast(array({ids}) AS array<bigint>))"))
 
-    def predict_by_model(self, rows: DataFrame, name: str = PREDICTION, max_depth: int | None = None) -> DataFrame:
-        """Add the prediction of the model in each row's ``model_id``; null where that is null."""
-        merge = "array({0}[0] + {1}[0], {0}[1] + {1}[1], least({0}[2], {1}[2]), greatest({0}[3], {1}[3]))"
-        walked = self._walk(rows, partial(walk.value_summary, max_depth=max_depth), merge)
+    def predict_by_model(
+        self, rows: DataFrame, name: str = PREDICTION, max_depth: int | None = None, model_id: str = "model_id"
+    ) -> DataFrame:
+        """Add the prediction of the model that the expression ``model_id`` names; null where that is null."""
+        walked = self._walk(rows, partial(walk.value_summary, max_depth=max_depth), model_id)
         # Rounding can push the mean of equal values just past them.
         return extend(walked, **{name: "least(greatest(_walk[0] / _walk[1], _walk[2]), _walk[3])"}).drop("_walk")
 
     def with_tree_values(self, rows: DataFrame) -> DataFrame:
         """Add ``tree_values``, each tree's own prediction."""
-        walked = self._walk(self._with_newest(rows), walk.tree_values, "concat({0}, {1})")
+        walked = self._walk(self._with_newest(rows), walk.tree_values, width=self._tree_count)
         return walked.withColumnRenamed("_walk", "tree_values")
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value`` and one of ``contributions`` per feature, which together give the prediction."""
-        walked = self._walk(self._with_newest(rows), walk.path_credits, "zip_with({0}, {1}, (a, b) -> a + b)")
-        trees, width = len(self.models[-1].tree_sizes) if self.models else 1, len(self.features)
+        walked = self._walk(self._with_newest(rows), walk.path_credits)
+        trees, width = self._tree_count, len(self.features)
         return extend(
             walked,
             base_value=f"_walk[{width}] / {trees}",
             contributions=f"transform(slice(_walk, 1, {width}), credit -> credit / {trees})",
         ).drop("_walk")
 
+    @property
+    def _tree_count(self) -> int:
+        return len(self.models[-1].tree_sizes) if self.models else 1
+
     def _with_newest(self, rows: DataFrame) -> DataFrame:
         return extend(rows, model_id=self.newest_id).where("model_id IS NOT NULL")
 
-    def _walk(self, rows: DataFrame, kernel: walk.Kernel, merge: str) -> DataFrame:
-        """Add the kernel's results as ``_walk``. ``merge`` combines those of two sets of trees."""
+    def _walk(self, rows: DataFrame, kernel: walk.Kernel, model_id: str = "model_id", width: int = 1) -> DataFrame:
+        """Add the kernel's results, of which a row has about ``width`` or fewer than features, as ``_walk``."""
         require_features(rows, self.features)
-        if self.is_broadcast:
-            forests = self._broadcast
-
-            @F.arrow_udf("array<double>")
-            def walk_trees(model_ids: pa.Array, *columns: pa.Array) -> pa.Array:
-                return walk.evaluate(forests.value, kernel, model_ids, columns)
+        forests = self._forests
+        block_rows = 1 if self._is_small else _BLOCK_VALUES // (len(self.features) + width)
 
-            return rows.withColumn("_walk", walk_trees(*map(F.expr, map(quoted, ("model_id", *self.features)))))
+        @F.arrow_udf("array<double>")
+        def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for model_ids, *columns in _blocks(batches, block_rows):
+                yield walk.evaluate(forests(), kernel, model_ids, columns)
 
-        rows = extend(rows, _walk="cast(NULL AS array<double>)")
-        combined = f"if(_walk IS NULL OR _part IS NULL, coalesce(_walk, _part), {merge.format('_walk', '_part')})"
-        for shard in self._shards:
-            rows = extend(self._walk_shard(rows, shard, kernel), _walk=combined).drop("_part")
-        return rows
+        inputs = (model_id, *map(quoted, self.features)) if self.features else (model_id, "0D")
+        return rows.withColumn("_walk", walk_trees(*map(F.expr, inputs)))
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        stored = self._trees_of(self._shards[0]).toArrow().sort_by("tree_id")
-        forests: walk.Forests = {}
-        walk.add_trees(forests, stored["model_id"], stored["nodes"], self.features)
-        return self._trees.sparkSession.sparkContext.broadcast(forests)
-
-    def _walk_shard(self, rows: DataFrame, shard: Sequence[int], kernel: walk.Kernel) -> DataFrame:
-        """Give each task a copy of the shard's trees, followed by its share of the rows."""
-        tasks, columns, features = task_count(rows.sparkSession), rows.columns, self.features
-
-        def walk_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            forests: walk.Forests = {}
-            for batch in batches:
-                trees, batch = batch.filter(batch["_nodes"].is_valid()), batch.filter(batch["_nodes"].is_null())
-                walk.add_trees(forests, trees["model_id"], trees["_nodes"], features)
-                part = walk.evaluate(forests, kernel, batch["model_id"], [batch[name] for name in features])
-                yield batch.select(columns).append_column("_part", part)
-
-        nodes = self._trees_of(shard).selectExpr("model_id", "nodes AS _nodes")
-        copies = extend(nodes, _task=f"explode(sequence(0, {tasks - 1}))")
-        shares = extend(rows, _task=f"pmod(hash(*), {tasks})")
-        mixed = shares.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "_task")
-        schema = f"{rows.schema.toNullable().toDDL()}, _part array<double>"
-        return mixed.sortWithinPartitions(F.isnull("_nodes")).mapInArrow(walk_trees, schema)
-
-    def _trees_of(self, shard: Sequence[int]) -> DataFrame:
-        return self._trees.where(f"tree_id IN ({', '.join(f'{tree}L' for tree in shard)})")
-
-
-def predict_with(rows: DataFrame, estimator: Estimator, features: Sequence[str], name: str = PREDICTION) -> DataFrame:
-    """Score with a model from any other library; it is given batches of ``features`` as pandas frames."""
-    require_features(rows, features)
-    pickled = cloudpickle.dumps(estimator)
-    if len(pickled) > ESTIMATOR_BUDGET_BYTES:
-        raise ValueError("The model is too large to broadcast. Upload its trees to a model registry instead.")
-    shared, names = rows.sparkSession.sparkContext.broadcast(pickled), list(features)
-
-    @F.pandas_udf("double")
-    def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        model = cloudpickle.loads(shared.value)
-        for batch in batches:
-            yield pd.Series(np.asarray(model.predict(batch[names]), dtype=float))
-
-    return rows.withColumn(name, estimate(F.struct(*names)))
-
-
-def _shard(tree_sizes: dict[int, int], node_budget: int) -> list[list[int]]:
-    """Pack tree ids into groups of at most ``node_budget`` nodes; a larger tree stands alone."""
-    shards: list[list[int]] = []
-    room = 0
-    for tree, size in sorted(tree_sizes.items()):
-        if size > room:
-            shards.append([])
-            room = node_budget
-        shards[-1].append(tree)
-        room -= size
-    return shards
+    def _forests(self) -> Callable[[], walk.Forests]:
+        """What a task calls to get the trees of each model."""
+        forests = {}
+        if self._is_small:
+            wanted = self._trees.where(F.col("model_id").isin([model.model_id for model in self.models]))
+            stored = wanted.toArrow().sort_by("tree_id")
+            for model_id, nodes in zip(stored["model_id"].to_pylist(), stored["nodes"]):
+                forests.setdefault(model_id, []).append(walk.as_tree(nodes.values, self.features))
+            shared = self._trees.sparkSession.sparkContext.broadcast(forests)
+            return lambda: shared.value
+        # A stream keeps its scorer from one batch to the next.
+        with lasting_scratch():
+            for model in self.models:
+                own = self._trees.where(f"model_id = {model.model_id}L")
+                forests[model.model_id] = write_tree_files(own, self.features, ceil(model.nodes / self._node_budget))
+        return lambda: forests
+
+
+def _blocks(batches: Iterator[tuple[pa.Array, ...]], rows: int) -> Iterator[list[pa.Array]]:
+    """Join successive batches of columns until they hold at least ``rows`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(len(columns[0]) for columns in held) >= rows:
+            yield [pa.concat_arrays(parts) for parts in zip(*held)]
+            held = []
+    if held:
+        yield [pa.concat_arrays(parts) for parts in zip(*held)]

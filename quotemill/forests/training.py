@@ -1,39 +1,31 @@
-"""Fitting one forest on examples pooled over all series.
+"""Fitting one forest on examples pooled over all series, with MLlib, whatever their number."""
 
-MLlib spreads the examples over the tasks, and so takes any number of them. Its cost, though, is a
-histogram per node and task, which is ruinous for very deep trees on a few thousand rows. For those,
-and only below a fixed number of rows, the trees are spread over the tasks instead.
-"""
-
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.forests.grow import grow_trees, stored_nodes
-from quotemill.forests.importance import split_importances
-from quotemill.forests.scoring import Scorer, StoredModel, require_features
+from quotemill.forests.scoring import NODE_BUDGET, Scorer, StoredModel, require_features
 from quotemill.forests.settings import FULL_FOREST, ForestSettings
 from quotemill.functions.clock import utc_now
 from quotemill.functions.sql import double, extend, quoted, summarize, text_array
-from quotemill.schema import FEATURES, NODE_TYPE, PREDICTION
-from quotemill.workspace import materialize, scratch_folder, task_count
+from quotemill.schema import FEATURES, PREDICTION
+from quotemill.workspace import materialize, scratch_folder
 
 # Every MLlib task builds a histogram for every open node, so tasks that are too small only add work.
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
-
-# The most examples that are copied to every task: about 20 MB.
-_MAX_COPIED_ROWS = 100_000
+# Deep forests take many passes over the examples. More histograms at a time make these fewer, and
+# remembering each example's node, which is checkpointed to the shared folder, spares sending the trees
+# to each of them. Neither changes the forest.
+_DEEP = 13
+_DEEP_OPTIONS = {"maxMemoryInMB": 512, "cacheNodeIds": True, "checkpointInterval": 10}
 
 
 class NoExamplesError(ValueError):
@@ -50,35 +42,54 @@ class Labels(NamedTuple):
 
 
 @dataclass(frozen=True)
-class FittedForest(ABC):
-    """A forest that isn't published yet."""
+class FittedForest:
+    """A forest that isn't published yet. It is broadcast for scoring only if it has at most ``node_budget`` nodes."""
 
     features: tuple[str, ...]
     labels: Labels
+    model: RandomForestRegressionModel
+    node_budget: int = NODE_BUDGET
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forest's prediction to rows that have all its features."""
         require_features(rows, self.features)
+        if self.model.totalNumNodes <= self.node_budget:
+            scored = self.model.transform(_with_vector(rows, self.features)).drop("_vector")
+        else:
+            scored = self._scorer.predict_by_model(rows, "_mean", model_id="0L")
         # Rounding can push the mean of equal labels just past them.
         clamped = f"least(greatest(_mean, {double(self.labels.low)}), {double(self.labels.high)})"
-        return extend(self._with_mean(rows), **{name: clamped}).drop("_mean")
+        return extend(scored, **{name: clamped}).drop("_mean")
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the error reduction, greatest first; all equal if no tree splits."""
-        shares = self._shares()
+        shares = dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
         if not any(shares.values()):
             shares = dict.fromkeys(shares, 1 / len(shares))
         return sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
 
-    @abstractmethod
     def trees(self) -> DataFrame:
         """``tree_no`` and ``nodes`` of each tree, in the registry's format."""
+        writer = self.model.write()
+        saved = f"{scratch_folder(writer.sparkSession, 'forest')}/model"
+        writer.save(saved)
+        nodes = writer.sparkSession.read.parquet(f"{saved}/data").selectExpr("treeID AS tree_no", "nodeData.*")
+        # The statistics are count, sum and sum of squares. MLlib's own impurity is -1 at some leaves.
+        node = f"""struct(
+            get({text_array(self.features)}, split.featureIndex) AS feature,
+            get(split.leftCategoriesOrThreshold, 0) AS threshold,
+            nullif(leftChild, -1) AS left_node,
+            nullif(rightChild, -1) AS right_node,
+            prediction AS node_value,
+            bigint(impurityStats[0]) AS sample_count,
+            greatest(impurityStats[2] / impurityStats[0] - prediction * prediction, 0D) AS impurity)"""
+        return summarize(extend(nodes, node=node), ["tree_no"], nodes="sort_array(collect_list(struct(id, node))).node")
 
-    @abstractmethod
-    def _with_mean(self, rows: DataFrame) -> DataFrame: ...
-
-    @abstractmethod
-    def _shares(self) -> dict[str, float]: ...
+    @cached_property
+    def _scorer(self) -> Scorer:
+        trees = materialize(self.trees().selectExpr("bigint(tree_no) AS tree_id", "0L AS model_id", "nodes"), "trees")
+        sizes = dict(trees.selectExpr("tree_id", "size(nodes.left_node)").collect())
+        return Scorer([StoredModel(0, utc_now(), list(self.features), sizes)], trees, self.node_budget)
 
 
 def fit_forest(
@@ -97,17 +108,10 @@ def fit_forest(
     labels = Labels(*train.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first())
     if not labels.rows:
         raise NoExamplesError("There are no train examples.")
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, ceil(labels.rows / _MIN_TASK_ROWS)), ceil(labels.rows / _MAX_TASK_ROWS))
     examples = train.selectExpr(*identity, *features, f"{quoted(label)} AS _label")
-    if labels.rows <= min(2**settings.max_depth, _MAX_COPIED_ROWS):
-        return _TableForest(tuple(features), labels, _fit_by_tree(examples, settings, features, identity))
-    return _MLlibForest(tuple(features), labels, _fit_by_row(examples, labels.rows, settings, features, identity))
-
-
-def _fit_by_row(
-    examples: DataFrame, rows: int, settings: ForestSettings, features: Sequence[str], identity: Sequence[str]
-) -> RandomForestRegressionModel:
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, ceil(rows / _MIN_TASK_ROWS)), ceil(rows / _MAX_TASK_ROWS))
+    placed = examples.repartition(tasks, *identity).sortWithinPartitions(*identity)
     regressor = RandomForestRegressor(
         featuresCol="_vector",
         labelCol="_label",
@@ -118,79 +122,9 @@ def _fit_by_row(
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
         seed=settings.seed,
+        **(_DEEP_OPTIONS if settings.max_depth >= _DEEP else {}),
     )
-    return regressor.fit(_with_vector(examples.repartition(tasks, *identity).sortWithinPartitions(*identity), features))
-
-
-def _fit_by_tree(
-    examples: DataFrame, settings: ForestSettings, features: Sequence[str], identity: Sequence[str]
-) -> DataFrame:
-    tasks = min(settings.trees, task_count(examples.sparkSession))
-
-    def grow_share(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in identity])
-        matrix = np.vstack([rows[name].to_numpy() for name in features], dtype=float)
-        numbers = range(rows["_share"][0].as_py(), settings.trees, tasks)
-        grown = grow_trees(matrix, rows["_label"].to_numpy(), np.arange(len(rows)), settings, numbers)
-        trees = [stored_nodes(nodes, features) for nodes, _ in grown]
-        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, trees)]), pa.concat_arrays(trees))
-        return pa.table({"tree_no": pa.array(numbers, pa.int32()), "nodes": lists})
-
-    copies = extend(examples, _share=f"explode(sequence(0, {tasks - 1}))").repartitionById(tasks, "_share")
-    trees = copies.groupBy("_share").applyInArrow(grow_share, f"tree_no int, nodes array<{NODE_TYPE}>")
-    return materialize(trees, "trees")
-
-
-@dataclass(frozen=True)
-class _MLlibForest(FittedForest):
-    model: RandomForestRegressionModel
-
-    def trees(self) -> DataFrame:
-        writer = self.model.write()
-        saved = f"{scratch_folder(writer.sparkSession, 'forest')}/model"
-        writer.save(saved)
-        nodes = writer.sparkSession.read.parquet(f"{saved}/data").selectExpr("treeID AS tree_no", "nodeData.*")
-        # The statistics are count, sum and sum of squares. MLlib's own impurity is -1 at some leaves.
-        node = f"""struct(
-            get({text_array(self.features)}, split.featureIndex) AS feature,
-            get(split.leftCategoriesOrThreshold, 0) AS threshold,
-            nullif(leftChild, -1) AS left_node,
-            nullif(rightChild, -1) AS right_node,
-            prediction AS node_value,
-            bigint(impurityStats[0]) AS sample_count,
-            greatest(impurityStats[2] / impurityStats[0] - prediction * prediction, 0D) AS impurity)"""
-        return summarize(extend(nodes, node=node), ["tree_no"], nodes="sort_array(collect_list(struct(id, node))).node")
-
-    def _with_mean(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(_with_vector(rows, self.features)).drop("_vector")
-
-    def _shares(self) -> dict[str, float]:
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
-
-
-@dataclass(frozen=True)
-class _TableForest(FittedForest):
-    table: DataFrame
-
-    def trees(self) -> DataFrame:
-        return self.table
-
-    @property
-    def _as_model(self) -> DataFrame:
-        return self.table.selectExpr("bigint(tree_no) AS tree_id", "0L AS model_id", "nodes")
-
-    @cached_property
-    def _scorer(self) -> Scorer:
-        sizes = dict(self._as_model.selectExpr("tree_id", "size(nodes.left_node)").collect())
-        return Scorer([StoredModel(0, utc_now(), list(self.features), sizes)], self._as_model)
-
-    def _with_mean(self, rows: DataFrame) -> DataFrame:
-        own = extend(rows.withColumnRenamed("model_id", "_model_id"), model_id="0L")
-        return self._scorer.predict_by_model(own, "_mean").drop("model_id").withColumnRenamed("_model_id", "model_id")
-
-    def _shares(self) -> dict[str, float]:
-        version = self.table.sparkSession.sql(f"SELECT 0L AS model_id, {text_array(self.features)} AS feature_names")
-        return dict(split_importances(version, self._as_model).select("feature", "importance").collect())
+    return FittedForest(tuple(features), labels, regressor.fit(_with_vector(placed, features)))
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:

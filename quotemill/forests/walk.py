@@ -1,6 +1,6 @@
 """Walking stored trees over a batch of rows. This is the part of scoring that runs inside a task."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import numpy as np
@@ -10,25 +10,23 @@ import pyarrow.compute as pc
 # Feature position, threshold, children (right, then left) and value of each node, and the depth.
 # A plain tuple, so that a broadcast of it can be read without this package.
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]
-Forests = dict[int, list[Tree]]
+TREE_ARRAYS = {"feature": np.int16, "threshold": np.float64, "children": np.int32, "value": np.float64}
+Forests = Mapping[int, Iterable[Tree]]
 
-# From some trees and a rows-by-features matrix to a matrix with one line of results per row.
-Kernel = Callable[[Sequence[Tree], np.ndarray], np.ndarray]
+# From some trees, which are gone through once, and a rows-by-features matrix to a line of results per row.
+Kernel = Callable[[Iterable[Tree], np.ndarray], np.ndarray]
 
 
-def add_trees(forests: Forests, model_ids: pa.Array, trees: pa.Array, features: Sequence[str]) -> None:
-    """Convert stored node lists to arrays. A leaf becomes its own child, so walks needn't branch."""
-    for model_id, tree in zip(model_ids.to_pylist(), trees):
-        nodes = tree.values
-        own = pa.array(np.arange(len(nodes), dtype=np.int32))
-        feature = pc.index_in(nodes.field("feature"), pa.array(features, pa.string())).fill_null(0).to_numpy()
-        children = np.column_stack([pc.coalesce(nodes.field(side), own) for side in ("right_node", "left_node")])
-        level, depth = np.zeros(1, np.intp), 0
-        while (level := children[level[children[level, 0] != level]].ravel()).size:
-            depth += 1
-        threshold, value = (np.array(nodes.field(name).fill_null(0)) for name in ("threshold", "node_value"))
-        arrays = (feature.astype(np.intp), threshold, children.ravel().astype(np.intp), value, depth)
-        forests.setdefault(model_id, []).append(arrays)
+def as_tree(nodes: pa.StructArray, features: Sequence[str]) -> Tree:
+    """Convert a stored node list to arrays. A leaf becomes its own child, so walks needn't branch."""
+    own = pa.array(np.arange(len(nodes), dtype=np.int32))
+    feature = pc.index_in(nodes.field("feature"), pa.array(features, pa.string())).fill_null(0)
+    children = np.column_stack([pc.coalesce(nodes.field(side), own) for side in ("right_node", "left_node")])
+    level, depth = np.zeros(1, np.intp), 0
+    while (level := children[level[children[level, 0] != level]].ravel()).size:
+        depth += 1
+    arrays = (feature, nodes.field("threshold").fill_null(0), children.ravel(), nodes.field("node_value").fill_null(0))
+    return (*map(np.array, arrays, TREE_ARRAYS.values()), depth)
 
 
 def evaluate(forests: Forests, kernel: Kernel, model_ids: pa.Array, columns: Sequence[pa.Array]) -> pa.Array:
@@ -45,26 +43,22 @@ def evaluate(forests: Forests, kernel: Kernel, model_ids: pa.Array, columns: Seq
     return pa.concat_arrays(parts).take(pa.array(places, mask=places < 0))
 
 
-def tree_values(trees: Sequence[Tree], matrix: np.ndarray, max_depth: int | None = None) -> np.ndarray:
-    """The value that each tree gives each row, cutting the trees off at ``max_depth`` if given."""
-    values = np.empty((len(trees), len(matrix)))
-    for place, tree in enumerate(trees):
-        _, _, _, value, _ = tree
-        reached = 0
-        for _, child in islice(_steps(tree, matrix), max_depth):
-            reached = child
-        values[place] = value[reached]
-    return values.T
+def tree_values(trees: Iterable[Tree], matrix: np.ndarray) -> np.ndarray:
+    """The value that each tree gives each row."""
+    return np.column_stack([_values(tree, matrix) for tree in trees])
 
 
-def value_summary(trees: Sequence[Tree], matrix: np.ndarray, max_depth: int | None = None) -> np.ndarray:
-    """The sum, count, least and greatest of each row's tree values."""
-    values = tree_values(trees, matrix, max_depth)
-    counts = np.full(len(matrix), len(trees))
-    return np.column_stack([values.sum(axis=1), counts, values.min(axis=1), values.max(axis=1)])
+def value_summary(trees: Iterable[Tree], matrix: np.ndarray, max_depth: int | None = None) -> np.ndarray:
+    """The sum, count, least and greatest of each row's tree values, cutting trees off at ``max_depth`` if given."""
+    total, count, least, greatest = (np.full(len(matrix), start) for start in (0.0, 0.0, np.inf, -np.inf))
+    for tree in trees:
+        values = _values(tree, matrix, max_depth)
+        total, count = total + values, count + 1
+        least, greatest = np.minimum(least, values), np.maximum(greatest, values)
+    return np.column_stack([total, count, least, greatest])
 
 
-def path_credits(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:
+def path_credits(trees: Iterable[Tree], matrix: np.ndarray) -> np.ndarray:
     """Per feature, the summed change in node value at its splits; last, the summed root values."""
     credits = np.zeros((len(matrix), matrix.shape[1] + 1))
     rows = np.arange(len(matrix))
@@ -76,6 +70,14 @@ def path_credits(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:
     return credits
 
 
+def _values(tree: Tree, matrix: np.ndarray, max_depth: int | None = None) -> np.ndarray:
+    _, _, _, value, _ = tree
+    reached = np.zeros(len(matrix), np.intp)
+    for _, child in islice(_steps(tree, matrix), max_depth):
+        reached = child
+    return value[reached]
+
+
 def _steps(tree: Tree, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Move all rows down one level at a time, yielding the nodes that they leave and reach."""
     feature, threshold, children, _, depth = tree
@@ -83,6 +85,6 @@ def _steps(tree: Tree, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndar
     node = np.zeros(len(matrix), np.intp)
     for _ in range(depth):
         goes_left = cells.take(row_starts + feature.take(node)) <= threshold.take(node)
-        child = children.take(2 * node + goes_left)
+        child = children.take(2 * node + goes_left).astype(np.intp)
         yield node, child
         node = child

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import extend, summarize
+from quotemill.operators.signals import NOISE
 from quotemill.schema import PREDICTION
+from quotemill.series import BY_TICKER, Series
 
 ERROR = f"(target - {PREDICTION})"
 MAE = f"avg(abs({ERROR}))"
@@ -62,6 +64,26 @@ def scorecard(scored: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
     )
 
 
+def backtest(scored: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """Trade each series from close to close, with a stake of 1 and no costs; bars need positive prices.
+
+    A bar is ``held`` if its prediction is above its close. ``equity`` compounds the held bars and
+    ``hold_equity`` all of them. ``drawdown`` is the share that the equity has lost since its peak.
+    """
+    bars = scored.where("close_price > 0 AND target > 0").selectExpr(
+        *series.identity, f"{PREDICTION} - close_price > {NOISE} AS held", "ln(target) - ln(close_price) AS _growth"
+    )
+    bars = series.running_total(bars, "_traded", "_total", "if(held, _growth, 0D)").drop("_total")
+    bars = series.running_max(series.running_total(bars, "_kept", "_total", "_growth"), "_top", "_traded")
+    return bars.selectExpr(
+        *series.identity,
+        "held",
+        "exp(_traded) AS equity",
+        "exp(_kept) AS hold_equity",
+        "1 - exp(_traded - greatest(_top, 0D)) AS drawdown",
+    )
+
+
 def relative_error_quantiles(scored: DataFrame, by: Sequence[str], accuracy: int = 4000) -> DataFrame:
     """Approximate median and tail of the error as a share of the target, over positive targets."""
     sketched = summarize(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.clock import hour_start, week_start
 from quotemill.functions.sql import extend, struct_of, summarize
 from quotemill.operators.cleaning import clean_bars, with_finite_values
-from quotemill.schema import OHLCV
+from quotemill.schema import OHLCV, PRICES
 from quotemill.series import BY_SNAPSHOT, Series
 from quotemill.workspace import materialize
 
@@ -41,6 +41,37 @@ def consolidate(archive: DataFrame) -> DataFrame:
     )
 
 
+def adjustment_factors(archive: DataFrame, downloads: Series = BY_DOWNLOAD_TIME) -> DataFrame:
+    """For each snapshot, the ``price_factor`` and ``volume_factor`` that put it on its ticker's newest basis.
+
+    The provider rescales all earlier bars at a split or dividend. The median ratio between a snapshot
+    and the next, over the finished bars with positive values that both hold, measures that and ignores
+    single corrections. A factor is the product of the ratios from its snapshot on; 1 where there is none.
+    """
+    downloads, measures = _sized(downloads, archive), {"price": "close_price", "volume": "volume"}
+    bars = clean_bars(archive.select(*BY_SNAPSHOT.identity, *measures.values()), BY_SNAPSHOT)
+    later = {f"_{name}": column for name, column in measures.items()}
+    seen = replace(downloads, keys=BAR).with_next(bars, _next_at="snapshot_at", **later)
+    medians = {name: f"median(if({own} > 0 AND {name} > 0, {name} / {own}, NULL))" for name, own in later.items()}
+    ratios = summarize(seen.where("bar_date < date(snapshot_at)"), (*SNAPSHOT, "_next_at"), **medians)
+    steps = downloads.with_next(archive.select(*SNAPSHOT).distinct(), _next_at="snapshot_at")
+    steps = materialize(steps.join(ratios, [*SNAPSHOT, "_next_at"], "left"), "ratios")
+    for name in measures:
+        change = f"coalesce(ln(_{name}), 0D)"
+        summed = downloads.running_total(steps, "_so_far", "_total", change)
+        factor = f"nvl2(_next_at, exp(_total - _so_far) * coalesce(_{name}, 1D), 1D)"
+        steps = extend(summed, **{f"{name}_factor": factor}).drop("_so_far", "_total")
+    return steps.select(*SNAPSHOT, "price_factor", "volume_factor")
+
+
+def adjust(archive: DataFrame, downloads: Series = BY_DOWNLOAD_TIME) -> DataFrame:
+    """``consolidate`` on one basis, so that bars which only older downloads hold don't jump at a split."""
+    bars = consolidate(archive).join(adjustment_factors(archive, downloads), list(SNAPSHOT))
+    prices = (f"{name} * price_factor AS {name}" for name in PRICES)
+    factors = ("price_factor", "volume_factor")
+    return bars.selectExpr(*BAR, "snapshot_at", *factors, *prices, "volume * volume_factor AS volume")
+
+
 def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming bars that are new or newer than the stored ones; both sides are unique per bar.
 

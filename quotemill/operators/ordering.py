@@ -1,43 +1,45 @@
 """Positions and ranks over a whole table, without sorting it in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
-from math import isfinite
+from math import ceil, isfinite
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import double, extend, quoted, summarize
+from quotemill.functions.sql import extend, quoted, summarize
 from quotemill.series import Series
 
-RANGES = 256
+_LEAST_RANGES = 64
+_MOST_RANGES = 1 << 18
+ROWS_PER_RANGE = 2_000_000
+
+
+def range_count(rows: DataFrame) -> int:
+    """Into how many ranges a stored table is cut, so that each suits a task and their totals can be collected."""
+    return min(max(ceil(rows.count() / ROWS_PER_RANGE), _LEAST_RANGES), _MOST_RANGES)
 
 
 def with_offset(rows: DataFrame, order: Sequence[str], name: str, weight: str, bucket: str) -> tuple[DataFrame, int]:
     """Add the total ``weight`` of all rows that come earlier in ``order``; also return the sum.
 
-    ``bucket`` is a SQL expression that cuts the order into a fixed number of ranges, numbered from
+    ``bucket`` is a SQL expression that cuts the order into ``range_count`` ranges, numbered from
     0. Only one total per range is collected. ``rows`` is read twice, so it should be a stored table.
     """
     ranged = extend(rows, _range=bucket)
     sizes = dict(summarize(ranged, ["_range"], size=f"sum({weight})").collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
+    start = f"{_constants(starts, 'bigint')}[_range]"
     within = f"sum({weight}) {Series(('_range',), tuple(order)).so_far()}"
     return extend(ranged, **{name: f"{start} + {within} - {weight}"}).drop("_range"), starts[-1]
 
 
 def quantile_bucket(rows: DataFrame, column: str) -> str:
     """A ``bucket`` for ``with_offset``: ranges of a numeric column that hold about equally many rows."""
-    quantiles = rows.approxQuantile(column, [step / RANGES for step in range(1, RANGES)], 0.25 / RANGES)
-    cuts = sorted(set(filter(isfinite, quantiles)))
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if({quoted(column)} <= {double(cuts[middle])}, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return search(0, len(cuts))
+    ranges = range_count(rows)
+    quantiles = rows.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    cuts = _constants(sorted({0.0, *filter(isfinite, quantiles)}), "double")
+    steps = _constants((1 << bit for bit in range(ranges.bit_length(), -1, -1)), "int")
+    return f"aggregate({steps}, 0, (n, step) -> if(get({cuts}, n + step - 1) < {quoted(column)}, n + step, n))"
 
 
 def with_descending_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -50,3 +52,8 @@ def with_descending_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
     ahead, _ = with_offset(ties, ["_negated"], "_ahead", "_tied", quantile_bucket(keyed, "_negated"))
     ranks = ahead.selectExpr("_negated", f"_ahead + 1 AS {quoted(name)}")
     return keyed.join(ranks, "_negated").drop("_negated")
+
+
+def _constants(values: Iterable[float], sql_type: str) -> str:
+    """An array of at least one number, in a form that is quick to parse however long it is."""
+    return f"cast(split('{','.join(map(repr, values))}', ',') AS array<{sql_type}>)"

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.forests.scoring import Scorer
 from quotemill.functions.sql import extend, struct_of, summarize
 from quotemill.operators import history
-from quotemill.operators.cleaning import clean_bars, prepare_series
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.examples import complete_rows
 from quotemill.operators.history import BAR, SNAPSHOT
 from quotemill.operators.indicators import LOOKBACK, with_indicators, with_indicators_where
 from quotemill.operators.quality import with_faults
-from quotemill.plans.files import with_prediction_lineage
+from quotemill.plans.files import PREDICTION_LINEAGE, with_prediction_lineage
 from quotemill.schema import INDICATORS, OHLCV, PREDICTION, ddl
 from quotemill.series import BY_SNAPSHOT, BY_TICKER, Series
 from quotemill.sources import bar_csv
@@ -98,9 +98,8 @@ class PredictionArchive:
     _LEDGER = """ticker string, snapshot_at timestamp_ntz, model_id bigint, bars bigint, scored_rows bigint,
         min_prediction double, mean_prediction double, max_prediction double, wave string"""
 
-    # Each wave scans the archive again, so their number is limited however large that is.
-    max_waves = 16
-    snapshots_per_wave = 1_000_000
+    # About the most work that a stop can lose.
+    bars_per_wave = 50_000_000
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -117,18 +116,27 @@ class PredictionArchive:
         return rows.join(self._ledger.read(), [*SNAPSHOT, "wave"], "left_semi").drop("wave")
 
     def rescore(self, archive: DataFrame, scorer: Scorer, run_time: datetime | None = None) -> int:
-        """Score the snapshots that the newest model hasn't scored yet, and return their number."""
+        """Score the snapshots that the newest model hasn't scored yet, and return their number.
+
+        However many waves there are, the archive is scanned once for its keys and once for its values.
+        """
         done = self._ledger.read().where(f"model_id = {scorer.newest_id}")
         sizes = summarize(archive.join(done, list(SNAPSHOT), "left_anti"), SNAPSHOT, bars="count(DISTINCT bar_date)")
         pending = materialize(sizes, "pending")
-        count = pending.count()
-        waves = min(ceil(count / self.snapshots_per_wave), self.max_waves)
-        for wave in range(waves):
-            snapshots = pending.where(f"pmod(xxhash64(ticker, snapshot_at), {waves}) = {wave}")
-            bars, series = prepare_series(archive.join(snapshots, list(SNAPSHOT), "left_semi"), BY_SNAPSHOT)
-            scored = scorer.predict(complete_rows(bars, series))
-            rows = scored.select(*series.identity, "close_price", "model_id", PREDICTION)
-            self._publish(extend(snapshots, model_id=scorer.newest_id), with_prediction_lineage(rows, run_time))
+        count, total, longest = pending.selectExpr("count(*)", "coalesce(sum(bars), 0)", "max(bars)").first()
+        waves = ceil(total / self.bars_per_wave)
+        wave = f"pmod(xxhash64(ticker, snapshot_at), {max(waves, 1)})"
+        due = archive.select(*BY_SNAPSHOT.identity, *OHLCV).join(pending, list(SNAPSHOT), "left_semi")
+        due = extend(due, _wave=wave)
+        with scratch_scope():
+            if waves > 1:
+                due = materialize(due.hint("rebalance", "_wave"), "waves", partition_by=["_wave"])
+            for number in range(waves):
+                series = BY_SNAPSHOT if longest <= BY_SNAPSHOT.block_rows else BY_SNAPSHOT.segmented_by_day()
+                bars = series.distribute(clean_bars(due.where(f"_wave = {number}"), series))
+                scored = with_prediction_lineage(scorer.predict(complete_rows(bars, series)), run_time)
+                rows = scored.select(*series.identity, "close_price", "model_id", PREDICTION, *PREDICTION_LINEAGE)
+                self._publish(extend(pending.where(f"{wave} = {number}"), model_id=scorer.newest_id), rows)
         return count
 
     def _publish(self, snapshots: DataFrame, rows: DataFrame) -> None:

@@ -4,6 +4,7 @@ Each file is parsed and labelled once, however often it is listed; only finished
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from itertools import compress
@@ -22,9 +23,10 @@ from quotemill.operators.examples import TEST_FRACTION, held_out_count, labelled
 from quotemill.operators.joins import fan_out
 from quotemill.operators.ordering import quantile_bucket, with_offset
 from quotemill.plans.files import build_features, score_files
-from quotemill.schema import INDICATORS, OHLCV, RAW_HEADERS
+from quotemill.schema import FEATURES, INDICATORS, OHLCV
 from quotemill.series import Series
-from quotemill.sources.bar_csv import BarFiles, read_outputs
+from quotemill.sources.bar_csv import BarFiles, missing_columns, read_outputs
+from quotemill.sources.objects import NOT_FOUND, fetch_texts
 from quotemill.sources.raw_files import fetch_files
 from quotemill.workspace import materialize, store
 
@@ -34,20 +36,38 @@ EXAMPLE = ("entry_id", "line_no")
 
 
 class TrainingList:
-    """``entries`` has an ``entry_id``, which gives the order, and a ``file_name`` below the root ``lake``."""
+    """``entries`` has an ``entry_id``, which gives the order, and a ``file_name``; ``files`` are those found."""
 
-    def __init__(self, entries: DataFrame, lake: str):
+    def __init__(self, entries: DataFrame, files: BarFiles):
         self.entries = entries.select("entry_id", "file_name")
-        self.files = BarFiles(fetch_files(entries.where(names.is_raw_csv("file_name")), lake))
+        self.files = files
+
+    @classmethod
+    def of_raw_files(cls, entries: DataFrame, lake: str) -> "TrainingList":
+        """A list of raw CSV files below the root ``lake``. Other names aren't looked for."""
+        return cls(entries, BarFiles(fetch_files(entries.where(names.is_raw_csv("file_name")), lake)))
+
+    @classmethod
+    def of_feature_files(cls, entries: DataFrame, root: str) -> "TrainingList":
+        """A list of feature files below ``root``. A raw file's name stands for the feature file made from it."""
+        own_name = f"if({names.is_raw_csv('file_name')}, {names.output_file('file_name')}, file_name)"
+        files = fetch_texts(entries.select("file_name").distinct(), root, own_name)
+        return cls(entries, BarFiles(materialize(files, "features"), INDICATORS))
 
     def report_unread(self, path: str) -> DataFrame:
-        """Write the entries whose file doesn't exist, or is no raw CSV file, to a new table."""
-        unread = self.entries.join(self.files.catalog, "file_name", "left_anti")
-        unread = store(extend(unread, reason=f"if({names.is_raw_csv('file_name')}, 'not_found', 'not_raw_csv')"), path)
+        """Write the entries whose file wasn't found or can't be read, with that ``reason``, to a new table."""
+        outcomes = self.files.catalog.selectExpr("file_name", "coalesce(read_error, '') AS reason")
+        unread = self.entries.join(outcomes, "file_name", "left").fillna(NOT_FOUND, "reason")
+        unread = store(unread.where("reason != ''"), path)
         if count := unread.count():
-            log.warning("%d listed files don't exist or aren't raw CSV files; see %s.", count, path)
+            log.warning("%d listed files weren't found or can't be read; see %s.", count, path)
         return unread
 
+    def columns_among(self, wanted: Sequence[str]) -> list[str]:
+        """Those of the ``wanted`` columns that at least one of the files has."""
+        somewhere = self.files.catalog.selectExpr(*(f"any({missing_columns([name])} = '')" for name in wanted))
+        return list(compress(wanted, somewhere.first()))
+
     def stacked_bars(self) -> DataFrame:
         """The lines of all entries, matched by column name, under one running ``row_index``."""
         series = self.files.series
@@ -56,13 +76,14 @@ class TrainingList:
 
     def examples(self) -> DataFrame:
         """Each listed file's labelled, complete rows, once."""
-        return labelled_rows(self.files.bars, self.files.series)
+        return self.files.apply(labelled_rows)
 
     def split_pooled(self, examples: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
         """Give each entry its file's examples, and hold out the tail of the whole list."""
         stacked, total = self._stack(examples, self.files.series, "example_index")
         first_test = f"{total}L - {held_out_count(f'{total}L', test_fraction)}"
-        return extend(stacked, split=f"if(example_index < {first_test}, 'train', 'test')")
+        numbered = extend(stacked, test_index=f"example_index - ({first_test})")
+        return extend(numbered, split="if(test_index < 0, 'train', 'test')")
 
     def split_each(self, examples: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
         """Give each entry its file's examples, and hold out the tail of every entry."""
@@ -78,11 +99,12 @@ class TrainingList:
 
 
 class TrainingRun(NamedTuple):
-    """A published model, its metrics by split and the examples behind them."""
+    """A published model, its metrics by split, its scored examples and the last held-out ones of those."""
 
     model_id: int
     metrics: DataFrame
     examples: DataFrame
+    last_errors: DataFrame
 
 
 def train_from_list(
@@ -93,28 +115,22 @@ def train_from_list(
     pooled_split: bool = False,
     run_time: datetime | None = None,
 ) -> TrainingRun:
-    """Write the listed files' feature CSVs, train on what they hold and publish the forest.
+    """Write the feature CSVs of the listed raw files, train on what they hold and publish the forest.
 
-    The tables ``metrics``, ``importances``, ``residuals`` and ``unread_entries`` are written to
-    ``reports/{model_id}`` in the registry's folder.
+    The tables ``metrics``, ``importances``, ``residuals`` (by test position), ``last_errors`` (of each
+    held-out stretch) and ``unread_entries`` are written to ``reports/{model_id}`` in the registry's folder.
     """
-    report = build_features(listed.files, feature_folder, run_time)
-    features = _features_in(report)
-    rows = read_outputs(report, feature_folder, INDICATORS)
-    labelled = with_target(rows, listed.files.series).where(all_present((*features, "target")))
-    split = listed.split_pooled if pooled_split else listed.split_each
-    examples = materialize(split(labelled.select("file_name", "line_no", "bar_date", *features, "target")), "examples")
+    rows = read_outputs(build_features(listed.files, feature_folder, run_time), feature_folder, INDICATORS)
+    features = [*listed.columns_among(OHLCV), *INDICATORS]
+    return _train(listed, with_target(rows, listed.files.series), features, registry, settings, pooled_split)
 
-    forest = fit_forest(examples.where("split = 'train'"), settings, features, identity=EXAMPLE)
-    model_id = registry.publish(forest)
-    reports, scored = f"{registry.path}/reports/{model_id}", forest.predict(examples)
-    listed.report_unread(f"{reports}/unread_entries")
-    top_importances(examples.sparkSession, forest).write.parquet(f"{reports}/importances")
-    residuals = evaluation.with_residuals(scored.where("split = 'test'"))
-    residuals = residuals.select(*EXAMPLE, "file_name", "bar_date", "actual", "predicted", "residual")
-    residuals.write.parquet(f"{reports}/residuals")
-    metrics = extend(evaluation.metrics(scored), trees=str(settings.trees), max_depth=str(settings.max_depth))
-    return TrainingRun(model_id, store(metrics, f"{reports}/metrics"), examples)
+
+def train_from_features(
+    listed: TrainingList, registry: ModelRegistry, settings: ForestSettings = FULL_FOREST, pooled_split: bool = False
+) -> TrainingRun:
+    """``train_from_list`` for a list ``of_feature_files``, whose values are taken as they stand."""
+    labelled = listed.files.apply(with_target)
+    return _train(listed, labelled, listed.columns_among(FEATURES), registry, settings, pooled_split)
 
 
 def bootstrap(
@@ -131,12 +147,31 @@ def bootstrap(
     folder ``features`` below ``output``.
     """
     run = None
-    if not registry.stored():
+    if not registry.newest().models:
         run = train_from_list(listed, f"{output}/features", registry, settings, run_time=run_time)
     return score_files(files, registry.newest(), output, run_time), run
 
 
-def _features_in(report: DataFrame) -> list[str]:
-    """The features for which at least one of the reported files has a column."""
-    somewhere = [f"any(find_in_set('{RAW_HEADERS[name]}', missing_features) = 0)" for name in OHLCV]
-    return [*compress(OHLCV, report.selectExpr(*somewhere).first()), *INDICATORS]
+def _train(
+    listed: TrainingList,
+    labelled: DataFrame,
+    features: Sequence[str],
+    registry: ModelRegistry,
+    settings: ForestSettings,
+    pooled_split: bool,
+) -> TrainingRun:
+    usable = labelled.where(all_present((*features, "target")))
+    split = listed.split_pooled if pooled_split else listed.split_each
+    examples = materialize(split(usable.select("file_name", "line_no", "bar_date", *features, "target")), "examples")
+    forest = fit_forest(examples.where("split = 'train'"), settings, features, identity=EXAMPLE)
+    model_id = registry.publish(forest)
+
+    reports, scored = f"{registry.path}/reports/{model_id}", evaluation.with_residuals(forest.predict(examples))
+    listed.report_unread(f"{reports}/unread_entries")
+    top_importances(examples.sparkSession, forest).write.parquet(f"{reports}/importances")
+    reported = (*EXAMPLE, "file_name", "bar_date", "test_index", "actual", "predicted", "residual")
+    residuals = store(scored.where("split = 'test'").select(*reported), f"{reports}/residuals")
+    last = Series(() if pooled_split else ("entry_id",), ("test_index",)).latest(residuals)
+    last_errors = store(last.selectExpr(*reported, "abs(residual) AS last_error"), f"{reports}/last_errors")
+    metrics = extend(evaluation.metrics(scored), trees=str(settings.trees), max_depth=str(settings.max_depth))
+    return TrainingRun(model_id, store(metrics, f"{reports}/metrics"), scored, last_errors)

@@ -27,6 +27,11 @@ def consolidated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.consolidate(Tables(spark, data_dir).read("snapshot_bars"))
 
 
+def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per ticker on its newest download's price basis, with older downloads rescaled."""
+    return history.adjust(Tables(spark, data_dir).read("snapshot_bars"))
+
+
 def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every bar, with the period in which it was the known value."""
     return history.bar_versions(Tables(spark, data_dir).read("snapshot_bars"))

@@ -32,7 +32,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw CSV file, its accepted and rejected lines and the columns it lacks."""
-    return files.audit_files(Tables(spark, data_dir).raw_csv_files(), f"{scratch_folder(spark, 'audit')}/quarantine")
+    quarantine = f"{scratch_folder(spark, 'audit')}/quarantine"
+    return files.audit_files(Tables(spark, data_dir).raw_csv_files(), quarantine).drop("read_error")
 
 
 def tag_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

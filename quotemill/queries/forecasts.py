@@ -8,6 +8,7 @@ from quotemill.operators import evaluation
 from quotemill.operators.examples import IS_EXAMPLE, latest_stored_rows
 from quotemill.queries.tables import Tables
 from quotemill.schema import PREDICTION
+from quotemill.series import BY_SNAPSHOT
 
 
 def score_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def score_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five dates, closes and predictions of every download."""
     tables = Tables(spark, data_dir)
-    latest = latest_stored_rows(tables.read("snapshot_bars"), tables.by_snapshot, count=5)
+    latest = latest_stored_rows(tables.read("snapshot_bars"), BY_SNAPSHOT, count=5)
     scored = tables.models.newest().predict(latest)
     return scored.select("ticker", "snapshot_at", "recency", "bar_date", "close_price", PREDICTION)
 
@@ -28,7 +29,7 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast that each download gave at the time, from its own bars and the model then in force."""
     tables = Tables(spark, data_dir)
-    return forecasts.as_of_forecasts(tables.read("snapshot_bars"), tables.models.all(), tables.by_snapshot)
+    return forecasts.as_of_forecasts(tables.read("snapshot_bars"), tables.models.all())
 
 
 def realised_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def realised_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five bars ahead for every ticker, feeding each predicted close back into the indicators."""
     tables = Tables(spark, data_dir)
-    return forecasts.multi_step_forecasts(tables.read("daily_bars"), tables.models.newest(), series=tables.by_ticker)
+    return forecasts.multi_step_forecasts(tables.read("daily_bars"), tables.models.newest())
 
 
 def top_expected_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def forecast_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest forecast as a base value plus one contribution per feature."""
     tables = Tables(spark, data_dir)
-    latest = latest_stored_rows(tables.read("daily_bars"), tables.by_ticker)
+    latest = latest_stored_rows(tables.read("daily_bars"))
     parts = forecasts.attributions(latest, tables.models.newest(), keep=["ticker", "bar_date"])
     return parts.select("ticker", "feature", "bar_date", "base_value", "contribution")
 
@@ -91,7 +92,7 @@ def residual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last test example, with its actual close, prediction and their distance."""
     tables = Tables(spark, data_dir)
-    last = latest_stored_rows(tables.read("daily_bars"), tables.by_ticker, where=IS_EXAMPLE)
+    last = latest_stored_rows(tables.read("daily_bars"), where=IS_EXAMPLE)
     residuals = evaluation.with_residuals(tables.models.newest().predict(last))
     return residuals.select("ticker", "bar_date", "actual", "predicted", "abs_error")
 
@@ -102,6 +103,12 @@ def ticker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.scorecard(tables.models.newest().predict(tables.held_out_set()))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding a ticker only when the newest forest expects a rise would have made of its test period."""
+    tables = Tables(spark, data_dir)
+    return evaluation.backtest(tables.models.newest().predict(tables.held_out_set()), tables.by_ticker)
+
+
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploaded forests, month by month, on the same held-out rows."""
     tables = Tables(spark, data_dir)

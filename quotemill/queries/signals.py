@@ -27,8 +27,7 @@ def squeeze_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_indicator_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's latest indicators, with its market rank by RSI and by relative ATR."""
-    tables = Tables(spark, data_dir)
-    return signals.market_screen(tables.read("daily_bars"), tables.by_ticker)
+    return signals.market_screen(Tables(spark, data_dir).read("daily_bars"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ def has_statement(query: str) -> bool:
     return (_FOLDER / f"{query}.sql").is_file()
 
 
-def statement(query: str) -> str:
-    """One self-contained statement for ``query``."""
+def statement(query: str, text: str | None = None) -> str:
+    """One self-contained statement for ``query``, from its file or from a ``text`` in the same form."""
     tables: dict[str, str] = {}
 
     def add(name: str) -> None:
-        body = _text(name)
+        body = _text(name, text if name == query else None)
         if uses := _USES.match(body):
             for other in uses[1].split(", "):
                 add(other)
@@ -32,6 +32,6 @@ def statement(query: str) -> str:
     return "WITH " + ",\n".join(tables.values()) + f"\nSELECT * FROM {query}"
 
 
-def _text(name: str) -> str:
-    template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip())
+def _text(name: str, given: str | None = None) -> str:
+    template = Template(given or (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip())
     return template.substitute({other: _text(other) for other in template.get_identifiers()})

@@ -43,7 +43,7 @@ class Tables:
         return read_raw_files(self._spark, self.path("raw_files"))
 
     def training_list(self) -> TrainingList:
-        return TrainingList(self.read("training_list"), self.path("raw_files"))
+        return TrainingList.of_raw_files(self.read("training_list"), self.path("raw_files"))
 
     def daily_bars(self) -> DataFrame:
         """The provider's prices and volumes, cleaned; a series of them is ``by_ticker``."""

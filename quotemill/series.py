@@ -67,7 +67,11 @@ class Series:
         span = bars.selectExpr(f"datediff(max({day}), min({day}))").first()[0]
         if span is None or span < self.block_rows:
             return self
-        return self.segmented_if_long(bars, f"floor(unix_date({day}) / {self.block_rows})")
+        return self.segmented_if_long(bars, self.segmented_by_day().segment)
+
+    def segmented_by_day(self) -> Series:
+        """This series of daily bars, cut into stretches of ``block_rows`` days."""
+        return replace(self, segment=f"floor(unix_date({quoted(self.order[0])}) / {self.block_rows})")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Make the shuffle that windows over this series need anyway, but at full width."""
@@ -93,6 +97,19 @@ class Series:
         placed = within.join(materialize(offsets, "offsets"), list(segment_keys), "left")
         return placed.selectExpr(*map(quoted, rows.columns), f"_end - _size + _within AS {so_far}", total)
 
+    def running_max(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the greatest ``value`` up to and including each row."""
+        if self.segment is None:
+            return extend(rows, **{name: f"max({value}) {self.so_far()}"})
+
+        segment_keys = (*self.keys, "_segment")
+        segmented = extend(rows, _segment=self.segment)
+        earlier = Series(self.keys, ("_segment",)).over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        peaks = extend(summarize(segmented, segment_keys, _peak=f"max({value})"), _peak=f"max(_peak) {earlier}")
+        within = extend(segmented, _within=f"max({value}) {Series(segment_keys, self.order).so_far()}")
+        placed = within.join(materialize(peaks, "peaks"), list(segment_keys), "left")
+        return placed.selectExpr(*map(quoted, rows.columns), f"greatest(_peak, _within) AS {quoted(name)}")
+
     def rolling(
         self,
         rows: DataFrame,

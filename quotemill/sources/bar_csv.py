@@ -13,20 +13,27 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import names
 from quotemill.functions.csv_fields import parse, render, split_fields, unquote
-from quotemill.functions.sql import extend, finite, text
-from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, DERIVED_HEADERS, OHLCV, RAW_HEADERS
+from quotemill.functions.sql import extend, finite, text, text_array
+from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, INDICATORS, OHLCV, RAW_HEADERS
 from quotemill.series import BY_FILE, Series
 from quotemill.sources.objects import Enrichment, fetch_texts, write_lines, write_texts
+from quotemill.sources.raw_files import is_fetched
 from quotemill.workspace import materialize, store, task_count
 
 # Long files are parsed in chunks of this many lines, each in whichever task it falls to.
 CHUNK_LINES = 10_000
 
-# A file's ``layout`` has one bit for each raw column that its header names.
-_LAYOUT_BITS = {name: 1 << place for place, name in enumerate(RAW_HEADERS)}
+# A file's ``layout`` has one bit for each raw column and indicator that its header names.
+_LAYOUT_BITS = {name: 1 << place for place, name in enumerate((*RAW_HEADERS, *INDICATORS))}
+_LONG = "long"
 
+# From the bars of some files, and the series that they form, to other rows.
+FileStep = Callable[[DataFrame, Series], DataFrame]
 
-def parse_lines(files: DataFrame, spread: bool = True) -> DataFrame:
+
+def parse_lines(
+    files: DataFrame, spread: bool = True, indicators: Sequence[str] = (), replaced: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-empty line after the header, with the raw columns typed and null where absent.
 
     ``fault`` is 'bad_shape' for an open quote or a wrong number of fields, 'bad_date' for a line
@@ -34,11 +41,12 @@ def parse_lines(files: DataFrame, spread: bool = True) -> DataFrame:
     as CSV text. The file's own columns, other than its text, are kept on every line.
 
     ``spread`` deals the text out to the tasks in chunks; without it, lines stay where their file is.
+    The given ``indicators`` are read too, and the ``replaced`` columns are left out of the unknown ones.
     """
     carried = [name for name in files.columns if name != "csv_text"]
-    numbers = [name for name in RAW_HEADERS if COLUMN_TYPES[name] == "double"]
+    numbers = [name for name in RAW_HEADERS if COLUMN_TYPES[name] == "double"] + list(indicators)
     others = [name for name in RAW_HEADERS if name not in numbers]
-    lines, fields = _split_lines(files, RAW_HEADERS, spread)
+    lines, fields = _split_lines(files, (*RAW_HEADERS, *indicators), spread, (*indicators, *replaced))
     # One loop over the numbers: spelt out column by column, the code grows too large to be compiled.
     texts = f"transform(array({', '.join(fields[name] for name in numbers)}), field -> {unquote('field')})"
     lines = extend(lines, **{name: unquote(fields[name]) for name in others})
@@ -57,19 +65,20 @@ def parse_lines(files: DataFrame, spread: bool = True) -> DataFrame:
     )
 
 
-def parse_bars(files: DataFrame, spread: bool = True) -> DataFrame:
+def parse_bars(files: DataFrame, **options) -> DataFrame:
     """The lines of ``parse_lines`` that have no fault."""
-    return parse_lines(files, spread).where("fault IS NULL").drop("fault", "line")
+    return parse_lines(files, **options).where("fault IS NULL").drop("fault", "line")
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Each file's name, size in bytes and header: its ``layout`` and ``other_names``."""
-    return _with_header(files).selectExpr("file_name", "octet_length(csv_text) AS size", "layout", "other_names")
+def describe_files(files: DataFrame, replaced: Sequence[str] = ()) -> DataFrame:
+    """Each file's name, size in bytes, header (its ``layout`` and ``other_names``) and ``read_error``, if any."""
+    described = _with_header(_with_read_error(files), replaced)
+    return described.selectExpr("file_name", "octet_length(csv_text) AS size", "layout", "other_names", "read_error")
 
 
 def missing_columns(required: Iterable[str]) -> str:
-    """The header names of the ``required`` raw columns that a file lacks, joined by commas."""
-    absent = "".join(f", if({_has_column(name)}, NULL, '{RAW_HEADERS[name]}')" for name in required)
+    """The header names of the ``required`` columns that a file lacks, joined by commas."""
+    absent = "".join(f", if({_has_column(name)}, NULL, '{CSV_HEADERS[name]}')" for name in required)
     return f"concat_ws(','{absent})"
 
 
@@ -88,13 +97,16 @@ def with_tagged_ticker(lines: DataFrame) -> DataFrame:
 
 
 class BarFiles:
-    """A set of files, each taken as a series of its own, that are to get one output each."""
+    """A set of files, each taken as a series of its own. Its bars include those ``indicators`` that are named."""
 
     # About a block of ordinary lines.
     long_file_bytes = 4 << 20
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, indicators: Sequence[str] = ()):
         self._files = files
+        self._indicators = indicators
+        self._is_long = f"octet_length(csv_text) > {self.long_file_bytes}"
+        self._segmented = replace(BY_FILE, segment=f"struct(bar_date, line_no DIV {BY_FILE.block_rows})")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -104,65 +116,109 @@ class BarFiles:
     @cached_property
     def series(self) -> Series:
         """The order of each file's bars, segmented if some file is too long for one task."""
-        if self.catalog.where(f"size > {self.long_file_bytes}").isEmpty():
-            return BY_FILE
-        return replace(BY_FILE, segment=f"struct(bar_date, line_no DIV {BY_FILE.block_rows})")
+        return BY_FILE if self.catalog.where(f"size > {self.long_file_bytes}").isEmpty() else self._segmented
 
     @cached_property
     def bars(self) -> DataFrame:
-        """The files' accepted lines. Short files are shuffled whole, and their windows need no more."""
+        """The files' accepted lines."""
+        return self.apply(lambda bars, series: bars)
+
+    def apply(self, step: FileStep) -> DataFrame:
+        """The rows that ``step`` makes of all files. Only the long ones are segmented.
+
+        The short ones are shuffled whole, and their windows need no more.
+        """
         if self.series.segment is None:
-            return parse_bars(self._files.repartition(task_count(self._files.sparkSession), "file_name"), spread=False)
-        return materialize(parse_bars(self._files), "lines")
+            return step(self._short_bars(self._dealt(self._files)), BY_FILE)
+        short = step(self._short_bars(self._dealt(self._files.where(f"NOT {self._is_long}"))), BY_FILE)
+        return short.unionByName(step(self._long_bars(), self._segmented))
 
     def write_outputs(
         self,
-        rows: DataFrame,
+        step: FileStep,
         root: str,
         added: Sequence[str],
         receipt: Sequence[str] = (),
         enrich: Enrichment | None = None,
+        where: str = "true",
     ) -> DataFrame:
         """Replace each file's output below ``root``: its own columns, then ``added`` and the source line.
 
-        A file without rows gets just a header, so that no earlier output outlives its input.
+        The rows are those that ``step`` makes, with the columns of ``enrich``, as far as they meet ``where``.
+        A file without any gets just a header, so that no earlier output outlives its input; one that
+        can't be read keeps its output. Unless some files are long, all are read only once.
 
-        Returns the run's report, which is also kept below ``root``: per file its ``missing_features``,
-        the ``rows`` written and the ``receipt`` expressions of the last one.
+        Returns the run's report, which is also kept below ``root``: per file its ``read_error`` and
+        ``missing_features``, the rows ``offered`` by the step, the ``rows`` written and the ``receipt``
+        expressions of the last one.
         """
-        header = _output_line(lambda name: text(CSV_HEADERS[name]), "other_names", added)
+        header = _output_line(_header_field, "other_names", added)
         line = _output_line(lambda name: render(name, COLUMN_TYPES[name]), "other_fields", added)
         target, marker = names.output_file("file_name"), names.SUCCESS_MARKER
 
-        rows = extend(rows, source_line="line_no")
-        written = write_lines(rows, root, BY_FILE, target, header, line, receipt, marker, enrich)
-        report = self.catalog.join(written, "file_name", "left")
-        report = extend(report, rows="coalesce(lines, 0)", missing_features=missing_columns(OHLCV)).drop("lines")
-        report = store(report, f"{root}/{names.REPORTS_FOLDER}/{uuid.uuid4().hex}")
-        write_texts(report.where("rows = 0"), root, target, rf"concat({header}, '\n')", ["file_name"], marker)
-        return report.drop("size", "layout", "other_names")
+        def write(files: DataFrame, rows: DataFrame, in_place: Enrichment | None) -> DataFrame:
+            def report(written: DataFrame) -> DataFrame:
+                return describe_files(files, added).join(written, "file_name", "left")
+
+            rows, chosen = extend(rows, source_line="line_no"), f"if({where}, {line}, NULL)"
+            return write_lines(rows, root, BY_FILE, target, header, chosen, receipt, marker, in_place, report)
+
+        deferred = _with_read_error(self._files).selectExpr(
+            "file_name",
+            f"if({self._is_long}, '', csv_text) AS csv_text",
+            f"if({self._is_long}, '{_LONG}', read_error) AS read_error",
+        )
+        # Parsing and reporting read the same columns of this shuffle, which is why Spark makes it only once.
+        dealt = extend(self._dealt(deferred), csv_text="nvl2(read_error, '', csv_text)")
+        report = write(dealt, step(self._short_bars(dealt, added), BY_FILE), enrich)
+        if not report.where(f"read_error = '{_LONG}'").isEmpty():
+            rows = step(self._long_bars(added), self._segmented)
+            long = write(self._files.where(self._is_long), enrich(rows) if enrich else rows, None)
+            report = report.where(f"read_error IS DISTINCT FROM '{_LONG}'").unionByName(long)
+        self.catalog = report.select("file_name", "size", "layout", "other_names", "read_error")
+
+        counts = {"offered": "coalesce(offered, 0)", "rows": "coalesce(lines, 0)"}
+        report = extend(report, **counts, missing_features=f"nvl2(read_error, '', {missing_columns(OHLCV)})")
+        blank = report.where("offered = 0 AND read_error IS NULL")
+        write_texts(blank, root, target, rf"concat({header}, '\n')", ["file_name"], marker)
+        report = report.drop("size", "layout", "other_names", "lines")
+        return store(report, f"{root}/{names.REPORTS_FOLDER}/{uuid.uuid4().hex}")
+
+    def _dealt(self, files: DataFrame) -> DataFrame:
+        return files.repartition(task_count(files.sparkSession), "file_name")
+
+    def _short_bars(self, dealt: DataFrame, replaced: Sequence[str] = ()) -> DataFrame:
+        return parse_bars(dealt, spread=False, indicators=self._indicators, replaced=replaced)
+
+    def _long_bars(self, replaced: Sequence[str] = ()) -> DataFrame:
+        long = self._files.where(self._is_long)
+        return materialize(parse_bars(long, indicators=self._indicators, replaced=replaced), "lines")
 
 
 def read_outputs(report: DataFrame, root: str, added: Sequence[str]) -> DataFrame:
     """The rows that ``write_outputs`` reported, stacked by column name, under their input's name and line."""
     parts = f"int(ceil(rows / {CHUNK_LINES}))"
     outputs = fetch_texts(report.where("rows > 0"), root, names.output_file("file_name"), parts)
-    lines, fields = _split_lines(outputs, (*RAW_HEADERS, *added, "source_line"), spread=False)
+    lost = "raise_error(concat('The output of ', file_name, ' is unreadable: ', read_error))"
+    outputs = outputs.selectExpr("file_name", f"nvl2(read_error, {lost}, csv_text) AS csv_text")
+    lines, fields = _split_lines(outputs, (*RAW_HEADERS, *added), spread=False)
     # These fields are the library's own writing, so plain casts will do.
     return lines.selectExpr(
         "file_name",
-        f"bigint({fields['source_line']}) AS line_no",
+        "bigint(element_at(_fields, -1)) AS line_no",
         f"nullif({unquote(fields['ticker'])}, '') AS ticker",
         *(f"try_cast({fields[name]} AS {COLUMN_TYPES[name]}) AS {name}" for name in ("bar_date", *BAR_VALUES, *added)),
     )
 
 
-def _split_lines(files: DataFrame, columns: Iterable[str], spread: bool) -> tuple[DataFrame, dict[str, str]]:
+def _split_lines(
+    files: DataFrame, columns: Sequence[str], spread: bool, replaced: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, str]]:
     """The files' data lines, and for each column the expression of its field, null if the file lacks it."""
     places = ", ".join(f"int(array_position(_names, '{CSV_HEADERS[name]}')) - 1" for name in columns)
     kept = [*files.drop("csv_text").columns, "layout", "other_names", "_unknown_at", "_width", "_places"]
     text_lines = r"split(replace(csv_text, '\r\n', '\n'), '\n')"
-    chunks = extend(_with_header(files), _places=f"array({places})", _first="1", _lines=text_lines)
+    chunks = extend(_with_header(files, replaced), _places=f"array({places})", _first="1", _lines=text_lines)
     if spread:
         chunk = f"named_struct('_first', n, '_lines', slice(_lines, n, {CHUNK_LINES}))"
         chunks = chunks.selectExpr(*kept, f"inline(transform(sequence(1, size(_lines), {CHUNK_LINES}), n -> {chunk}))")
@@ -179,6 +235,18 @@ def _has_column(name: str) -> str:
     return f"(layout & {_LAYOUT_BITS[name]} != 0)"
 
 
+def _with_read_error(files: DataFrame) -> DataFrame:
+    return files if is_fetched(files) else extend(files, read_error="string(NULL)")
+
+
+def _header_field(name: str) -> str:
+    """A column's header. Source lines that an earlier job recorded are carried, so this job's get a number."""
+    header = text(CSV_HEADERS[name])
+    if name != "source_line":
+        return header
+    return f"concat_ws('_', {header}, nullif(regexp_count(other_names, {header}), 0) + 1)"
+
+
 def _output_line(field: Callable[[str], str], unknown: str, added: Sequence[str]) -> str:
     """The ``field`` of each raw column that the file has, its ``unknown`` columns, then the added ones."""
     own = [f"if({_has_column(name)}, {field(name)}, NULL)" for name in RAW_HEADERS]
@@ -186,16 +254,17 @@ def _output_line(field: Callable[[str], str], unknown: str, added: Sequence[str]
     return f"concat_ws(',', {', '.join(fields)})"
 
 
-def _with_header(files: DataFrame) -> DataFrame:
+def _with_header(files: DataFrame, replaced: Sequence[str]) -> DataFrame:
     """Add the header's ``_names`` and ``_width``, its ``layout``, and its unknown columns and their places."""
     first_line = r"regexp_extract(csv_text, r'\A\uFEFF?([^\n]*?)(?:\r?\n|\z)')"
     files = extend(extend(files, _header=first_line), _header=f"coalesce({split_fields('_header')}, array())")
     files = extend(files, _names=f"transform(_header, field -> {unquote('field')})", _width="size(_header)")
-    raw, derived = (", ".join(f"'{name}'" for name in headers.values()) for headers in (RAW_HEADERS, DERIVED_HEADERS))
-    # Only the first column of a raw name binds. Derived columns are computed afresh, never carried.
-    is_known = f"name IN ({derived}) OR (name IN ({raw}) AND array_position(_names, name) = n + 1)"
+    raw, dropped = (text_array(CSV_HEADERS[name] for name in columns) for columns in (RAW_HEADERS, replaced))
+    # Only the first column of a raw name binds.
+    is_known = f"""array_contains({dropped}, name)
+        OR array_contains({raw}, name) AND array_position(_names, name) = n + 1"""
     files = extend(files, _unknown_at=f"array_compact(transform(_names, (name, n) -> if({is_known}, NULL, n)))")
-    bits = [f"if(array_contains(_names, '{RAW_HEADERS[name]}'), {bit}, 0)" for name, bit in _LAYOUT_BITS.items()]
+    bits = [f"if(array_contains(_names, '{CSV_HEADERS[name]}'), {bit}, 0)" for name, bit in _LAYOUT_BITS.items()]
     return extend(
         files,
         layout=" + ".join(bits),

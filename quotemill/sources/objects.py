@@ -6,6 +6,7 @@ through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure). Each obje
 by a move, and writing it again gives the same result, which makes task retries and reruns harmless.
 """
 
+import errno
 import hashlib
 import io
 import posixpath
@@ -19,12 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.folder import Folder
 from quotemill.functions.sql import extend
 from quotemill.series import Series
 from quotemill.workspace import materialize, task_count
 
+NOT_FOUND = "not_found"
+
 # A step that adds columns and leaves every row where it is.
 Enrichment = Callable[[DataFrame], DataFrame]
 
@@ -34,14 +38,19 @@ _UNWRITABLE_PART = re.compile(rf"{_UNREADABLE_PART.pattern}|\A[._]|[\x01-\x1f:]"
 _MAX_PART_BYTES = 240
 _MAX_NAME_BYTES = 800
 _FETCH_BATCH_BYTES = 16 << 20
+_FETCHED = pa.schema(
+    {"file_name": pa.string(), "created_at": pa.timestamp("us"), "csv_text": pa.string(), "read_error": pa.string()}
+)
+# Spark can't hold a longer value.
+_MAX_TEXT_BYTES = 2_000_000_000
 
 
-def stored_name(name: str, refused: re.Pattern = _UNWRITABLE_PART) -> str:
+def stored_name(name: str) -> str:
     """The path of an object below its root: its own name, unless that would be unsafe to use."""
     parts = name.split("/")
     if len(name.encode()) > _MAX_NAME_BYTES and len(parts) > 3:
         parts[1:-1] = ["/".join(parts[1:-1])]
-    return "/".join(_stored_part(part, refused) for part in parts)
+    return "/".join(map(_stored_part, parts))
 
 
 def write_lines(
@@ -54,94 +63,115 @@ def write_lines(
     receipt: Sequence[str] = (),
     marker: str | None = None,
     enrich: Enrichment | None = None,
+    report: Callable[[DataFrame], DataFrame] = lambda receipts: receipts,
 ) -> DataFrame:
     """Write each series as one text object; ``name``, ``header`` and ``line`` are SQL expressions.
 
     Lines stream through the task in order, so an object needn't fit in memory. Returns one receipt
-    per object: its keys, its number of ``lines`` and the ``receipt`` expressions of its last row.
-    An empty object called ``marker`` is put beside each finished one.
+    per object: its keys, the number of rows it was ``offered``, the ``receipt`` expressions of its last row,
+    and the number of ``lines`` written, which leaves out those that are null. An empty object called
+    ``marker`` is put beside each finished one.
 
     ``enrich`` adds columns once the rows are in place. Spark forgets how rows are partitioned after
-    a Python function, so applying one beforehand would cost a second shuffle.
+    a Python function, so applying one beforehand would cost a second shuffle. ``report`` turns the
+    receipts into the result within the same query, so it can share that shuffle too.
     """
     if enrich is None:
         # Rendered ahead of any shuffle, so that the task of a very long object has only to copy text.
         rows, line = extend(rows, _line=line), "_line"
-    numbered = extend(rows, lines=f"bigint(row_number() {series.over()})", _lines=f"count(*) {series.whole()}")
+    numbered = extend(rows, _no=f"row_number() {series.over()}", offered=f"count(*) {series.whole()}")
     placed = numbered.sortWithinPartitions(*series.identity)
-    pieces = (enrich(placed) if enrich else placed).selectExpr(
-        f"if(lines = 1, {name}, NULL) AS _opens",
-        rf"concat(if(lines = 1, concat({header}, '\n'), ''), {line}, '\n') AS _text",
-        "lines = _lines AS _closes",
+    pieces = extend(enrich(placed) if enrich else placed, _line=line).selectExpr(
+        f"if(_no = 1, {name}, NULL) AS _opens",
+        rf"concat_ws('\n', if(_no = 1, {header}, NULL), _line, '') AS _text",
+        "_no = offered AS _closes",
         *series.keys,
-        "lines",
+        "offered",
         *receipt,
+        "bigint(_line IS NOT NULL) AS lines",
     )
-    return _write(pieces, root, marker)
+    return materialize(report(_write(pieces, root, marker)), "receipts")
 
 
 def write_texts(
     objects: DataFrame, root: str, name: str, text: str, receipt: Sequence[str], marker: str | None = None
 ) -> DataFrame:
     """Write each row as one object, and return the ``receipt`` expressions of the rows written."""
-    pieces = objects.selectExpr(f"{name} AS _opens", f"{text} AS _text", "true AS _closes", *receipt)
-    return _write(pieces, root, marker)
+    pieces = objects.selectExpr(f"{name} AS _opens", f"{text} AS _text", "true AS _closes", *receipt, "0L AS lines")
+    return materialize(_write(pieces, root, marker).drop("lines"), "receipts")
 
 
 def fetch_texts(files: DataFrame, root: str, name: str = "file_name", parts: str = "1") -> DataFrame:
-    """``file_name`` and ``csv_text`` of each row whose object ``name`` exists. Nothing is listed.
+    """``file_name``, ``created_at``, ``csv_text`` and ``read_error`` of each row's object ``name``. Nothing is listed.
 
-    An object can come in several ``parts``, each of which repeats its header line.
+    An object that is ``NOT_FOUND`` or can't be opened has that as its error, and an empty text. An object
+    can come in several ``parts``, each of which repeats its header line.
     """
     spark = files.sparkSession
     wanted = files.selectExpr("file_name", f"{name} AS name", f"{parts} AS parts")
-    wanted = extend(wanted, part="explode(sequence(1, parts))")
-    task = partial(_fetch_task, Folder(spark, root).uri)
-    return wanted.repartition(task_count(spark), "name", "part").mapInArrow(task, "file_name string, csv_text string")
+    wanted = extend(wanted, part="explode(sequence(1, parts))").repartition(task_count(spark), "name", "part")
+    schema = from_arrow_schema(_FETCHED, prefer_timestamp_ntz=True)
+    return wanted.mapInArrow(partial(_fetch_task, Folder(spark, root).uri), schema)
 
 
 def _write(pieces: DataFrame, root: str, marker: str | None) -> DataFrame:
-    """Each piece has some ``_text``; an object's first names it in ``_opens``, and its last ``_closes`` it."""
+    """A piece is a ``_text`` of some ``lines``. An object's first names it in ``_opens``; its last ``_closes`` it."""
     task = partial(_write_task, Folder(pieces.sparkSession, root).uri, marker)
-    return materialize(pieces.mapInArrow(task, pieces.drop("_opens", "_text", "_closes").schema), "receipts")
+    return pieces.mapInArrow(task, pieces.drop("_opens", "_text", "_closes").schema)
 
 
 def _write_task(root: str, marker: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _open_root(root)
+    files, base = open_location(root)
     for batch in batches:
-        starts = sorted({0, *pc.indices_nonzero(batch["_opens"].is_valid()).to_pylist()})
+        starts, totals = sorted({0, *pc.indices_nonzero(batch["_opens"].is_valid()).to_pylist()}), []
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             if batch["_opens"][start].is_valid:
                 target = posixpath.join(base, stored_name(batch["_opens"][start].as_py()))
                 folder = posixpath.dirname(target)
                 draft = f"{folder}/_temporary-{uuid.uuid4().hex}"
                 files.create_dir(folder)
-                stream = files.open_output_stream(draft, compression=None)
+                stream, lines = files.open_output_stream(draft, compression=None), 0
             stream.write(b"".join(batch["_text"][start:end].cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+            lines += pc.sum(batch["lines"][start:end]).as_py()
             if batch["_closes"][end - 1].as_py():
+                totals.append(lines)
                 stream.close()
                 files.move(draft, target)
                 if marker:
                     files.open_output_stream(f"{folder}/{marker}").close()
-        yield batch.drop_columns(["_opens", "_text", "_closes"]).filter(batch["_closes"])
+        closing = batch.drop_columns(["_opens", "_text", "_closes", "lines"]).filter(batch["_closes"])
+        yield closing.append_column("lines", pa.array(totals, pa.int64()))
 
 
 def _fetch_task(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _open_root(root)
+    files, base = open_location(root)
     found, size = [], 0
     for batch in batches:
         for file_name, name, parts, part in zip(*(column.to_pylist() for column in batch.columns)):
             # Other writers may have used a name as it is that this one would have changed.
-            paths = (posixpath.join(base, stored_name(name, rule)) for rule in (_UNWRITABLE_PART, _UNREADABLE_PART))
-            if path := next((path for path in paths if files.get_file_info(path).is_file), None):
-                content = _read_part(files, path, part, parts)
-                found.append({"file_name": file_name, "csv_text": content.decode(errors="replace")})
-                size += len(content)
+            spellings = [name] * (not any(map(_UNREADABLE_PART.search, name.split("/")))) + [stored_name(name)]
+            fetched = _read_first(files, [posixpath.join(base, spelt) for spelt in spellings], part, parts)
+            found.append({"file_name": file_name, **fetched})
+            size += len(fetched["csv_text"])
             if size > _FETCH_BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(found)
+                yield pa.RecordBatch.from_pylist(found, _FETCHED)
                 found, size = [], 0
-    if found:
-        yield pa.RecordBatch.from_pylist(found)
+    yield pa.RecordBatch.from_pylist(found, _FETCHED)
+
+
+def _read_first(files: fs.FileSystem, paths: Sequence[str], part: int, parts: int) -> dict:
+    """The text and time of the first of ``paths`` that can be read, or else why there is none."""
+    error = NOT_FOUND
+    for path in paths:
+        try:
+            found = files.get_file_info(path)
+            if found.is_file and found.size <= parts * _MAX_TEXT_BYTES:
+                text = _read_part(files, path, part, parts).decode(errors="replace")
+                return {"csv_text": text, "created_at": found.mtime}
+            error = {fs.FileType.File: "too_large", fs.FileType.Unknown: "not_a_file"}.get(found.type, error)
+        except OSError as failure:
+            error = error if failure.errno == errno.ENAMETOOLONG else str(failure)
+    return {"csv_text": "", "read_error": error}
 
 
 def _read_part(files: fs.FileSystem, path: str, part: int, parts: int) -> bytes:
@@ -155,14 +185,14 @@ def _read_part(files: fs.FileSystem, path: str, part: int, parts: int) -> bytes:
         return header + file.read_at(end - start, start)
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_location(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for one of Hadoop's unescaped URIs, and the path within it."""
     location = urlsplit(quote(root, safe="/:@"))
     return fs.FileSystem.from_uri(location._replace(scheme=location.scheme.replace("s3a", "s3")).geturl())
 
 
-def _stored_part(part: str, refused: re.Pattern) -> str:
-    if len(part.encode()) <= _MAX_PART_BYTES and not refused.search(part):
+def _stored_part(part: str) -> str:
+    if len(part.encode()) <= _MAX_PART_BYTES and not _UNWRITABLE_PART.search(part):
         return part
     # The ending is kept, since it decides whether an object triggers scoring.
     ending = next(filter(part.endswith, (".csv", "_output", "")))

@@ -1,7 +1,6 @@
 """The lake's Parquet tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from quotemill.folder import Folder
 from quotemill.functions.clock import timestamp
@@ -38,12 +37,9 @@ def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: in
     if Folder(spark, path).is_file():
         # File streams refuse a path to a single file, but take a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return file_stream(spark, TABLE_SCHEMAS[table], files_per_batch).parquet(path)
-
-
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    """A reader of new files that, unlike Spark's default, doesn't ignore those with an old timestamp."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # By default, Spark ignores new files that have an old timestamp.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def replay_table(rows: DataFrame, table: str, time: str, batches: int, rows_per_file: int = 1000) -> DataFrame:

@@ -1,46 +1,50 @@
 """Landed files as rows of ``file_name``, ``created_at`` and ``csv_text``.
 
 Wherever a location is asked for, it is either real files or, if it ends in ``.parquet``, a table of
-such rows, which is how many small files are best kept.
+such rows, which is how many small files are best kept. Real files are listed and opened by the tasks.
+Their rows also have a ``read_error``: one that can't be read has an empty text, and stops nothing.
 """
 
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.folder import Folder
 from quotemill.functions import names
 from quotemill.functions.sql import extend, small_table
-from quotemill.sources.objects import fetch_texts
-from quotemill.sources.parquet import file_stream, read_table, rows_matching, stream_table
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+from quotemill.sources.listing import list_files
+from quotemill.sources.objects import NOT_FOUND, fetch_texts
+from quotemill.sources.parquet import read_table, rows_matching, stream_table
+from quotemill.workspace import materialize
 
 
 def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
-    """The raw CSV files at ``location``: one file, or the folder that stands for ``raw/``."""
+    """One file, whatever its name, or the CSV files in the folder that stands for ``raw/``."""
     if is_packed(location):
         return read_table(spark, location, "raw_files").where(names.is_raw_csv("file_name"))
     source = Folder(spark, location)
-    root = source.uri.rpartition("/")[0] if source.is_file() else source.uri
-    scan = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(location)
-    # Scans pass over files of length zero, which only the listing knows.
-    listed = small_table(spark, [(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    listed = extend(listed, modificationTime="timestamp(NULL)", content="binary('')")
-    files = _as_raw_files(scan, root)
-    empty = _as_raw_files(listed, root).join(files.select("file_name"), "file_name", "left_anti")
-    return files.unionByName(empty.where(names.is_raw_csv("file_name")))
+    if source.is_file():
+        root, _, name = source.uri.rpartition("/")
+        listed = _as_raw(small_table(spark, [(name,)], "name string"))
+    else:
+        root = source.uri
+        listed = _as_raw(list_files(spark.range(1, numPartitions=1), root)).where(names.is_raw_csv("file_name"))
+    # Stored, so that every step of a job sees the same files however many land meanwhile.
+    return fetch_texts(materialize(listed, "listing"), f"{root}/", "name")
 
 
 def stream_raw_files(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The ``watched`` files of the ``raw/`` folder at ``location``, as they land."""
+    """The ``watched`` files of the ``raw/`` folder at ``location``, as they land.
+
+    A real folder is listed at every trigger, and the state store remembers the names seen. Only a
+    table's Parquet files are limited by ``files_per_batch``.
+    """
     if is_packed(location):
-        files = stream_table(spark, location, "raw_files", files_per_batch)
-    else:
-        scan = file_stream(spark, _BINARY_FILES, files_per_batch).load(location, "binaryFile", **_FOLDER_OPTIONS)
-        files = _as_raw_files(scan, Folder(spark, location).uri)
-    return watched(files)
+        return watched(stream_table(spark, location, "raw_files", files_per_batch))
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    listed = watched(_as_raw(list_files(triggers, Folder(spark, location).uri)))
+    return fetch_texts(listed.dropDuplicates(["name"]), location, "name")
 
 
 def watched(files: DataFrame) -> DataFrame:
@@ -49,11 +53,31 @@ def watched(files: DataFrame) -> DataFrame:
 
 
 def fetch_files(wanted: DataFrame, lake: str) -> DataFrame:
-    """``file_name`` and ``csv_text`` of those names in ``wanted`` that exist below the root ``lake``."""
+    """The files for those of the ``file_name`` values in ``wanted`` that exist below the root ``lake``."""
     wanted = wanted.select("file_name").distinct()
     if is_packed(lake):
-        return rows_matching(read_table(wanted.sparkSession, lake, "raw_files"), wanted).drop("created_at")
-    return fetch_texts(wanted, lake)
+        return rows_matching(read_table(wanted.sparkSession, lake, "raw_files"), wanted)
+    return fetch_texts(wanted, lake).where(f"read_error IS DISTINCT FROM '{NOT_FOUND}'")
+
+
+def require_files(wanted: DataFrame, lake: str) -> DataFrame:
+    """``fetch_files``, with a ``read_error`` for each file that doesn't exist."""
+    wanted = wanted.select("file_name").distinct()
+    if not is_packed(lake):
+        return fetch_texts(wanted, lake)
+    absent = wanted.join(read_table(wanted.sparkSession, lake, "raw_files"), "file_name", "left_anti")
+    absent = extend(absent, csv_text="''", read_error=f"'{NOT_FOUND}'")
+    return fetch_files(wanted, lake).unionByName(absent, allowMissingColumns=True)
+
+
+def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``require_files`` for paths anywhere. A file's name is its path from the top, led by any host or bucket."""
+    by_root: dict[str, set[tuple[str, str]]] = {}
+    for path in paths:
+        root, name = Folder(spark, path).split_root()
+        by_root.setdefault(root, set()).add((root.partition("//")[2] + name, name))
+    listed = {root: small_table(spark, rows, "file_name string, name string") for root, rows in by_root.items()}
+    return reduce(lambda one, other: one.union(other), (fetch_texts(listed[root], root, "name") for root in listed))
 
 
 def is_packed(location: str) -> bool:
@@ -61,11 +85,10 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _as_raw_files(scan: DataFrame, root: str) -> DataFrame:
-    prefix = len(urlsplit(root.replace("?", "_").replace("#", "_")).path.rstrip("/"))
-    path = "regexp_replace(path, '^[^/]*(//[^/]*)?', '')"
-    return scan.selectExpr(
-        f"concat('raw', substr({path}, {prefix + 1})) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS created_at",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )
+def is_fetched(rows: DataFrame) -> bool:
+    """True if the rows are real files that tasks open, rather than the content of a table."""
+    return "read_error" in rows.columns
+
+
+def _as_raw(listed: DataFrame) -> DataFrame:
+    return extend(listed, file_name="concat('raw/', name)")

@@ -1,14 +1,9 @@
 """Streams over single bars and ticker requests."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quotemill.functions.sql import extend, summarize
-from quotemill.operators.cleaning import with_finite_values
+from quotemill.functions.sql import extend, struct_of, summarize
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.indicators import LOOKBACK, with_indicators
 from quotemill.plans import ingest
 from quotemill.plans.archive import HistoryTable
@@ -16,9 +11,6 @@ from quotemill.schema import INDICATORS, ddl
 from quotemill.series import BY_TICKER
 from quotemill.streaming.job import StreamJob
 
-_TAIL = ["day", "high_price", "low_price", "close_price"]
-_TAIL_SCHEMA = "ticker string, day double, high_price double, low_price double, close_price double"
-
 
 class RequestIngest(StreamJob):
     """Serves ticker requests from the fixed table ``bars``, landing each file below ``lake`` once."""
@@ -66,43 +58,24 @@ class HistoryUpsert(StreamJob):
 class LatestIndicators(StreamJob):
     """Keeps each ticker's indicators on its latest bar.
 
-    The state per ticker is its 50 latest bars, which is all that those indicators can see. A ticker
-    is recomputed, by the same windows as in batch jobs, only when that tail changes.
+    Beside them it stores the ticker's 50 latest bars, which is all that those indicators can see. A
+    batch recomputes only its own tickers, by the same windows as in batch jobs.
     """
 
-    output_mode = "update"
+    _BAR = ("bar_date", "high_price", "low_price", "close_price")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._latest = self.table("indicators", ddl(("ticker", "bar_date", "close_price", *INDICATORS)), ["ticker"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        bars = extend(with_finite_values(stream), day="double(unix_date(bar_date))").select("ticker", *_TAIL)
-        by_ticker = bars.mapInPandas(_local_tails, _TAIL_SCHEMA).groupBy("ticker")
-        return by_ticker.applyInPandasWithState(
-            _merge_tail, _TAIL_SCHEMA, "tail binary", self.output_mode, GroupStateTimeout.NoTimeout
-        )
+        schema = f"{ddl(('ticker', 'bar_date', 'close_price', *INDICATORS))}, tail array<struct<{ddl(self._BAR)}>>"
+        self._latest = self.table("indicators", schema, ["ticker"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tails = extend(batch, bar_date="date_from_unix_date(int(day))")
-        self._latest.upsert(BY_TICKER.latest(with_indicators(tails)))
+        bars = batch.select("ticker", *self._BAR)
+        if not self._latest.is_empty():
+            bars = bars.union(self._latest.read(matching=batch.select("ticker")).selectExpr("ticker", "inline(tail)"))
+        tails = BY_TICKER.latest(clean_bars(bars), LOOKBACK + 1)
+        gathered = extend(with_indicators(tails), tail=f"collect_list({struct_of(self._BAR)}) {BY_TICKER.whole()}")
+        self._latest.upsert(gathered.where("recency = 1"))
 
     def result(self) -> DataFrame:
-        return self._latest.read()
-
-
-def _local_tails(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut each chunk of input down to its own tails before the shuffle, so that no ticker floods a task."""
-    for frame in frames:
-        yield frame.drop_duplicates(["ticker", "day"]).sort_values("day").groupby("ticker").tail(LOOKBACK + 1)
-
-
-def _merge_tail(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = bytes(state.get[0]) if state.exists else b""
-    tail = np.frombuffer(known).reshape(-1, len(_TAIL))
-    for frame in frames:
-        tail = np.vstack([tail, frame[_TAIL].to_numpy()])
-        tail = tail[np.unique(tail[:, 0], return_index=True)[1][-LOOKBACK - 1 :]]
-    if tail.tobytes() != known:
-        state.update((tail.tobytes(),))
-        yield pd.DataFrame(tail, columns=_TAIL).assign(ticker=key[0])
+        return self._latest.read().drop("tail")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.functions.clock import hour_start
 from quotemill.functions.sql import extend, summarize
 from quotemill.operators import notifications
-from quotemill.streaming.job import StreamJob, time_span
+from quotemill.streaming.job import StreamJob, days_touched
 
 
 class ArrivalDispatch(StreamJob):
@@ -17,19 +17,19 @@ class ArrivalDispatch(StreamJob):
         super().__init__(spark, folder)
         self._scheme = scheme
         schema = """message_id bigint, outcome string, bucket string, object_name string, input_uri string,
-            output_uri string, publish_time timestamp_ntz, payload string"""
-        self._messages = self.table("messages", schema, ["message_id"], partition_by=["outcome"])
+            output_uri string, publish_time timestamp_ntz, payload string, day date"""
+        self._messages = self.table("messages", schema, ["message_id"], partition_by=["outcome", "day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen = batch.dropDuplicates(["message_id"])
         if not self._messages.is_empty():
-            # A redelivery has its original's time, so only that stretch of the table is searched.
-            unseen = unseen.join(self._messages.read(time_span(batch, "publish_time")), "message_id", "left_anti")
+            # A redelivery has its original's time, so only the batch's own days are searched.
+            unseen = unseen.join(self._messages.read(days_touched(batch, "publish_time")), "message_id", "left_anti")
         routed = notifications.route(unseen, self._scheme)
-        self._messages.upsert(extend(routed, payload="if(is_valid, NULL, message.data)"))
+        self._messages.upsert(extend(routed, payload="if(is_valid, NULL, message.data)", day="date(publish_time)"))
 
     def result(self) -> DataFrame:
-        return self._messages.read().drop("publish_time", "payload")
+        return self._messages.read().drop("publish_time", "payload", "day")
 
     def work_list(self) -> DataFrame:
         """What to score, and where to put the results."""
@@ -50,15 +50,16 @@ class ArrivalCounts(StreamJob):
         # Keyed by batch, so that a replayed batch replaces its deliveries instead of adding to them.
         self._deliveries = self.table(
             "deliveries",
-            f"{hour}, batch_id bigint, message_id bigint, bucket string, object_name string",
+            f"{hour}, batch_id bigint, message_id bigint, bucket string, object_name string, day date",
             ["batch_id", "message_id"],
+            partition_by=["day"],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counted = summarize(batch, ["message_id", "publish_time", "message"], deliveries="count(*)")
         routed = extend(notifications.route(counted), batch_id=f"{batch_id}L", hour_start=hour_start("publish_time"))
-        hours = self._deliveries.upsert(routed).select("hour_start")
-        self._hours.upsert(notifications.hourly_counts(self._deliveries.read(time_span(hours, "hour_start"), hours)))
+        hours = self._deliveries.upsert(extend(routed, day="date(publish_time)")).select("hour_start")
+        self._hours.upsert(notifications.hourly_counts(self._deliveries.read(days_touched(hours, "hour_start"), hours)))
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -71,17 +72,20 @@ class CompletionLatency(StreamJob):
         super().__init__(spark, folder)
         self._deadline = deadline
         message = "message_id bigint, object_name string, publish_time timestamp_ntz"
-        self._events = self.table("events", f"{message}, is_upload boolean, marker string", ["message_id", "is_upload"])
+        event = f"{message}, is_upload boolean, marker string, day date"
+        self._events = self.table("events", event, ["message_id", "is_upload"], partition_by=["day"])
         self._uploads = self.table(
             "uploads", f"{message}, completed_at timestamp_ntz, latency_seconds double, overdue boolean", ["message_id"]
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._events.upsert(notifications.run_events(notifications.route(batch.dropDuplicates(["message_id"]))))
-        # An event can affect uploads up to one deadline away, and those look one deadline further.
-        related = self._events.read(time_span(new, "publish_time", 2 * self._deadline), new.select("marker"))
-        latencies = notifications.completion_latencies(related, self._deadline)
-        self._uploads.upsert(latencies.where(time_span(new, "publish_time", self._deadline)))
+        events = notifications.run_events(notifications.route(batch.dropDuplicates(["message_id"])))
+        new = self._events.upsert(extend(events, day="date(publish_time)"))
+        # An event can affect uploads up to one deadline away, and those of a whole day look one deadline further.
+        reach = 2 * self._deadline + timedelta(days=1)
+        related = self._events.read(days_touched(new, "publish_time", reach), new.select("marker"))
+        latencies = extend(notifications.completion_latencies(related, self._deadline), day="date(publish_time)")
+        self._uploads.upsert(latencies.where(days_touched(new, "publish_time", self._deadline)))
 
     def result(self) -> DataFrame:
         return self._uploads.read()

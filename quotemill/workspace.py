@@ -1,7 +1,7 @@
 """What a job may use of its cluster: scratch space in the shared checkpoint folder, and tasks."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,15 +33,25 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Keep the scratch folders made inside the block until the application ends, whatever scope it is in."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
-    return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", partition_by)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read that."""
     # These tables are mostly computed doubles, which a dictionary only slows down.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,12 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import small_table
 from quotemill.queries import sql
 from quotemill.schema import OHLCV, TABLE_SCHEMAS, ddl
 
+AWKWARD_NAMES = ("NYSE:IBM.csv", "_B.csv", ".INX.csv")
+
 
 def result_of(query: str, tables: str = "sample_dir") -> pytest.MarkDecorator:
     """Have the ``result`` fixture give a test the rows of ``query`` on the named folder fixture."""
@@ -43,6 +46,26 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def land_awkward_files(folder: Path, text: str) -> None:
+    """Files with names that Spark's readers hide or refuse, an empty one, and a link to itself, which can't be read."""
+    for name in AWKWARD_NAMES:
+        (folder / name).write_text(text)
+    (folder / "empty.csv").touch()
+    (folder / "loop.csv").symlink_to("loop.csv")
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read."""
+    count = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), count
+
+
 def texts_below(folder: Path, pattern: str = "*") -> dict[str, str]:
     """The text of every file below ``folder``, by relative name."""
     paths = [path for path in folder.rglob(pattern) if path.is_file()]

@@ -52,6 +52,7 @@ def test_a_very_long_quoted_field(spark):
 def test_a_folder_reads_like_a_table_of_files(spark, tmp_path):
     lake = tmp_path / "my lake"
     texts = {"raw/^A=X (cópia) 5%.csv": "Date\n2024-01-02", "raw/old/k=v/b.csv": "b", "raw/empty.csv": ""}
+    texts |= {"raw/NY:IB.csv": "colon", "raw/_B.csv": "underscore", "raw/.old/.INX.csv": "dot"}
     for name, text in (texts | {"raw/notes.txt": "n", "processed/c.csv": "c"}).items():
         (lake / name).parent.mkdir(parents=True, exist_ok=True)
         (lake / name).write_text(text, encoding="utf-8")
@@ -59,9 +60,7 @@ def test_a_folder_reads_like_a_table_of_files(spark, tmp_path):
     texts["raw/latin.csv"] = "caf\N{REPLACEMENT CHARACTER}"
 
     assert {row.file_name: row.csv_text for row in read_raw_files(spark, f"{lake}/raw/").collect()} == texts
-    assert [row.file_name for row in read_raw_files(spark, f"{lake}/raw/latin.csv").collect()] == ["raw/latin.csv"]
-    texts["raw/_NY:IB.csv"] = "hidden from folder scans, but there when asked for by name"
-    (lake / "raw/_NY:IB.csv").write_text(texts["raw/_NY:IB.csv"])
-    unreachable = ["raw/absent.csv", "raw/old", "../my lake/raw/latin.csv"]
+    assert [row.csv_text for row in read_raw_files(spark, f"{lake}/raw/notes.txt").collect()] == ["n"]
+    unreachable = ["raw/absent.csv", "raw/old", "../my lake/raw/latin.csv", "x" * 3000]
     wanted = small_table(spark, zip([*texts, *unreachable]), "file_name string")
-    assert dict(fetch_files(wanted, str(lake)).collect()) == texts
+    assert {row.file_name: row.csv_text for row in fetch_files(wanted, str(lake)).collect()} == texts

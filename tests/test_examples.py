@@ -7,7 +7,7 @@ from quotemill.operators import examples
 from quotemill.queries.tables import Tables
 from quotemill.schema import FEATURES
 from quotemill.series import BY_TICKER
-from tests.helpers import assert_same_rows, make_bars
+from tests.helpers import assert_same_rows, counting_reads, make_bars
 
 
 def ramp(count):
@@ -46,3 +46,9 @@ def test_feature_matrix_keeps_the_fixed_order_of_whatever_is_present(spark):
     matrix, names = examples.feature_matrix(bars.select("volume", "ticker", "close_price", "open_price"))
     assert names == ["open_price", "close_price", "volume"]
     assert [row.features for row in matrix.collect()] == [[1, 4, 5]] * 2
+
+
+def test_latest_rows_cost_one_scan_where_the_tails_suffice(spark):
+    stored, read = counting_reads(make_bars(spark, A=[(n, n + 1, n - 1, n, 1) for n in range(300)]))
+    assert [row.close_price for row in examples.latest_stored_rows(stored).collect()] == [299]
+    assert read.value == 300

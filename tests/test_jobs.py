@@ -3,19 +3,34 @@
 import csv
 import random
 from datetime import datetime
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from quotemill.cli import main
 from quotemill.forests.registry import ModelRegistry
 from quotemill.forests.scoring import Scorer
 from quotemill.plans.archive import FeatureTable, HistoryTable, PredictionArchive, quarantine_faulty_bars
+from quotemill.plans.files import score_files
 from quotemill.queries.tables import Tables
-from quotemill.schema import COLUMN_TYPES, CSV_HEADERS, INDICATORS, OHLCV
+from quotemill.schema import COLUMN_TYPES, CSV_HEADERS, FEATURES, INDICATORS, OHLCV
+from quotemill.sources.bar_csv import BarFiles
+from quotemill.sources.objects import stored_name
+from quotemill.sources.raw_files import read_raw_files
 from quotemill.sources.series_folder import SeriesFolder
 from tests import odd_lake
-from tests.helpers import assert_same_rows, make_bars, stated, texts_below
+from tests.helpers import (
+    AWKWARD_NAMES,
+    assert_same_rows,
+    counting_reads,
+    day,
+    land_awkward_files,
+    make_bars,
+    stated,
+    texts_below,
+)
 
 RUN_TIME = "--run-time=2025-03-20T03:04:05"
 TINY_FOREST = ("--trees=2", "--max-depth=3")
@@ -95,6 +110,51 @@ def test_predicting_again_replaces_only_that_files_output(run, odd_dir, lake):
     assert len(output_of(lake, "plain")) == 1 and output_of(lake, "noted") == other
 
 
+@pytest.mark.parametrize(
+    ("command", "count", "rows"), [("audit", "accepted", 80), ("features", "rows", 80), ("predict", "rows", 79)]
+)
+def test_every_file_of_a_folder_is_processed_or_reported(run, odd_dir, lake, command, count, rows):
+    land_awkward_files(lake / "raw", (lake / "raw/plain.csv").read_text())
+    models = [odd_dir] if command == "predict" else []
+    report = {row.file_name: row for row in run(command, lake / "raw", *models, lake / "out")}
+    assert len(report) == 8 and [name for name, row in report.items() if row.read_error] == ["raw/loop.csv"]
+    assert [report[f"raw/{name}"][count] for name in (*AWKWARD_NAMES, "empty.csv", "loop.csv")] == [rows] * 3 + [0, 0]
+
+
+def test_a_job_carries_every_column_that_it_does_not_compute(run, odd_dir, lake):
+    run("predict", lake / "raw/noted.csv", odd_dir, lake, RUN_TIME)
+    (scored,) = lake.glob("processed/noted_output/*.csv")
+    (lake / "A.CSV").write_text(scored.read_text())
+    run("features", lake / "A.CSV", lake / "again")
+    outputs = (output_of(lake, "noted"), output_of(lake / "again", "A.CSV"))
+    before, after = ({name: values for name, *values in zip(*rows)} for rows in outputs)
+    assert after.keys() == before.keys() | {"Source_Line_2"} and set(after["Fonte"]) == {"TechnicalIndicators"}
+    for name in ("Note", "Predicted_Next_Day_Price", "Prediction_Date", "Source_Line"):
+        assert after[name] == before[name]
+
+
+def test_files_are_read_once_and_complete_rows_are_counted_even_without_a_model(spark, lake, caplog):
+    files, read = counting_reads(read_raw_files(spark, f"{lake}/raw"))
+    report = score_files(BarFiles(files), ModelRegistry(spark, f"{lake}/models").newest(), str(lake))
+    assert sorted((row.complete_rows, row.rows) for row in report.collect()) == [(0, 0), (79, 0), (79, 0)]
+    assert "158 rows were complete, and 0 were scored." in caplog.text
+    assert read.value == 3 and len(output_of(lake, "plain")) == 1
+
+
+def test_named_files_are_scored_with_a_model_from_a_file(run, lake):
+    def predict(features):
+        return (features["Close"] + 1).where(features["Volume"] % 2 == 0)
+
+    model = SimpleNamespace(predict=predict, feature_names_in_=[CSV_HEADERS[name] for name in FEATURES])
+    (lake / "model.pickle").write_bytes(cloudpickle.dumps(model))
+    (lake / ".bars.TXT").write_text((lake / "raw/plain.csv").read_text())
+    paths = [lake / name for name in (".bars.TXT", "absent.csv", "raw/thin.csv")]
+    scored, absent, thin = sorted(run("predict-with", lake / "model.pickle", lake / "out", *paths))
+    assert (absent.read_error, thin.missing_features, scored.complete_rows) == ("not_found", "Volume", 79)
+    _, *rows = output_of(lake / "out", stored_name(f"{scored.file_name}_output").removesuffix("_output"))
+    assert 0 < len(rows) == scored.rows < 79 and all(float(row[-5]) == float(row[4]) + 1 for row in rows)
+
+
 def test_wrong_arguments_are_refused_before_anything_is_written(run, odd_dir, lake):
     before = texts_below(lake)
     for arguments in [
@@ -133,6 +193,28 @@ def test_training_reports_and_uses_the_features_that_the_files_have(spark, run,
     assert report("unread_entries") == [{"file_name": "raw/absent.csv", "entry_id": 1, "reason": "not_found"}]
     assert len(report("importances")) == 10
     assert [row["actual"] - row["predicted"] - row["residual"] for row in report("residuals")] == [0] * 32
+    assert sorted(row["test_index"] for row in report("residuals")) == sorted([*range(16)] * 2)
+    last = [row | {"last_error": abs(row["residual"])} for row in report("residuals") if row["test_index"] == 15]
+    assert sorted(report("last_errors"), key=str) == sorted(last, key=str)
+
+
+def test_training_takes_existing_feature_files_as_they_stand(spark, run, lake):
+    run("features", lake / "raw", lake / "features")
+    listed = write_list(lake, "raw/plain.csv", "raw/noted.csv")
+    rebuilt = run("train", listed, lake, lake / "rebuilt", *TINY_FOREST)
+    before = texts_below(lake / "features", "*.csv")
+    reused = run("train-features", listed, lake / "features", lake / "models", *TINY_FOREST)
+    for name in ("examples", "mean_target", "naive_mae"):
+        assert [row[name] for row in sorted(reused)] == pytest.approx([row[name] for row in sorted(rebuilt)])
+    assert texts_below(lake / "features", "*.csv") == before and not texts_below(lake / "models", "*.csv")
+
+    lines = [f"{day(number)},{1 + number % 2},{50 * (number % 2)}" for number in range(41)]
+    (lake / "features/by hand.txt").write_text("\n".join(["Date,Close,RSI", *lines]))
+    listed = write_list(lake, "by hand.txt", "absent.csv")
+    metrics = run("train-features", listed, lake / "features", lake / "models", "--pooled-split", *TINY_FOREST)
+    assert {row.split: (row.examples, row.mae) for row in metrics} == {"train": (32, 0), "test": (8, 0)}
+    assert ModelRegistry(spark, f"{lake}/models").newest().features == ["close_price", "rsi"]
+    assert pq.read_table(lake / "models/reports/2/unread_entries")["file_name"].to_pylist() == ["absent.csv"]
 
 
 def test_bootstrap_trains_only_once(spark, run, lake):
@@ -172,7 +254,7 @@ def test_rescoring_resumes_and_replaces_an_older_models_predictions(spark, odd_d
     predictions.rescore(archive, Scorer(tables.models.stored()[:1], tables.read("forest_trees")))
     before_the_stop = predictions.rescore(archive.where("ticker = 'AAA'"), tables.models.newest(), datetime(2025, 1, 1))
 
-    predictions.snapshots_per_wave = 60
+    predictions.bars_per_wave = 2500
     after_the_stop = predictions.rescore(archive, tables.models.newest(), datetime(2025, 1, 2))
     assert before_the_stop + after_the_stop == expected.num_rows
     assert predictions.rescore(archive, tables.models.newest()) == 0
@@ -183,6 +265,24 @@ def test_rescoring_resumes_and_replaces_an_older_models_predictions(spark, odd_d
     assert origins == {(True, 3, 1), (False, 3, 2)}
 
 
+def test_rescoring_scans_the_archive_twice_and_keeps_the_waves_before_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    tables, predictions = Tables(spark, odd_dir), PredictionArchive(spark, str(tmp_path))
+    archive, read = counting_reads(tables.read("snapshot_bars"))
+    scorer, waves = tables.models.newest(), iter(range(99))
+
+    def stop_in_third_wave(rows):
+        return Scorer.predict(scorer, rows.where(f"assert_true({next(waves)} != 2, 'stopped on purpose') IS NULL"))
+
+    monkeypatch.setattr(scorer, "predict", stop_in_third_wave)
+    predictions.bars_per_wave = 2000
+    with pytest.raises(Exception, match="stopped on purpose"):
+        predictions.rescore(archive, scorer)
+    assert read.value == 2 * tables.read("snapshot_bars").count()
+    finished, expected = predictions.summary().count(), stated(odd_dir, "rescore_archive_job")
+    assert 0 < finished == expected.num_rows - predictions.rescore(archive, scorer)
+    assert_same_rows(predictions.summary(), expected)
+
+
 def test_clean_and_quarantined_bars_together_are_every_bar_once(spark, odd_dir, tmp_path):
     quarantine_faulty_bars(Tables(spark, odd_dir).read("snapshot_bars"), f"{tmp_path}/bars")
     stored = spark.read.parquet(f"{tmp_path}/bars")

@@ -63,6 +63,13 @@ def test_offsets_over_sparse_ids(spark):
     assert [row.start for row in sorted(placed.collect())] == [sum(weights[:place]) for place in range(len(ids))]
 
 
+def test_the_number_of_ranges_follows_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 10)
+    rows = spark.range(10_000)
+    sizes = rows.selectExpr(f"{ordering.quantile_bucket(rows, 'id')} AS bucket").groupBy("bucket").count()
+    assert max(size for _, size in sizes.collect()) <= 20
+
+
 def test_ties_share_a_rank(spark):
     values = [0.0] * 400 + [-0.0, float("inf"), 3.5, 3.5, *(n / 7 for n in range(-200, 200))]
     ranked = ordering.with_descending_rank(small_table(spark, zip(values), "x double"), "rank", "x").collect()

@@ -11,15 +11,16 @@ import pytest
 
 from quotemill.forests.forecasts import multi_step_forecasts, with_spread
 from quotemill.forests.importing import ImportedForest
+from quotemill.forests.outside import predict_with
 from quotemill.forests.registry import ModelRegistry
-from quotemill.forests.scoring import MissingFeatureError, predict_with
+from quotemill.forests.scoring import MissingFeatureError
 from quotemill.functions.sql import small_table
 from quotemill.plans.files import read_predictions, score_files
 from quotemill.queries import forecasts
 from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import FEATURES, PREDICTION
 from quotemill.sources.bar_csv import BarFiles
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, scratch_scope
 from tests import odd_lake
 from tests.helpers import assert_same_rows, physical_plan, stated
 
@@ -55,12 +56,21 @@ def test_a_broadcast_forest_costs_no_shuffle(spark, odd_dir, rows):
     ],
     ids=["predictions", "contributions", "spread"],
 )
-def test_a_forest_over_the_budget_is_shuffled_instead_with_the_same_results(spark, odd_dir, rows, use):
+def test_a_forest_over_the_budget_gives_the_same_results_and_costs_no_shuffle_either(spark, odd_dir, rows, use):
     sharded = use(ModelRegistry(spark, odd_dir, node_budget=100), rows)
-    assert physical_plan(sharded).count("MapInArrow") > 1 and "ArrowEvalPython" not in physical_plan(sharded)
+    assert "Exchange" not in physical_plan(sharded) and physical_plan(sharded).count("ArrowEvalPython") == 1
     assert_same_rows(sharded, use(ModelRegistry(spark, odd_dir), rows))
 
 
+def test_ten_shards_are_read_in_turn_for_blocks_of_many_batches(spark, sample_dir):
+    rows = materialize(Tables(spark, sample_dir).complete_rows(), "rows").coalesce(1)
+    whole = ModelRegistry(spark, sample_dir).newest()
+    with scratch_scope():
+        sharded = ModelRegistry(spark, sample_dir, node_budget=whole.models[0].nodes // 10).newest().predict(rows)
+    assert "Exchange" not in physical_plan(sharded)
+    assert sharded.toArrow() == whole.predict(rows).toArrow()
+
+
 def test_files_are_written_whole_with_a_forest_over_the_budget(spark, odd_dir, tmp_path):
     scorer = ModelRegistry(spark, odd_dir, node_budget=100).newest()
     report = score_files(BarFiles(Tables(spark, odd_dir).raw_csv_files()), scorer, str(tmp_path), RUN_TIME)

@@ -1,5 +1,6 @@
 """Named objects, upsertable tables and scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,7 +37,7 @@ def test_objects_that_span_batches_round_trip_in_parts(spark, tmp_path):
     rows = spark.range(45_000).selectExpr("if(id % 9 = 0, 'small', 'large') AS file_name", "id")
     series = Series(("file_name",), ("id",))
     receipts = objects.write_lines(rows, str(tmp_path), series, "file_name", "'head'", "string(id)", receipt=["id"])
-    assert sorted(map(tuple, receipts.collect())) == [("large", 40_000, 44_999), ("small", 5000, 44_991)]
+    assert sorted(receipts.collect()) == [("large", 40_000, 44_999, 40_000), ("small", 5000, 44_991, 5000)]
     written = texts_below(tmp_path)
     assert written.keys() == {"small", "large"}
     assert written["large"].split() == ["head", *(str(n) for n in range(45_000) if n % 9)]
@@ -93,13 +94,15 @@ def test_unfinished_upserts_leave_no_trace(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [(1, 1, "a"), (2, 1, "a")]
 
 
-def test_compaction_keeps_the_rows_and_drops_the_need_for_older_folders(spark, tmp_path):
+def test_small_upserts_are_merged_in_tiers_without_rewriting_a_large_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.compact_every = 2
-    for version in range(4):
-        table.upsert(small_table(spark, [(0, version, "x"), (version + 1, version, "x")], SCHEMA))
-    assert sorted(row[:2] for row in table.read().collect()) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"commit=4", "commit=5"}
+    large = spark.range(300_000).selectExpr("int(id) AS key", "0 AS version", "md5(string(id)) AS value")
+    first = table.upsert(large).inputFiles()
+    for version in range(1, 101):
+        table.upsert(small_table(spark, [(0, version, "x"), (version, version, "x")], SCHEMA).coalesce(1))
+    assert set(first) <= set(table.read().inputFiles())
+    assert max(len(json.loads(note.read_text())) for note in tmp_path.glob("_version-*")) <= 12
+    assert [row.version for row in sorted(table.read("key <= 101").collect())] == [100, *range(1, 101), 0]
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):

@@ -1,7 +1,8 @@
 """Streams give the result over the whole table, whatever the arrival order, restarts and replays."""
 
 import random
-from datetime import timedelta
+import time
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from quotemill.sources.parquet import stream_table
 from quotemill.sources.raw_files import stream_raw_files, watched
 from quotemill.streaming import bars, messages, scoring
 from tests import odd_lake
-from tests.helpers import assert_same_rows, stated, texts_below
+from tests.helpers import AWKWARD_NAMES, assert_same_rows, land_awkward_files, stated, texts_below
 
 # Each query's input table, its job, and the job's arguments from the tables and an output folder.
 JOBS = {
@@ -98,6 +99,35 @@ def test_a_watched_folder_is_scored_file_by_file_and_only_once(spark, odd_dir, t
     assert outputs.items() < texts_below(tmp_path / "raw/processed", "*.csv").items()
 
 
+def test_no_name_or_unreadable_file_stops_the_watch_or_its_restart(spark, odd_dir, tmp_path):
+    def job():
+        return scoring.FileArrival(spark, f"{tmp_path}/state", Tables(spark, odd_dir).models, str(tmp_path))
+
+    land(tmp_path, "first.csv", seed=1)
+    land_awkward_files(tmp_path / "raw", (tmp_path / "raw/first.csv").read_text())
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        stop_after_writing(job()).run(stream_raw_files(spark, f"{tmp_path}/raw"))
+    land(tmp_path, "_second.csv", seed=2)
+    written = job().run(stream_raw_files(spark, f"{tmp_path}/raw")).groupBy("file_name").count()
+    assert dict(written.collect()) == {f"raw/{name}": 59 for name in (*AWKWARD_NAMES, "first.csv", "_second.csv")}
+    unscored = job().forecasts().where("scored_rows = 0").collect()
+    assert {row.file_name: bool(row.read_error) for row in unscored} == {"raw/empty.csv": False, "raw/loop.csv": True}
+
+
+@pytest.mark.parametrize("job_class", [messages.ArrivalDispatch, messages.ArrivalCounts, messages.CompletionLatency])
+def test_a_year_old_message_reads_only_the_days_it_touches(spark, tmp_path, job_class):
+    upload, start = odd_lake.encoded({"bucket": "b", "name": "raw/a.csv"}), datetime(2024, 1, 1, 12)
+    sent = [(days, start + timedelta(days=days), upload) for days in (0, 182, 366)]
+    job = job_class(spark, str(tmp_path))
+    job.process(small_table(spark, sent[:2], TABLE_SCHEMAS["notifications"]), 0)
+    (between,) = tmp_path.glob("**/day=2024-07-01/*.parquet")
+    content = between.read_bytes()
+    between.write_bytes(b"deliberately corrupted for the test")
+    job.process(small_table(spark, sent[::2], TABLE_SCHEMAS["notifications"]), 1)
+    between.write_bytes(content)
+    assert job.result().count() == 3
+
+
 def test_dispatch_keeps_work_and_invalid_messages_apart(spark, odd_dir, tmp_path):
     job, delivered = messages.ArrivalDispatch(spark, str(tmp_path)), Tables(spark, odd_dir).read("notifications")
     job.process(delivered, 0)
@@ -139,15 +169,31 @@ def test_the_running_scorer_switches_to_each_refitted_forest(spark, odd_dir, tmp
     try:
         for number in range(4):
             land(tmp_path, f"{number}.csv", seed=number)
-            # The first wait may end with a trigger that listed the folder just before the file landed.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            while query.isActive and job.forecasts().count() <= number:
+                time.sleep(0.5)
     finally:
         query.stop()
     used = [(row.model_id, row.train_rows) for row in sorted(job.result().collect())]
     assert used == [(3, None), (10, 58), (11, 116), (11, 116)]
 
 
+@pytest.mark.parametrize("step", ["stage", "activate"])
+def test_a_stop_while_publishing_and_a_replay_publish_one_model(spark, odd_dir, tmp_path, monkeypatch, step):
+    registry = Tables(spark, odd_dir).models.copy_to(f"{tmp_path}/models")
+    job = scoring.ContinuousRetraining(spark, f"{tmp_path}/state", registry, str(tmp_path), ForestSettings(2, 3), 50)
+    land(tmp_path, "first.csv", seed=1)
+
+    def then_stop(*arguments):
+        getattr(type(registry), step)(registry, *arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(registry, step, then_stop)
+        job.run(stream_raw_files(spark, f"{tmp_path}/raw"))
+    assert [row.model_id for row in job.run(stream_raw_files(spark, f"{tmp_path}/raw")).collect()] == [3]
+    assert [model.model_id for model in registry.stored()] == [9, 2, 3, 11 if step == "stage" else 10]
+
+
 def test_the_replayed_archive_is_scored_whole_by_ever_newer_models(spark, sample_dir):
     rows = sorted(events.continuous_retraining_stream(spark, sample_dir).collect(), key=lambda row: row.batch_id)
     expected = stated(sample_dir, "file_arrival_stream").to_pandas().groupby("file_name").size().to_dict()
