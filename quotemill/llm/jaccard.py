@@ -6,7 +6,9 @@ follow from the set sizes tell which blocks of it can hold a link at all:
 * A document must share ``threshold * size`` of its shingles with others, or its row is left out.
 * With shingles ordered from rare to common, linked documents have one in common among the first
   ``size - ceil(threshold * size) + 1`` of each. Such a shingle puts its documents into one block,
-  named after the first of them, the pivot, so that the many shingles of one group make one block.
+  named after the smallest of them, the pivot, so that the many shingles of one group make one block.
+* A document stays out of that block if its shingles from there on are too few for a link with even
+  the smallest. Pages that merely share a long template therefore never meet.
 
 Blocks are cut into tiles of bounded size. A tile accumulates its overlap counts, and discards the
 pairs below ``threshold / (1 + threshold)`` times the sum of their sizes.
@@ -170,10 +172,14 @@ class JaccardJoin:
     def _block_members(self) -> DataFrame:
         """``pivot``, ``doc_id`` and ``n_shared``. Linked sets are together under at least one pivot."""
         sets = self._candidates.join(self._copies, ["doc_id", "digest"], "left_anti")
-        prefixes = sets.select("doc_id", "n_shared", F.explode("prefix").alias("shingle"))
-        holders = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
-        pivots = settle(holders.where("holders > 1").drop("holders"), "pivots")
-        return prefixes.join(pivots, "shingle").groupBy("pivot", "doc_id").agg(F.max("n_shared").alias("n_shared"))
+        prefixes = sets.select("doc_id", "n_shingles", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
+        smallest = F.min(F.struct("n_shingles", "doc_id")).alias("smallest")
+        holders = prefixes.groupBy("shingle").agg(smallest, F.count("*").alias("holders")).where("holders > 1")
+        pivots = holders.selectExpr("shingle", "smallest.doc_id AS pivot", "smallest.n_shingles AS least")
+        percent = self._similarity.percent
+        in_reach = f"(n_shared - place) * {100 + percent} >= (n_shingles + least) * {percent}"
+        members = prefixes.join(settle(pivots, "pivots"), "shingle").where(in_reach)
+        return members.groupBy("pivot", "doc_id").agg(F.max("n_shared").alias("n_shared"))
 
     def _connect(self, members: DataFrame) -> DataFrame:
         return settle(self._multiply(members, self._similarity.spanning_edges, _EDGES), "links")
@@ -193,7 +199,7 @@ class JaccardJoin:
             "if(probe, pmod(draw, probing), probing + pmod(draw, passive)) AS strip",
             "if(probe, probing + passive, probing) AS partners",
         )
-        rows = dealt.join(self._candidates.select("doc_id", "n_shingles", "shared"), "doc_id")
+        rows = dealt.where("partners > 0").join(self._candidates.select("doc_id", "n_shingles", "shared"), "doc_id")
         met = rows.withColumn("partner", F.explode(F.expr("sequence(0, partners - 1)")))
         tiled = met.withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
         tiles = tiled.drop("partner", "partners").groupBy("pivot", "low", "high")
