@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 that the one before kept. Every stage returns the columns it was given, and the last adds each
 document's shard and slot. Nulls, ties, repeated rows and empty tables are handled as the operators
 describe; an empty corpus stays empty to the end.
+
+``python corpus_pipeline.py TABLES SHARDS`` runs all stages and writes the shards to a new folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm.decontamination import decontaminate
@@ -14,7 +18,7 @@ from quotemill.llm.jaccard import drop_near_duplicates
 from quotemill.llm.mixing import balanced_weights, mixed_corpus
 from quotemill.llm.quality import filter_quality
 from quotemill.llm.queries import read_table
-from quotemill.llm.sharding import assign_shards
+from quotemill.llm.sharding import assign_shards, write_shards
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the result")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    write_shards(run(spark, arguments.tables), arguments.shards)
+
+
+if __name__ == "__main__":
+    main()
