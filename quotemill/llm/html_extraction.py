@@ -59,41 +59,30 @@ class BlockRules:
 
     def _content(self, blocks: list[Block], containers: list[range]) -> tuple[list[Block], bool]:
         """The blocks that markup doesn't rule out, and whether it marks just these as the article."""
-        # Some pages wrap everything in a form, or in an element that is named after its sidebar.
-        sizes = Counter()
-        for block in blocks:
-            sizes[block.context.furniture] += len(block.text) - block.link_chars
-        titled = {block.context.furniture for block in blocks if block.context.heading == "h1"}
-        prose = {block.context.furniture for block in blocks if len(block.text) >= self.long_length}
-        wrappers = {element for element in titled & prose if sizes[element] > sizes[0]}
-        blocks = [block for block in blocks if block.context.furniture in wrappers | {0}]
-
-        titled = {block.context.article for block in blocks if block.context.heading == "h1"} - {0}
-        if titled:
+        blocks = self._without_furniture(blocks)
+        if titled := {block.context.article for block in blocks if block.context.heading == "h1"} - {0}:
             return [block for block in blocks if block.context.article in titled], True
         for region in ("article", "main"):
             inside = [block for block in blocks if getattr(block.context, region)]
             outside = [block for block in blocks if not getattr(block.context, region)]
             if inside and 2 * _size(inside) >= _size([b for b in outside if self.classify(b, False) == GOOD]):
-                title = [block for block in blocks[: blocks.index(inside[0])] if block.context.heading == "h1"]
-                untitled = all(block.context.heading != "h1" for block in inside)
-                return [block for block in title[-1:] if untitled and not block.link_chars] + inside, True
-        return self._implied_article(blocks, containers)
-
-    def _implied_article(self, blocks: list[Block], containers: list[range]) -> tuple[list[Block], bool]:
-        """The innermost element with the title and a fair part of the prose, or without a title nearly all of it.
-
-        It counts as marked unless it has bad blocks too, as one that wraps the whole page does.
-        """
-        labels, numbers = [self.classify(block, False) for block in blocks], [block.number for block in blocks]
-        prose = [0, *accumulate(len(block.text) * (label in (GOOD, NEAR_GOOD)) for block, label in zip(blocks, labels))]
-        titles = [0, *accumulate(block.context.heading == "h1" for block in blocks)]
-        for container in containers:
-            first, end = bisect_left(numbers, container.start), bisect_left(numbers, container.stop)
-            share = (prose[end] - prose[first]) / max(prose[-1], 1)
-            if titles[end] > titles[first] and share >= 0.25 or not titles[-1] and share >= 0.9:
-                return blocks[first:end], BAD not in labels[first:end]
-        return blocks, False
+                if any(block.context.heading == "h1" for block in inside):
+                    return _implied_article(inside, containers) or inside, True
+                titles = [block for block in blocks[: blocks.index(inside[0])] if block.context.heading == "h1"]
+                return [block for block in titles[-1:] if not block.link_chars] + inside, True
+        # An element that holds bad blocks too may just wrap the whole page.
+        implied = _implied_article(blocks, containers)
+        return implied or blocks, bool(implied) and all(self.classify(block, False) != BAD for block in implied)
+
+    def _without_furniture(self, blocks: list[Block]) -> list[Block]:
+        """Some pages wrap everything in a form, or in an element that is named after its sidebar; those stay."""
+        sizes = Counter()
+        for block in blocks:
+            sizes[block.context.furniture] += len(block.text) - block.link_chars
+        titled = {block.context.furniture for block in blocks if block.context.heading == "h1"}
+        prose = {b.context.furniture for b in blocks if len(b.text) >= self.long_length or b.context.article}
+        staying = {0, *(element for element in titled & prose if sizes[element] > sizes[0])}
+        return [block for block in blocks if block.context.furniture in staying]
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -130,6 +119,23 @@ def inherit(labels: list[str], edge: str) -> list[bool]:
     return kept
 
 
+def _implied_article(blocks: list[Block], containers: list[range]) -> list[Block]:
+    """The blocks of the innermost element with the title and a fair part of the text, if there is one.
+
+    On a page without ``h1``, it must have all second-level headings or, without those, nearly all the text.
+    """
+    numbers = [block.number for block in blocks]
+    text = [0, *accumulate(len(block.text) - block.link_chars for block in blocks)]
+    titles, parts = ([0, *accumulate(block.context.heading == tag for block in blocks)] for tag in ("h1", "h2"))
+    for container in containers:
+        first, end = bisect_left(numbers, container.start), bisect_left(numbers, container.stop)
+        titled = titles[end] > titles[first] if titles[-1] else parts[end] - parts[first] == parts[-1]
+        least_share = 0.25 if titles[-1] else 0.5 if parts[-1] else 0.9
+        if titled and end - first > 1 and text[end] - text[first] >= least_share * text[-1]:
+            return blocks[first:end]
+    return []
+
+
 def _with_seeds(blocks: list[Block], labels: list[str], marked: bool) -> list[str]:
     """Decide the blocks that their neighbours can't: headings, and the best prose of a page without a good block."""
     labels, following = list(labels), GOOD if marked else BAD

@@ -33,6 +33,7 @@ def blocks(page):
         f"<body class=sidebar><form><div class='page has-sidebar'>{MENU}{STORY}</div></form>",
         f"<p>{OTHER}</p><article class='post tag-social'>{STORY}<div hidden>{OTHER}</div></article>",
         f"<div class=x1>{OTHER}</div><div class=x2><div>{STORY}</div><div><div>Ann</div>{OTHER}</div></div>",
+        f"<main><div>{STORY}</div><div><h3>Replies</h3><p>{OTHER}</div></main>",
         f"<div><p class=cookiebar><b>{OTHER}{STORY}</div>",
         f"<script>let a = '<article>{OTHER}'</script><!-- <p>{OTHER} --><![if x]><![odd]>{STORY}<style>p {{}}</style>",
     ],
