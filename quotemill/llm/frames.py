@@ -15,12 +15,13 @@ _SLICES_PER_TASK = 8
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that it took to make them."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
+    if conf.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows, purpose)
     conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, purpose)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        conf.set(_FREE_SHUFFLES, "false")
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:

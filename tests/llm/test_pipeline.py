@@ -1,5 +1,7 @@
 import inspect
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
 import pytest
 
@@ -30,15 +32,10 @@ def write_tables(spark, folder, docs, pages=(), items=(), labels=()):
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("empty"), [])
-
-
-@pytest.fixture(scope="module")
-def null_dir(spark, tmp_path_factory):
-    rows = ([(None,) * width] * 2 for width in (4, 3, 2, 3))
-    return write_tables(spark, tmp_path_factory.mktemp("nulls"), *rows)
+def results_of(spark, folder, functions):
+    """Each function's rows, by its name. They run a few at a time, as none fills the machine."""
+    with ThreadPoolExecutor(4) as pool:
+        return dict(pool.map(lambda function: (function.__name__, function(spark, folder).collect()), functions))
 
 
 def test_each_stage_removes_just_what_it_should(spark, tmp_path):
@@ -67,12 +64,18 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
     assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(results["sharding"])
 
 
-@pytest.mark.parametrize("query", [*CORPUS_QUERIES, corpus_pipeline.run])
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    found = results_of(spark, write_tables(spark, tmp_path, []), [corpus_pipeline.run, *CORPUS_QUERIES])
+    assert len(found) == 11 and found == dict.fromkeys(found, [])
+
+
+def test_repeated_rows_of_nulls_are_reported_by_queries_and_pass_through_stages(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, *([(None,) * width] * 2 for width in (4, 3, 2, 3)))
+    docs = queries.read_table(spark, folder, "documents")
 
+    def on_documents(stage):
+        return wraps(stage)(lambda spark, folder: stage(spark, docs, folder))
 
-@pytest.mark.parametrize("query", CORPUS_QUERIES)
-def test_repeated_rows_of_nulls_are_reported(spark, null_dir, query):
-    as_one_document = query in (queries.jaccard_classes, queries.repeated_passages)
-    assert [row[0] for row in query(spark, null_dir).collect()] == [None] * (1 if as_one_document else 2)
+    found = results_of(spark, folder, [*CORPUS_QUERIES, *(on_documents(stage) for _, stage in corpus_pipeline.STAGES)])
+    fewer = {"jaccard_classes": [None], "repeated_passages": [None], "near_duplicates": [None], "quality": []}
+    assert {name: [row[0] for row in rows] for name, rows in found.items()} == dict.fromkeys(found, [None] * 2) | fewer
