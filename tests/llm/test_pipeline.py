@@ -3,8 +3,6 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
 
-import pytest
-
 import corpus_pipeline
 from quotemill.functions.sql import small_table
 from quotemill.llm import queries
