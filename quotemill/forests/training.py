@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.forests.scoring import NODE_BUDGET, Scorer, StoredModel, require_features
@@ -16,16 +16,14 @@ from quotemill.forests.settings import FULL_FOREST, ForestSettings
 from quotemill.functions.clock import utc_now
 from quotemill.functions.sql import double, extend, quoted, summarize, text_array
 from quotemill.schema import FEATURES, PREDICTION
-from quotemill.workspace import materialize, scratch_folder
+from quotemill.workspace import is_local, materialize, scratch_folder
 
 # Every MLlib task builds a histogram for every open node, so tasks that are too small only add work.
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 2_000_000
-# Deep forests take many passes over the examples. More histograms at a time make these fewer, and
-# remembering each example's node, which is checkpointed to the shared folder, spares sending the trees
-# to each of them. Neither changes the forest.
+# From this depth on, remembering each example's node is cheaper than sending the trees to every pass.
+# MLlib checkpoints those nodes to the shared folder.
 _DEEP = 13
-_DEEP_OPTIONS = {"maxMemoryInMB": 512, "cacheNodeIds": True, "checkpointInterval": 10}
 
 
 class NoExamplesError(ValueError):
@@ -122,11 +120,22 @@ def fit_forest(
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
         seed=settings.seed,
-        **(_DEEP_OPTIONS if settings.max_depth >= _DEEP else {}),
+        maxMemoryInMB=_histogram_megabytes(train.sparkSession, tasks),
+        cacheNodeIds=settings.max_depth >= _DEEP,
     )
     return FittedForest(tuple(features), labels, regressor.fit(_with_vector(placed, features)))
 
 
+def _histogram_megabytes(spark: SparkSession, tasks: int) -> int:
+    """An eighth of a task's share of the heap. More means fewer passes over the examples, for the same forest."""
+    context = spark.sparkContext
+    if is_local(spark):
+        heap, sharing = "spark.driver.memory", min(tasks, context.defaultParallelism)
+    else:
+        heap, sharing = "spark.executor.memory", int(context.getConf().get("spark.executor.cores", "4"))
+    return min(max(context._jsc.getConf().getSizeAsMb(heap, "1g") // sharing // 8, 32), 1024)
+
+
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     # MLlib refuses the infinities that absurd prices can produce; to a tree only the order matters.
     values = ", ".join(f"least(greatest(double({quoted(name)}), -1e300), 1e300)" for name in features)

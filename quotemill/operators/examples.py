@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import all_present, extend, summarize
-from quotemill.operators.cleaning import PreparedBars, clean_bars
+from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.indicators import LOOKBACK, with_atr, with_indicators, with_indicators_where
 from quotemill.schema import FEATURES, OHLCV
 from quotemill.series import BY_TICKER, Series
@@ -51,13 +51,12 @@ def latest_rows(
     return groups(series).latest(series.rolling(bars, compute, before=LOOKBACK, after=1), count)
 
 
-def recent_bars(
-    stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE
-) -> PreparedBars:
+def recent_bars(stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE) -> DataFrame:
     """Enough of each series' latest bars, cleaned, for ``latest_rows`` with the same arguments.
 
     A short tail, which is cut off before any shuffle, settles nearly every series. Only those whose
-    tail is mostly copies or incomplete bars are then read again in full, and only they need sizing.
+    tail is mostly copies or incomplete bars are then read again in full. Daily bars need no sizing for
+    this, as a cleaned series of them can't outgrow the calendar.
     """
     keys, stored = list(series.keys), stored.select(*series.identity, *OHLCV)
     depth, short = LOOKBACK + count + _SPARE_BARS, Series(series.keys, series.order)
@@ -67,18 +66,15 @@ def recent_bars(
     found = summarize(numbered, keys, found=f"count_if(_no > {LOOKBACK} AND ({where}))")
     cut_off = tails.where(f"recency = {depth}").select(*keys)
     unsettled = materialize(cut_off.join(found.where(f"found < {count:d}"), keys, "left_semi"), "unsettled")
-    enough = tails.drop("recency")
-    if not unsettled.isEmpty():
-        whole = materialize(rows_matching(stored, unsettled), "whole")
-        enough, series = enough.unionByName(whole), series.sized_for(whole)
-    return PreparedBars(series.distribute(clean_bars(enough, series)), series)
+    enough = tails.drop("recency").unionByName(rows_matching(stored, unsettled))
+    return series.distribute(clean_bars(enough, series))
 
 
 def latest_stored_rows(
     stored: DataFrame, series: Series = BY_TICKER, count: int = 1, where: str = IS_COMPLETE
 ) -> DataFrame:
     """``latest_rows`` of a table of bars that isn't cleaned yet, without shuffling that table."""
-    return latest_rows(*recent_bars(stored, series, count, where), count, where)
+    return latest_rows(recent_bars(stored, series, count, where), series, count, where)
 
 
 def with_target(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
