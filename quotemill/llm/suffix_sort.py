@@ -63,13 +63,16 @@ class BlockwiseSorter:
         return starts // PERIOD * len(COVER) + self._cover_place[starts % PERIOD]
 
     def _by_first_bytes(self, starts: np.ndarray, depth: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Buckets sorted by ``PERIOD`` bytes, and where those change, for suffixes alike in ``depth`` bytes."""
-        if depth == PERIOD:
-            yield starts, np.arange(len(starts)) == 0
-        elif len(starts) <= self._bucket_suffixes:
+        """Buckets sorted by ``PERIOD`` bytes, and where those change.
+
+        If there are more ``starts`` than a bucket holds, they agree in their first ``depth`` bytes.
+        """
+        if len(starts) <= self._bucket_suffixes:
             heads = self._heads(starts, PERIOD)
             order = np.argsort(heads)
             yield starts[order], changes(heads[order])
+        elif depth == PERIOD:
+            yield starts, np.arange(len(starts)) == 0
         else:
             digits = self._data[starts + depth].astype(np.uint16) << 8 | self._data[starts + depth + 1]
             order = np.argsort(digits, kind="stable")

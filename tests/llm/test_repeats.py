@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import queries
@@ -21,6 +21,7 @@ def test_the_cover_has_every_difference():
 
 @settings(deadline=None, database=None)
 @given(REPETITIVE, st.sampled_from([3, 50, 10_000]))
+@example(bytes(186) + b"\x01" * 5, 3)
 def test_both_suffix_sorts_equal_a_plain_sort(text, bucket_suffixes):
     text *= 2
     data, expected = np.frombuffer(text, np.uint8), sorted(range(len(text)), key=lambda start: text[start:])
