@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from quotemill.llm.html_tokens import END, START, tokens
+
 # HTML elements by their part in a page.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rb ruby s samp
@@ -57,9 +58,13 @@ def page_blocks(html: str) -> tuple[list[Block], list[range]]:
     Character references are decoded and white space is collapsed.
     """
     parser = _BlockParser()
-    # The parser rejects marked sections that it doesn't know; browsers read them all as comments.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    for kind, value, attributes in tokens(html):
+        if kind == START:
+            parser.start_element(value, attributes)
+        elif kind == END:
+            parser.end_element(value)
+        else:
+            parser.add_text(value)
     parser.end_block()
     return parser.blocks, parser.containers
 
@@ -73,9 +78,8 @@ class _Element(NamedTuple):
     context: Context
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.containers: list[range] = []
         self._open = [_Element("", "", 0, Context())]
@@ -83,17 +87,17 @@ class _BlockParser(HTMLParser):
         self._pieces: list[tuple[str, Context]] = []
         self._opened, self._after_break = 0, False
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_element(self, tag: str, attributes: dict) -> None:
         if tag in _CLOSED_BY_SIBLING and tag in self._open[-1][:2]:
-            self.handle_endtag(tag)
+            self.end_element(tag)
         elif self._open[-1].block_tag == "p" and tag in _CLOSE_PARAGRAPH:
-            self.handle_endtag("p")
+            self.end_element("p")
         if tag == "br" and not self._after_break:
-            self.handle_data(" ")
+            self.add_text(" ")
             self._after_break = True
             return
         self._opened += 1
-        context = _enter(self._open[-1].context, tag, dict(attrs), self._opened)
+        context = _enter(self._open[-1].context, tag, attributes, self._opened)
         if tag not in _INLINE and not context.unseen:
             self.end_block()
         if tag not in _VOID:
@@ -101,7 +105,7 @@ class _BlockParser(HTMLParser):
             self._open.append(_Element(tag, block_tag, len(self.blocks), context))
             self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         closed = []
         while self._open_counts[tag] and (not closed or closed[-1].tag != tag):
             closed.append(self._open.pop())
@@ -110,7 +114,7 @@ class _BlockParser(HTMLParser):
             self.end_block()
         self.containers += [range(one.first_block, len(self.blocks)) for one in closed if one.tag in _LAYOUT]
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not (context := self._open[-1].context).unseen:
             self._pieces.append((data, context))
             self._after_break &= data.isspace()

@@ -8,6 +8,7 @@ import pytest
 from quotemill.functions.sql import small_table
 from quotemill.llm import queries
 from quotemill.llm.html_extraction import BAD, GOOD, NEAR_GOOD, SHORT, BlockRules, extract_main_text, inherit
+from quotemill.llm.html_tokens import END, START, TEXT, tokens
 from tests.llm import corpus
 from tests.llm.corpus import prose
 
@@ -62,6 +63,27 @@ def test_ambiguous_blocks_follow_their_nearest_decided_neighbours(labels, kept):
     assert inherit([classes[letter] for letter in labels], BAD) == [flag == "1" for flag in kept]
 
 
+def test_tokens_follow_quotes_comments_and_code():
+    page = """<A Href=/ title='a > b' hidden>1 < 2<!-- > --><!--><br/><SCRIPT>a<b; "</p>"</Script >&amp;<p id="open>x"""
+    assert list(tokens(page)) == [
+        (START, "a", {"href": "/", "title": "a > b", "hidden": ""}),
+        (TEXT, "1 < 2", {}),
+        *((kind, tag, {}) for tag in ("br", "script") for kind in (START, END)),
+        (TEXT, "&", {}),
+        (START, "p", {"id": '"open'}),
+        (TEXT, "x", {}),
+    ]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", '<a b="c" ', "</", "<!--", "<![", "<?", "<script>"])
+def test_megabytes_of_unfinished_markup_do_not_stall_a_task(piece):
+    assert blocks(f"<article>{STORY}{piece * 500_000}") == EXPECTED
+
+
+def test_references_of_any_length_are_decoded():
+    assert blocks(f"<article><p>&#{'0' * 5000}65; &#{'9' * 5000}; &#x42;</article>") == ["A \ufffd B"]
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [None, "", "<", "<div><a href=", MENU, "<div>" * 20_000 + ONE, "<article>" + f"<p>{ONE}" * 3000] * 2
     rows = corpus.with_clashes(small_table(spark, [(page, "old") for page in pages], "html string, text string"))
