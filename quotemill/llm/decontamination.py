@@ -13,13 +13,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import distinct, merge_spans, owners, ranges, records, reduce_rows
+from quotemill.llm.arrays import batches, bounds_of, distinct, merge_spans, owners, ranges, records, reduce_rows
 from quotemill.llm.frames import settle, unwrap, wrap
-from quotemill.llm.suffix_sort import suffix_array
+from quotemill.llm.suffix_sort import matching_lengths, suffix_array
 from quotemill.llm.words import BATCH_BYTES, NON_ALPHANUMERIC, Words, split_words, text_function
 
 BROADCAST_BYTES = 16 << 20
 
+_OCCURRENCES_AT_ONCE = 1 << 20
 _FOUND = """n_words long, longest_match long, longest_match_start long,
     matches array<struct<start: long, end: long, item_id: string>>"""
 # The number of words in the union of the spans.
@@ -48,7 +49,8 @@ def find_contamination(
     ``longest_match`` and ``longest_match_start``, the earliest of equals, or null without one.
 
     Null texts have no words, and an item without an id goes by the empty string. Repeated documents are
-    each reported; items with one id count as one. Either table may be empty.
+    each reported, repeated items count once, and an id with several texts has the spans of each. Texts
+    and quotes may have any length, and either table may be empty.
 
     At most about ``broadcast_bytes`` of the benchmark are broadcast at once. A larger one is searched
     in parts, each with its own pass over the corpus.
@@ -81,7 +83,7 @@ def _search(
     size = items.selectExpr("sum(octet_length(item_id) + coalesce(octet_length(text), 0) + 8L)").first()[0]
     parts = ceil((size or 1) / broadcast_bytes)
     for part in range(parts):
-        table = items.where(f"pmod(xxhash64(item_id), {parts}) = {part}").toArrow().combine_chunks()
+        table = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow().combine_chunks()
         words = split_words(table["text"], NON_ALPHANUMERIC)
         shared = rows.sparkSession.sparkContext.broadcast((table["item_id"].combine_chunks(), *words))
         found = text_function(partial(_search_shard, shared, window), _FOUND, shard_bytes)(F.col(text))
@@ -100,13 +102,7 @@ def _search_shard(benchmark: Broadcast, window: int, texts: pa.Array) -> dict:
     item_ids, *items = benchmark.value
     words = split_words(texts, NON_ALPHANUMERIC)
     shard = _Shard(words)
-    longest, (item, start, length) = shard.search(Words(*items), window)
-
-    names = item_ids.dictionary_encode()
-    start = names.indices.to_numpy().astype(np.int64)[item] << 32 | start
-    starts, ends = merge_spans(start, start + length)
-    order = np.argsort(starts & 0xFFFFFFFF)
-    name, starts, ends = starts[order] >> 32, starts[order] & 0xFFFFFFFF, ends[order] & 0xFFFFFFFF
+    longest, (item, starts, ends) = shard.search(Words(*items), window)
     spans = np.searchsorted(starts, shard.bounds)
     opening = shard.bounds[owners(spans)]
     best = reduce_rows(np.maximum, longest << 32 | 0xFFFFFFFF - np.arange(len(longest)), shard.bounds)
@@ -114,7 +110,7 @@ def _search_shard(benchmark: Broadcast, window: int, texts: pa.Array) -> dict:
         "n_words": words.counts,
         "longest_match": best >> 32,
         "longest_match_start": (~best & 0xFFFFFFFF) - shard.bounds[:-1],
-        "matches": records(spans, start=starts - opening, end=ends - opening, item_id=names.dictionary.take(name)),
+        "matches": records(spans, start=starts - opening, end=ends - opening, item_id=item_ids.take(item)),
     }
 
 
@@ -129,16 +125,18 @@ class _Shard:
         self.bounds = words.bounds + np.arange(documents + 1)
 
     def search(self, items: Words, window: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The longest match that starts at each position, and the item, position and length of each quote.
+        """The longest match that starts at each position, and the item, start and end of each quoted span.
 
-        All item suffixes narrow their ranges of the suffix array side by side, one word at a time.
+        All item suffixes narrow their ranges of the suffix array side by side, one word at a time, as
+        far as a window.
         """
         wanted, remaining, item = items.places_in(self._vocabulary) + 1, items.remaining(), owners(items.bounds)
         needed = np.minimum(items.counts, window)[item]
         active = np.arange(len(wanted))
         low, high = np.zeros_like(active), np.full_like(active, len(self._suffixes))
         steps, quotes, depth = np.zeros(len(self._suffixes) + 1, np.int64), [np.empty((0, 4), np.int64)], 0
-        while len(active):
+        while len(active) and depth < window:
+            active, low, high = (values[remaining[active] > depth] for values in (active, low, high))
             symbol = wanted[active + depth]
             low = self._first_at_least(symbol, depth, low, high)
             high = self._first_at_least(symbol + 1, depth, low, high)
@@ -148,12 +146,43 @@ class _Shard:
             steps[distinct(high)] -= 1
             reached = np.column_stack((item[active], low, high, needed[active]))[needed[active] == depth]
             quotes.append(np.unique(reached, axis=0))
-            active, low, high = (values[remaining[active] > depth] for values in (active, low, high))
         longest = np.empty(len(self._suffixes), np.int64)
         longest[self._suffixes] = np.cumsum(steps[:-1])
-        item, low, high, length = np.concatenate(quotes).T
-        starts = self._suffixes[ranges(low, high - low)]
-        return longest, (np.repeat(item, high - low), starts, np.repeat(length, high - low))
+        if len(active):
+            starts, windows = self._windows_in_a_row(active + item[active], low, high)
+            longest[starts] += windows - 1
+        return longest, self._spans(np.concatenate(quotes))
+
+    def _windows_in_a_row(self, places: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the item windows with these ranges occur, and how many in a row match one item from there.
+
+        ``places`` are consecutive only within an item. Each window becomes one symbol, named after its
+        range, so a long quote costs a sort for each doubling of its length rather than a search per word.
+        """
+        names, first = np.unique(low, return_index=True)
+        sizes = high[first] - names
+        starts = self._suffixes[ranges(names, sizes)]
+        order = np.argsort(starts)
+        places = np.concatenate((starts[order], places + len(self._suffixes)))
+        slots = bounds_of(np.minimum(np.diff(places), 2))
+        # The slots that stay negative keep the runs of windows apart.
+        symbols = -1 - np.arange(slots[-1] + 2)
+        symbols[slots] = np.concatenate((np.repeat(names, sizes)[order], low))
+        return starts[order], matching_lengths(symbols, *np.split(slots, [len(starts)]))
+
+    def _spans(self, quotes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Item, start and end of the spans, by start, from rows of an item, a range and a length.
+
+        Occurrences are merged a batch at a time, as many items and many documents may share a passage.
+        """
+        merged = [np.empty((2, 0), np.int64)]
+        for first, last in batches(bounds_of(quotes[:, 2] - quotes[:, 1]), _OCCURRENCES_AT_ONCE):
+            item, low, high, length = quotes[first:last].T
+            starts = np.repeat(item, high - low) << 32 | self._suffixes[ranges(low, high - low)]
+            merged.append(merge_spans(starts, starts + np.repeat(length, high - low)))
+        starts, ends = merge_spans(*np.concatenate(merged, axis=1))
+        order = np.argsort(starts & 0xFFFFFFFF)
+        return starts[order] >> 32, starts[order] & 0xFFFFFFFF, ends[order] & 0xFFFFFFFF
 
     def _first_at_least(self, symbol: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """In each range, the first suffix whose word number ``depth`` is not below ``symbol``."""

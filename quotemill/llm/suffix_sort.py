@@ -25,6 +25,26 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def matching_lengths(symbols: np.ndarray, starts: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """For the suffix at each of ``starts``, the longest prefix that it shares with one at any of ``patterns``.
+
+    The two have no position in common, and the last symbol must occur only once. Prefixes of doubling
+    length are ranked until all differ. The best pattern is then a neighbour in the last ranking, and the
+    earlier rankings measure the common prefix bit by bit.
+    """
+    rankings = [np.unique(symbols, return_inverse=True)[1].astype(np.int32)]
+    while (ranks := rankings[-1]).max() + 1 < len(symbols):
+        halves = ranks.astype(np.int64) << 32 | np.roll(ranks, -(1 << len(rankings) - 1))
+        rankings.append(np.unique(halves, return_inverse=True)[1].astype(np.int32))
+    patterns = patterns[np.argsort(ranks[patterns])]
+    after = np.searchsorted(ranks[patterns], ranks[starts])
+    neighbours = patterns.take([after - 1, after], mode="clip")
+    common = np.zeros_like(neighbours)
+    for bit, ranks in reversed(list(enumerate(rankings[:-1]))):
+        common += (ranks[starts + common] == ranks[neighbours + common]) * (1 << bit)
+    return common.max(axis=0)
+
+
 class BlockwiseSorter:
     """Blockwise suffix sorting with a difference cover (Kärkkäinen, 2007).
 

@@ -55,6 +55,35 @@ def test_quotes_and_longest_matches_equal_a_plain_search(spark, limits):
     assert spans == [(40, 70, "2"), (45, 60, "11"), (70, 82, "10"), (87, 99, "10")]
 
 
+def test_very_long_quotes_are_measured_in_full(spark):
+    words = prose(6, 100_000).split()
+    items = [(1, " ".join(words[:70_000])), (2, " ".join(words[70_000:])), (3, "same " * 50_000)]
+    texts = [" ".join(["before", *words]), " ".join([*words[:500], "cut", *words[500:2000]]), "same " * 60_000]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert by_id(found, "n_hit", "longest_match", "longest_match_start") == {
+        0: (100_000, 70_000, 1),
+        1: (2000, 1500, 501),
+        2: (60_000, 50_000, 0),
+    }
+
+
+def test_a_passage_of_many_items_and_many_documents_gives_one_span_for_each_pair(spark):
+    items = benchmark(spark, [(number, f"{prose(7, 100)} item{number}") for number in range(150)])
+    found = find_contamination(documents(spark, [f"see {prose(7, 100)}"] * 200).coalesce(1), items)
+    spans = sorted((1, 101, str(number)) for number in range(150))
+    assert by_id(found, "matches") == dict.fromkeys(range(200), spans)
+
+
+def test_items_that_share_an_id_are_still_broadcast_in_parts(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda part: sizes.append(len(part[0])) or broadcast(part))
+    texts = [prose(seed, 20) for seed in range(60)]
+    items = benchmark(spark, [(None, text) for text in texts])
+    found = find_contamination(documents(spark, texts), items, broadcast_bytes=3000)
+    assert by_id(found, "matches") == dict.fromkeys(range(60), [(0, 20, "")])
+    assert sum(sizes) == 60 and max(sizes) <= 30
+
+
 def test_only_quoting_rows_go_and_nothing_is_shuffled(spark):
     docs = corpus.with_clashes(documents(spark, [TEXTS[0], TEXTS[0], TEXTS[2], None, TEXTS[4]], [1, 1, 1, None, None]))
     kept = decontaminate(docs, benchmark(spark))
