@@ -83,6 +83,8 @@ def _per_series(rows: DataFrame, series: Series, smooth: Smoother) -> DataFrame:
     order, values = list(series.order), rows.drop(*series.identity).columns
     if series.segment is None:
         return rows.groupBy(*series.keys).applyInPandas(lambda frame: smooth(frame.sort_values(order)), rows.schema)
+    if series.long:
+        return series.apart(rows, lambda part, own: _per_series(part, own, smooth))
 
     def from_state(state: Sequence[float] | None, inputs: pd.DataFrame) -> pd.DataFrame:
         if state is None:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import extend, quoted, struct_of, summarize
 from quotemill.workspace import materialize, task_count
 
+MAX_LISTED_SERIES = 1000
+
 
 @dataclass(frozen=True)
 class Series:
@@ -18,13 +20,15 @@ class Series:
     A series is normally one window partition. Where one may exceed ``block_rows`` rows, set
     ``segment`` to a SQL expression that never decreases along the order and has few rows per
     value, such as the day of an intraday timestamp. ``rolling`` and ``running_total`` then give
-    the same results while spreading each series over many tasks.
+    the same results while spreading each series over many tasks. That costs more shuffles, so
+    ``long`` may hold a SQL condition on the keys, never null, that limits it to the series in need.
     """
 
     keys: tuple[str, ...] = ("ticker",)
     order: tuple[str, ...] = ("bar_date",)
     segment: str | None = None
     block_rows: int = 50_000
+    long: str | None = None
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -51,15 +55,23 @@ class Series:
         """The frame of the entire series."""
         return self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
-    def fits_a_task(self, rows: DataFrame, size: str = "count(*)") -> bool:
+    def fits_a_task(self, rows: DataFrame) -> bool:
         """True if no series in ``rows`` is larger than a block. Only one count per series is shuffled."""
-        largest = summarize(rows, self.keys, _size=size).selectExpr("max(_size)").first()[0]
+        largest = summarize(rows, self.keys, _size="count(*)").selectExpr("max(_size)").first()[0]
         return (largest or 0) <= self.block_rows
 
     def segmented_if_long(self, rows: DataFrame, segment: str) -> Series:
-        """This series, with ``segment`` set if ``rows`` holds one that is too long for a task."""
-        fits = self.fits_a_task(rows, size=f"approx_count_distinct({struct_of(self.order)})")
-        return self if fits else replace(self, segment=segment)
+        """This series, with ``segment`` set for those in ``rows`` that are too long for a task.
+
+        They are listed by a hash of their keys. If there are over ``MAX_LISTED_SERIES``, all are segmented.
+        """
+        sizes = summarize(rows, self.keys, _size=f"approx_count_distinct({struct_of(self.order)})")
+        key = f"xxhash64({struct_of(self.keys)})"
+        listed = sizes.where(f"_size > {self.block_rows:d}").selectExpr(key).take(MAX_LISTED_SERIES + 1)
+        if not listed:
+            return self
+        long = f"{key} IN ({', '.join(f'{value}L' for (value,) in listed)})"
+        return replace(self, segment=segment, long=long if self.keys and len(listed) <= MAX_LISTED_SERIES else None)
 
     def sized_for(self, bars: DataFrame) -> Series:
         """``segmented_if_long`` for daily bars, where the table's date range usually settles it."""
@@ -79,6 +91,15 @@ class Series:
             return rows.repartition(task_count(rows.sparkSession), *self.keys)
         return rows
 
+    def apart(self, rows: DataFrame, step: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
+        """Apply ``step`` to the ``long`` series segmented, and to all others whole.
+
+        The long ones' result is stored, or a chain of these calls would double its plan with every link.
+        """
+        short = step(rows.where(f"NOT ({self.long})"), replace(self, segment=None, long=None))
+        long = step(rows.where(self.long), replace(self, long=None))
+        return short.unionByName(materialize(long, "long-series"))
+
     def running_total(self, rows: DataFrame, so_far: str, total: str, weight: str = "1") -> DataFrame:
         """Add the sum of ``weight`` up to and including each row, and over its whole series.
 
@@ -87,27 +108,30 @@ class Series:
         if self.segment is None:
             frames = {so_far: self.so_far(), total: self.whole()}
             return extend(rows, **{name: f"sum({weight}) {frame}" for name, frame in frames.items()})
+        if self.long:
+            return self.apart(rows, lambda part, series: series.running_total(part, so_far, total, weight))
 
         segment_keys = (*self.keys, "_segment")
         segmented = extend(rows, _segment=self.segment)
         sizes = summarize(segmented, segment_keys, _size=f"sum({weight})")
         offsets = Series(self.keys, ("_segment",)).running_total(sizes, "_end", total, "_size")
         within = extend(segmented, _within=f"sum({weight}) {Series(segment_keys, self.order).so_far()}")
-        # Stored, or a chain of these calls would double its plan with every link.
-        placed = within.join(materialize(offsets, "offsets"), list(segment_keys), "left")
+        placed = _with_summaries(within, offsets, segment_keys)
         return placed.selectExpr(*map(quoted, rows.columns), f"_end - _size + _within AS {so_far}", total)
 
     def running_max(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add the greatest ``value`` up to and including each row."""
         if self.segment is None:
             return extend(rows, **{name: f"max({value}) {self.so_far()}"})
+        if self.long:
+            return self.apart(rows, lambda part, series: series.running_max(part, name, value))
 
         segment_keys = (*self.keys, "_segment")
         segmented = extend(rows, _segment=self.segment)
         earlier = Series(self.keys, ("_segment",)).over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         peaks = extend(summarize(segmented, segment_keys, _peak=f"max({value})"), _peak=f"max(_peak) {earlier}")
         within = extend(segmented, _within=f"max({value}) {Series(segment_keys, self.order).so_far()}")
-        placed = within.join(materialize(peaks, "peaks"), list(segment_keys), "left")
+        placed = _with_summaries(within, peaks, segment_keys)
         return placed.selectExpr(*map(quoted, rows.columns), f"greatest(_peak, _within) AS {quoted(name)}")
 
     def rolling(
@@ -124,6 +148,8 @@ class Series:
         """
         if self.segment is None:
             return compute(rows, self)
+        if self.long:
+            return self.apart(rows, lambda part, series: series.rolling(part, compute, before, after))
 
         size = self.block_rows
         first = f"greatest(_position - {after}, 1) DIV {size}"
@@ -159,6 +185,14 @@ class Series:
         return ranked.where(f"recency <= {count:d}")
 
 
+def _with_summaries(rows: DataFrame, summaries: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Join each row to the summary of its segment, also where a key is null."""
+    place = struct_of(keys)
+    # Stored, or a chain of these calls would double its plan with every link.
+    stored = materialize(extend(summaries, _summary=place).drop(*keys), "segments")
+    return extend(rows, _summary=place).join(stored, "_summary", "left")
+
+
 BY_TICKER = Series()
 BY_SNAPSHOT = Series(keys=("ticker", "snapshot_at"))
 BY_FILE = Series(keys=("file_name",), order=("bar_date", "line_no"))

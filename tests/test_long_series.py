@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from quotemill import series as series_module
 from quotemill.functions.sql import extend
 from quotemill.operators import examples, history, indicators, quality, signals, smoothing, sweep
 from quotemill.operators.cleaning import clean_bars, prepare_series
@@ -38,6 +39,24 @@ def test_only_long_series_are_segmented(bars, segmented):
     assert replace(BY_TICKER, block_rows=1000).sized_for(bars).segment is None
 
 
+@pytest.mark.parametrize(("most_listed", "expected"), [(2, {"LONG", None}), (1, {"LONG", None, "SHORT"})])
+def test_short_series_stay_whole_beside_a_few_long_ones(spark, monkeypatch, most_listed, expected):
+    monkeypatch.setattr(series_module, "MAX_LISTED_SERIES", most_listed)
+    ticker = "CASE WHEN id < 10 THEN 'SHORT' WHEN id < 60 THEN 'LONG' END"
+    bars = extend(spark.range(100), ticker=ticker, bar_date="date_from_unix_date(int(id))")
+
+    def compute(block, series):
+        return extend(block, total=f"sum(id) {series.trailing(4)}", in_blocks=str(series.keys != BY_TICKER.keys))
+
+    found = TINY_BLOCKS.sized_for(bars).rolling(bars, compute, before=3)
+    assert {row.ticker for row in found.collect() if row.in_blocks} == expected
+    assert_same_rows(found.drop("in_blocks"), compute(bars, BY_TICKER).drop("in_blocks"))
+
+
+def test_a_long_series_costs_the_short_ones_no_further_shuffle(bars, segmented):
+    assert physical_plan(indicators.with_indicators(bars, segmented)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(("block_rows", "shuffles"), [(50_000, 1), (1000, 2)])
 def test_copies_get_a_shuffle_of_their_own_only_if_they_would_flood_a_task(spark, odd_dir, bars, block_rows, shuffles):
     stored = Tables(spark, odd_dir).read("daily_bars")
