@@ -6,7 +6,7 @@ It runs apart for each encoding and band of lengths, because the power of the te
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,15 +52,24 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with the ``spans`` that ``find_secrets`` gave for it masked; overlapping ones share a mask."""
+    """``text`` with the ``spans`` that ``find_secrets`` gave for it masked; overlapping ones share a mask.
+
+    A null text stays null, and null spans mask nothing.
+    """
+
+    def cover(texts: pa.Array, found: pa.Array) -> dict:
+        return {"text": [row and _masked(row, own or (), mask) for row, own in zip(texts.tolist(), found.tolist())]}
+
+    return text_function(cover, "text string")(F.make_valid_utf8(text), spans)["text"]
 
-    def cover(done: Column, span: Column) -> Column:
-        between = F.concat(F.substr(text, done["end"] + 1, span["start"] - done["end"]), F.lit(mask))
-        piece = F.when(span["start"] >= done["end"], between).otherwise("")
-        return F.struct(F.concat(done["text"], piece).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    nothing = F.expr("named_struct('text', '', 'end', 0L)")
-    return F.aggregate(spans, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def _masked(text: str, spans: Iterable[dict], mask: str) -> str:
+    kept, end = [], 0
+    for span in spans:
+        if span["start"] >= end:
+            kept.append(text[end : span["start"]])
+        end = max(end, span["end"])
+    return mask.join([*kept, text[end:]])
 
 
 def _dismissal_cutoffs(scanned: DataFrame, rate: float) -> Column:

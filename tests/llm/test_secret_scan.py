@@ -81,6 +81,12 @@ def test_pattern_matches_always_stay_and_can_be_masked(spark):
     assert [masked[n] for n in range(4, len(texts))] == corpus.ODD_TEXTS
 
 
+def test_a_long_text_full_of_secrets_is_masked_in_one_pass(spark):
+    docs = documents(spark, [f"é token={'ab' * 12}. " * 30_000])
+    masked = docs.join(find_secrets(docs), "doc_id").select(redact(F.col("text"), F.col("spans"), "*"))
+    assert masked.first()[0] == "é token=* " * 30_000
+
+
 def test_the_query_equals_plain_patterns_on_the_sample(spark, sample_dir):
     found = by_id(queries.secret_spans(spark, sample_dir), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     for row in corpus.stored(sample_dir, "documents"):
