@@ -1,8 +1,12 @@
-"""Fitting one forest on examples pooled over all series, with MLlib, whatever their number."""
+"""Fitting one forest on examples pooled over all series, with MLlib, whatever their number.
+
+Trees are independent, so a forest is grown in groves of a fixed size. MLlib then holds each example's sample
+counts and nodes for one grove only, and where the examples don't fill the cluster, groves grow side by side.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -16,7 +20,7 @@ from quotemill.forests.settings import FULL_FOREST, ForestSettings
 from quotemill.functions.clock import utc_now
 from quotemill.functions.sql import double, extend, quoted, summarize, text_array
 from quotemill.schema import FEATURES, PREDICTION
-from quotemill.workspace import is_local, materialize, scratch_folder
+from quotemill.workspace import concurrently, is_local, materialize, scratch_folder
 
 # Every MLlib task builds a histogram for every open node, so tasks that are too small only add work.
 _MIN_TASK_ROWS = 25_000
@@ -24,6 +28,9 @@ _MAX_TASK_ROWS = 2_000_000
 # From this depth on, remembering each example's node is cheaper than sending the trees to every pass.
 # MLlib checkpoints those nodes to the shared folder.
 _DEEP = 13
+_MAX_CONCURRENT_GROVES = 16
+# MLlib adds a task's number to the seed, so the seeds of groves must lie far apart.
+_SEED_STRIDE = 1 << 32
 
 
 class NoExamplesError(ValueError):
@@ -45,33 +52,39 @@ class FittedForest:
 
     features: tuple[str, ...]
     labels: Labels
-    model: RandomForestRegressionModel
+    groves: tuple[RandomForestRegressionModel, ...]
     node_budget: int = NODE_BUDGET
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forest's prediction to rows that have all its features."""
         require_features(rows, self.features)
-        if self.model.totalNumNodes <= self.node_budget:
-            scored = self.model.transform(_with_vector(rows, self.features)).drop("_vector")
+        if sum(grove.totalNumNodes for grove in self.groves) <= self.node_budget:
+            scored = extend(_with_vector(rows, self.features), _mean="0D")
+            for grove, weight in zip(self.groves, self._weights):
+                scored = extend(grove.transform(scored), _mean=f"_mean + {double(weight)} * _grove").drop("_grove")
         else:
             scored = self._scorer.predict_by_model(rows, "_mean", model_id="0L")
         # Rounding can push the mean of equal labels just past them.
         clamped = f"least(greatest(_mean, {double(self.labels.low)}), {double(self.labels.high)})"
-        return extend(scored, **{name: clamped}).drop("_mean")
+        return extend(scored, **{name: clamped}).drop("_mean", "_vector")
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the error reduction, greatest first; all equal if no tree splits."""
-        shares = dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
-        if not any(shares.values()):
-            shares = dict.fromkeys(shares, 1 / len(shares))
-        return sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
+        gains = sum(weight * grove.featureImportances.toArray() for grove, weight in zip(self.groves, self._weights))
+        shares = (gains / gains.sum()).tolist() if gains.any() else [1 / len(gains)] * len(gains)
+        return sorted(zip(self.features, shares), key=lambda pair: (-pair[1], pair[0]))
 
     def trees(self) -> DataFrame:
         """``tree_no`` and ``nodes`` of each tree, in the registry's format."""
-        writer = self.model.write()
-        saved = f"{scratch_folder(writer.sparkSession, 'forest')}/model"
-        writer.save(saved)
-        nodes = writer.sparkSession.read.parquet(f"{saved}/data").selectExpr("treeID AS tree_no", "nodeData.*")
+        spark = self.groves[0].write().sparkSession
+        folder = scratch_folder(spark, "forest")
+
+        def saved(number: int) -> DataFrame:
+            self.groves[number].save(f"{folder}/{number}")
+            tree_no = f"treeID + {number * self.groves[0].getNumTrees} AS tree_no"
+            return spark.read.parquet(f"{folder}/{number}/data").selectExpr(tree_no, "nodeData.*")
+
+        nodes = reduce(DataFrame.union, concurrently(spark, saved, range(len(self.groves)), _MAX_CONCURRENT_GROVES))
         # The statistics are count, sum and sum of squares. MLlib's own impurity is -1 at some leaves.
         node = f"""struct(
             get({text_array(self.features)}, split.featureIndex) AS feature,
@@ -83,6 +96,11 @@ class FittedForest:
             greatest(impurityStats[2] / impurityStats[0] - prediction * prediction, 0D) AS impurity)"""
         return summarize(extend(nodes, node=node), ["tree_no"], nodes="sort_array(collect_list(struct(id, node))).node")
 
+    @cached_property
+    def _weights(self) -> list[float]:
+        sizes = [grove.getNumTrees for grove in self.groves]
+        return [size / sum(sizes) for size in sizes]
+
     @cached_property
     def _scorer(self) -> Scorer:
         trees = materialize(self.trees().selectExpr("bigint(tree_no) AS tree_id", "0L AS model_id", "nodes"), "trees")
@@ -109,21 +127,26 @@ def fit_forest(
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, ceil(labels.rows / _MIN_TASK_ROWS)), ceil(labels.rows / _MAX_TASK_ROWS))
     examples = train.selectExpr(*identity, *features, f"{quoted(label)} AS _label")
-    placed = examples.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    regressor = RandomForestRegressor(
-        featuresCol="_vector",
-        labelCol="_label",
-        predictionCol="_mean",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-        maxMemoryInMB=_histogram_megabytes(train.sparkSession, tasks),
-        cacheNodeIds=settings.max_depth >= _DEEP,
-    )
-    return FittedForest(tuple(features), labels, regressor.fit(_with_vector(placed, features)))
+    placed = _with_vector(examples.repartition(tasks, *identity).sortWithinPartitions(*identity), features)
+    groves = ceil(settings.trees / settings.grove_trees)
+    at_once = min(groves, ceil(cores / tasks), _MAX_CONCURRENT_GROVES)
+
+    def grow(number: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            featuresCol="_vector",
+            labelCol="_label",
+            predictionCol="_grove",
+            numTrees=min(settings.grove_trees, settings.trees - number * settings.grove_trees),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy="all",
+            seed=settings.seed + number * _SEED_STRIDE,
+            maxMemoryInMB=_histogram_megabytes(train.sparkSession, tasks * at_once),
+            cacheNodeIds=settings.max_depth >= _DEEP,
+        ).fit(placed)
+
+    return FittedForest(tuple(features), labels, tuple(concurrently(train.sparkSession, grow, range(groves), at_once)))
 
 
 def _histogram_megabytes(spark: SparkSession, tasks: int) -> int:

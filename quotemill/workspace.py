@@ -1,10 +1,12 @@
 """What a job may use of its cluster: scratch space in the shared checkpoint folder, and tasks."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.folder import ScratchFolder
@@ -65,6 +67,13 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
 
 
+def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int) -> list:
+    """``work(item)`` for each item, in order, with the Spark jobs of ``at_once`` of them running side by side."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def is_local(spark: SparkSession) -> bool:
     """True if all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
