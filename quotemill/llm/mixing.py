@@ -1,26 +1,22 @@
 """Mixing sources to target weights, so that every prefix of the mix has the right proportions.
 
-Each source is shuffled and cut into blocks. With weight ``w``, its block ``j`` is released at slot
-``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot takes the released block with the
-earliest deadline. No deadline is then missed, which keeps every source less than one block from its
-share at all times (Pfair; Baruah and others, 1996).
-
-With whole-number weights the order repeats after their sum, so only one such period is worked out, and
-Spark finds the slot of every block by arithmetic.
+Each source is shuffled and cut into blocks, which its weight gives release times and deadlines. Earliest
+deadline first then interleaves them with less than one block of deviation; see ``pfair``. Tasks work out
+that order in stretches of slots, and the documents are joined to it by their block.
 """
 
-import heapq
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from math import ceil, gcd, lcm
+from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import long_array, unwrap, with_rank, wrap
+from quotemill.llm.frames import long_array, settle, unwrap, with_rank, wrap
+from quotemill.llm.pfair import Pfair, Turn
+from quotemill.workspace import task_count
 
-MAX_PERIOD = 100_000
+STRETCH_SLOTS = 1 << 17
 MAX_NAMED_SOURCES = 1000
 
 Weights = Mapping[str | None, float]
@@ -54,13 +50,12 @@ def mix_sources(
     """Give each document its place in the mix, which ends when a source has been through ``epochs`` times.
 
     ``weights`` are relative and count documents. The key ``None`` stands for the null source together with
-    all that aren't named; without it these weigh 0. Weights that need a period of over ``MAX_PERIOD`` slots
-    are rounded down to that many parts.
+    all that aren't named; without it these weigh 0. Weights hold exactly, however small or fine.
 
     Added are the source's ``weight`` as a share, ``epoch``, ``block``, the block's ``release``, ``deadline``
     and ``slot``, and ``position``, which orders the mix; only a source's last block can be short and
     leave a gap in it. A document has a row for each use. One that the mix doesn't reach has one row,
-    with a null slot and position.
+    in which the last four are null.
 
     The shuffle goes by a hash of ``seed`` and the ``identity`` columns, which may be null. Repeated rows
     are separate documents, equal deadlines go by the source's name, and an empty corpus gives no rows.
@@ -68,33 +63,21 @@ def mix_sources(
     if block_documents < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a mix an epoch.")
     names = sorted(name for name in weights if name is not None)
-    parts = _whole_parts([weights.get(name, 0) for name in (None, *names)])
-    period, slots = sum(parts), earliest_deadline_first(parts)
+    order, lanes = Pfair([weights.get(name, 0) for name in (None, *names)]), range(len(names) + 1)
 
     listed = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
     rows = wrap(docs, lane=F.coalesce(listed, F.lit(0)).cast("int"), draw=F.xxhash64(F.lit(seed), *identity))
     counted = dict(rows.groupBy("lane").count().collect())
-    sizes = [counted.get(lane, 0) for lane in range(len(parts))]
-    supplies = [(ceil(size * epochs / block_documents), own) for size, own in zip(sizes, slots) if own]
-    end = min(blocks // len(own) * period + own[blocks % len(own)] for blocks, own in supplies)
+    sizes = [counted.get(lane, 0) for lane in lanes]
+    turns = block_order(docs.sparkSession, order, [ceil(size * epochs / block_documents) for size in sizes])
 
-    turns = [{"lane": lane, "turn": turn, "at": at} for lane, own in enumerate(slots) for turn, at in enumerate(own)]
-    one_period = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(turns)))
-    slot = f"block div nullif(part, 0) * {period} + at"
+    shares = F.lit([order.share(lane) for lane in lanes])
     placed = (
         with_rank(rows, "lane", sizes, "draw")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("number", F.col("epoch") * long_array(sizes)[F.col("lane")] + F.col("rank"))
-        .withColumns({"part": long_array(parts)[F.col("lane")], "block": F.expr(f"number div {block_documents}")})
-        .withColumn("turn", F.expr("try_mod(block, part)"))
-        .join(one_period, ["lane", "turn"], "left")
-        .selectExpr(
-            "*",
-            f"part / {period} AS weight",
-            f"block * {period} div nullif(part, 0) AS release",
-            f"((block + 1) * {period} + part - 1) div nullif(part, 0) AS deadline",
-            f"if({slot} < {end}L, {slot}, NULL) AS slot",
-        )
+        .withColumns({"weight": shares[F.col("lane")], "block": F.expr(f"number div {block_documents}")})
+        .join(turns, ["lane", "block"], "left")
         .withColumn("position", F.expr(f"slot * {block_documents} + number % {block_documents}"))
         .where("slot IS NOT NULL OR epoch = 0")
     )
@@ -109,26 +92,20 @@ def mixed_corpus(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return mixed.where("position IS NOT NULL").orderBy("position").select("document.*")
 
 
-def earliest_deadline_first(parts: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, in which it has ``parts[source]`` blocks."""
-    period, slots = sum(parts), [[] for _ in parts]
-    waiting, released = [(0, source) for source, part in enumerate(parts) if part], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // parts[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // parts[source], source))
-    return slots
-
-
-def _whole_parts(weights: Sequence[float]) -> list[int]:
-    exact = [Fraction(str(weight)) for weight in weights]
-    if min(exact) < 0 or not any(exact) or len(exact) > MAX_PERIOD:
-        raise ValueError(f"Give at most {MAX_PERIOD} weights, none negative and not all 0.")
-    total = sum(exact)
-    shares = [weight / total for weight in exact]
-    period = min(lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    parts = [int(share * period) for share in shares]
-    return [part // gcd(*parts) for part in parts]
+def block_order(spark: SparkSession, order: Pfair, supply: Sequence[int], stretch: int = STRETCH_SLOTS) -> DataFrame:
+    """A ``Turn`` for each slot until the first whose lane has used up its ``supply`` of blocks.
+
+    A task holds ``stretch`` slots at a time, which doesn't change the result.
+    """
+    horizon = min(order.deadline(lane, supply[lane]) for lane in order.parts)
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch["id"].to_pylist():
+                columns = zip(*order.turns(first, min(first + stretch, horizon)))
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], Turn._fields)
+
+    firsts = spark.range(0, horizon, stretch, min(ceil(horizon / stretch), task_count(spark)))
+    turns = settle(firsts.mapInArrow(work_out, ", ".join(f"{name} long" for name in Turn._fields)), "turns")
+    unsupplied = turns.where(F.col("block") >= long_array(supply)[F.col("lane")])
+    return turns.where(F.col("slot") < unsupplied.agg(F.min("slot")).first()[0])
