@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import batches, unpack
+from quotemill.llm.blocks import without_repeated_rows
 from quotemill.llm.frames import settle
 from quotemill.llm.toxicity_features import Lexicon, distinct_words, feature_matrix
 from quotemill.llm.words import BATCH_BYTES, text_function
@@ -82,19 +83,20 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from those ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    Null ids and labels are left out, and an id or text with both labels is toxic. Copies of a text count
-    once. The empty text is always an example of a harmless one, so with no labels nothing is toxic.
+    Null ids and labels are left out, and an id or text with both labels is toxic. Copies of a text and
+    repeated rows count once. The empty text is always an example of a harmless one, so with no labels
+    nothing is toxic. The corpus is scanned once; all later passes read only the labelled texts.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id").limit(settings.max_labels)
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
-    chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("text_key")
-    chosen = settle(chosen.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")), "labels")
+    labelled = settle(texts.join(F.broadcast(sample), "doc_id").withColumn("text_key", F.xxhash64("text")), "labelled")
+    firsts = labelled.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    chosen = settle(firsts, "labels")
     bounded = chosen.orderBy("text_key").limit(settings.max_labels)
-    examples = texts.join(F.broadcast(bounded), ["doc_id", "text_key"])
+    examples = without_repeated_rows(labelled.drop("label").join(F.broadcast(bounded), ["doc_id", "text_key"]))
     examples = examples.selectExpr("text", "label", f"int(pmod(text_key, {FOLDS})) AS fold")
 
     lexicon = _learn_lexicon(examples, chosen.agg(F.avg("label")).first()[0] or 0.0, settings)

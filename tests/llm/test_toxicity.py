@@ -10,6 +10,7 @@ from quotemill.functions.sql import small_table
 from quotemill.llm import queries
 from quotemill.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity
 from quotemill.llm.toxicity_features import FEATURES, Lexicon, feature_matrix
+from tests.helpers import counting_reads
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, prose
 
@@ -45,6 +46,16 @@ def test_unknown_abuse_is_learnt_from_a_bounded_sample_and_survives_saving(spark
     assert odd.pop(len(corpus.ODD_TEXTS)) > 0.9 and all(0 <= score < 0.1 for score in odd.values())
 
 
+def test_fitting_scans_once_and_a_repeated_row_is_one_example(spark):
+    docs = documents(spark, [f"{prose(n, 20)} {'zorblat' * (n < 10)} {'quiffnak' * (n == 0)}" for n in range(80)])
+    repeats = docs.where("doc_id = 0").selectExpr("*", "explode(sequence(1, 40)) AS copy").drop("copy")
+    labels = small_table(spark, [(n, int(n < 10)) for n in range(80)], "doc_id long, toxic int")
+    counted, read = counting_reads(docs.union(repeats))
+    learnt = fit_toxicity(counted, labels, ToxicitySettings(trees=1)).lexicon.words.to_pylist()
+    assert b"zorblat" in learnt and b"quiffnak" not in learnt
+    assert read.value == 120
+
+
 def test_the_query_predicts_the_labels_it_never_saw(spark, sample_dir):
     found = by_id(queries.toxicity_scores(spark, sample_dir), "held_out", "score", "predicted")
     assert len(found) == len(corpus.stored(sample_dir, "documents"))
