@@ -119,20 +119,22 @@ class PredictionArchive:
         """Score the snapshots that the newest model hasn't scored yet, and return their number.
 
         However many waves there are, the archive is scanned once for its keys and once for its values.
+        Only snapshots that are too long for a task are segmented.
         """
         done = self._ledger.read().where(f"model_id = {scorer.newest_id}")
         sizes = summarize(archive.join(done, list(SNAPSHOT), "left_anti"), SNAPSHOT, bars="count(DISTINCT bar_date)")
         pending = materialize(sizes, "pending")
-        count, total, longest = pending.selectExpr("count(*)", "coalesce(sum(bars), 0)", "max(bars)").first()
+        count, total = pending.selectExpr("count(*)", "coalesce(sum(bars), 0)").first()
+        long = pending.where(f"bars > {BY_SNAPSHOT.block_rows}")
+        series = BY_SNAPSHOT.segmented_for(long, BY_SNAPSHOT.segmented_by_day().segment)
         waves = ceil(total / self.bars_per_wave)
         wave = f"pmod(xxhash64(ticker, snapshot_at), {max(waves, 1)})"
         due = archive.select(*BY_SNAPSHOT.identity, *OHLCV).join(pending, list(SNAPSHOT), "left_semi")
         due = extend(due, _wave=wave)
         with scratch_scope():
-            if waves > 1:
+            if waves > 1 or series.segment:
                 due = materialize(due.hint("rebalance", "_wave"), "waves", partition_by=["_wave"])
             for number in range(waves):
-                series = BY_SNAPSHOT if longest <= BY_SNAPSHOT.block_rows else BY_SNAPSHOT.segmented_by_day()
                 bars = series.distribute(clean_bars(due.where(f"_wave = {number}"), series))
                 scored = with_prediction_lineage(scorer.predict(complete_rows(bars, series)), run_time)
                 rows = scored.select(*series.identity, "close_price", "model_id", PREDICTION, *PREDICTION_LINEAGE)

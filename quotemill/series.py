@@ -61,13 +61,17 @@ class Series:
         return (largest or 0) <= self.block_rows
 
     def segmented_if_long(self, rows: DataFrame, segment: str) -> Series:
-        """This series, with ``segment`` set for those in ``rows`` that are too long for a task.
+        """This series, with ``segment`` set for those in ``rows`` that are too long for a task."""
+        sizes = summarize(rows, self.keys, _size=f"approx_count_distinct({struct_of(self.order)})")
+        return self.segmented_for(sizes.where(f"_size > {self.block_rows:d}"), segment)
+
+    def segmented_for(self, long_keys: DataFrame, segment: str) -> Series:
+        """This series, with ``segment`` set for those that have a row in ``long_keys``.
 
         They are listed by a hash of their keys. If there are over ``MAX_LISTED_SERIES``, all are segmented.
         """
-        sizes = summarize(rows, self.keys, _size=f"approx_count_distinct({struct_of(self.order)})")
         key = f"xxhash64({struct_of(self.keys)})"
-        listed = sizes.where(f"_size > {self.block_rows:d}").selectExpr(key).take(MAX_LISTED_SERIES + 1)
+        listed = long_keys.selectExpr(key).take(MAX_LISTED_SERIES + 1)
         if not listed:
             return self
         long = f"{key} IN ({', '.join(f'{value}L' for (value,) in listed)})"

@@ -115,8 +115,8 @@ class BarFiles:
 
     @cached_property
     def series(self) -> Series:
-        """The order of each file's bars, segmented if some file is too long for one task."""
-        return BY_FILE if self.catalog.where(f"size > {self.long_file_bytes}").isEmpty() else self._segmented
+        """The order of each file's bars, segmented for the files that are too long for one task."""
+        return BY_FILE.segmented_for(self.catalog.where(f"size > {self.long_file_bytes}"), self._segmented.segment)
 
     @cached_property
     def bars(self) -> DataFrame:

@@ -8,12 +8,13 @@ from quotemill import series as series_module
 from quotemill.functions.sql import extend
 from quotemill.operators import examples, history, indicators, quality, signals, smoothing, sweep
 from quotemill.operators.cleaning import clean_bars, prepare_series
+from quotemill.plans import archive as archive_module
 from quotemill.queries.catalog import QUERIES
 from quotemill.queries.tables import Tables
-from quotemill.series import BY_TICKER
+from quotemill.series import BY_SNAPSHOT, BY_TICKER
 from quotemill.sources import bar_csv
 from quotemill.workspace import materialize
-from tests.helpers import assert_same_rows, physical_plan, stated
+from tests.helpers import assert_same_rows, counting_reads, physical_plan, stated
 
 TINY_BLOCKS = replace(BY_TICKER, block_rows=16)
 
@@ -110,6 +111,31 @@ def test_tickers_with_very_many_downloads(spark, odd_dir, operator):
     assert_same_rows(operator(archive, replace(history.BY_DOWNLOAD_TIME, block_rows=3)), operator(archive))
 
 
+def test_rescoring_segments_only_the_long_snapshots_and_scans_no_more(spark, odd_dir, tmp_path, monkeypatch):
+    tables, expected, used = Tables(spark, odd_dir), stated(odd_dir, "rescore_archive_job"), []
+    block_rows = max(expected["bars"].to_pylist()) // 2
+
+    def noting_the_series(bars, series):
+        used.append(series)
+        return examples.complete_rows(bars, series)
+
+    monkeypatch.setattr(archive_module, "BY_SNAPSHOT", replace(BY_SNAPSHOT, block_rows=block_rows))
+    monkeypatch.setattr(archive_module, "complete_rows", noting_the_series)
+    predictions = archive_module.PredictionArchive(spark, str(tmp_path))
+    archive, read = counting_reads(tables.read("snapshot_bars"))
+    predictions.rescore(archive, tables.models.newest())
+    assert_same_rows(predictions.summary(), expected)
+    assert read.value == 2 * tables.read("snapshot_bars").count()
+    kinds = predictions.summary().selectExpr(f"bars > {block_rows}", used[0].long).distinct()
+    assert set(map(tuple, kinds.collect())) == {(True, True), (False, False)}
+
+
+def test_a_long_file_leaves_the_other_files_whole(spark, monkeypatch):
+    monkeypatch.setattr(bar_csv.BarFiles, "long_file_bytes", 100)
+    files = bar_csv.BarFiles(spark.range(3).selectExpr("string(id) AS file_name", "repeat('x', 99 + id) AS csv_text"))
+    assert [row.file_name for row in files.catalog.where(files.series.long).collect()] == ["2"]
+
+
 @pytest.mark.parametrize("name", ["prediction_job", "union_series", "pooled_split", "latest_forecast_stream"])
 def test_very_long_files(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(bar_csv.BarFiles, "long_file_bytes", 1000)
