@@ -47,12 +47,25 @@ def with_rank(rows: DataFrame, group: str, sizes: Sequence[int], draw: str) -> D
     hash range, which are numbered apart, so no task sorts more than its share. The offsets that are
     broadcast have a row per group and a few per task. ``rows`` is read twice.
     """
-    slice_rows = max(sum(sizes) / (_SLICES_PER_TASK * task_count(rows.sparkSession)), 1)
+    slice_rows = _slice_rows(rows, sum(sizes))
     slices = long_array(ceil(size / slice_rows) for size in sizes)[F.col(group)]
-    sliced = rows.withColumn("slice", F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * slices, 32))
+    sliced = rows.withColumn("slice", _slice(draw, slices))
     return with_rank_by_slices(sliced, group, "slice", draw, few_slices=True).drop("slice")
 
 
+def with_rank_by_table(rows: DataFrame, group: str, groups: DataFrame, total: int, draw: str) -> DataFrame:
+    """The same for any number of ``groups``: a table of ``group`` and ``size``, all of whose columns are added.
+
+    The sizes add up to ``total``. Only the few groups that need several slices are broadcast. The table
+    is joined slice by slice, so a large group is spread there too.
+    """
+    slices = F.greatest(F.ceil(F.col("size") / _slice_rows(rows, total)), F.lit(1))
+    large = F.broadcast(groups.select(group, slices.alias("slices")).where("slices > 1"))
+    sliced = rows.join(large, group, "left").withColumn("slice", _slice(draw, F.coalesce("slices", F.lit(1))))
+    pieces = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return with_rank_by_slices(sliced.drop("slices"), group, "slice", draw).join(pieces, [group, "slice"]).drop("slice")
+
+
 def with_rank_by_slices(rows: DataFrame, group: str, major: str, minor: str, few_slices: bool = False) -> DataFrame:
     """The same in the order of two columns, where the rows that agree in ``group`` and ``major`` suit a task."""
     offset = F.sum("count").over(Window.partitionBy(group).orderBy(major)) - F.col("count")
@@ -60,3 +73,11 @@ def with_rank_by_slices(rows: DataFrame, group: str, major: str, minor: str, few
     within = F.row_number().over(Window.partitionBy(group, major).orderBy(minor)) - 1
     joined = rows.join(F.broadcast(offsets) if few_slices else offsets, [group, major])
     return joined.withColumn("rank", F.col("offset") + within).drop("offset")
+
+
+def _slice_rows(rows: DataFrame, total: int) -> float:
+    return max(total / (_SLICES_PER_TASK * task_count(rows.sparkSession)), 1)
+
+
+def _slice(draw: str, slices: Column) -> Column:
+    return F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * slices, 32)

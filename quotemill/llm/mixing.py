@@ -6,37 +6,48 @@ that order in stretches of slots, and the documents are joined to it by their bl
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import long_array, settle, unwrap, with_rank, wrap
+from quotemill.functions.sql import small_table
+from quotemill.llm.frames import long_array, settle, unwrap, with_rank, with_rank_by_table, wrap
 from quotemill.llm.pfair import Pfair, Turn
 from quotemill.workspace import task_count
 
 STRETCH_SLOTS = 1 << 17
-MAX_NAMED_SOURCES = 1000
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def balanced_weights(docs: DataFrame, budget: float = 0.8) -> dict[str | None, int]:
+class _Lanes(NamedTuple):
+    """``rows`` with their ``lane``, its ``size`` and ``weight``, and their ``rank``; and what ``block_order`` needs."""
+
+    rows: DataFrame
+    order: Pfair
+    supply: list[int]
+
+
+def balanced_weights(docs: DataFrame, budget: float = 0.8) -> DataFrame:
     """The most even weights with which a mix can use the share ``budget`` of the documents without repeats.
 
     Small sources give all they have, and the others equally much (UniMax; Chung and others, 2023).
-    Sources with less than a thousandth of the documents are pooled with the null source as ``None``.
+    Every ``source``, null included, has a row with its ``size`` and the ``quota`` of documents that it gives.
+    Only a histogram of the sizes is collected, which for n documents has fewer than sqrt(2n) rows.
     """
-    total = docs.count()
-    counts = docs.groupBy(F.col("source").cast("string")).agg(F.count("*").alias("size"))
-    named = F.when(F.col("size") * MAX_NAMED_SOURCES >= total, F.col("source"))
-    sizes = dict(counts.groupBy(named).sum("size").collect())
-    left, level = total * budget, 0
-    for place, size in enumerate(sorted(sizes.values())):
-        level = min(size, left / (len(sizes) - place))
-        left -= level
-    return {source: min(size, ceil(level)) for source, size in sizes.items()} or {None: 1}
+    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("size"))
+    sizes = settle(sizes, "sources")
+    histogram = sorted(sizes.groupBy("size").count().collect())
+    left = Fraction(str(budget)) * sum(size * count for size, count in histogram)
+    sources, level = sum(count for _, count in histogram), 0
+    for size, count in histogram:
+        level = min(size, left / sources)
+        left, sources = left - level * count, sources - count
+    return sizes.withColumn("quota", F.least("size", F.lit(ceil(level))))
 
 
 def mix_sources(
@@ -52,31 +63,30 @@ def mix_sources(
     ``weights`` are relative and count documents. The key ``None`` stands for the null source together with
     all that aren't named; without it these weigh 0. Weights hold exactly, however small or fine.
 
+    For any number of sources, ``weights`` is a table of ``source`` and ``quota`` as from ``balanced_weights``.
+    A source then weighs as many blocks as its quota of documents takes up. As a short block counts too, all
+    quotas are met by the same slot. There null is a source like any other, and one without a row weighs 0.
+
     Added are the source's ``weight`` as a share, ``epoch``, ``block``, the block's ``release``, ``deadline``
     and ``slot``, and ``position``, which orders the mix; only a source's last block can be short and
     leave a gap in it. A document has a row for each use. One that the mix doesn't reach has one row,
     in which the last four are null.
 
     The shuffle goes by a hash of ``seed`` and the ``identity`` columns, which may be null. Repeated rows
-    are separate documents, equal deadlines go by the source's name, and an empty corpus gives no rows.
+    are separate documents, and an empty corpus gives no rows. Equal deadlines go by the source's name, or
+    with a table to the heavier source and then by a hash of the name.
     """
     if block_documents < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a mix an epoch.")
-    names = sorted(name for name in weights if name is not None)
-    order, lanes = Pfair([weights.get(name, 0) for name in (None, *names)]), range(len(names) + 1)
-
-    listed = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    rows = wrap(docs, lane=F.coalesce(listed, F.lit(0)).cast("int"), draw=F.xxhash64(F.lit(seed), *identity))
-    counted = dict(rows.groupBy("lane").count().collect())
-    sizes = [counted.get(lane, 0) for lane in lanes]
-    turns = block_order(docs.sparkSession, order, [ceil(size * epochs / block_documents) for size in sizes])
+    rows = wrap(docs, source=F.col("source").cast("string"), draw=F.xxhash64(F.lit(seed), *identity))
+    lay_out = _joined_lanes if isinstance(weights, DataFrame) else _named_lanes
+    lanes = lay_out(rows, weights, block_documents, epochs)
+    turns = block_order(docs.sparkSession, lanes.order, lanes.supply)
 
-    shares = F.lit([order.share(lane) for lane in lanes])
     placed = (
-        with_rank(rows, "lane", sizes, "draw")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("number", F.col("epoch") * long_array(sizes)[F.col("lane")] + F.col("rank"))
-        .withColumns({"weight": shares[F.col("lane")], "block": F.expr(f"number div {block_documents}")})
+        lanes.rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("number", F.expr("epoch * size + rank"))
+        .withColumn("block", F.expr(f"number div {block_documents}"))
         .join(turns, ["lane", "block"], "left")
         .withColumn("position", F.expr(f"slot * {block_documents} + number % {block_documents}"))
         .where("slot IS NOT NULL OR epoch = 0")
@@ -93,11 +103,12 @@ def mixed_corpus(docs: DataFrame, weights: Weights, **options) -> DataFrame:
 
 
 def block_order(spark: SparkSession, order: Pfair, supply: Sequence[int], stretch: int = STRETCH_SLOTS) -> DataFrame:
-    """A ``Turn`` for each slot until the first whose lane has used up its ``supply`` of blocks.
+    """A ``Turn`` for each slot until the first whose band has used up its ``supply`` of turns.
 
     A task holds ``stretch`` slots at a time, which doesn't change the result.
     """
-    horizon = min(order.deadline(lane, supply[lane]) for lane in order.parts)
+    lacking = {band: order.next_up(band, supply[band]) for band in order.parts}
+    horizon = min(order.deadline(band, block) for band, (_, block) in lacking.items())
 
     def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,5 +118,52 @@ def block_order(spark: SparkSession, order: Pfair, supply: Sequence[int], stretc
 
     firsts = spark.range(0, horizon, stretch, min(ceil(horizon / stretch), task_count(spark)))
     turns = settle(firsts.mapInArrow(work_out, ", ".join(f"{name} long" for name in Turn._fields)), "turns")
-    unsupplied = turns.where(F.col("block") >= long_array(supply)[F.col("lane")])
+    ends = small_table(spark, list(lacking.values()), "lane long, block long")
+    unsupplied = turns.join(F.broadcast(ends), ["lane", "block"])
     return turns.where(F.col("slot") < unsupplied.agg(F.min("slot")).first()[0])
+
+
+def _named_lanes(rows: DataFrame, weights: Mapping[str | None, float], block_documents: int, epochs: int) -> _Lanes:
+    """A lane for each named source, after one for the rest."""
+    names = sorted(name for name in weights if name is not None)
+    order, lanes = Pfair([weights.get(name, 0) for name in (None, *names)]), range(len(names) + 1)
+    listed = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
+    rows = rows.withColumn("lane", F.coalesce(listed, F.lit(0)).cast("int"))
+    counted = dict(rows.groupBy("lane").count().collect())
+    sizes = [counted.get(lane, 0) for lane in lanes]
+    shares = F.lit([order.share(lane) for lane in lanes])
+    ranked = with_rank(rows, "lane", sizes, "draw")
+    ranked = ranked.withColumns({"size": long_array(sizes)[F.col("lane")], "weight": shares[F.col("lane")]})
+    return _Lanes(ranked, order, [ceil(size * epochs / block_documents) for size in sizes])
+
+
+def _joined_lanes(rows: DataFrame, quotas: DataFrame, block_documents: int, epochs: int) -> _Lanes:
+    """A lane for every source, in bands of equal weight. Only a row per band is collected."""
+    # The prefix tells an empty name from null, which then joins like any other.
+    key = F.expr("coalesce(concat('=', source), '')")
+    rows = rows.withColumn("source", key)
+    quotas = quotas.groupBy(key.alias("source")).agg(F.sum("quota").alias("quota"))
+    sources = rows.groupBy("source").agg(F.count("*").alias("size")).join(quotas, "source", "full").fillna(0)
+    sources = settle(sources.withColumn("blocks", F.ceil(F.col("quota") / block_documents).cast("long")), "quotas")
+    summary = (F.count("*").alias("width"), F.sum("size").alias("size"), F.min("quota").alias("quota"))
+    bands = sorted(sources.groupBy("blocks").agg(*summary).collect(), reverse=True)
+    if any(band.quota < 0 for band in bands):
+        raise ValueError("Quotas can't be negative.")
+    weights = [band.blocks for band in bands] or [1]
+    order = Pfair(weights, [band.width for band in bands])
+
+    listed = list(zip(weights, range(len(weights)), order.widths, order.first_lanes))
+    table = small_table(rows.sparkSession, listed, "blocks long, band int, width long, first_lane long")
+    banded = sources.join(F.broadcast(table), "blocks").withColumn("draw", F.xxhash64("source"))
+    lanes = with_rank(banded, "band", order.widths, "draw").selectExpr(
+        "source",
+        "size",
+        "band",
+        "first_lane + rank AS lane",
+        f"blocks / {order.period} AS weight",
+        f"ceil(size * {epochs} / {block_documents}) * width + rank AS supply",
+    )
+    lanes = settle(lanes, "lanes")
+    supply = dict(lanes.groupBy("band").min("supply").collect())
+    ranked = with_rank_by_table(rows, "source", lanes.drop("band", "supply"), sum(band.size for band in bands), "draw")
+    return _Lanes(ranked, order, [supply.get(band, 0) for band in range(len(weights))])

@@ -3,15 +3,21 @@
 Sources are numbered lanes. With the share ``w``, a lane's block ``j`` is released at slot ``floor(j / w)``
 and is due before slot ``ceil((j + 1) / w)``. Every slot takes the released block with the earliest deadline.
 No deadline is then missed, which keeps every lane less than one block from its share at all times.
+
+Lanes of one weight have the same release times and deadlines, so they take their turns in rotation. One
+counter thus holds the state of a whole band of them, and the order is that of as many separate lanes.
 """
 
 import heapq
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import accumulate, pairwise
 from math import lcm
 from typing import NamedTuple
 
+import numpy as np
+
 
 class Turn(NamedTuple):
     lane: int
@@ -22,66 +28,91 @@ class Turn(NamedTuple):
 
 
 class Pfair:
-    """The order for relative ``weights``, which are never rounded. Of equal deadlines the lower lane goes first."""
+    """The order for relative ``weights``, which are never rounded. Of equal deadlines the lower lane goes first.
+
+    Each weight is that of every lane in a band of consecutive ones. Without ``widths`` a band is one lane.
+    """
 
-    def __init__(self, weights: Sequence[float]):
+    def __init__(self, weights: Sequence[float], widths: Sequence[int] | None = None):
         exact = [Fraction(str(weight)) for weight in weights]
         if not any(exact) or min(exact) < 0:
             raise ValueError("Weights can't be negative or all 0.")
         scale = lcm(*(weight.denominator for weight in exact))
-        self.parts = {lane: int(weight * scale) for lane, weight in enumerate(exact) if weight}
-        self.period = sum(self.parts.values())
+        self.widths = list(widths or [1] * len(exact))
+        self.first_lanes = [0, *accumulate(self.widths[:-1])]
+        self.parts = {band: int(weight * scale) for band, weight in enumerate(exact) if weight}
+        self.period = sum(part * self.widths[band] for band, part in self.parts.items())
 
-    def share(self, lane: int) -> float:
-        return self.parts.get(lane, 0) / self.period
+    def share(self, band: int) -> float:
+        return self.parts.get(band, 0) / self.period
 
-    def release(self, lane: int, block: int) -> int:
-        return block * self.period // self.parts[lane]
+    def release(self, band: int, block: int) -> int:
+        return block * self.period // self.parts[band]
 
-    def deadline(self, lane: int, block: int) -> int:
-        return -(-(block + 1) * self.period // self.parts[lane])
+    def deadline(self, band: int, block: int) -> int:
+        return -(-(block + 1) * self.period // self.parts[band])
+
+    def next_up(self, band: int, served: int) -> tuple[int, int]:
+        """The lane and its block that follow when a band has had ``served`` turns."""
+        block, member = divmod(served, self.widths[band])
+        return self.first_lanes[band] + member, block
 
     def turns(self, first: int, end: int) -> Iterator[Turn]:
         """The block of each slot from ``first`` up to ``end``."""
-        served = self.served_before(first)
-        waiting, released = sorted((self.release(lane, block), lane) for lane, block in served.items()), []
+        served, released = self.served_before(first), []
+        waiting = sorted((self.release(band, count // self.widths[band]), band) for band, count in served.items())
         for slot in range(first, end):
             while waiting and waiting[0][0] <= slot:
-                release, lane = heapq.heappop(waiting)
-                heapq.heappush(released, (self.deadline(lane, served[lane]), lane, release))
-            deadline, lane, release = heapq.heappop(released)
-            yield Turn(lane, served[lane], release, deadline, slot)
-            served[lane] += 1
-            heapq.heappush(waiting, (self.release(lane, served[lane]), lane))
+                release, band = heapq.heappop(waiting)
+                heapq.heappush(released, (self.deadline(band, served[band] // self.widths[band]), band, release))
+            deadline, band, release = heapq.heappop(released)
+            yield Turn(*self.next_up(band, served[band]), release, deadline, slot)
+            served[band] += 1
+            heapq.heappush(waiting, (self.release(band, served[band] // self.widths[band]), band))
 
     def served_before(self, slot: int) -> dict[int, int]:
-        """How many blocks each lane has had before ``slot``, without going through the earlier slots.
+        """How many turns each band has had before ``slot``, without going through the earlier slots.
 
-        All blocks that are due by then have been served, and ahead of any other. Each slot that they
-        left idle, of which there are fewer than lanes, went to the next block of some lane.
+        All blocks that are due by then have been served, and ahead of any other. The slots that they left
+        idle went to the lanes' next blocks: the most urgent got as many as remained after their release.
         """
-        due = {lane: slot * part // self.period for lane, part in self.parts.items()}
-        by_urgency, served = sorted(due, key=lambda lane: self.deadline(lane, due[lane])), dict(due)
-        for idle in self._idle_slots(due, slot):
-            early = next(lane for lane in by_urgency if self.release(lane, due[lane]) <= idle)
-            by_urgency.remove(early)
-            served[early] += 1
+        due = {band: slot * part // self.period for band, part in self.parts.items()}
+        served = {band: block * self.widths[band] for band, block in due.items()}
+        releases = sorted({self.release(band, block) for band, block in due.items()})
+        places = {release: place for place, release in enumerate(releases)}
+        idle_since = slot - sum(served.values()) - np.array(list(self._idle_before(due, releases)))
+        for band in sorted(due, key=lambda band: self.deadline(band, due[band])):
+            room = idle_since[: places[self.release(band, due[band])] + 1]
+            early = min(self.widths[band], int(room.min()))
+            room -= early
+            served[band] += early
         return served
 
-    def _idle_slots(self, blocks: dict[int, int], end: int) -> Iterator[int]:
-        """The slots before ``end`` that stay empty if each lane has only so many ``blocks``."""
-        lanes = [(self.parts[lane], count) for lane, count in blocks.items()]
+    def _idle_before(self, blocks: dict[int, int], ends: Sequence[int]) -> Iterator[int]:
+        """How many slots stay empty before each of the rising ``ends``, if each lane has only so many ``blocks``.
+
+        That is the most by which the slots were ever ahead of the releases. Spans of slots are halved
+        until a bound shows that they can't hold a greater lead.
+        """
+        exact = np.int64 if (ends[-1] + self.period) * self.period < 1 << 62 else object
+        bands = [(self.parts[band], self.widths[band], count) for band, count in blocks.items()]
+        parts, widths, counts = (np.array(column, exact) for column in zip(*bands))
 
         def released_before(slot: int) -> int:
-            return sum(min(-(-slot * part // self.period), count) for part, count in lanes)
+            return int(widths @ np.minimum(-(-slot * parts // self.period), counts))
 
         def most_idle_before(slot: int) -> int:
-            return sum(max(slot * part - count * self.period, 0) for part, count in lanes) // self.period
-
-        now = 0
-        for idle in range(1, end - sum(blocks.values()) + 1):
-            if most_idle_before(now) < idle:
-                now = bisect_left(range(end), idle, now, key=most_idle_before)
-            while (needed := released_before(now) + idle) > now:
-                now = needed
-            yield now - 1
+            return int(widths @ np.maximum(slot * parts - counts * self.period, 0)) // self.period
+
+        idle = 0
+        for start, end in pairwise([0, *ends]):
+            idle = max(idle, end - released_before(end))
+            spans = deque([(start, end, released_before(start))])
+            while spans:
+                low, high, released = spans.popleft()
+                if high - low > 1 and high - 1 - released > idle and most_idle_before(high - 1) > idle:
+                    middle = (low + high) // 2
+                    by_middle = released_before(middle)
+                    idle = max(idle, middle - by_middle)
+                    spans += (low, middle, released), (middle, high, by_middle)
+            yield idle
