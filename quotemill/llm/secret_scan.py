@@ -27,6 +27,7 @@ RANDOM = "random"
 MIN_TOKEN_LENGTH = 20
 
 _TOKEN = rf"([A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}})={{0,2}}"
+_PARTS = [re.compile(rf"([^{marks}=]{{{MIN_TOKEN_LENGTH},}})={{0,2}}") for marks in ("/", "+/", "-_")]
 _STEPS_PER_HALVING = 8
 _FOUND = "found array<struct<kind: string, start: long, end: long, encoding: string, band: int, p_value: double>>"
 
@@ -38,6 +39,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     ``p_value``. The rate holds for tokens of 32 to 63 characters. It doubles for shorter ones, which
     pass for random more easily, and halves with each longer band.
 
+    A run that fits no encoding, such as a path with a hyphen, is tested in parts: split at ``/``, at ``+`` and
+    ``/``, and at ``-`` and ``_``. The spans of different splits can overlap.
+
     A null text has no spans, repeated rows are each scanned and counted, and no rows give no rows.
     """
     scan = text_function(_scan, _FOUND)(F.col("text").cast("string"))
@@ -102,13 +106,23 @@ def _scan(texts: pa.Array) -> dict:
         for row, match in _matches(texts, pattern):
             if len(match[1]) >= least:
                 found[row].append({"kind": kind, "start": match.start(1), "end": match.end(1)})
-    for row, match in _matches(texts, _TOKEN):
+    for row, match in _tokens(texts):
         if encoding := infer_encoding(token := match[1]):
             tested = {"encoding": encoding, "band": len(token).bit_length(), "p_value": randomness(token, encoding)}
             found[row].append({"kind": RANDOM, "start": match.start(), "end": match.end(), **tested})
     return {"found": [sorted(spans, key=lambda span: span["start"]) for spans in found]}
 
 
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
+    """Row numbers and tokens to test: each long run whole, or its distinct long parts if no encoding spells it."""
+    for row, run in _matches(texts, _TOKEN):
+        if infer_encoding(run[1]):
+            yield row, run
+        else:
+            parts = {part.span(): part for split in _PARTS for part in split.finditer(run.string, *run.span())}
+            yield from ((row, parts[span]) for span in sorted(parts))
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Row numbers and matches. Arrow's automaton first picks out the few texts that have any."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts.cast(pa.binary()), pattern)).to_pylist():

@@ -63,6 +63,22 @@ def test_random_tokens_are_found_among_many_ordinary_ones(spark):
     assert not any(spans[len(secrets) :])
 
 
+def test_a_key_is_found_inside_a_run_that_fits_no_encoding(spark):
+    # Keys and addresses made up for the test.
+    key = token("base62", 40, 1)
+    cases = [
+        ("😀 host.example/api-v1/", key, ""),
+        ("host.example/api_v1/", f"{key[:14]}-{key[14:28]}_{key[28:]}", "/items"),
+        ("blob_id-", f"{key[:14]}+{key[14:28]}/{key[28:]}==", " and more"),
+        ("find+", f"{key[:14]}-{key[14:28]}_{key[28:]}", "+now"),
+    ]
+    ordinary = "usr/local/share/applications/a_rather_long_snake_case_name_2"
+    found = by_id(find_secrets(documents(spark, [*map("".join, cases), ordinary])), "spans")
+    for n, (before, secret, _) in enumerate(cases):
+        assert [span[:3] for span in found[n]].count((RANDOM, len(before), len(before + secret))) == 1
+    assert found[len(cases)] == []
+
+
 def test_pattern_matches_always_stay_and_can_be_masked(spark):
     texts = [
         f"é😀 token = \"{'ab' * 12}\" and PassWord:'hunter22', apikey=short",
