@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.sql import text_array
 from quotemill.llm.decontamination import find_contamination
 from quotemill.llm.html_extraction import extract_main_text
 from quotemill.llm.jaccard import JaccardJoin
@@ -44,9 +45,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns find."""
+    """Each document's whole matches as ``kind:start:end``, with counts and a digest of those that patterns find."""
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
-    return find_secrets(read_table(spark, folder, "documents")).selectExpr(
+    rank = f"array_position({text_array([*PATTERNS, RANDOM])}, span.kind)"
+    matches = f"sort_array(transform(spans, span -> struct(span.match_start AS start, {rank}, span.kind, span.end)))"
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return found.withColumn("spans", F.expr(matches)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
         f"""sha2({listed.format(f"filter(spans, span -> span.kind != '{RANDOM}')")}, 256) AS base_sha256""",

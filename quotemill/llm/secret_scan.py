@@ -29,12 +29,16 @@ MIN_TOKEN_LENGTH = 20
 _TOKEN = rf"([A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}})={{0,2}}"
 _PARTS = [re.compile(rf"([^{marks}=]{{{MIN_TOKEN_LENGTH},}})={{0,2}}") for marks in ("/", "+/", "-_")]
 _STEPS_PER_HALVING = 8
-_FOUND = "found array<struct<kind: string, start: long, end: long, encoding: string, band: int, p_value: double>>"
+_FOUND = """found array<struct<
+    kind: string, start: long, end: long, encoding: string, band: int, p_value: double, match_start: long>>"""
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """``doc_id`` and ``spans`` for each row: ``kind``, ``start`` and ``end`` in code points, by start and kind.
 
+    ``start`` is where the secret itself begins. ``match_start`` is where the whole match does, which
+    for an assignment is at its keyword.
+
     Matches of ``PATTERNS`` always stay. Spans of kind ``random`` also have their inferred ``encoding`` and
     ``p_value``. The rate holds for tokens of 32 to 63 characters. It doubles for shorter ones, which
     pass for random more easily, and halves with each longer band.
@@ -105,14 +109,18 @@ def _scan(texts: pa.Array) -> dict:
     for kind, (pattern, least) in PATTERNS.items():
         for row, match in _matches(texts, pattern):
             if len(match[1]) >= least:
-                found[row].append({"kind": kind, "start": match.start(1), "end": match.end(1)})
+                found[row].append(_span(kind, match))
     for row, match in _tokens(texts):
         if encoding := infer_encoding(token := match[1]):
             tested = {"encoding": encoding, "band": len(token).bit_length(), "p_value": randomness(token, encoding)}
-            found[row].append({"kind": RANDOM, "start": match.start(), "end": match.end(), **tested})
+            found[row].append(_span(RANDOM, match) | tested)
     return {"found": [sorted(spans, key=lambda span: span["start"]) for spans in found]}
 
 
+def _span(kind: str, match: re.Match) -> dict:
+    return {"kind": kind, "start": match.start(1), "end": match.end(), "match_start": match.start()}
+
+
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
     """Row numbers and tokens to test: each long run whole, or its distinct long parts if no encoding spells it."""
     for row, run in _matches(texts, _TOKEN):

@@ -29,11 +29,11 @@ def token(encoding, length, seed):
     return "".join(random.Random(seed).choices("".join(ENCODINGS[encoding]), k=length))
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24))
     found = [(kind, match, least) for kind, pattern, least in kinds for match in re.finditer(pattern, text or "")]
-    spans = [(kind, *match.span(1)) for kind, match, least in found if len(match[1]) >= least]
+    spans = [(kind, *match.span(group)) for kind, match, least in found if len(match[1]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -106,9 +106,17 @@ def test_a_long_text_full_of_secrets_is_masked_in_one_pass(spark):
 def test_the_query_equals_plain_patterns_on_the_sample(spark, sample_dir):
     found = by_id(queries.secret_spans(spark, sample_dir), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     for row in corpus.stored(sample_dir, "documents"):
-        spans = [":".join(map(str, span)) for span in plain_spans(row["text"])]
+        spans = [":".join(map(str, span)) for span in plain_spans(row["text"], group=0)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
         *base, listed = found[row["doc_id"]]
         assert base == [*counts, corpus.digest(",".join(spans))]
         assert [span for span in listed.split(",") if span and not span.startswith(RANDOM)] == spans
         assert spans or not listed
+
+
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f'😀 token = "{"0" * 24}"', f"{'0' * 24}apikey=abcdef", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:35,hex:11:35", "hex:0:25,assign:24:37", ""]
+    found = by_id(queries.secret_spans(spark, str(tmp_path)), "base_sha256")
+    assert found == {n: corpus.digest(spans) for n, spans in enumerate(expected)}
