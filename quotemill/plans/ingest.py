@@ -22,10 +22,12 @@ def price_history(bars: DataFrame, requests: DataFrame, as_of: date, months: int
     return _requested_bars(bars.where(_within(f"DATE '{as_of.isoformat()}'", months)), requests)
 
 
-def ingest(requests: DataFrame, bars: DataFrame, lake: str, months: int = HISTORY_MONTHS) -> DataFrame:
+def ingest(
+    requests: DataFrame, bars: DataFrame, lake: str, months: int = HISTORY_MONTHS, twin_index: str | None = None
+) -> DataFrame:
     """Land each request's history as a CSV file below ``lake``, and report each request's outcome."""
     requests = with_file_names(requests)
-    return outcomes(requests, land_files(requests, bars, lake, months)).drop("requested_at")
+    return outcomes(requests, land_files(requests, bars, lake, months, twin_index)).drop("requested_at")
 
 
 def with_file_names(requests: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def outcomes(requests: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def land_files(requests: DataFrame, bars: DataFrame, lake: str, months: int = HISTORY_MONTHS) -> DataFrame:
+def land_files(
+    requests: DataFrame, bars: DataFrame, lake: str, months: int = HISTORY_MONTHS, twin_index: str | None = None
+) -> DataFrame:
     """Write the file of each named request that has bars, and return one ``LANDED_FILES`` row for it.
 
     All requests for one symbol on one day want the same bars. These are gathered and rendered once,
@@ -73,7 +77,8 @@ def land_files(requests: DataFrame, bars: DataFrame, lake: str, months: int = HI
         lines="sort_array(collect_list(struct(bar_date, line))).line",
     )
     receipt = ("file_name", "ticker", "bars", "first_date", "last_date")
-    return write_texts(fan_out(histories, files, download, "file_name"), lake, "file_name", _file_text(), receipt)
+    copies = fan_out(histories, files, download, "file_name")
+    return write_texts(copies, lake, "file_name", _file_text(), receipt, twin_index=twin_index)
 
 
 def _file_text() -> str:
