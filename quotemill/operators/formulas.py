@@ -3,6 +3,9 @@
 Families share their window passes, so all 18 standard columns take one sort and three passes, and
 Catalyst prunes the frames of columns that nobody reads. A ``suffix`` is added to a family's column
 names, so that it can be computed at several periods side by side.
+
+A job that needs every column can have the frames computed in batches instead, which is faster and gives
+the same values. Nothing is pruned then, and a later window has to shuffle the rows again.
 """
 
 from collections import ChainMap
@@ -10,9 +13,12 @@ from collections.abc import Callable, Sequence
 from itertools import zip_longest
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import double, extend, quoted
+from quotemill.operators.frames import Frames, with_frames
 from quotemill.series import Series
 
 # What stands in for a zero denominator in RSI and the stochastic.
@@ -26,17 +32,20 @@ TRUE_RANGE = """nvl2(
     greatest(high_price - low_price, abs(high_price - _previous), abs(low_price - _previous)),
     NULL)"""
 TYPICAL_PRICE = "(high_price + low_price + close_price) / 3"
+_FRAME_INPUTS = ("close_price", "low_price", "high_price", GAIN, LOSS, TRUE_RANGE, TYPICAL_PRICE)
 
 
 class Formula(NamedTuple):
     """One indicator family, as column names and their SQL. Names starting with ``_`` are private.
 
     Each pass holds window expressions that may read the columns of earlier passes. ``results`` is
-    plain arithmetic on top of them, done only for the columns that are asked for.
+    plain arithmetic on top of them, done only for the columns that are asked for. ``batch`` gives
+    the columns of all passes, other than ``_previous``, for a batch of bars.
     """
 
     passes: list[dict[str, str]]
     results: dict[str, str]
+    batch: Callable[[Frames], dict[str, pa.Array]]
 
 
 def compute(
@@ -45,14 +54,25 @@ def compute(
     families: Callable[[Series], list[Formula]],
     outputs: Sequence[str],
     lookback: int,
+    batched: bool = False,
 ) -> DataFrame:
     """Add the ``outputs`` of some families, none of which looks more than ``lookback`` bars back."""
 
     def in_block(block: DataFrame, s: Series) -> DataFrame:
         kept = [name for name in block.columns if name not in outputs]
-        passes, results = zip(*families(s))
-        for parts in zip_longest(*passes, fillvalue={}):
-            block = extend(block, **ChainMap(*parts))
+        passes, results, batches = zip(*families(s))
+        shared = [ChainMap(*parts) for parts in zip_longest(*passes, fillvalue={})]
+
+        def statistics(frames: Frames) -> ChainMap:
+            return ChainMap(*(batch(frames) for batch in batches))
+
+        if batched:
+            names = [name for name in ChainMap(*shared) if name != "_previous"]
+            linked = extend(block.drop(*names), **previous_close(s))
+            block = with_frames(linked, s, _FRAME_INPUTS, statistics, names, lookback)
+        else:
+            for windows in shared:
+                block = extend(block, **windows)
         values = (f"{ChainMap(*results).get(name, name)} AS {name}" for name in outputs)
         return block.selectExpr(*map(quoted, kept), *values)
 
@@ -61,7 +81,11 @@ def compute(
 
 def averages(s: Series, periods: Sequence[int] = (7, 14, 20, 50)) -> Formula:
     """Simple moving averages of the close."""
-    return Formula([_mean_closes(s, *periods)], {f"ma_{period}": f"_mean_{period}" for period in periods})
+    return Formula(
+        [_mean_closes(s, *periods)],
+        {f"ma_{period}": f"_mean_{period}" for period in periods},
+        lambda f: {f"_mean_{period}": f.mean(f["close_price"], period) for period in periods},
+    )
 
 
 def rsi(s: Series, period: int = 14, suffix: str = "") -> Formula:
@@ -70,15 +94,22 @@ def rsi(s: Series, period: int = 14, suffix: str = "") -> Formula:
     return Formula(
         [previous_close(s), {up: f"avg({GAIN}) {frame}", down: f"avg({LOSS}) {frame}"}],
         {f"rsi{suffix}": f"100 - 100 / (1 + {up} / {_non_zero(down)})", "gain": GAIN, "loss": LOSS},
+        lambda f: {up: f.mean(f[GAIN], period), down: f.mean(f[LOSS], period)},
     )
 
 
 def macd(s: Series, fast: int = 12, slow: int = 26, signal: int = 9) -> Formula:
     """The MACD line, its signal and its histogram."""
     line = f"_mean_{fast} - _mean_{slow}"
+
+    def batch(f: Frames) -> dict[str, pa.Array]:
+        short, long = (f.mean(f["close_price"], period) for period in (fast, slow))
+        return {f"_mean_{fast}": short, f"_mean_{slow}": long, "macd_signal": f.mean(pc.subtract(short, long), signal)}
+
     return Formula(
         [_mean_closes(s, fast, slow), {"macd_signal": f"avg({line}) {s.trailing(signal)}"}],
         {"macd": line, "macd_histogram": f"{line} - macd_signal"},
+        batch,
     )
 
 
@@ -94,6 +125,7 @@ def bollinger(s: Series, period: int = 20, multiplier: float = 2, suffix: str =
             f"bb_lower{suffix}": lower,
             f"bb_width{suffix}": f"{upper} - {lower}",
         },
+        lambda f: {middle: f.mean(f["close_price"], period), deviation: f.deviation(f["close_price"], period)},
     )
 
 
@@ -102,6 +134,7 @@ def atr(s: Series, period: int = 14, suffix: str = "") -> Formula:
     return Formula(
         [previous_close(s), {f"atr{suffix}": f"avg({TRUE_RANGE}) {s.trailing(period)}"}],
         {"true_range": TRUE_RANGE},
+        lambda f: {f"atr{suffix}": f.mean(f[TRUE_RANGE], period)},
     )
 
 
@@ -111,6 +144,7 @@ def keltner(s: Series, period: int = 20, multiplier: float = 2, suffix: str = ""
     return Formula(
         [{middle: f"avg({TYPICAL_PRICE}) {s.trailing(period)}"}],
         {f"kc_upper{suffix}": f"{middle} + {reach}", f"kc_lower{suffix}": f"{middle} - {reach}"},
+        lambda f: {middle: f.mean(f[TYPICAL_PRICE], period)},
     )
 
 
@@ -118,6 +152,14 @@ def stochastic(s: Series, period: int = 14, smooth_k: int = 3, smooth_d: int = 3
     """The slow stochastic oscillator."""
     low, high, frame = f"_low{suffix}", f"_high{suffix}", s.trailing(period)
     place = f"100 * ((close_price - {low}) / {_non_zero(f'{high} - {low}')})"
+
+    def batch(f: Frames) -> dict[str, pa.Array]:
+        least, most = f.least(f["low_price"], period), f.greatest(f["high_price"], period)
+        span = pc.subtract(most, least)
+        share = pc.divide(pc.subtract(f["close_price"], least), pc.if_else(pc.equal(span, 0.0), ZERO_DENOMINATOR, span))
+        slow = f.mean(pc.multiply(share, 100.0), smooth_k)
+        return {low: least, high: most, f"stoch_k{suffix}": slow, f"stoch_d{suffix}": f.mean(slow, smooth_d)}
+
     return Formula(
         [
             {low: f"min(low_price) {frame}", high: f"max(high_price) {frame}"},
@@ -125,6 +167,7 @@ def stochastic(s: Series, period: int = 14, smooth_k: int = 3, smooth_d: int = 3
             {f"stoch_d{suffix}": f"avg(stoch_k{suffix}) {s.trailing(smooth_d)}"},
         ],
         {f"lowest_low{suffix}": low, f"highest_high{suffix}": high},
+        batch,
     )
 
 

@@ -6,26 +6,20 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import quoted
 from quotemill.operators import formulas
-from quotemill.operators.formulas import GAIN, LOSS, TRUE_RANGE, TYPICAL_PRICE, Formula
+from quotemill.operators.formulas import Formula
 from quotemill.schema import KELTNER, STOCHASTIC
 from quotemill.series import BY_TICKER, Series
 
 SWEPT = ("rsi", "bb_middle", "bb_upper", "bb_lower", "atr", *KELTNER, *STOCHASTIC)
 
-# Frames of whole chunks of this many bars are added up chunk by chunk.
-_CHUNK = 10
-
 # The bars that the stochastic's two smoothings add to a period's lookback.
 _SMOOTHING_BARS = 4
 
-# The column in which the formulas expect each mean over the period, and what it is the mean of.
-_MEANS = {"_mean": "close_price", "_up": GAIN, "_down": LOSS, "atr": TRUE_RANGE, "kc_middle": TYPICAL_PRICE}
-
 
 def period_sweep(bars: DataFrame, periods: Sequence[int], series: Series = BY_TICKER) -> DataFrame:
     """One row per bar and ``period_bars``, with the ``SWEPT`` indicators at that period.
 
-    The periods are computed side by side and only then stacked, so bars are shuffled once.
+    The periods are computed side by side and only then stacked, so bars are shuffled and sorted once.
     """
 
     def families(s: Series) -> list[Formula]:
@@ -37,45 +31,11 @@ def period_sweep(bars: DataFrame, periods: Sequence[int], series: Series = BY_TI
 
     periods = sorted(set(periods))
     names = [f"{name}_{period}" for period in periods for name in SWEPT]
-    wide = formulas.compute(bars, series, families, names, max(periods) + _SMOOTHING_BARS)
+    needed = bars.drop("open_price", "volume")
+    wide = formulas.compute(needed, series, families, names, max(periods) + _SMOOTHING_BARS, batched=True)
     return wide.selectExpr(*map(quoted, series.identity), f"inline(array({', '.join(map(row_for, periods))}))")
 
 
 def _at_period(s: Series, period: int) -> list[Formula]:
     kinds = (formulas.rsi, formulas.bollinger, formulas.atr, formulas.keltner, formulas.stochastic)
-    *others, stochastic = (family(s, period, suffix=f"_{period}") for family in kinds)
-    if period % _CHUNK:
-        return [*others, stochastic]
-    smoothings = stochastic.passes[1:]
-    # Chunked frames need the rows in another order, so they wait until the other periods are done.
-    passes = [{}, *_chunk_summaries(s), _frame_of_chunks(s, period), *smoothings]
-    return [Formula(passes, family.results) for family in others]
-
-
-def _chunk_summaries(s: Series) -> list[dict[str, str]]:
-    """Two passes that give each row the sums, counts and extremes of the chunk that ends with it."""
-    summaries = {"_least": "min(low_price)", "_most": "max(high_price)", "_variance": "var_pop(close_price)"}
-    for mean, value in _MEANS.items():
-        summaries |= {f"_sum_{mean}": f"sum({value})", f"_count_{mean}": f"count({value})"}
-    return [
-        formulas.previous_close(s) | {"_phase": f"row_number() {s.over()} % {_CHUNK}"},
-        {name: f"{aggregate} {s.trailing(_CHUNK)}" for name, aggregate in summaries.items()},
-    ]
-
-
-def _frame_of_chunks(s: Series, period: int) -> dict[str, str]:
-    """The period's statistics from one row per chunk; Spark would otherwise revisit every bar of every frame."""
-    frame = Series((*s.keys, "_phase"), s.order).trailing(period // _CHUNK)
-    means = {mean: f"try_divide(sum(_sum_{mean}) {frame}, sum(_count_{mean}) {frame})" for mean in _MEANS}
-
-    # The closes' squared deviations are those within the chunks plus those between the chunks' means.
-    # The latter are written as covariances, which stay precise where a sum of squares would not.
-    count, total = "_count__mean", "_sum__mean"
-    chunk_mean, closes = f"try_divide({total}, {count})", f"sum({count}) {frame}"
-    within = f"sum({count} * _variance) {frame}"
-    between = f"""count(_variance) {frame} * (
-        covar_pop({total}, {chunk_mean}) {frame} - {means["_mean"]} * covar_pop({count}, {chunk_mean}) {frame})"""
-    deviation = f"if({closes} > 1, sqrt(greatest({within} + {between}, 0D) / ({closes} - 1)), NULL)"
-
-    statistics = means | {"_deviation": deviation, "_low": f"min(_least) {frame}", "_high": f"max(_most) {frame}"}
-    return {f"{name}_{period}": expression for name, expression in statistics.items()}
+    return [family(s, period, suffix=f"_{period}") for family in kinds]

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import extend, quoted, struct_of, summarize
-from quotemill.workspace import materialize, task_count
+from quotemill.workspace import materialize, tasks_for
 
 MAX_LISTED_SERIES = 1000
 
@@ -90,9 +90,9 @@ class Series:
         return replace(self, segment=f"floor(unix_date({quoted(self.order[0])}) / {self.block_rows})")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Make the shuffle that windows over this series need anyway, but at full width."""
+        """Make the shuffle that windows over this series need anyway, as wide as the rows call for."""
         if self.segment is None and self.keys:
-            return rows.repartition(task_count(rows.sparkSession), *self.keys)
+            return rows.repartition(tasks_for(rows), *self.keys)
         return rows
 
     def apart(self, rows: DataFrame, step: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:

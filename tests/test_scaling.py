@@ -2,13 +2,24 @@
 
 from datetime import datetime
 
+import pytest
+
 from quotemill.functions.sql import small_table
+from quotemill.operators import sweep
 from quotemill.plans.files import forecast_requests
+from quotemill.queries.indicators import SWEEP_PERIODS
 from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.objects import write_texts
 from quotemill.workspace import scratch_folder
-from tests.helpers import make_bars, texts_below
+from tests.helpers import assert_same_rows, make_bars, physical_plan, stated, texts_below
+
+
+@pytest.fixture
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_equal_files_of_a_days_requests_are_stored_once(spark, odd_dir, tmp_path):
@@ -32,3 +43,9 @@ def test_replacing_an_object_leaves_its_twins_alone(spark, tmp_path):
         objects = small_table(spark, written, "name string, text string").coalesce(1)
         write_texts(objects, str(tmp_path), "name", "text", ["name"], twin_index=twin_index)
     assert texts_below(tmp_path) == {"a": "new", "b": "old", "c": "old"}
+
+
+def test_a_sweep_sorts_only_the_bars_and_carries_frames_across_batches(spark, odd_dir, small_batches):
+    swept = sweep.period_sweep(Tables(spark, odd_dir).daily_bars(), SWEEP_PERIODS)
+    assert [physical_plan(swept).count(node) for node in ("Exchange", "Sort [")] == [1, 1]
+    assert_same_rows(swept, stated(odd_dir, "indicator_period_sweep"))
