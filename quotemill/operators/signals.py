@@ -20,9 +20,14 @@ OSCILLATORS = ("rsi", "stoch_k")
 
 def crossovers(table: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """The bars on which a fast line crosses its slow line. Bars where they touch are passed over."""
-    gaps = ", ".join(f"'{pair}', {gap}" for pair, gap in LINE_PAIRS.items())
-    stacked = table.selectExpr(*series.identity, "close_price", f"stack({len(LINE_PAIRS)}, {gaps}) AS (line_pair, gap)")
-    apart = extend(stacked.where(f"abs(gap) > {NOISE}"), direction="if(gap > 0, 'up', 'down')")
+    sides = {pair: f"if(abs({gap}) > {NOISE}, if({gap} > 0, 'up', 'down'), NULL)" for pair, gap in LINE_PAIRS.items()}
+    sided = extend(table, **{f"_{pair}": side for pair, side in sides.items()})
+    sided = sided.select(*series.identity, "close_price", *(f"_{pair}" for pair in sides))
+    linked = series.with_previous(sided, **{f"_last_{pair}": f"_{pair}" for pair in sides})
+    pairs = ", ".join(f"'{pair}', _{pair}, _last_{pair}" for pair in sides)
+    stacked = linked.selectExpr("*", f"stack({len(sides)}, {pairs}) AS (line_pair, direction, _last)")
+    # Only the first bar of a stretch on one side can be a crossing, so only those few are sorted by pair.
+    apart = stacked.where("direction IS NOT NULL AND direction IS DISTINCT FROM _last")
     by_pair = replace(series, keys=(*series.keys, "line_pair"))
     turned = by_pair.with_previous(apart, _before="direction").where("direction != _before")
     return turned.select(*by_pair.identity, "direction", "close_price")

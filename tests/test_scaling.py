@@ -1,12 +1,16 @@
 """What keeps a task's memory and a job's disk small as the input grows, and that it changes no result."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from quotemill import workspace
 from quotemill.functions.sql import small_table
 from quotemill.operators import sweep
 from quotemill.plans.files import forecast_requests
+from quotemill.queries.catalog import QUERIES
 from quotemill.queries.indicators import SWEEP_PERIODS
 from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import TABLE_SCHEMAS
@@ -22,6 +26,16 @@ def small_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def assert_spread_by_size(spark, folder, monkeypatch, query, table):
+    """With room for a tenth of the table in a task, the query takes three rounds of four tasks and stays right."""
+    monkeypatch.setattr(workspace, "TASK_INPUT_BYTES", Path(folder, f"{table}.parquet").stat().st_size / 10)
+    rows = QUERIES[query](spark, folder)
+    plan = physical_plan(rows)
+    assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)) == {"12"}
+    assert_same_rows(rows, stated(folder, query))
+    return plan
+
+
 def test_equal_files_of_a_days_requests_are_stored_once(spark, odd_dir, tmp_path):
     bars = make_bars(spark, A=[(n, n + 1, n - 1, n, 1) for n in range(10, 40)])
     bars = bars.selectExpr("*", "0D AS dividends", "0D AS stock_splits", "double(NULL) AS capital_gains")
@@ -49,3 +63,8 @@ def test_a_sweep_sorts_only_the_bars_and_carries_frames_across_batches(spark, od
     swept = sweep.period_sweep(Tables(spark, odd_dir).daily_bars(), SWEEP_PERIODS)
     assert [physical_plan(swept).count(node) for node in ("Exchange", "Sort [")] == [1, 1]
     assert_same_rows(swept, stated(odd_dir, "indicator_period_sweep"))
+
+
+def test_crossovers_sort_only_the_changes_of_side_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
+    plan = assert_spread_by_size(spark, odd_dir, monkeypatch, "indicator_crossovers", "daily_bars")
+    assert re.search(r"Filter .*NOT \(direction#\d+ <=> _last", plan.partition("Sort [")[2])
