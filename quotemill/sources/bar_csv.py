@@ -134,6 +134,7 @@ class BarFiles:
 
         The short ones are shuffled whole, and their windows need no more.
         """
+        self._text_bytes = self._text_bytes or self.catalog.selectExpr("coalesce(sum(size), 0)").first()[0]
         if self.series.segment is None:
             return step(self._short_bars(self._dealt(self._files)), BY_FILE)
         short = step(self._short_bars(self._dealt(self._files.where(f"NOT {self._is_long}"))), BY_FILE)

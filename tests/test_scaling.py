@@ -14,6 +14,7 @@ from quotemill.queries.catalog import QUERIES
 from quotemill.queries.indicators import SWEEP_PERIODS
 from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import TABLE_SCHEMAS
+from quotemill.sources.bar_csv import BarFiles
 from quotemill.sources.objects import write_texts
 from quotemill.workspace import scratch_folder
 from tests.helpers import assert_same_rows, make_bars, physical_plan, stated, texts_below
@@ -68,3 +69,10 @@ def test_a_sweep_sorts_only_the_bars_and_carries_frames_across_batches(spark, od
 def test_crossovers_sort_only_the_changes_of_side_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
     plan = assert_spread_by_size(spark, odd_dir, monkeypatch, "indicator_crossovers", "daily_bars")
     assert re.search(r"Filter .*NOT \(direction#\d+ <=> _last", plan.partition("Sort [")[2])
+
+
+def test_files_are_dealt_to_as_many_tasks_as_their_text_needs(spark, odd_dir, monkeypatch):
+    files = Tables(spark, odd_dir).raw_csv_files()
+    monkeypatch.setattr(BarFiles, "task_bytes", files.selectExpr("sum(octet_length(csv_text))").first()[0] / 10)
+    assert "12), REPARTITION_BY_NUM" in physical_plan(BarFiles(files).bars)
+    assert_same_rows(QUERIES["latest_forecast_stream"](spark, odd_dir), stated(odd_dir, "latest_forecast_stream"))
