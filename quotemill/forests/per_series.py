@@ -20,7 +20,7 @@ def predict_per_series(
     examples: DataFrame, series: Series = BY_TICKER, settings: ForestSettings = FULL_FOREST, min_train_rows: int = 30
 ) -> DataFrame:
     """Fit each series that has enough 'train' rows on those alone, and predict all its examples."""
-    counted = series.running_total(examples, "_train_no", "train_rows", weight="int(split = 'train')")
+    counted = series.running_total(series.distribute(examples), "_train_no", "train_rows", "int(split = 'train')")
     reported = [*series.identity, "split", "train_rows", "target"]
     eligible = counted.where(f"train_rows >= {max(min_train_rows, 1)}").select(*reported, *FEATURES)
     schema = f"{eligible.select(*reported).schema.toNullable().toDDL()}, _sum double, _low double, _high double"

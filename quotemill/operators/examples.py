@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import all_present, extend, summarize
+from quotemill.functions.sql import all_present, extend, quoted, summarize
 from quotemill.operators.cleaning import clean_bars
 from quotemill.operators.indicators import LOOKBACK, with_atr, with_indicators, with_indicators_where
 from quotemill.schema import FEATURES, OHLCV
@@ -114,7 +114,10 @@ def labelled_rows(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
 
 def training_set(bars: DataFrame, series: Series = BY_TICKER, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """``labelled_rows`` with the last part of each series held out."""
-    return with_split(labelled_rows(bars, series), series, test_fraction).drop("test_index")
+    # Labels and splits come first, while the rows are narrow, so that no window follows the indicators.
+    marked = with_split(_with_atr_and_target(bars, series), series, test_fraction, IS_EXAMPLE).drop("test_index")
+    rows = with_indicators(marked, series, batched=True).where("split IS NOT NULL")
+    return rows.selectExpr(*map(quoted, rows.drop("split").columns), "split")
 
 
 def held_out_set(bars: DataFrame, series: Series = BY_TICKER, test_fraction: float = TEST_FRACTION) -> DataFrame:

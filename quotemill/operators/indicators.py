@@ -18,10 +18,13 @@ from quotemill.series import BY_TICKER, Series
 LOOKBACK = 49
 
 
-def with_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """Add all 18 indicators at their standard periods. The Keltner Channel uses the 14-bar ATR."""
+def with_indicators(bars: DataFrame, series: Series = BY_TICKER, batched: bool = False) -> DataFrame:
+    """Add all 18 indicators at their standard periods. The Keltner Channel uses the 14-bar ATR.
+
+    ``batched`` gives the same values, and is faster where all of them are read and no window follows.
+    """
     families = (averages, rsi, macd, bollinger, atr, keltner, stochastic)
-    return compute(bars, series, lambda s: [family(s) for family in families], INDICATORS, LOOKBACK)
+    return compute(bars, series, lambda s: [family(s) for family in families], INDICATORS, LOOKBACK, batched)
 
 
 def with_indicators_where(bars: DataFrame, wanted: str, series: Series = BY_TICKER) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from quotemill import workspace
 from quotemill.functions.sql import small_table
-from quotemill.operators import sweep
+from quotemill.operators import examples, sweep
 from quotemill.plans.files import forecast_requests
 from quotemill.queries.catalog import QUERIES
 from quotemill.queries.indicators import SWEEP_PERIODS
@@ -76,3 +76,11 @@ def test_files_are_dealt_to_as_many_tasks_as_their_text_needs(spark, odd_dir, mo
     monkeypatch.setattr(BarFiles, "task_bytes", files.selectExpr("sum(octet_length(csv_text))").first()[0] / 10)
     assert "12), REPARTITION_BY_NUM" in physical_plan(BarFiles(files).bars)
     assert_same_rows(QUERIES["latest_forecast_stream"](spark, odd_dir), stated(odd_dir, "latest_forecast_stream"))
+
+
+def test_the_training_set_has_the_very_values_of_windows_without_their_frames(spark, odd_dir, small_batches):
+    absurd = make_bars(spark, HUGE=[(1, 1e308, -1e308, 1e308 * (-1) ** (n // 3), 1) for n in range(60)])
+    bars = Tables(spark, odd_dir).daily_bars().union(absurd)
+    found, expected = examples.training_set(bars), examples.with_split(examples.labelled_rows(bars)).drop("test_index")
+    assert [physical_plan(found).count(node) for node in ("avg(", "stddev")] == [1, 0]
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
