@@ -1,7 +1,7 @@
 """The archive of overlapping downloads: what is current, what changed and how much is redundant.
 
 All functions take the archive as stored, repeated rows included. A much-downloaded ticker is never
-one group: work is keyed by snapshot or by bar, and aggregated before it is shuffled.
+one group: work is keyed by snapshot or by bar, and spread over as many tasks as the archive's size calls for.
 """
 
 from dataclasses import replace
@@ -31,8 +31,10 @@ def latest_snapshots(archive: DataFrame) -> DataFrame:
 
 def consolidate(archive: DataFrame) -> DataFrame:
     """One row per bar, as the newest download that holds it shows it, with when and how often it was seen."""
+    # Counting distinct downloads would otherwise shuffle every sighting twice, with all its partial results.
+    sightings = replace(BY_DOWNLOAD_TIME, keys=BAR).distribute(with_finite_values(archive))
     return summarize(
-        with_finite_values(archive),
+        sightings,
         BAR,
         snapshot_at="max(snapshot_at)",
         first_seen_at="min(snapshot_at)",

@@ -84,3 +84,8 @@ def test_the_training_set_has_the_very_values_of_windows_without_their_frames(sp
     found, expected = examples.training_set(bars), examples.with_split(examples.labelled_rows(bars)).drop("test_index")
     assert [physical_plan(found).count(node) for node in ("avg(", "stddev")] == [1, 0]
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_consolidating_takes_one_shuffle(spark, odd_dir, monkeypatch):
+    plan = assert_spread_by_size(spark, odd_dir, monkeypatch, "consolidated_history", "snapshot_bars")
+    assert plan.count("Exchange") == 1
