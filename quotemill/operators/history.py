@@ -51,11 +51,13 @@ def adjustment_factors(archive: DataFrame, downloads: Series = BY_DOWNLOAD_TIME)
     single corrections. A factor is the product of the ratios from its snapshot on; 1 where there is none.
     """
     downloads, measures = _sized(downloads, archive), {"price": "close_price", "volume": "volume"}
-    bars = clean_bars(archive.select(*BY_SNAPSHOT.identity, *measures.values()), BY_SNAPSHOT)
+    sightings = replace(downloads, keys=BAR)
+    bars = clean_bars(sightings.distribute(archive.select(*BY_SNAPSHOT.identity, *measures.values())), BY_SNAPSHOT)
     later = {f"_{name}": column for name, column in measures.items()}
-    seen = replace(downloads, keys=BAR).with_next(bars, _next_at="snapshot_at", **later)
-    medians = {name: f"median(if({own} > 0 AND {name} > 0, {name} / {own}, NULL))" for name, own in later.items()}
-    ratios = summarize(seen.where("bar_date < date(snapshot_at)"), (*SNAPSHOT, "_next_at"), **medians)
+    seen = sightings.with_next(bars, _next_at="snapshot_at", **later).where("bar_date < date(snapshot_at)")
+    quotients = {name: f"if({own} > 0 AND {name} > 0, {name} / {own}, NULL)" for name, own in later.items()}
+    compared = BY_SNAPSHOT.distribute(extend(seen, **quotients))
+    ratios = summarize(compared, (*SNAPSHOT, "_next_at"), **{name: f"median({name})" for name in later})
     steps = downloads.with_next(archive.select(*SNAPSHOT).distinct(), _next_at="snapshot_at")
     steps = materialize(steps.join(ratios, [*SNAPSHOT, "_next_at"], "left"), "ratios")
     for name in measures:
@@ -68,7 +70,7 @@ def adjustment_factors(archive: DataFrame, downloads: Series = BY_DOWNLOAD_TIME)
 
 def adjust(archive: DataFrame, downloads: Series = BY_DOWNLOAD_TIME) -> DataFrame:
     """``consolidate`` on one basis, so that bars which only older downloads hold don't jump at a split."""
-    bars = consolidate(archive).join(adjustment_factors(archive, downloads), list(SNAPSHOT))
+    bars = BY_SNAPSHOT.distribute(consolidate(archive)).join(adjustment_factors(archive, downloads), list(SNAPSHOT))
     prices = (f"{name} * price_factor AS {name}" for name in PRICES)
     factors = ("price_factor", "volume_factor")
     return bars.selectExpr(*BAR, "snapshot_at", *factors, *prices, "volume * volume_factor AS volume")

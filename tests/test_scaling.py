@@ -89,3 +89,8 @@ def test_the_training_set_has_the_very_values_of_windows_without_their_frames(sp
 def test_consolidating_takes_one_shuffle(spark, odd_dir, monkeypatch):
     plan = assert_spread_by_size(spark, odd_dir, monkeypatch, "consolidated_history", "snapshot_bars")
     assert plan.count("Exchange") == 1
+
+
+def test_adjusting_joins_bars_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
+    plan = assert_spread_by_size(spark, odd_dir, monkeypatch, "adjusted_history", "snapshot_bars")
+    assert re.search(r"snapshot_at#\d+, 12\), REPARTITION_BY_NUM", plan)
