@@ -94,3 +94,7 @@ def test_consolidating_takes_one_shuffle(spark, odd_dir, monkeypatch):
 def test_adjusting_joins_bars_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
     plan = assert_spread_by_size(spark, odd_dir, monkeypatch, "adjusted_history", "snapshot_bars")
     assert re.search(r"snapshot_at#\d+, 12\), REPARTITION_BY_NUM", plan)
+
+
+def test_moves_are_ranked_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
+    assert_spread_by_size(spark, odd_dir, monkeypatch, "top_expected_moves", "daily_bars")
