@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from quotemill import workspace
@@ -15,7 +16,7 @@ from quotemill.queries.indicators import SWEEP_PERIODS
 from quotemill.queries.tables import RUN_TIME, Tables
 from quotemill.schema import TABLE_SCHEMAS
 from quotemill.sources.bar_csv import BarFiles
-from quotemill.sources.objects import write_texts
+from quotemill.sources.objects import _fetch_task, write_texts
 from quotemill.workspace import scratch_folder
 from tests.helpers import assert_same_rows, make_bars, physical_plan, stated, texts_below
 
@@ -98,3 +99,12 @@ def test_adjusting_joins_bars_in_tasks_of_bounded_size(spark, odd_dir, monkeypat
 
 def test_moves_are_ranked_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
     assert_spread_by_size(spark, odd_dir, monkeypatch, "top_expected_moves", "daily_bars")
+
+
+def test_a_task_hands_on_fetched_texts_in_small_batches(tmp_path):
+    text = "head\n" + "line\n" * 100_000
+    (tmp_path / "a.csv").write_text(text)
+    wanted = pa.RecordBatch.from_pylist([{"file_name": "a.csv", "name": "a.csv", "parts": 1, "part": 1}] * 20)
+    batches = list(_fetch_task(tmp_path.as_uri(), [wanted]))
+    assert [found for batch in batches for found in batch["csv_text"].to_pylist()] == [text] * 20
+    assert max(batch.nbytes for batch in batches) < 2 << 20
