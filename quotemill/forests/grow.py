@@ -18,7 +18,7 @@ def grow_trees(
     for number in numbers:
         draws = np.random.default_rng([abs(settings.seed), number]).choice(train, len(train))
         weight = np.bincount(draws, minlength=len(target)).astype(float)
-        order = by_feature[weight.take(by_feature) > 0].reshape(len(features), -1)
+        order = by_feature.compress((weight > 0).take(by_feature).ravel()).reshape(len(features), -1)
         yield _grow_tree(features, target, weight, order, settings)
 
 
@@ -31,8 +31,9 @@ def _grow_tree(
         means = np.bincount(leaf, weight * target) / np.bincount(leaf, weight)
         if depth == settings.max_depth:
             break
-        small_ids = leaf.astype(np.min_scalar_type(len(means)))
-        order = _by_line(order, np.argsort(small_ids.take(order), axis=1, kind="stable"))
+        if depth:
+            small_ids = leaf.astype(np.min_scalar_type(len(means)))
+            order = _by_line(order, np.argsort(small_ids.take(order, mode="wrap"), axis=1, kind="stable"))
         feature, threshold = _best_splits(features, weight * (target - means[leaf]), weight, leaf, order, settings)
         splits = threshold < np.inf
         if not splits.any():
@@ -58,19 +59,27 @@ def _best_splits(
     large_enough = np.minimum(rows_right, sizes[owner] - rows_right) >= settings.min_leaf_rows
     large_enough &= sizes[owner] >= settings.min_split_rows
     values = _by_line(features, order)
-    following = np.roll(values, -1, axis=1)
 
     # Residuals add up to zero within a leaf, so one running sum serves all leaves.
-    right = np.cumsum(leaf_weight)[owner] - np.cumsum(weight.take(order), axis=1)
-    gain = np.cumsum(residual.take(order), axis=1) ** 2 / np.maximum(right * (leaf_weight[owner] - right), 1)
-    gain *= (values < following) & large_enough
-    place = np.lexsort((gain.max(axis=0), owner))[ends - 1]
+    # As the two parts of a complex number, residuals and weights are gathered and summed in one go.
+    sums = (residual + 1j * weight).take(order, mode="wrap")
+    np.cumsum(sums, axis=1, out=sums)
+    balance = np.cumsum(leaf_weight)[owner] - sums.imag
+    balance *= leaf_weight[owner] - balance
+    balance[:, ends - 1] = 1
+    gain = np.square(sums.real)
+    gain /= balance
+    usable = np.append(values.ravel()[:-1] < values.ravel()[1:], False).reshape(values.shape)
+    gain[~(usable & large_enough)] *= 0
+    best = gain.max(axis=0)
+    leading = np.flatnonzero((best == np.maximum.reduceat(best, ends - sizes)[owner]) | np.isnan(best))
+    place = leading[np.searchsorted(leading, ends) - 1]
     feature = gain[:, place].argmax(axis=0)
-    low, high = values[feature, place], following[feature, place]
+    low, high = values[feature, place], values[feature, (place + 1) % len(owner)]
     middle = np.where(low / 2 + high / 2 < high, low / 2 + high / 2, low)
     return feature, np.where(gain[feature, place] > 0, middle, np.inf)
 
 
 def _by_line(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each line of the matrix, its elements at that line's ``places``."""
-    return matrix.take(places + np.arange(len(matrix))[:, None] * matrix.shape[1])
+    return matrix.take(places + np.arange(len(matrix))[:, None] * matrix.shape[1], mode="wrap")

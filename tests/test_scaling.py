@@ -108,3 +108,11 @@ def test_a_task_hands_on_fetched_texts_in_small_batches(tmp_path):
     batches = list(_fetch_task(tmp_path.as_uri(), [wanted]))
     assert [found for batch in batches for found in batch["csv_text"].to_pylist()] == [text] * 20
     assert max(batch.nbytes for batch in batches) < 2 << 20
+
+
+def test_series_get_the_same_forests_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
+    expected = QUERIES["per_ticker_forests"](spark, odd_dir)
+    monkeypatch.setattr(workspace, "TASK_INPUT_BYTES", Path(odd_dir, "daily_bars.parquet").stat().st_size / 10)
+    found = QUERIES["per_ticker_forests"](spark, odd_dir)
+    assert set(re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", physical_plan(found))) == {"12"}
+    assert_same_rows(found, expected)
