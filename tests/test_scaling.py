@@ -116,3 +116,16 @@ def test_series_get_the_same_forests_in_tasks_of_bounded_size(spark, odd_dir, mo
     found = QUERIES["per_ticker_forests"](spark, odd_dir)
     assert set(re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", physical_plan(found))) == {"12"}
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("query", ["indicator_job", "prediction_job"])
+def test_file_jobs_compute_their_frames_in_batches(spark, odd_dir, monkeypatch, small_batches, query):
+    plans = []
+
+    def watched(rows, purpose):
+        plans.append(physical_plan(rows))
+        return workspace.materialize(rows, purpose)
+
+    monkeypatch.setattr("quotemill.sources.objects.materialize", watched)
+    assert_same_rows(QUERIES[query](spark, odd_dir), stated(odd_dir, query))
+    assert "add_statistics" in plans[0] and "stddev" not in plans[0]
