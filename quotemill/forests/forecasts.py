@@ -1,7 +1,11 @@
 """Forecasts made with stored forests: as of the past, further ahead, ranked and explained."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quotemill.forests.scoring import Scorer
@@ -18,6 +22,8 @@ from quotemill.workspace import materialize
 
 # How many forecast steps are planned as one query before the lineage is cut.
 _STEPS_PER_PLAN = 5
+# The moves that a task gathers before it drops those that can't be ranked.
+_HELD_MOVES = 500_000
 
 
 def as_of_forecasts(archive: DataFrame, scorer: Scorer, series: Series = BY_SNAPSHOT) -> DataFrame:
@@ -86,7 +92,8 @@ def multi_step_forecasts(stored: DataFrame, scorer: Scorer, steps: int = 5, seri
 def top_moves(scored: DataFrame, count: int = 10) -> DataFrame:
     """For each day, the tickers with the highest ('top') and lowest ('bottom') predicted return."""
     moves = extend(scored.where("close_price > 0"), expected_return=f"{PREDICTION} / close_price - 1")
-    sides = extend(moves, _level="round(expected_return, 9)").selectExpr(
+    moves = moves.selectExpr("bar_date", "ticker", "close_price", "expected_return", "round(expected_return, 9) _level")
+    sides = moves.mapInArrow(partial(_contenders, count), moves.schema).selectExpr(
         "*", "stack(2, 'top', -_level, 'bottom', _level) AS (side, _order)"
     )
     ranked = extend(sides, move_rank="row_number() OVER (PARTITION BY bar_date, side ORDER BY _order, ticker)")
@@ -148,3 +155,32 @@ def permutation_importance(
     )
     listed = small_table(examples.sparkSession, [(name,) for name in features], "feature string")
     return extend(listed.join(errors, "feature", "left"), examples="coalesce(examples, 0)")
+
+
+def _contenders(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a task's moves as they come, so that what is left to sort goes by the days, not by the tickers."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _HELD_MOVES:
+            held = _extremes(held, count)
+            if sum(map(len, held)) >= _HELD_MOVES * 0.75:
+                yield from held
+                held = []
+    if held:
+        yield from _extremes(held, count)
+
+
+def _extremes(batches: Sequence[pa.RecordBatch], count: int) -> list[pa.RecordBatch]:
+    """All moves but those that have ``count`` others of their day ahead of them on both sides."""
+    moves = pa.Table.from_batches(batches).combine_chunks()
+    days = moves["bar_date"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    # Nulls and NaN come last here, so they displace nothing, and all of them stay for Spark to order.
+    stays = np.array(pc.or_(moves["_level"].is_null(nan_is_null=True), moves["ticker"].is_null()))
+    for direction in ("descending", "ascending"):
+        keys = [("bar_date", "ascending"), ("_level", direction), ("ticker", "ascending")]
+        order = pc.sort_indices(moves, keys).to_numpy()
+        places = np.arange(len(order))
+        day_starts = np.maximum.accumulate(np.where(np.diff(days[order], prepend=-1), places, 0))
+        stays[order[places - day_starts < count]] = True
+    return moves.filter(stays).to_batches()
