@@ -7,16 +7,21 @@ fields never span lines, and no line or file can make a read fail.
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quotemill.functions import names
+from quotemill.functions import csv_batches, names
 from quotemill.functions.csv_fields import parse, render, split_fields, unquote
 from quotemill.functions.sql import extend, finite, text, text_array
-from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, INDICATORS, OHLCV, RAW_HEADERS
+from quotemill.schema import BAR_VALUES, COLUMN_TYPES, CSV_HEADERS, INDICATORS, OHLCV, RAW_HEADERS, ddl
 from quotemill.series import BY_FILE, Series
-from quotemill.sources.objects import Enrichment, fetch_texts, write_lines, write_texts
+from quotemill.sources.objects import Enrichment, fetch_rows, write_lines, write_texts
 from quotemill.sources.raw_files import is_fetched
 from quotemill.workspace import materialize, store, task_count, tasks_for
 
@@ -209,18 +214,31 @@ class BarFiles:
 
 def read_outputs(report: DataFrame, root: str, added: Sequence[str]) -> DataFrame:
     """The rows that ``write_outputs`` reported, stacked by column name, under their input's name and line."""
-    parts = f"int(ceil(rows / {CHUNK_LINES}))"
-    outputs = fetch_texts(report.where("rows > 0"), root, names.output_file("file_name"), parts)
-    lost = "raise_error(concat('The output of ', file_name, ' is unreadable: ', read_error))"
-    outputs = outputs.selectExpr("file_name", f"nvl2(read_error, {lost}, csv_text) AS csv_text")
-    lines, fields = _split_lines(outputs, (*RAW_HEADERS, *added), spread=False)
+    columns = ddl(("ticker", "bar_date", *BAR_VALUES, *added))
+    schema = StructType.fromDDL(f"file_name string, line_no bigint, {columns}")
+    parts, read = f"int(ceil(rows / {CHUNK_LINES}))", partial(_output_rows, to_arrow_schema(schema))
+    return fetch_rows(report.where("rows > 0"), root, names.output_file("file_name"), parts, read, schema)
+
+
+def _output_rows(schema: pa.Schema, outputs: pa.RecordBatch) -> pa.RecordBatch:
+    """The data lines of fetched outputs: their file's name, their source line and the other columns by header."""
+    for file_name, error in zip(outputs["file_name"].to_pylist(), outputs["read_error"].to_pylist()):
+        if error is not None:
+            raise OSError(f"The output of {file_name} is unreadable: {error}")
+    by_file = pc.split_pattern(outputs["csv_text"], "\n")
+    headers = csv_batches.split_lines(pc.ascii_rtrim(pc.list_element(by_file, 0), "\r"))
+    wanted = pa.array(CSV_HEADERS[name] for name in schema.names[2:])
+    places = np.array([pc.index_in(wanted, csv_batches.unquoted(header.values)).fill_null(-1) for header in headers])
+
+    lines = pc.ascii_rtrim(by_file.values, "\r")
+    is_data = pc.binary_length(lines).to_numpy() > 0
+    is_data[by_file.offsets.to_numpy()[:-1]] = False
+    owners, fields = by_file.value_parent_indices().to_numpy()[is_data], csv_batches.split_lines(lines.filter(is_data))
+    last = fields.value_lengths().to_numpy() - 1
+    line_no, ticker, *values = (csv_batches.field_at(fields, at) for at in (last, *places.T.take(owners, axis=1)))
+    texts = (outputs["file_name"].take(owners), line_no, csv_batches.unquoted(ticker), *values)
     # These fields are the library's own writing, so plain casts will do.
-    return lines.selectExpr(
-        "file_name",
-        "bigint(element_at(_fields, -1)) AS line_no",
-        f"nullif({unquote(fields['ticker'])}, '') AS ticker",
-        *(f"try_cast({fields[name]} AS {COLUMN_TYPES[name]}) AS {name}" for name in ("bar_date", *BAR_VALUES, *added)),
-    )
+    return pa.record_batch([column.cast(field.type) for column, field in zip(texts, schema)], schema=schema)
 
 
 def _split_lines(

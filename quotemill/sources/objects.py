@@ -28,6 +28,7 @@ import xxhash
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotemill.folder import Folder
 from quotemill.functions.sql import extend
@@ -124,11 +125,24 @@ def fetch_texts(files: DataFrame, root: str, name: str = "file_name", parts: str
     An object that is ``NOT_FOUND`` or can't be opened has that as its error, and an empty text. An object
     can come in several ``parts``, each of which repeats its header line.
     """
+    schema = from_arrow_schema(_FETCHED, prefer_timestamp_ntz=True)
+    return fetch_rows(files, root, name, parts, lambda texts: texts, schema)
+
+
+def fetch_rows(
+    files: DataFrame,
+    root: str,
+    name: str,
+    parts: str,
+    read: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType,
+) -> DataFrame:
+    """What ``read`` makes of each batch of ``fetch_texts``, in the task that fetched it."""
     spark = files.sparkSession
     wanted = files.selectExpr("file_name", f"{name} AS name", f"{parts} AS parts")
     wanted = extend(wanted, part="explode(sequence(1, parts))").repartition(task_count(spark), "name", "part")
-    schema = from_arrow_schema(_FETCHED, prefer_timestamp_ntz=True)
-    return wanted.mapInArrow(partial(_fetch_task, Folder(spark, root).uri), schema)
+    fetch = partial(_fetch_task, Folder(spark, root).uri)
+    return wanted.mapInArrow(lambda batches: (read(texts) for texts in fetch(batches) if texts.num_rows), schema)
 
 
 def _write(pieces: DataFrame, root: str, marker: str | None, twin_index: str | None) -> DataFrame:
