@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import cached_property
 from itertools import compress
 from typing import NamedTuple
 
@@ -34,6 +35,9 @@ log = logging.getLogger(__name__)
 
 EXAMPLE = ("entry_id", "line_no")
 
+# So many copies of a file's rows are still made by the task that holds them.
+_FEW_LISTINGS = 8
+
 
 class TrainingList:
     """``entries`` has an ``entry_id``, which gives the order, and a ``file_name``; ``files`` are those found."""
@@ -87,14 +91,26 @@ class TrainingList:
 
     def split_each(self, examples: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
         """Give each entry its file's examples, and hold out the tail of every entry."""
-        return fan_out(with_split(examples, self.files.series, test_fraction), self.entries, ["file_name"], "entry_id")
+        # The split leaves the examples partitioned by file, so only the entries have to move.
+        return self._copied(with_split(examples, self.files.series, test_fraction), self.entries.hint("shuffle_hash"))
+
+    @cached_property
+    def _has_much_listed_file(self) -> bool:
+        return not self.entries.groupBy("file_name").count().where(f"count > {_FEW_LISTINGS}").isEmpty()
+
+    def _copied(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each entry with its file's rows. Spreading the copies takes more shuffles, and is done only for many."""
+        if self._has_much_listed_file:
+            return fan_out(rows, entries, ["file_name"], "entry_id")
+        return entries.join(rows, "file_name")
 
     def _stack(self, rows: DataFrame, series: Series, index: str) -> tuple[DataFrame, int]:
         """Number all entries' rows from 0. Only the entries, not their rows, are put in list order."""
         rows = materialize(series.running_total(rows, "_row", "_rows"), "rows")
         sized = self.entries.join(rows.where("_row = 1").select("file_name", "_rows"), "file_name")
         placed, total = with_offset(sized, ["entry_id"], "_start", "_rows", quantile_bucket(self.entries, "entry_id"))
-        stacked = fan_out(rows, placed.drop("_rows"), ["file_name"], "entry_id")
+        # Stored, so that Spark knows their size and can send the entries to the rows.
+        stacked = self._copied(rows, materialize(placed.drop("_rows"), "entries"))
         return extend(stacked, **{index: "_start + _row - 1"}).drop("_start", "_row", "_rows"), total
 
 
