@@ -43,7 +43,7 @@ class Draws(NamedTuple):
 
 
 class Share(NamedTuple):
-    """One task's examples: ``bins`` by row and feature, ``labels``, and each tree's ``draws`` by row."""
+    """One task's examples: ``bins`` by feature and row, ``labels``, and each tree's ``draws`` by row."""
 
     number: int
     bins: np.ndarray
@@ -128,7 +128,8 @@ def read_share(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarra
         (draws if piece["is_draw"] else examples)[piece["number"]], number = piece["data"], piece["share"]
     records = np.frombuffer(b"".join(map(examples.pop, sorted(examples))), _layout(thresholds))
     counts = [np.frombuffer(draws[tree], np.uint8)[: len(records)] for tree in sorted(draws)]
-    return Share(number, records["bins"].take(columns, axis=1), records["label"].copy(), counts)
+    bins = np.stack([records["bins"][:, column] for column in columns])
+    return Share(number, bins, records["label"].copy(), counts)
 
 
 def bin_count(thresholds: Sequence[np.ndarray]) -> int:

@@ -29,6 +29,10 @@ _BLOCK_NODES = 64
 _PASS_NODES = 10_240
 # The rows of one array operation, few enough to stay in the processor's cache.
 _STEP_ROWS = 16_384
+# The same for operations on bytes.
+_BYTE_STEP_ROWS = 8 * _STEP_ROWS
+# So far down, a byte can number the nodes of any tree.
+_TOP_LEVELS = 7
 # The sums of a node with so many draws, and such a part of its tree's, are kept for a level. Those of its larger
 # child are then what the smaller one leaves. The part bounds what is kept, whatever the number of examples.
 _KEPT_DRAWS = 50_000
@@ -151,17 +155,32 @@ def _reached(share: Share, draws: np.ndarray, tree: _Growing, depth: int) -> tup
     """The drawn rows that reach a node to be summed, and that node's place in its level."""
     feature, cut, left = (tree.nodes[name].copy() for name in ("feature", "cut", "left"))
     wanted, cells = np.append(np.zeros(tree.first, bool), tree.is_summed), share.bins.ravel()
-    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
-    for start in range(0, len(draws) if wanted.any() else 0, _STEP_ROWS):
-        rows = start + np.flatnonzero(draws[start : start + _STEP_ROWS] > 0)
-        node, row_starts = np.zeros(len(rows), int), rows * share.bins.shape[1]
-        for _ in range(depth):
-            node = left.take(node) + (cells.take(row_starts + feature.take(node)) > cut.take(node))
+    top = list(zip(*(part[: 2 << _TOP_LEVELS].tolist() for part in (feature, cut, left))))
+    found, column_starts = [(np.zeros(0, np.int32), np.zeros(0, np.int32))], feature * len(draws)
+    for start in range(0, len(draws) if wanted.any() else 0, _BYTE_STEP_ROWS):
+        step = slice(start, start + _BYTE_STEP_ROWS)
+        drawn = np.flatnonzero(draws[step] > 0)
+        node = _top_nodes(share.bins[:, step], top, min(depth, _TOP_LEVELS)).take(drawn).astype(int)
+        rows = start + drawn
+        for _ in range(_TOP_LEVELS, depth):
+            node = left.take(node) + (cells.take(rows + column_starts.take(node)) > cut.take(node))
         inside = np.flatnonzero(wanted.take(node))
         found.append((rows.take(inside).astype(np.int32), (node.take(inside) - tree.first).astype(np.int32)))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _top_nodes(bins: np.ndarray, rules: Sequence[tuple[int, int, int]], levels: int, node: int = 0) -> np.ndarray:
+    """Each row's node so many ``levels`` below ``node``, by the feature, cut and left child in ``rules``.
+
+    While nodes are few, comparing a whole column for each takes less time than looking up each row's own feature.
+    """
+    feature, cut, left = rules[node]
+    if not levels or left == node:
+        return np.full(bins.shape[1], node, np.uint8)
+    on_left, on_right = (_top_nodes(bins, rules, levels - 1, child) for child in (left, left + 1))
+    return on_left + (bins[feature] > cut).view(np.uint8) * (on_right - on_left)
+
+
 def _block_sums(
     share: Share, draws: np.ndarray, tree: _Growing, depth: int, bins: int
 ) -> Iterator[tuple[int, Histogram]]:
@@ -180,16 +199,17 @@ def _block_sums(
 
 
 def _sums(share: Share, draws: np.ndarray, rows: np.ndarray, places: np.ndarray, nodes: int, bins: int) -> Histogram:
-    shape = (share.bins.shape[1], nodes * bins)
+    shape = (len(share.bins), nodes * bins)
     counts, moments = np.zeros(shape, np.int32), np.zeros(shape, complex)
     for start in range(0, len(rows), _STEP_ROWS):
-        step, first_cells = rows[start : start + _STEP_ROWS], places[start : start + _STEP_ROWS].astype(int) * bins
+        step, first_cells = (part[start : start + _STEP_ROWS].astype(int) for part in (rows, places))
+        first_cells *= bins
         weights, labels = draws.take(step).astype(np.int32), share.labels.take(step)
         values = np.empty(len(step), complex)
         values.real = weights * labels
         values.imag = values.real * labels
-        for feature, column in enumerate(share.bins.take(step, axis=0).T):
-            cells = first_cells + column
+        for feature, column in enumerate(share.bins):
+            cells = first_cells + column.take(step)
             np.add.at(counts[feature], cells, weights)
             np.add.at(moments[feature], cells, values)
     return counts, moments
