@@ -89,7 +89,7 @@ class FittedForest:
         """Add the forest's prediction to rows that have all its features."""
         require_features(rows, self.features)
         if sum(len(tree) for grove in self.groves for tree in grove.trees) <= self.node_budget:
-            scored = rows.withColumn("_mean", self._mean(*as_doubles(self.features)))
+            scored = rows.withColumn("_mean", self._mean(F.array(as_doubles(self.features))))
         else:
             scored = self._scorer.predict_by_model(rows, "_mean", model_id="0L")
         # Rounding can push the mean of equal labels just past them.
@@ -115,9 +115,10 @@ class FittedForest:
     def _mean(self) -> Callable[..., Column]:
         trees = self.spark.sparkContext.broadcast([walk.as_tree(nodes, self.features) for nodes in self._stored()])
 
+        # One array is cheaper to hand to Python than a column for each feature.
         @F.arrow_udf("double")
-        def mean_of_trees(*columns: pa.Array) -> pa.Array:
-            summary = walk.value_summary(trees.value, np.column_stack(list(map(bounded, columns))))
+        def mean_of_trees(features: pa.Array) -> pa.Array:
+            summary = walk.value_summary(trees.value, bounded(features.flatten()).reshape(len(features), -1))
             return pa.array(summary[:, 0] / summary[:, 1])
 
         return mean_of_trees
